@@ -1,0 +1,132 @@
+"""What each user does over time, kept current as payments arrive in any order: sessions and devices."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskframe.functions.numbers import sum_or_zero
+from riskframe.functions.times import seconds, time_literal
+from riskframe.operators.feed import LATE_AFTER_SECONDS, with_paid_at
+from riskframe.operators.joins import lookup
+from riskframe.operators.keyed import first_per_key
+from riskframe.operators.ordered import SplitWindow
+from riskframe.sinks.tables import StoredTable
+from riskframe.streaming.runtime import cached, each_batch, earlier_rows, first_deliveries, run_streams, store
+
+_SESSION_KEY = ["user_id", "session_start"]
+_SESSION = """
+    user_id STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, messages BIGINT,
+    total_amount BIGINT"""
+
+
+def read_sessions(spark: SparkSession, target: str) -> DataFrame:
+    """The sessions that ``run_user_sessions`` has stored, open ones included."""
+    return _session_table(spark, target).read().where(F.col("messages") > 0)
+
+
+def run_user_sessions(
+    feed: DataFrame,
+    target: str,
+    gap_seconds: int = 1800,
+    late_after: int = LATE_AFTER_SECONDS,
+    horizon: str | None = None,
+    poll_seconds: float | None = None,
+) -> DataFrame:
+    """Group each user's timely messages into sessions, which end at a pause longer than ``gap_seconds``.
+
+    Spark's session windows hold back open sessions and put each user into one task. Here a session is stored
+    as one part per merchant, and a micro-batch merges its messages with the parts that they can reach. A
+    session that is absorbed by another is stored again without messages.
+    """
+    spark = feed.sparkSession
+    schema = f"{_SESSION}, merchant STRING, message_id BIGINT"
+    parts = StoredTable(spark, f"{target}/session_parts", schema, keys=_SESSION_KEY)
+
+    def within_reach(new: DataFrame, number: int) -> DataFrame:
+        (earliest,) = new.agg(F.min("session_start")).first()
+        if earliest is None:
+            return parts.read(before=0)
+        recent = parts.read(F.col("session_end") >= time_literal(earliest) - seconds(gap_seconds), number)
+        users = new.select("user_id").distinct()
+        return lookup(recent.where(F.col("messages") > 0), users, ["user_id"], "left_semi")
+
+    def handle(arrived: DataFrame, number: int) -> None:
+        with cached(arrived) as new:
+            reopened = within_reach(new, number)
+            emptied = reopened.select(*_SESSION_KEY, "session_end", F.lit(0).alias("messages")).distinct()
+            merged = _merge_sessions(reopened.unionByName(new), gap_seconds)
+            stored = store(parts, merged.unionByName(emptied, allowMissingColumns=True), number)
+        sessions = stored.groupBy(*_SESSION_KEY).agg(
+            F.max("session_end").alias("session_end"),
+            F.sum("messages").alias("messages"),
+            sum_or_zero("total_amount").alias("total_amount"),
+            F.count("merchant").alias("merchant_count"),
+        )
+        store(_session_table(spark, target), sessions, number)
+
+    is_timely = F.col("received_at") - F.col("paid_at") <= seconds(late_after)
+    timely = with_paid_at(feed).where(F.isnotnull("user_id") & is_timely)
+    messages = first_deliveries(timely.select("message_id", "user_id", "merchant", "amount", "paid_at"), "paid_at", horizon)
+    as_parts = messages.select(
+        "user_id",
+        F.col("paid_at").alias("session_start"),
+        F.col("paid_at").alias("session_end"),
+        F.lit(1).cast("long").alias("messages"),
+        F.col("amount").cast("long").alias("total_amount"),
+        "merchant",
+        "message_id",
+    )
+    run_streams(spark, target, poll_seconds, sessions=each_batch(as_parts, handle))
+    return read_sessions(spark, target)
+
+
+def known_device_table(spark: SparkSession, target: str) -> StoredTable:
+    """Each user's first use of each device, with the number of devices that they had used before it."""
+    schema = "user_id STRING, device_id STRING, message_id BIGINT, transaction_id STRING, known_devices BIGINT"
+    return StoredTable(spark, f"{target}/known_devices", schema, keys=["user_id", "device_id"])
+
+
+def read_device_alerts(spark: SparkSession, target: str) -> DataFrame:
+    """The stored alerts: every first use but that of a user's earliest device."""
+    return known_device_table(spark, target).read().where(F.col("known_devices") > 0)
+
+
+def run_new_device_alerts(feed: DataFrame, target: str, poll_seconds: float | None = None) -> DataFrame:
+    """Alert when a known user pays from a new device.
+
+    Devices are never forgotten. An alert is written again only if a message that was overtaken corrects it.
+    """
+    spark = feed.sparkSession
+    table = known_device_table(spark, target)
+
+    def handle(arrived: DataFrame, number: int) -> None:
+        known = earlier_rows(table, number, arrived, ["user_id"])
+        uses = known.drop("known_devices").unionByName(arrived)
+        with cached(first_per_key(uses, table.keys, ["message_id"])) as firsts:
+            by_user = SplitWindow.fit(firsts, ["user_id"], ["message_id"])
+            counted = by_user.preceding(firsts, sums={"known_devices": F.lit(1)})
+            store(table, counted.join(known, [*table.keys, "message_id", "known_devices"], "left_anti"), number)
+
+    uses = feed.dropna(subset=list(table.keys)).select(*table.keys, "message_id", "transaction_id")
+    run_streams(spark, target, poll_seconds, devices=each_batch(uses, handle))
+    return read_device_alerts(spark, target)
+
+
+def _session_table(spark: SparkSession, target: str) -> StoredTable:
+    return StoredTable(spark, f"{target}/sessions", f"{_SESSION}, merchant_count BIGINT", keys=_SESSION_KEY)
+
+
+def _merge_sessions(parts: DataFrame, gap_seconds: int) -> DataFrame:
+    """Join the parts of a user that lie within the gap of each other, into one part per merchant."""
+    start = F.col("session_start")
+    by_user = SplitWindow.fit(parts, ["user_id"], ["session_start", "message_id"])
+    reached = by_user.preceding(parts, maxima={"reached": F.col("session_end")})
+    opens = F.isnull("reached") | (start - F.col("reached") > seconds(gap_seconds))
+    opened = by_user.preceding(reached, maxima={"opened": F.when(opens, start)})
+    merged = opened.groupBy("user_id", F.when(opens, start).otherwise(F.col("opened")).alias("session_start"), "merchant").agg(
+        F.max("session_end").alias("last_seen"),
+        F.sum("messages").alias("messages"),
+        F.sum("total_amount").alias("total_amount"),
+        F.min("message_id").alias("message_id"),
+    )
+    ends = merged.groupBy(*_SESSION_KEY).agg(F.max("last_seen").alias("session_end"))
+    return lookup(merged, ends, _SESSION_KEY).drop("last_seen")
