@@ -26,6 +26,11 @@ def money(amount: Column) -> Column:
     return F.format_number(amount, 2)
 
 
+def two_places(number: Column) -> Column:
+    """A number with two decimals and no separators, rounded half away from zero: ``1234.57``."""
+    return number.cast("decimal(38,2)").cast("string")
+
+
 def fill_template(template: str, *values: Column, null_as: str | None = None) -> Column:
     """Put values into the ``{}`` places of a template.
 

@@ -101,7 +101,8 @@ def hops_from(sources: DataFrame, links: DataFrame) -> DataFrame:
             behind, frontier = frontier, write_table(new, f"{folder}/hops={hops}")
             if frontier.isEmpty():
                 break
-    return spark.read.schema(frontier.schema).parquet(folder).select("user_id", "hops", "nearest_source")
+    levels = spark.read.schema(frontier.withColumn("hops", F.lit(0)).schema).parquet(folder)
+    return levels.select("user_id", "hops", "nearest_source")
 
 
 def propagate_risk(confirmed: DataFrame, links: DataFrame, steps: int = 10, own_weight: float = 0.5) -> DataFrame:

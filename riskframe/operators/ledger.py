@@ -70,14 +70,14 @@ def daily_report_with_fallback(
     external: DataFrame,
     entries: DataFrame,
     start: time = time(6),
-    wait: timedelta = timedelta(seconds=30),
+    wait_seconds: float = 30,
     high_risk: EntryList = HIGH_RISK_LIST,
 ) -> DataFrame:
     """Count each day's payments from the outside processor's rows if any came in time, else from the ledger.
 
-    A day's run begins at ``start`` on the next day and waits for ``wait``. A day never mixes the sources.
+    A day's run begins at ``start`` on the next day and waits ``wait_seconds``. A day never mixes the sources.
     """
-    grace = timedelta(days=1, hours=start.hour, minutes=start.minute, seconds=start.second) + wait
+    grace = timedelta(days=1, hours=start.hour, minutes=start.minute, seconds=start.second + wait_seconds)
     in_time = F.col("delivered_at") <= F.col("report_day").cast("timestamp_ntz") + F.lit(grace)
 
     def counts(source: str, used: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.folders import materialize
 from riskframe.functions.numbers import from_cents, sum_or_zero, to_cents
+from riskframe.functions.text import fill_template, two_places
 from riskframe.functions.times import week_start
 from riskframe.operators.ordered import SplitWindow
 from riskframe.operators.screening import ALERT_AMOUNT, DEFAULT_POLICY, ScreeningPolicy, screen
@@ -39,6 +40,18 @@ def source_metrics(feed: DataFrame, results: DataFrame, store: DataFrame) -> Dat
     )
 
 
+def metric_lines(metrics: DataFrame) -> DataFrame:
+    """Turn the row of ``source_metrics`` into numbered, printable lines."""
+    lines = [
+        fill_template("Total Transactions: {}", F.col("total_transactions")),
+        fill_template("Fraud Rate: {}", F.concat(two_places(F.col("fraud_rate")), F.lit("%")), null_as="n/a"),
+        fill_template("Active Users: {}", F.col("active_users")),
+        fill_template("Transactions per User: {}", two_places(F.col("transactions_per_user")), null_as="n/a"),
+    ]
+    numbered = metrics.select(F.posexplode(F.array(*lines)))
+    return numbered.select((F.col("pos") + 1).alias("line_no"), F.col("col").alias("line"))
+
+
 def backtest_rules(
     payments: DataFrame,
     labels: DataFrame,

@@ -37,6 +37,12 @@ class ScreeningPolicy:
     blacklist: Sequence[str] = ("Shell", "Starbucks")
     velocity_above: int = 3
 
+    def __post_init__(self) -> None:
+        if isinstance(self.premium_merchants, str) or isinstance(self.blacklist, str):
+            raise ValueError("Merchant lists must be lists of names, not one text")
+        if self.medium_tier_above > self.high_tier_above:
+            raise ValueError("medium_tier_above must not be above high_tier_above")
+
     def score(self) -> Column:
         """A hundredth of the amount plus the merchant's points, unrounded."""
         is_premium = F.col("merchant").isin(list(self.premium_merchants))

@@ -15,6 +15,7 @@ from riskframe.sinks.audit import audited
 from riskframe.sinks.files import write_table
 from riskframe.sinks.tables import StoredTable
 from riskframe.sources import csv_files
+from riskframe.sources.http import fetch
 
 
 def employee_table(spark: SparkSession, target: str) -> StoredTable:
@@ -51,6 +52,21 @@ def run_employee_folder_merge(
     return run_employee_merge(csv_files.read_whole_files(spark, folder), target, seed)
 
 
+def run_employee_download_merge(
+    downloads: DataFrame, target: str, seed: DataFrame | None = None, **fetch_options
+) -> DataFrame:
+    """Fetch staff files, given by ``file_id`` and ``url``, into ``downloads`` and merge them.
+
+    If any cannot be fetched, nothing is merged: a missing day would change what the later ones mean.
+    """
+    fetched = write_table(fetch(downloads.select("url").distinct(), **fetch_options), f"{target}/downloads")
+    failure = fetched.where(~F.col("succeeded")).first()
+    if failure:
+        raise OSError(f"Could not download {failure.url}: status {failure.http_status}")
+    texts = fetched.select("url", F.coalesce("body", F.lit("")).alias("csv_text"))
+    return run_employee_merge(downloads.join(texts, "url").select("file_id", "csv_text"), target, seed)
+
+
 def run_employee_history(files: DataFrame, employees: DataFrame, target: str) -> DataFrame:
     """Rebuild ``history``, every version of each employee, from the first staff list and all downloads."""
     staged = write_table(parse_downloads(files), f"{target}/staging")

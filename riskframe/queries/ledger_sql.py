@@ -5,7 +5,8 @@ from riskframe.queries.common_sql import FIRST_ENTRIES, rounded_mean
 _IS_COMPLETE = "transaction_id IS NOT NULL AND user_id IS NOT NULL AND amount IS NOT NULL"
 
 CONSTRAINED_LEDGER = """
-    SELECT * FROM ledger_entries
+    SELECT transaction_id, user_id, amount::DECIMAL(10,2) AS amount, merchant_id, risk_score, status
+    FROM ledger_entries
     WHERE length(transaction_id) <= 50 AND length(user_id) <= 50 AND abs(amount) < 100000000
       AND coalesce(length(merchant_id), 0) <= 50 AND coalesce(length(status), 0) <= 20
     QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY entry_id) = 1"""

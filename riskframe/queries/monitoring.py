@@ -15,6 +15,11 @@ def source_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.source_metrics(*sources)
 
 
+def source_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline counts and ratios as printable lines."""
+    return monitoring.metric_lines(source_metrics_job(spark, data_dir))
+
+
 def weekly_score_drift(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """How far each week's distribution of scores has moved from the first week's."""
     feed = read_table(spark, data_dir, "card_transactions")

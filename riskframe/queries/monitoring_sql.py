@@ -12,6 +12,15 @@ SOURCE_METRICS = """
                      AS flagged_transactions,
                  (SELECT count(*) FROM user_risk_store WHERE activity_count > 0) AS active_users)"""
 
+METRIC_LINES = f"""
+    SELECT unnest([1, 2, 3, 4]) AS line_no,
+           unnest(['Total Transactions: ' || total_transactions,
+                   'Fraud Rate: ' || coalesce(fraud_rate::DECIMAL(20,2) || '%', 'n/a'),
+                   'Active Users: ' || active_users,
+                   'Transactions per User: ' || coalesce(transactions_per_user::DECIMAL(20,2)::VARCHAR, 'n/a')])
+               AS line
+    FROM ({SOURCE_METRICS})"""
+
 WEEKLY_DRIFT = f"""
     WITH binned AS (
         SELECT date_trunc('week', received_at)::DATE AS week_start, least(greatest(cents, 0) // 1000, 10) AS bin

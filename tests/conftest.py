@@ -2,7 +2,10 @@ import os
 
 import pytest
 
+from riskframe.schemas import TABLES
 from riskframe.session import build_session
+from tests.awkward_tables import write_awkward_tables
+from tests.support import add_file
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +30,23 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    """Small tables with hot keys, nulls, repeats and badly formed text."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    """Every input table, without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for table in TABLES:
+        add_file(folder, table, [])
+    return str(folder)
+
+
 @pytest.fixture
 def target(tmp_path):
     """An empty target folder for a job."""

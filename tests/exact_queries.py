@@ -64,6 +64,7 @@ EXACT_QUERIES = {
     quality.ledger_id_token_filter: quality_sql.TAGGED_ENTRIES,
     quality.ledger_column_profile: quality_sql.COLUMN_PROFILE,
     ledger.ledger_analysis_job: ledger_sql.STATUS_BREAKDOWN,
+    ledger.ledger_catalog_load: ledger_sql.CONSTRAINED_LEDGER,
     ledger.external_fallback_job: ledger_sql.DAILY_REPORTS,
     ledger.ledger_insert_if_absent: ledger_sql.FIRST_MENTIONS,
     ledger.database_ledger_write: ledger_sql.COMPLETE_ENTRIES,
@@ -84,6 +85,7 @@ EXACT_QUERIES = {
     merchants.merchant_volume_spikes: merchants_sql.VOLUME_SPIKES,
     merchants.merchant_fraud_rate_as_of: merchants_sql.FRAUD_RATE_ON_ARRIVAL,
     monitoring.source_metrics_job: monitoring_sql.SOURCE_METRICS,
+    monitoring.source_metrics_report: monitoring_sql.METRIC_LINES,
     monitoring.weekly_score_drift: monitoring_sql.WEEKLY_DRIFT,
     monitoring.rule_backtest: monitoring_sql.RULE_BACKTEST,
     monitoring.score_threshold_sweep: monitoring_sql.THRESHOLD_SWEEP,
