@@ -4,7 +4,7 @@
 shift those that fall into a daylight-saving gap. The expressions here give the same result in any zone.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,9 +18,9 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-def time_literal(moment: datetime) -> Column:
-    """A constant time. One without a zone is taken as UTC."""
-    if moment.tzinfo:
+def time_literal(moment: datetime | date) -> Column:
+    """A constant time, or the start of a day. One without a zone is taken as UTC."""
+    if isinstance(moment, datetime) and moment.tzinfo:
         moment = moment.astimezone(UTC).replace(tzinfo=None)
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 

@@ -1,6 +1,6 @@
 """Each merchant's daily number of payments in the coming week."""
 
-from datetime import date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ def volume_forecast(feed: DataFrame, merchants: DataFrame, first_day: date, half
     that all merchants share; recent days weigh more. The forecast is that count's median, which has the least
     absolute error. ``last_week`` is the volume seven days earlier, for comparison.
     """
-    past = with_received_day(feed.where(F.col("received_at") < time_literal(datetime.combine(first_day, time()))))
+    past = with_received_day(feed.where(F.col("received_at") < time_literal(first_day)))
     volumes = past.groupBy("merchant", F.datediff(F.lit(first_day), "received_day").alias("age"))
     daily = materialize(volumes.agg(F.count_distinct("message_id").alias("volume")), "daily-volumes")
 

@@ -4,58 +4,47 @@ Users are linked only to hubs (devices and merchants), never to each other, so a
 its own links.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.folders import materialize, temporary_tables
+from riskframe.functions.numbers import sum_or_zero
 from riskframe.operators.graph import connected_components
 from riskframe.operators.joins import lookup
+from riskframe.session import run_together
 
 # Sharing a device says more about two users than paying the same merchant does.
 DEVICE_WEIGHT = 4.0
 
 
-def weighted_links(feed: DataFrame) -> DataFrame:
-    """The links from each ``user`` to each ``hub``, as nodes named ``<kind>:<id>``.
-
-    A link's ``weight`` grows slowly with its messages and is shared out among the hub's other users. A hub
-    with a single user ties nobody together, and its link weighs nothing.
-    """
-    hubs = F.array(F.concat(F.lit("device:"), "device_id"), F.concat(F.lit("merchant:"), "merchant"))
-    links = (
-        feed.select("message_id", "user_id", "device_id", "merchant")
-        .distinct()
-        .select(F.concat(F.lit("user:"), "user_id").alias("user"), F.explode(hubs).alias("hub"))
-        .dropna()
-        .groupBy("user", "hub")
-        .agg(F.count("*").alias("messages"))
-    )
-    others = links.groupBy("hub").agg((F.count_if(F.col("messages") > 0) - 1).alias("others"))
-    strength = F.when(F.col("hub").startswith("device:"), DEVICE_WEIGHT).otherwise(1.0) * (1 + F.log("messages"))
-    weight = F.zeroifnull(F.try_divide(strength, "others"))
-    return lookup(links, others, ["hub"]).select("user", "hub", weight.alias("weight"))
-
-
-def find_communities(feed: DataFrame, passes: int = 2, absorb_from: float = 0.5) -> DataFrame:
+def find_communities(feed: DataFrame, passes: int = 2, absorb_share: float = 1 / 3) -> DataFrame:
     """Put every linked user, device and merchant into one community, and give each community's make-up.
 
     Users start in the community of their strongest hub. Hubs and users then take turns joining the community
     that raises bipartite modularity most (Barber, 2007); as only one side moves at a time, all its nodes can
-    move at once. Last, a community joins its closest neighbour if the links between them weigh at least
-    ``absorb_from`` times its own, which mends chains of devices. A community is named after its smallest user.
+    move at once. That cuts chains of devices into pieces, so a community finally joins a neighbour whose tie
+    to it weighs ``absorb_share`` both of all its outside ties and of its average user's links. A community is
+    named after its smallest user.
     """
-    with temporary_tables(feed.sparkSession, "communities") as save:
-        links = save(weighted_links(feed))
-        users = save(_best(links.withColumn("community", F.col("hub")), "user", "weight"))
+    spark = feed.sparkSession
+    with temporary_tables(spark, "communities") as save:
+        links = save(_weighted(save(_message_counts(feed))))
+        users, (total,) = run_together(
+            spark,
+            partial(save, _choose(links.withColumn("community", F.col("hub")), "user", "weight")),
+            links.agg(F.sum("weight")).first,
+        )
+        hubs = save(_move(links, "hub", "user", users, total))
         for _ in range(passes):
-            hubs = save(_move(links, "hub", "user", users))
-            users = save(_move(links, "user", "hub", hubs))
-        hubs = save(_move(links, "hub", "user", users))
+            users = save(_move(links, "user", "hub", hubs, total))
+            hubs = save(_move(links, "hub", "user", users, total))
 
-        merged = connected_components(_weak_ties(links, users, hubs, absorb_from))
+        absorbed = connected_components(save(_dominant_ties(links, users, hubs, absorb_share)))
         nodes = users.select(F.col("user").alias("node"), "community").union(hubs.select("hub", "community"))
         kind_and_id = F.split("node", ":", 2)
-        members = lookup(nodes, merged.withColumnRenamed("node", "community"), ["community"]).select(
+        members = lookup(nodes, absorbed.withColumnRenamed("node", "community"), ["community"]).select(
             kind_and_id[0].alias("node_kind"),
             kind_and_id[1].alias("node_id"),
             F.coalesce("component", "community").alias("community"),
@@ -70,32 +59,63 @@ def find_communities(feed: DataFrame, passes: int = 2, absorb_from: float = 0.5)
     return lookup(members, make_up, ["community"]).drop("community")
 
 
-def _best(options: DataFrame, side: str, measure: str) -> DataFrame:
+def _message_counts(feed: DataFrame) -> DataFrame:
+    """The messages that link each ``user`` to each ``hub``, both named ``<kind>:<id>``."""
+    hubs = F.array(F.concat(F.lit("device:"), "device_id"), F.concat(F.lit("merchant:"), "merchant"))
+    return (
+        feed.select("message_id", "user_id", "device_id", "merchant")
+        .distinct()
+        .select(F.concat(F.lit("user:"), "user_id").alias("user"), F.explode(hubs).alias("hub"))
+        .dropna()
+        .groupBy("user", "hub")
+        .agg(F.count("*").alias("messages"))
+    )
+
+
+def _weighted(links: DataFrame) -> DataFrame:
+    """A link's ``weight`` grows slowly with its messages and is shared out among the hub's other users.
+
+    A hub with a single user ties nobody together, and its link weighs nothing.
+    """
+    others = links.groupBy("hub").agg((F.count("*") - 1).alias("others"))
+    kind_weight = F.when(F.col("hub").startswith("device:"), DEVICE_WEIGHT).otherwise(1.0)
+    weight = F.zeroifnull(F.try_divide(kind_weight * (1 + F.log("messages")), "others"))
+    return lookup(links, others, ["hub"]).select("user", "hub", weight.alias("weight"))
+
+
+def _choose(options: DataFrame, side: str, measure: str) -> DataFrame:
     """Each node's ``community`` with the highest measure, and the node's ``strength``, its total weight."""
     # Rounding keeps the order in which weights were added up from deciding ties.
-    preference = F.struct(F.round(measure, 9), "community")
-    return options.groupBy(side).agg(F.max_by("community", preference).alias("community"), F.sum("weight").alias("strength"))
+    preference = F.struct(F.rint(F.col(measure) * 1e9), "community")
+    return options.groupBy(side).agg(
+        F.max_by("community", preference).alias("community"), F.sum("weight").alias("strength")
+    )
 
 
-def _move(links: DataFrame, side: str, other: str, placed: DataFrame) -> DataFrame:
+def _move(links: DataFrame, side: str, other: str, placed: DataFrame, total: float | None) -> DataFrame:
     """Let each node of one side choose by its links to a community, less what chance would give it."""
-    shares = placed.groupBy("community").agg(F.sum("strength").alias("community_strength"))
-    strengths = links.groupBy(side).agg(F.sum("weight").alias("own_strength"))
-    pulls = lookup(links, placed.drop("strength"), [other]).groupBy(side, "community").agg(F.sum("weight").alias("weight"))
-    options = lookup(lookup(pulls, shares, ["community"]), strengths, [side])
-    by_chance = F.try_divide(F.col("own_strength") * F.col("community_strength"), placed.select(F.sum("strength")).scalar())
-    return _best(options.withColumn("gain", F.col("weight") - F.zeroifnull(by_chance)), side, "gain")
+    pulls = (
+        lookup(links, placed.drop("strength"), [other]).groupBy(side, "community").agg(F.sum("weight").alias("weight"))
+    )
+    communities = placed.groupBy("community").agg(F.sum("strength").alias("community_strength"))
+    nodes = links.groupBy(side).agg(F.sum("weight").alias("own_strength"))
+    by_chance = F.col("own_strength") * F.col("community_strength") / (total or 1.0)
+    options = lookup(lookup(pulls, communities, ["community"]), nodes, [side])
+    return _choose(options.withColumn("gain", F.col("weight") - by_chance), side, "gain")
 
 
-def _weak_ties(links: DataFrame, users: DataFrame, hubs: DataFrame, absorb_from: float) -> DataFrame:
-    """Edges ``(a, b)`` from each community that cannot stand alone to its closest neighbour."""
+def _dominant_ties(links: DataFrame, users: DataFrame, hubs: DataFrame, share: float) -> DataFrame:
+    """Edges from each community ``a`` to the neighbour ``b`` that is to absorb it."""
     placed = lookup(links, users.select("user", F.col("community").alias("a")), ["user"])
     placed = lookup(placed, hubs.select("hub", F.col("community").alias("b")), ["hub"])
-    inside = F.col("a") == F.col("b")
-    ends = F.array(F.struct("a", "b"), F.when(~inside, F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
-    between = placed.select("weight", F.inline(ends)).dropna().groupBy("a", "b").agg(F.round(F.sum("weight"), 9).alias("weight"))
-    closest = between.groupBy("a").agg(
-        F.max(F.when(~inside, F.struct("weight", "b"))).alias("closest"),
-        F.zeroifnull(F.max(F.when(inside, F.col("weight")))).alias("own"),
+    ties = (
+        placed.where(F.col("a") != F.col("b"))
+        .select("weight", F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
+        .groupBy("a", "b")
+        .agg(F.round(F.sum("weight"), 9).alias("weight"))
+        .groupBy("a")
+        .agg(F.max(F.struct("weight", "b")).alias("closest"), sum_or_zero("weight").alias("outside"))
     )
-    return closest.where(F.col("closest.weight") >= absorb_from * F.col("own")).select("a", "closest.b")
+    per_user = users.groupBy(F.col("community").alias("a")).agg(F.avg("strength").alias("per_user"))
+    is_dominant = F.col("closest.weight") >= share * F.greatest("outside", "per_user")
+    return ties.join(per_user, "a").where(is_dominant).select("a", "closest.b")

@@ -54,10 +54,11 @@ class StoredTable:
         if where is not None:
             rows = rows.where(where)
         if self.keys and len(loads) > 1:
-            oldest, _ = loads[0]
-            restated = rows.where(F.col("load") > oldest).groupBy(*self.keys).agg(F.max("load").alias("_last"))
+            oldest_number, oldest_extent = loads[0]
+            is_oldest = (F.col("load") == oldest_number) & (F.col("extent") == oldest_extent)
+            restated = rows.where(~is_oldest).groupBy(*self.keys).agg(F.max("load").alias("_last"))
             rows = lookup(rows, restated, self.keys, match_nulls=True)
-            rows = rows.where(F.col("load") == F.coalesce("_last", F.lit(oldest)))
+            rows = rows.where(F.isnull("_last") | (~is_oldest & (F.col("load") == F.col("_last"))))
         return rows.select(*self.schema.names)
 
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,7 +31,8 @@ def add_file(data_dir, table, rows):
     folder = Path(data_dir, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_table(table, rows)
-    pq.write_table(content, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(content, folder / ".unfinished")
+    (folder / ".unfinished").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def rows_of(result, *columns):
@@ -38,6 +40,16 @@ def rows_of(result, *columns):
     return _sorted(tuple(row) for row in (result.select(*columns) if columns else result).collect())
 
 
+def stored_rows(spark, path, *columns):
+    """A Parquet folder's rows as sorted tuples."""
+    return rows_of(spark.read.parquet(path), *columns)
+
+
+def failing(rows):
+    """The same table, except that computing any of its rows fails."""
+    return rows.repartition(1).where(F.assert_true(F.rand() < 0, "made-up failure").isNull())
+
+
 def duckdb_over(data_dir):
     """A DuckDB connection with a view of each input table in a folder."""
     connection = duckdb.connect()
