@@ -1,6 +1,7 @@
 """How unusual each payment is, learned from the feed alone."""
 
-from itertools import accumulate
+import json
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,41 +21,51 @@ def anomaly_scores(feed: DataFrame) -> DataFrame:
     ECOD (Li et al., 2022). The shares come from histograms of fixed size; an hour of the day is the more
     extreme the quieter it is. Rank 1 is the most unusual payment.
     """
-    payments = latest_transactions(message_features(feed), "received_at", *SIGNALS)
     bins = _bins()
+    payments = latest_transactions(message_features(feed), "received_at", *SIGNALS)
     binned = materialize(payments.withColumns(bins).select("transaction_id", *bins), "binned-signals")
+    histograms = _histograms(binned.select(*bins))
 
-    histograms = {signal: [0] * _BINS for signal in bins}
-    for signal, number, count in binned.unpivot([], list(bins), "signal", "bin").dropna().groupBy("signal", "bin").count().collect():
-        histograms[signal][number] = count
-
-    surprises = []
-    for signal, counts in histograms.items():
-        if signal == "quiet_hour":
-            as_extreme = [sum(other for other in counts if other <= count) for count in counts]
-        else:
-            as_extreme = list(accumulate(reversed(counts)))[::-1]
-        shares = F.from_json(F.lit(str([(n + 1) / (sum(counts) + 1) for n in as_extreme])), "ARRAY<DOUBLE>")
-        surprises.append(F.zeroifnull(F.abs(F.log(F.get(shares, F.col(signal))))))
-
-    strongest = F.greatest(*[F.struct(s.alias("surprise"), F.lit(name).alias("signal")) for name, s in zip(bins, surprises)])
-    scored = binned.select("transaction_id", sum(surprises).alias("anomaly_score"), strongest["signal"].alias("main_signal"))
+    surprises = binned.withColumns({signal: _surprise(signal, counts) for signal, counts in histograms.items()})
+    named = [F.struct(F.col(signal).alias("surprise"), F.lit(signal).alias("signal")) for signal in bins]
+    scored = surprises.select(
+        "transaction_id",
+        sum(map(F.col, bins)).alias("anomaly_score"),
+        F.greatest(*named)["signal"].alias("main_signal"),
+    )
     most_unusual_first = SplitWindow.fit(scored, [], [-F.col("anomaly_score"), "transaction_id"])
     return most_unusual_first.row_number(scored, "anomaly_rank")
 
 
 def _bins() -> dict[str, Column]:
-    """Each signal as a bin number that grows with how suspicious it is."""
+    """Each signal as a bin number, which but for the hour grows with how suspicious the payment is."""
 
-    def between(value: Column, ordinary: float, extreme: float) -> Column:
-        number = F.floor((value - ordinary) / (extreme - ordinary) * _BINS)
+    def between(signal: str, ordinary: float, extreme: float) -> Column:
+        number = F.floor((F.col(signal) - ordinary) / (extreme - ordinary) * _BINS)
         return F.when(number < 0, 0).when(number >= _BINS, _BINS - 1).otherwise(number).cast("int")
 
     return {
-        "large_amount": between(F.col("log_amount"), 0, 22),
-        "large_for_user": between(F.col("amount_surprise"), -4, 12),
-        "rapid_succession": between(F.col("log_pause"), 16, 0),
-        "new_country": between(F.col("country_novelty"), 0, 1),
-        "new_device": between(F.col("device_novelty"), 0, 1),
+        "large_amount": between("log_amount", 0, 22),
+        "large_for_user": between("amount_surprise", -4, 12),
+        "rapid_succession": between("log_pause", 16, 0),
+        "new_country": between("country_novelty", 0, 1),
+        "new_device": between("device_novelty", 0, 1),
         "quiet_hour": F.hour("received_at"),
     }
+
+
+def _histograms(binned: DataFrame) -> dict[str, list[int]]:
+    histograms = {signal: [0] * _BINS for signal in binned.columns}
+    counts = binned.unpivot([], binned.columns, "signal", "bin").dropna().groupBy("signal", "bin").count()
+    for signal, number, count in counts.collect():
+        histograms[signal][number] = count
+    return histograms
+
+
+def _surprise(signal: str, counts: list[int]) -> Column:
+    if signal == "quiet_hour":
+        as_extreme = [sum(other for other in counts if other <= count) for count in counts]
+    else:
+        as_extreme = [sum(counts[number:]) for number in range(_BINS)]
+    by_bin = json.dumps([math.log((sum(counts) + 1) / (rows + 1)) for rows in as_extreme])
+    return F.zeroifnull(F.get(F.from_json(F.lit(by_bin), "ARRAY<DOUBLE>"), F.col(signal)))

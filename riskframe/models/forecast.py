@@ -1,51 +1,62 @@
 """Each merchant's daily number of payments in the coming week."""
 
 from datetime import date
+from statistics import median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.folders import materialize
-from riskframe.functions.numbers import sum_or_zero
 from riskframe.functions.times import time_literal
 from riskframe.operators.feed import with_received_day
 
 
-def volume_forecast(feed: DataFrame, merchants: DataFrame, first_day: date, half_life_days: float = 42) -> DataFrame:
+def volume_forecast(feed: DataFrame, merchants: DataFrame, first_day: date, additive: bool = False) -> DataFrame:
     """Forecast each registered merchant's messages on the seven days from ``first_day``, from earlier rows.
 
-    A day's volume is modelled as a Poisson count whose mean is the merchant's level times a weekday factor
-    that all merchants share; recent days weigh more. The forecast is that count's median, which has the least
-    absolute error. ``last_week`` is the volume seven days earlier, for comparison.
+    A day's volume is modelled as a Poisson count whose mean is the merchant's usual share of the whole feed's
+    forecast. The result is that count's median, which has the least absolute error. With ``additive`` it is
+    the mean, which can be summed over small merchants. ``last_week`` is the volume seven days earlier.
     """
     past = with_received_day(feed.where(F.col("received_at") < time_literal(first_day)))
-    volumes = past.groupBy("merchant", F.datediff(F.lit(first_day), "received_day").alias("age"))
-    daily = materialize(volumes.agg(F.count_distinct("message_id").alias("volume")), "daily-volumes")
-
-    age, volume, ahead = F.col("age"), F.col("volume"), F.col("ahead")
-    decay = 0.5 ** (1 / half_life_days)
-    weighted = volume * F.pow(F.lit(decay), age)
-
-    # The whole feed's weighted mean volume on each coming day's weekday. Days without rows count as zero.
-    weekday_means = []
-    for offset in range(7):
-        weeks = F.floor((F.max(age) + offset) / 7)
-        weight = decay ** (7 - offset) * (1 - F.pow(F.lit(decay), 7 * weeks)) / (1 - decay**7)
-        on_weekday = sum_or_zero(F.when((age + offset) % 7 == 0, weighted))
-        weekday_means.append(F.coalesce(F.try_divide(on_weekday, weight), F.sum(volume) / F.max(age)))
-    per_unit = daily.select(F.array(*[F.try_divide(mean, F.sum(weighted)) for mean in weekday_means])).scalar()
-
-    levels = daily.groupBy("merchant").agg(
-        F.sum(weighted).alias("level"),
-        F.array(*[F.sum(F.when(age == 7 - offset, volume)) for offset in range(7)]).alias("last_week"),
+    by_day = past.groupBy("merchant", F.datediff("received_day", F.lit(first_day)).alias("day"))
+    daily = materialize(by_day.agg(F.count_distinct("message_id").alias("volume")), "daily-volumes")
+    totals = dict(daily.groupBy("day").agg(F.sum("volume")).collect())
+
+    # A spike says little about the next week, so no day counts for much more than three usual ones.
+    ceiling = 3 * F.avg("volume").over(Window.partitionBy("merchant")) + 5
+    history = (
+        daily.withColumn("usual", F.least("volume", ceiling))
+        .groupBy("merchant")
+        .agg(
+            (F.sum("usual") / max(sum(totals.values()), 1)).alias("share"),
+            F.array(*[F.sum(F.when(F.col("day") == day - 7, F.col("volume"))) for day in range(7)]).alias("last_week"),
+        )
     )
+    day, mean = F.col("day"), F.zeroifnull("share") * F.col("total")
     return (
-        merchants.join(levels, "merchant", "left")
-        .withColumn("ahead", F.explode(F.lit(list(range(7)))))
+        merchants.join(history, "merchant", "left")
+        .select("*", F.posexplode(F.lit(_coming_totals(totals))).alias("day", "total"))
         .select(
             "merchant_id",
-            F.date_add(F.lit(first_day), ahead).alias("forecast_day"),
-            F.floor(F.zeroifnull(F.col("level") * per_unit[ahead]) + 1 / 3).cast("double").alias("forecast"),
-            F.zeroifnull(F.col("last_week")[ahead]).alias("last_week"),
+            F.date_add(F.lit(first_day), day).alias("forecast_day"),
+            (mean if additive else F.floor(mean + 1 / 3).cast("double")).alias("forecast"),
+            F.zeroifnull(F.col("last_week")[day]).alias("last_week"),
         )
     )
+
+
+def _coming_totals(totals: dict[int, int]) -> list[float]:
+    """The whole feed's volume on days 0 to 6, given that on days below 0.
+
+    Every earlier such weekday, grown by the typical weekly change, is an estimate; the median is taken.
+    """
+    changes = [volume / totals[day - 7] - 1 for day, volume in totals.items() if day - 7 in totals]
+    weekly_change = median(changes) if len(changes) >= 7 else 0.0
+    coming = []
+    for day in range(7):
+        same_weekday = {(day - past) // 7: volume for past, volume in totals.items() if (day - past) % 7 == 0}
+        estimates = [volume * max(1 + weeks * weekly_change, 0) for weeks, volume in same_weekday.items()]
+        never_seen = totals and day - 7 < min(totals)
+        coming.append(float(median(totals.values() if never_seen else estimates or [0])))
+    return coming

@@ -84,7 +84,8 @@ def run_fraud_model(
 
     if stored_model:
         return score_and_report()
-    scores, _ = run_together(feed.sparkSession, score_and_report, partial(model.write().overwrite().save, f"{target}/model"))
+    store_model = partial(model.write().overwrite().save, f"{target}/model")
+    scores, _ = run_together(feed.sparkSession, score_and_report, store_model)
     return scores
 
 

@@ -40,7 +40,7 @@ def run_spend_segments(feed: DataFrame, target: str, segments: int = 4, restarts
 def _best_centres(points: DataFrame, segments: int, restarts: int) -> list[list[float]]:
     if points.isEmpty():
         return [[0.0, 0.0]]
-    fits = [partial(KMeans(k=segments, seed=seed, initSteps=4, maxIter=100, tol=5e-3).fit, points) for seed in range(restarts)]
-    models = run_together(points.sparkSession, *fits)
+    starts = [KMeans(k=segments, seed=seed, initSteps=4, maxIter=100, tol=5e-3) for seed in range(restarts)]
+    models = run_together(points.sparkSession, *[partial(start.fit, points) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)

@@ -7,7 +7,8 @@ or a usable time are left out. A user with very many payments is split over task
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.times import epoch_seconds, seconds_between
+from riskframe.functions.numbers import sum_or_zero
+from riskframe.functions.times import epoch_seconds, hour_start, seconds_between
 from riskframe.operators.feed import latest_transactions, with_paid_at
 from riskframe.operators.ordered import SplitWindow
 from riskframe.operators.screening import ALERT_AMOUNT
@@ -108,6 +109,21 @@ def amount_outliers(feed: DataFrame, z_above: float = 3, min_history: int = 5) -
     )
 
 
+def device_bursts(feed: DataFrame, min_users: int = 3) -> DataFrame:
+    """The clock hours in which one device paid for several users, as when stolen accounts are tried out."""
+    return (
+        _timed_payments(with_paid_at(feed), "device_id", "amount")
+        .dropna(subset=["device_id"])
+        .groupBy("device_id", hour_start(F.col("paid_at")).alias("hour_start"))
+        .agg(
+            F.count_distinct("user_id").alias("users"),
+            F.count("*").alias("payments"),
+            sum_or_zero("amount").alias("total_amount"),
+        )
+        .where(F.col("users") >= min_users)
+    )
+
+
 def _timed_payments(feed: DataFrame, *columns: str) -> DataFrame:
     payments = latest_transactions(feed, "user_id", *_PAYMENT_ORDER, *columns)
     return payments.dropna(subset=["user_id", "paid_at"])

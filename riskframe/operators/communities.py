@@ -6,7 +6,7 @@ its own links.
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.folders import materialize, temporary_tables
@@ -16,30 +16,32 @@ from riskframe.operators.joins import lookup
 from riskframe.session import run_together
 
 # Sharing a device says more about two users than paying the same merchant does.
-DEVICE_WEIGHT = 4.0
+HUB_WEIGHTS = {"device": 4.0, "merchant": 1.0}
 
 
-def find_communities(feed: DataFrame, passes: int = 2, absorb_share: float = 1 / 3) -> DataFrame:
+def find_communities(feed: DataFrame, passes: int = 2, resolution: float = 3, absorb_share: float = 1 / 3) -> DataFrame:
     """Put every linked user, device and merchant into one community, and give each community's make-up.
 
     Users start in the community of their strongest hub. Hubs and users then take turns joining the community
     that raises bipartite modularity most (Barber, 2007); as only one side moves at a time, all its nodes can
-    move at once. That cuts chains of devices into pieces, so a community finally joins a neighbour whose tie
-    to it weighs ``absorb_share`` both of all its outside ties and of its average user's links. A community is
-    named after its smallest user.
+    move at once. A higher ``resolution`` gives smaller communities. The moves cut chains of devices into
+    pieces, so a community finally joins any neighbour whose tie to it weighs ``absorb_share`` both of all its
+    outside ties and of its average user's links. A community is named after its smallest user.
     """
     spark = feed.sparkSession
     with temporary_tables(spark, "communities") as save:
         links = save(_weighted(save(_message_counts(feed))))
-        users, (total,) = run_together(
+        users, hubs, totals = run_together(
             spark,
-            partial(save, _choose(links.withColumn("community", F.col("hub")), "user", "weight")),
-            links.agg(F.sum("weight")).first,
+            partial(save, links.groupBy("user").agg(_best("hub", "weight"), *_strengths())),
+            partial(save, links.groupBy("hub").agg(*_strengths())),
+            links.agg(*_strengths()).first,
         )
-        hubs = save(_move(links, "hub", "user", users, total))
+        chance = {kind: resolution / (totals[kind] or 1.0) for kind in HUB_WEIGHTS}
+        hubs = save(_move(links, "hub", hubs, "user", users, chance))
         for _ in range(passes):
-            users = save(_move(links, "user", "hub", hubs, total))
-            hubs = save(_move(links, "hub", "user", users, total))
+            users = save(_move(links, "user", users, "hub", hubs, chance))
+            hubs = save(_move(links, "hub", hubs, "user", users, chance))
 
         absorbed = connected_components(save(_dominant_ties(links, users, hubs, absorb_share)))
         nodes = users.select(F.col("user").alias("node"), "community").union(hubs.select("hub", "community"))
@@ -78,34 +80,43 @@ def _weighted(links: DataFrame) -> DataFrame:
     A hub with a single user ties nobody together, and its link weighs nothing.
     """
     others = links.groupBy("hub").agg((F.count("*") - 1).alias("others"))
-    kind_weight = F.when(F.col("hub").startswith("device:"), DEVICE_WEIGHT).otherwise(1.0)
+    kind_weight = F.coalesce(*[F.when(F.col("hub").startswith(kind), value) for kind, value in HUB_WEIGHTS.items()])
     weight = F.zeroifnull(F.try_divide(kind_weight * (1 + F.log("messages")), "others"))
     return lookup(links, others, ["hub"]).select("user", "hub", weight.alias("weight"))
 
 
-def _choose(options: DataFrame, side: str, measure: str) -> DataFrame:
-    """Each node's ``community`` with the highest measure, and the node's ``strength``, its total weight."""
-    # Rounding keeps the order in which weights were added up from deciding ties.
-    preference = F.struct(F.rint(F.col(measure) * 1e9), "community")
-    return options.groupBy(side).agg(
-        F.max_by("community", preference).alias("community"), F.sum("weight").alias("strength")
-    )
+def _strengths() -> list[Column]:
+    """Aggregates: the weight of the links to each kind of hub, in a column named after the kind."""
+    return [sum_or_zero(F.when(F.col("hub").startswith(kind), F.col("weight"))).alias(kind) for kind in HUB_WEIGHTS]
+
+
+def _best(option: str, measure: str) -> Column:
+    """Aggregate: the option with the highest measure. Rounding keeps the order of additions from breaking ties."""
+    return F.max_by(option, F.struct(F.rint(F.col(measure) * 1e9), option)).alias("community")
 
 
-def _move(links: DataFrame, side: str, other: str, placed: DataFrame, total: float | None) -> DataFrame:
-    """Let each node of one side choose by its links to a community, less what chance would give it."""
-    pulls = (
-        lookup(links, placed.drop("strength"), [other]).groupBy(side, "community").agg(F.sum("weight").alias("weight"))
+def _move(
+    links: DataFrame, side: str, moving: DataFrame, other: str, placed: DataFrame, chance: dict[str, float]
+) -> DataFrame:
+    """Let each node of one side choose by its links to a community, less what chance would give it.
+
+    Chance is judged for each kind of hub apart. Otherwise all users who share no device would seem to belong
+    together, merely because their links all go to merchants.
+    """
+    pulls = lookup(links, placed.select(other, "community"), [other]).groupBy(side, "community")
+    communities = placed.groupBy("community").agg(F.struct(*[F.sum(kind).alias(kind) for kind in chance]).alias("all"))
+    expected = sum(factor * F.col(kind) * F.col("all")[kind] for kind, factor in chance.items())
+    options = lookup(pulls.agg(F.sum("weight").alias("pull")), communities, ["community"])
+    return (
+        lookup(options, moving.drop("community"), [side])
+        .withColumn("gain", F.col("pull") - expected)
+        .groupBy(side, *chance)
+        .agg(_best("community", "gain"))
     )
-    communities = placed.groupBy("community").agg(F.sum("strength").alias("community_strength"))
-    nodes = links.groupBy(side).agg(F.sum("weight").alias("own_strength"))
-    by_chance = F.col("own_strength") * F.col("community_strength") / (total or 1.0)
-    options = lookup(lookup(pulls, communities, ["community"]), nodes, [side])
-    return _choose(options.withColumn("gain", F.col("weight") - by_chance), side, "gain")
 
 
 def _dominant_ties(links: DataFrame, users: DataFrame, hubs: DataFrame, share: float) -> DataFrame:
-    """Edges from each community ``a`` to the neighbour ``b`` that is to absorb it."""
+    """Edges from each community ``a`` to the few neighbours ``b`` that it is to join."""
     placed = lookup(links, users.select("user", F.col("community").alias("a")), ["user"])
     placed = lookup(placed, hubs.select("hub", F.col("community").alias("b")), ["hub"])
     ties = (
@@ -113,9 +124,8 @@ def _dominant_ties(links: DataFrame, users: DataFrame, hubs: DataFrame, share: f
         .select("weight", F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
         .groupBy("a", "b")
         .agg(F.round(F.sum("weight"), 9).alias("weight"))
-        .groupBy("a")
-        .agg(F.max(F.struct("weight", "b")).alias("closest"), sum_or_zero("weight").alias("outside"))
     )
-    per_user = users.groupBy(F.col("community").alias("a")).agg(F.avg("strength").alias("per_user"))
-    is_dominant = F.col("closest.weight") >= share * F.greatest("outside", "per_user")
-    return ties.join(per_user, "a").where(is_dominant).select("a", "closest.b")
+    outside = ties.groupBy("a").agg(F.sum("weight").alias("outside"))
+    per_user = users.groupBy(F.col("community").alias("a")).agg(F.avg(sum(map(F.col, HUB_WEIGHTS))).alias("per_user"))
+    is_dominant = F.col("weight") >= share * F.greatest("outside", "per_user")
+    return lookup(ties, outside.join(per_user, "a"), ["a"]).where(is_dominant).select("a", "b")

@@ -15,8 +15,6 @@ from riskframe.folders import materialize, scratch_folder, temporary_tables
 from riskframe.operators.joins import lookup
 from riskframe.sinks.files import write_table
 
-_STEPS_PER_PLAN = 3
-
 
 def device_links(feed: DataFrame) -> DataFrame:
     """The distinct pairs of ``user_id`` and ``device_id`` on any row of the feed."""
@@ -109,31 +107,34 @@ def propagate_risk(confirmed: DataFrame, links: DataFrame, steps: int = 10, own_
     """Spread risk from confirmed users, who start at 1, to the other linked users, who start at 0.
 
     In each step a device takes the mean risk of its users. A user then takes the mean over their devices,
-    blended with their starting value, which has ``own_weight``.
+    blended with their starting value, which has ``own_weight``. Users who share no device keep their
+    starting value and stay out of the steps.
     """
-    risk, weight, base = F.col("risk"), F.col("weight"), F.col("confirmed").cast("double")
+    start, weight = F.col("confirmed").cast("double"), F.col("devices")
+    blended = own_weight * start + (1 - own_weight) * F.sum(weight * F.col("risk")) / F.sum(weight)
     with temporary_tables(links.sparkSession, "propagation") as save:
-        # A device with one user only mirrors that user, so a user's private devices act as one weighted hub.
-        hub = F.when(F.col("is_shared"), F.concat(F.lit("d"), "device_id")).otherwise(F.concat(F.lit("u"), "user_id"))
-        hubs = _with_sharing(links).groupBy("user_id", hub.alias("hub")).agg(F.count("*").alias("weight"))
-        marked = lookup(hubs, confirmed.withColumn("confirmed", F.lit(True)), ["user_id"])
-        weighted = save(marked.fillna({"confirmed": False}))
-
-        # Users who share no device keep their starting value and stay out of the iterations.
-        sharing = weighted.where(F.col("hub").startswith("d")).select("user_id").distinct()
-        alone = weighted.join(sharing, "user_id", "left_anti").select("user_id", "confirmed", base.alias("risk"))
-        network = save(lookup(weighted, sharing, ["user_id"], "left_semi"))
-
-        users = network.select("user_id", "confirmed", base.alias("risk")).distinct()
-        for step in range(steps):
-            if step and step % _STEPS_PER_PLAN == 0:
-                users = save(users)
-            on_hubs = lookup(network, users.drop("confirmed"), ["user_id"]).groupBy("hub").agg(F.avg(risk).alias("risk"))
-            blended = own_weight * base + (1 - own_weight) * F.sum(weight * risk) / F.sum(weight)
-            users = lookup(network, on_hubs, ["hub"]).groupBy("user_id", "confirmed").agg(blended.alias("risk"))
+        marked = lookup(_hub_links(links), confirmed.withColumn("confirmed", F.lit(True)), ["user_id"])
+        hubs = save(marked.fillna({"confirmed": False}))
+        sharing = hubs.where("is_shared").select("user_id").distinct()
+        network = save(lookup(hubs, sharing, ["user_id"], "left_semi"))
+
+        users = network.select("user_id", "confirmed", start.alias("risk")).distinct()
+        for _ in range(steps):
+            seen_by_hubs = lookup(network, users.drop("confirmed"), ["user_id"])
+            hub_risks = seen_by_hubs.groupBy("is_shared", "hub").agg(F.avg("risk").alias("risk"))
+            seen_by_users = lookup(network, hub_risks, ["is_shared", "hub"])
+            users = save(seen_by_users.groupBy("user_id", "confirmed").agg(blended.alias("risk")))
+
+        alone = lookup(hubs, sharing, ["user_id"], "left_anti").select("user_id", "confirmed", start.alias("risk"))
         return materialize(users.unionByName(alone), "propagated-risk")
 
 
+def _hub_links(links: DataFrame) -> DataFrame:
+    """The links, with a user's private devices folded into one hub: they all just mirror that user."""
+    hub = F.when(F.col("is_shared"), F.col("device_id")).otherwise(F.col("user_id"))
+    return _with_sharing(links).groupBy("user_id", "is_shared", hub.alias("hub")).agg(F.count("*").alias("devices"))
+
+
 def _with_sharing(links: DataFrame) -> DataFrame:
     shared = links.groupBy("device_id").agg((F.count("*") > 1).alias("is_shared")).where("is_shared")
     return lookup(links, shared, ["device_id"]).fillna({"is_shared": False})

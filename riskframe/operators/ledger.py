@@ -1,4 +1,4 @@
-"""Reports on ledger entries, and their comparison with the outside processor's account of them."""
+"""Reports on ledger entries, and their comparison with the feed and with the outside processor's account."""
 
 from dataclasses import dataclass
 from datetime import time, timedelta
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.arrays import first_label
 from riskframe.functions.numbers import exact_mean
 from riskframe.functions.text import fill_template, money
+from riskframe.operators.feed import latest_transactions
 from riskframe.operators.joins import lookup
 from riskframe.operators.keyed import Order, first_per_key, latest_per_key, nulls_last
 from riskframe.operators.ordered import SplitWindow
@@ -132,3 +133,27 @@ def reconcile(entries: DataFrame, external: DataFrame) -> DataFrame:
         .where((F.col("finding") != "only_ledger") | F.col("day_reported"))
         .select(*key, "finding", "ledger_amount", "external_amount", "ledger_status", "external_status")
     )
+
+
+def booking_mismatches(entries: DataFrame, feed: DataFrame) -> DataFrame:
+    """The first ledger entries that were never screened as booked: not in the feed, or different there.
+
+    The feed has whole units, so amounts differ only from a whole unit apart.
+    """
+    key = ["transaction_id"]
+    booked = entries.dropna(subset=key).select(
+        *key, "entry_id", F.col("user_id").alias("ledger_user"), F.col("amount").alias("ledger_amount")
+    )
+    screened = latest_transactions(feed, "message_id", "user_id", "amount").withColumnsRenamed(
+        {"user_id": "feed_user", "amount": "feed_amount"}
+    )
+    gap = F.abs(F.col("ledger_amount") - F.col("feed_amount"))
+    finding = first_label(
+        {
+            "not_in_feed": F.isnull("message_id"),
+            "user_differs": ~F.equal_null("ledger_user", "feed_user"),
+            "amount_differs": (gap >= 1) | (F.isnull("ledger_amount") != F.isnull("feed_amount")),
+        }
+    )
+    sides = first_per_key(booked, key, ["entry_id"]).join(screened, key, "left")
+    return sides.withColumn("finding", finding).dropna(subset=["finding"])

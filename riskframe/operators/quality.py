@@ -1,6 +1,6 @@
 """Data-quality rules for ledger entries, their counts, the verdict they lead to, and column profiles."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add, or_
@@ -15,50 +15,40 @@ from riskframe.operators.keyed import mark_repeats
 
 PASSED, FAILED = "quality_passed", "quality_failed"
 
-# The statuses that a ledger entry may have.
-KNOWN_STATUSES = ("approved", "flagged", "blocked")
-
 
 @dataclass(frozen=True)
 class Rule:
-    """A quality rule: the check it belongs to, what its issue says was found, and which rows break it.
+    """A quality rule: the check it belongs to, what its issue says was found, and what breaks it.
 
-    A rule about the table rather than single rows has no ``breaks`` and counts surplus ``unique`` values.
+    ``breaks`` is a SQL condition on one row. A rule about the whole table has none, and counts the surplus
+    values of its ``unique`` column instead; each null there is one.
     """
 
     name: str
     check: str
     found: str
-    breaks: Callable[[], Column] | None = None
+    breaks: str | None = None
     unique: str | None = None
 
     def count(self) -> Column:
-        """Aggregate: the rule's violations. Each null in a ``unique`` column is one."""
-        return F.count_if(self.breaks()) if self.breaks else F.count("*") - F.count_distinct(self.unique)
+        """Aggregate: the rule's violations."""
+        return F.count_if(F.expr(self.breaks)) if self.breaks else F.count("*") - F.count_distinct(self.unique)
 
     def issue(self) -> Column:
         """The issue text for a row of ``rule_counts``; null if the rule holds."""
         count = F.col(self.name)
-        return F.when(count > 0, F.concat_ws(" ", F.lit("Found"), count, F.lit(self.found)))
+        return F.when(count > 0, F.format_string("Found %d %s", count, F.lit(self.found)))
 
 
 # The rules in reporting order, with the wording of their issues.
 RULES = (
-    Rule("null_user", "completeness", "transactions with NULL user_id", lambda: F.isnull("user_id")),
-    Rule("null_score", "completeness", "transactions with NULL risk_score", lambda: F.isnull("risk_score")),
-    Rule("null_amount", "completeness", "transactions with NULL amount", lambda: F.isnull("amount")),
-    Rule("negative_amount", "validity", "transactions with negative amounts", lambda: F.col("amount") < 0),
-    Rule(
-        "bad_score",
-        "validity",
-        "transactions with risk_score outside 0-1 range",
-        lambda: ~F.col("risk_score").between(0, 1),
-    ),
+    Rule("null_user", "completeness", "transactions with NULL user_id", "user_id IS NULL"),
+    Rule("null_score", "completeness", "transactions with NULL risk_score", "risk_score IS NULL"),
+    Rule("null_amount", "completeness", "transactions with NULL amount", "amount IS NULL"),
+    Rule("negative_amount", "validity", "transactions with negative amounts", "amount < 0"),
+    Rule("bad_score", "validity", "transactions with risk_score outside 0-1 range", "risk_score NOT BETWEEN 0 AND 1"),
     Rule(
-        "bad_status",
-        "validity",
-        "transactions with invalid status",
-        lambda: ~F.col("status").isin(*KNOWN_STATUSES),
+        "bad_status", "validity", "transactions with invalid status", "status NOT IN ('approved', 'flagged', 'blocked')"
     ),
     Rule("duplicate_ids", "uniqueness", "duplicate transaction IDs", unique="transaction_id"),
 )
@@ -74,7 +64,7 @@ def select_by_token(entries: DataFrame, include_bad_data: bool = True, token: st
 
 def fails_check(check: str, rules: Sequence[Rule] = RULES) -> Column:
     """Whether a row breaks any row-level rule of one check."""
-    return reduce(or_, [rule.breaks() for rule in _by_check(rules)[check] if rule.breaks], F.lit(False))
+    return reduce(or_, [F.expr(rule.breaks) for rule in _by_check(rules)[check] if rule.breaks], F.lit(False))
 
 
 def rule_counts(entries: DataFrame, by: Sequence[str] = (), rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -125,7 +115,7 @@ def issue_report(counts: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 def with_reasons(entries: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add ``reasons``: every row-level rule that an entry breaks, then a missing or repeated id."""
-    conditions = {rule.name: rule.breaks() for rule in rules if rule.breaks}
+    conditions = {rule.name: F.expr(rule.breaks) for rule in rules if rule.breaks}
     conditions |= {"null_id": F.isnull("transaction_id"), "duplicate_id": F.col("is_repeat")}
     marked = mark_repeats(entries, "transaction_id", "entry_id")
     return marked.withColumn("reasons", labels_where(conditions)).drop("is_repeat")

@@ -74,12 +74,13 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float = 0.002)
 
 
 def build_id_filter(rows: DataFrame, key: str) -> DataFrame:
-    """A Bloom filter of a column's values, as a table of fixed-size blocks, about 2.3 bytes per row.
+    """A Bloom filter of a column's values, as a table of fixed-size blocks, about 2.3 bytes per value.
 
     A value sets one bit in each word of one block. Being a table, the filter is built and probed in parallel
     and never has to fit into one machine.
     """
-    blocks = max(1, math.ceil(rows.count() / _IDS_PER_BLOCK))
+    (values,) = rows.agg(F.approx_count_distinct(key)).first()
+    blocks = max(1, math.ceil(values / _IDS_PER_BLOCK))
     return (
         rows.dropna(subset=[key])
         .groupBy(_block(key, blocks).alias("block"))

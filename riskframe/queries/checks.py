@@ -47,3 +47,8 @@ def split_payment_check(spark: SparkSession, data_dir: str, **options) -> DataFr
 def amount_outlier_check(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The payments that are far larger than their user's earlier ones."""
     return behaviour.amount_outliers(read_table(spark, data_dir, "card_transactions"), **options)
+
+
+def device_burst_check(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The hours in which one device paid for three or more users."""
+    return behaviour.device_bursts(read_table(spark, data_dir, "card_transactions"), **options)

@@ -69,3 +69,8 @@ AMOUNT_OUTLIERS = f"""
     WINDOW history AS (PARTITION BY user_id ORDER BY paid_at, message_id
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
     QUALIFY history_count >= 5 AND min(amount) OVER history < max(amount) OVER history AND z_score > 3"""
+
+DEVICE_BURSTS = f"""
+    SELECT device_id, date_trunc('hour', paid_at) AS hour_start, count(DISTINCT user_id) AS users,
+           count(*) AS payments, coalesce(sum(amount), 0)::BIGINT AS total_amount
+    FROM {_TIMED} WHERE device_id IS NOT NULL GROUP BY ALL HAVING users >= 3"""

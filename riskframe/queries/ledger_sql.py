@@ -1,6 +1,6 @@
 """The results of ``riskframe.queries.ledger`` in DuckDB SQL."""
 
-from riskframe.queries.common_sql import FIRST_ENTRIES, rounded_mean
+from riskframe.queries.common_sql import FIRST_ENTRIES, TRANSACTIONS, rounded_mean
 
 _IS_COMPLETE = "transaction_id IS NOT NULL AND user_id IS NOT NULL AND amount IS NOT NULL"
 
@@ -74,3 +74,12 @@ DISAGREEMENTS = f"""
     FROM {FIRST_ENTRIES} l FULL JOIN last_word e USING (transaction_id)
     WHERE finding <> 'only_ledger'
        OR finding = 'only_ledger' AND booked_at::DATE IN (SELECT report_day FROM external_reports)"""
+
+BOOKING_MISMATCHES = f"""
+    SELECT transaction_id, entry_id, l.user_id AS ledger_user, l.amount AS ledger_amount,
+           message_id, t.user_id AS feed_user, t.amount AS feed_amount,
+           CASE WHEN message_id IS NULL THEN 'not_in_feed'
+                WHEN l.user_id IS DISTINCT FROM t.user_id THEN 'user_differs'
+                WHEN coalesce(abs(l.amount::DECIMAL(18,2) - t.amount) >= 1, l.amount IS DISTINCT FROM t.amount)
+                THEN 'amount_differs' END AS finding
+    FROM {FIRST_ENTRIES} l LEFT JOIN {TRANSACTIONS} t USING (transaction_id) WHERE finding IS NOT NULL"""

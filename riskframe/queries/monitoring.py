@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.folders import output_folder
-from riskframe.operators import monitoring, sketches
+from riskframe.operators import delays, monitoring, sketches
 from riskframe.operators.feed import latest_transactions
 from riskframe.sinks.files import write_table
 from riskframe.sources.tables import read_table, read_tables
@@ -45,6 +45,21 @@ def tier_audit_sample(spark: SparkSession, data_dir: str, **options) -> DataFram
     return monitoring.audit_sample(latest_transactions(feed, "amount", "merchant"), **options)
 
 
+def api_retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many URLs of each endpoint needed each number of retries, to choose how many to allow."""
+    return delays.retry_yield(read_table(spark, data_dir, "api_responses"))
+
+
+def check_answer_latency(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """How soon each checking service first answers, to choose how long to wait for it."""
+    return delays.answer_latency(*read_tables(spark, data_dir, "card_transactions", "check_results"), **options)
+
+
+def fraud_verdict_maturity(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """How soon each week's fraud became known, to judge when a week's figures can be trusted."""
+    return delays.verdict_maturity(*read_tables(spark, data_dir, "card_transactions", "fraud_labels"), **options)
+
+
 def approx_active_users(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Estimates of each merchant's distinct users per day and over the trailing week."""
     return sketches.active_users(read_table(spark, data_dir, "card_transactions"), **options)

@@ -58,3 +58,30 @@ THRESHOLD_SWEEP = f"""
            caught / nullif(count(*) FILTER (is_fraud) OVER (), 0) AS recall
     FROM {_SCORED} JOIN fraud_labels USING (transaction_id)
     WINDOW above AS (ORDER BY cents RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)"""
+
+RETRY_YIELD = """
+    SELECT endpoint, retries, count(*) AS urls
+    FROM (SELECT endpoint, list_position(list(http_status ORDER BY response_id), 200)::BIGINT - 1 AS retries
+          FROM api_responses GROUP BY endpoint, url)
+    GROUP BY ALL"""
+
+_ARRIVALS = """(
+    SELECT transaction_id, min(received_at) AS arrived_at FROM card_transactions
+    WHERE transaction_id IS NOT NULL GROUP BY ALL)"""
+
+ANSWER_LATENCY = f"""
+    SELECT check_name, count(*) AS answered, count(*) FILTER (waited <= 30) AS within_30s,
+           count(*) FILTER (waited <= 60) AS within_60s, count(*) FILTER (waited <= 120) AS within_120s,
+           count(*) FILTER (waited <= 600) AS within_600s, count(*) FILTER (waited <= 3600) AS within_3600s
+    FROM (SELECT check_name, min(epoch(checked_at - arrived_at)) AS waited
+          FROM check_results JOIN {_ARRIVALS} USING (transaction_id) GROUP BY check_name, transaction_id)
+    GROUP BY check_name"""
+
+VERDICT_MATURITY = f"""
+    SELECT week_start, count(*) AS transactions, count(days) AS confirmed,
+           count(*) FILTER (days <= 1) AS within_1d, count(*) FILTER (days <= 7) AS within_7d,
+           count(*) FILTER (days <= 14) AS within_14d, count(*) FILTER (days <= 28) AS within_28d
+    FROM (SELECT date_trunc('week', arrived_at)::DATE AS week_start,
+                 if(is_fraud, epoch(decided_at - arrived_at) / 86400, NULL) AS days
+          FROM {_ARRIVALS} LEFT JOIN fraud_labels USING (transaction_id))
+    GROUP BY week_start"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.folders import output_folder
 from riskframe.sources.tables import read_table, stream_table
-from riskframe.streaming import landing, screening, users, windows
+from riskframe.streaming import devices, landing, screening, sessions, windows
 
 
 def landing_file_watch_job(spark: SparkSession, data_dir: str, target: str | None = None, **options) -> DataFrame:
@@ -46,7 +46,7 @@ def stream_user_sliding_spend(spark: SparkSession, data_dir: str, target: str |
 def stream_user_sessions(spark: SparkSession, data_dir: str, target: str | None = None, **options) -> DataFrame:
     """Group each user's payments into bursts of activity."""
     feed = stream_table(spark, data_dir, "card_transactions")
-    return users.run_user_sessions(feed, output_folder(spark, target), **options)
+    return sessions.run_user_sessions(feed, output_folder(spark, target), **options)
 
 
 def stream_check_timeouts(spark: SparkSession, data_dir: str, target: str | None = None, **options) -> DataFrame:
@@ -72,4 +72,4 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str, target: str | Non
 def stream_new_device_alerts(spark: SparkSession, data_dir: str, target: str | None = None, **options) -> DataFrame:
     """Alert when a known user pays from a new device."""
     feed = stream_table(spark, data_dir, "card_transactions")
-    return users.run_new_device_alerts(feed, output_folder(spark, target), **options)
+    return devices.run_new_device_alerts(feed, output_folder(spark, target), **options)

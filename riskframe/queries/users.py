@@ -30,7 +30,9 @@ def user_risk_audit_upsert(
     )
 
 
-def activity_screen_job(spark: SparkSession, data_dir: str, target: str | None = None, first: int = 5, **options) -> DataFrame:
+def activity_screen_job(
+    spark: SparkSession, data_dir: str, target: str | None = None, first: int = 5, **options
+) -> DataFrame:
     """Count users, posts and the users who post suspiciously often."""
     responses = read_table(spark, data_dir, "api_responses")
     counts = jobs.run_activity_screen(responses, output_folder(spark, target), first, **options)

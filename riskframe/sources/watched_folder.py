@@ -6,7 +6,6 @@ stream from that table.
 """
 
 import json
-import re
 import time
 import uuid
 from dataclasses import dataclass
@@ -20,6 +19,8 @@ from riskframe.functions.times import from_instant
 from riskframe.schemas import TABLES
 from riskframe.sources.tables import stream_parquet
 
+_LISTING = "ARRAY<STRUCT<modified_millis: BIGINT, file_name: STRING, size: BIGINT>>"
+
 
 class Arrival(NamedTuple):
     """A file as it was seen in the folder."""
@@ -58,27 +59,31 @@ class WatchedFolder:
         return files
 
     def record(self, files: list[Arrival]) -> None:
-        """Add files to the arrivals, oldest first, leaving out those that a stopped run already added."""
+        """Add files to the arrivals, oldest first.
+
+        Those that a stopped run already added are left out, and so are those replaced since the listing.
+        """
         self._make(self.arrivals)
         recorded = self.spark.read.schema(TABLES["landing_files"]).parquet(self.arrivals)
-        listing = F.from_json(
-            F.lit(json.dumps([file._asdict() for file in files])),
-            "ARRAY<STRUCT<modified_millis: BIGINT, file_name: STRING>>",
-        )
-        listed = self.spark.range(1).select(F.posexplode(listing)).select(
-            (F.zeroifnull(recorded.select(F.max("file_id")).scalar()) + F.col("pos") + 1).alias("file_id"),
-            "col.file_name",
-            from_instant(F.timestamp_millis("col.modified_millis")).alias("arrived_at"),
+        last_id = F.zeroifnull(recorded.select(F.max("file_id")).scalar())
+        listing = F.from_json(F.lit(json.dumps([file._asdict() for file in files])), _LISTING)
+        arrived = (
+            self.spark.range(1)
+            .select(F.posexplode(listing))
+            .select("pos", "col.*")
+            .join(self._texts(max(files).modified_millis), list(Arrival._fields), "left")
+            .where(F.isnotnull("csv_text") | (F.col("size") == 0))
+            .select(
+                (last_id + F.col("pos") + 1).alias("file_id"),
+                "file_name",
+                from_instant(F.timestamp_millis("modified_millis")).alias("arrived_at"),
+                F.coalesce("csv_text", F.lit("")).alias("csv_text"),
+            )
         )
         oldest = from_instant(F.timestamp_millis(F.lit(min(files).modified_millis)))
-        identity = ["file_name", "arrived_at", "csv_text"]
-        (
-            listed.join(self._texts(files), "file_name", "left")
-            .fillna({"csv_text": ""})
-            .join(recorded.where(F.col("arrived_at") >= oldest), identity, "left_anti")
-            .select(*recorded.columns)
-            .write.parquet(self.arrivals, mode="append")
-        )
+        recent = recorded.where(F.col("arrived_at") >= oldest)
+        unrecorded = arrived.join(recent, ["file_name", "arrived_at", "csv_text"], "left_anti")
+        unrecorded.write.parquet(self.arrivals, mode="append")
 
     def stream(self) -> DataFrame:
         """The recorded arrivals as a stream."""
@@ -105,11 +110,12 @@ class WatchedFolder:
                 found[Arrival(status.getModificationTime(), name, status.getLen())] = path
         return found
 
-    def _texts(self, files: list[Arrival]) -> DataFrame:
-        literal_names = [re.sub(r"([\\*?\[\]{}])", r"\\\1", file.file_name) for file in files]
-        contents = self.spark.read.format("binaryFile").load([f"{self.folder}/{n}" for n in literal_names])
-        return contents.select(
+    def _texts(self, newest_millis: int) -> DataFrame:
+        contents = self.spark.read.load(self.folder, "binaryFile", pathGlobFilter="*.csv", ignoreMissingFiles=True)
+        return contents.where(F.col("modificationTime") <= F.timestamp_millis(F.lit(newest_millis))).select(
+            F.unix_millis("modificationTime").alias("modified_millis"),
             F.substring_index("path", "/", -1).alias("file_name"),
+            F.col("length").alias("size"),
             F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
         )
 

@@ -2,13 +2,11 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskframe.functions.times import to_instant
 from riskframe.operators.joins import lookup
 from riskframe.session import default_setting
 from riskframe.sinks.tables import StoredTable
@@ -45,11 +43,6 @@ def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], object]) ->
     return stream.writeStream.outputMode("update").foreachBatch(handle)
 
 
-def into_table(stream: DataFrame, table: StoredTable) -> DataStreamWriter:
-    """Keep a table up to date with a stream's new or changed rows."""
-    return each_batch(stream, partial(store, table))
-
-
 def store(table: StoredTable, rows: DataFrame, number: int) -> DataFrame:
     """Store a micro-batch's rows under its number, so that a replay replaces them, and return them.
 
@@ -74,15 +67,14 @@ def earlier_rows(
     return lookup(table.read(in_range, before=number), touched.select(*keys).distinct(), keys, "left_semi")
 
 
-def first_deliveries(feed: DataFrame, clock: str, horizon: str | None) -> DataFrame:
-    """Drop redeliveries from a stream of messages, and add the ``clock`` column's time as ``event_time``.
+def store_unseen(table: StoredTable, messages: DataFrame, number: int) -> DataFrame:
+    """Store and return the messages that the table does not hold yet, each once.
 
-    Without a ``horizon`` no message is ever too late, and the state grows with the feed. With one, such as
-    ``"7 days"``, state that far behind the newest time is dropped, and so are messages that come later.
+    Message ids grow with time, so only the files that a redelivery could stem from are searched. This
+    remembers every message for ever without keeping any state.
     """
-    timed = feed.withColumn("event_time", to_instant(F.col(clock)))
-    bounded = timed.withWatermark("event_time", horizon) if horizon else timed
-    return bounded.dropDuplicates(["message_id", "event_time"])
+    seen = earlier_rows(table, number, messages, ["message_id"], along="message_id")
+    return store(table, messages.distinct().join(seen, "message_id", "left_anti"), number)
 
 
 @contextmanager

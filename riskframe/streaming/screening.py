@@ -18,7 +18,7 @@ from riskframe.operators.screening import ALERT_AMOUNT, DEFAULT_POLICY, Screenin
 from riskframe.operators.users import blocked_users
 from riskframe.session import run_together
 from riskframe.sinks.tables import StoredTable
-from riskframe.streaming.runtime import cached, each_batch, earlier_rows, run_streams, store
+from riskframe.streaming.runtime import each_batch, earlier_rows, run_streams, store, store_unseen
 
 _PAYMENT = "message_id BIGINT, batch_id BIGINT, transaction_id STRING, amount INT, merchant STRING"
 
@@ -149,9 +149,7 @@ def run_blocked_user_alerts(
     table = blocked_user_alert_table(feed.sparkSession, target)
 
     def handle(arrived: DataFrame, number: int) -> None:
-        with cached(lookup(arrived, blocked_users(user_risk), ["user_id"], "inner").distinct()) as alerts:
-            raised = earlier_rows(table, number, alerts, ["message_id"], along="message_id")
-            store(table, alerts.join(raised, "message_id", "left_anti"), number)
+        store_unseen(table, lookup(arrived, blocked_users(user_risk), ["user_id"], "inner"), number)
 
     payments = feed.select("message_id", "transaction_id", "user_id", "amount")
     run_streams(feed.sparkSession, target, poll_seconds, alerts=each_batch(payments, handle))

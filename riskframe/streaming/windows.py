@@ -1,23 +1,76 @@
-"""Counts over windows of time, kept in Spark's state and upserted into a table whenever they change."""
+"""Counts over windows of time, upserted into a table whenever they change, so open windows show too."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from riskframe.functions.numbers import sum_or_zero
-from riskframe.functions.times import from_instant, hour_start
+from riskframe.functions.times import from_instant, hour_start, seconds, time_literal, to_instant
 from riskframe.operators.feed import LATE_AFTER_SECONDS, timing_problem, with_paid_at
+from riskframe.operators.joins import lookup
 from riskframe.operators.quality import fails_check
 from riskframe.operators.screening import DEFAULT_POLICY, VERIFY_FROM
 from riskframe.schemas import TABLES
 from riskframe.sinks.tables import StoredTable
-from riskframe.streaming.runtime import first_deliveries, into_table, run_streams
+from riskframe.streaming.runtime import each_batch, run_streams, store, store_unseen
+
+
+@dataclass(frozen=True)
+class WindowTotals:
+    """The distinct messages and their amounts per ``key`` and window of the ``clock`` column.
+
+    There are two ways to keep them. With a ``horizon``, such as ``"2 days"``, they live in Spark's state
+    behind a watermark: that suits frequent, small micro-batches, but drops what is later than the horizon.
+    Without one, state would grow for ever, so the messages are stored instead and each micro-batch recounts
+    the windows that it touches. Then no message is ever too late.
+    """
+
+    key: str
+    clock: str
+    length_seconds: int
+    slide_seconds: int
+
+    def writer(
+        self, feed: DataFrame, target: str, horizon: str | None, publish: Callable[[DataFrame, int], object]
+    ) -> DataStreamWriter:
+        """Pass the new totals of each micro-batch's windows, and its number, to ``publish``."""
+        messages = feed.select("message_id", self.key, "amount", F.col(self.clock).alias("at"))
+        if horizon:
+            watermarked = messages.withColumn("at", to_instant(F.col("at"))).withWatermark("at", horizon)
+            totals = self._totals(watermarked.dropDuplicates(["message_id", "at"]))
+            return each_batch(totals.withColumn("window_start", from_instant(F.col("window_start"))), publish)
+
+        log = StoredTable(feed.sparkSession, f"{target}/messages", messages.schema)
+        return each_batch(messages, lambda arrived, number: publish(self._recount(log, arrived, number), number))
+
+    def _recount(self, log: StoredTable, arrived: DataFrame, number: int) -> DataFrame:
+        new = store_unseen(log, arrived, number)
+        if number == 0 or new.isEmpty():
+            return self._totals(new)
+        first, last = map(time_literal, new.agg(F.min("at"), F.max("at")).first())
+        reach = seconds(self.length_seconds)
+        nearby = log.read(F.col("at").between(first - reach, last + reach), before=number)
+        earlier = lookup(nearby, new.select(self.key).distinct(), [self.key], "left_semi")
+        both = earlier.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        return self._totals(both, F.max("is_new").alias("touched")).where("touched").drop("touched")
+
+    def _totals(self, messages: DataFrame, *more: Column) -> DataFrame:
+        window = F.window("at", f"{self.length_seconds} seconds", f"{self.slide_seconds} seconds")
+        return (
+            messages.groupBy(self.key, window)
+            .agg(F.count("*").alias("messages"), sum_or_zero("amount").alias("total_amount"), *more)
+            .withColumn("window_start", F.col("window.start"))
+            .drop("window")
+        )
 
 
 def merchant_hour_table(spark: SparkSession, target: str) -> StoredTable:
     """Each merchant's messages per clock hour."""
-    schema = """
-        merchant STRING, window_start TIMESTAMP_NTZ, messages BIGINT, total_amount BIGINT,
-        velocity_flag BOOLEAN"""
+    schema = "merchant STRING, window_start TIMESTAMP_NTZ, messages BIGINT, total_amount BIGINT, velocity_flag BOOLEAN"
     return StoredTable(spark, f"{target}/merchant_hours", schema, keys=["merchant", "window_start"])
 
 
@@ -37,26 +90,22 @@ def run_merchant_velocity(
     """Count each merchant's messages per hour of the terminal's time and flag the busy hours.
 
     A message is late by its own two times, not by when the job happens to see it, so the result does not
-    depend on the order of arrival. See ``first_deliveries`` for ``horizon``.
+    depend on the order of arrival. See ``WindowTotals`` for ``horizon``; a target keeps the way it began with.
     """
     spark = feed.sparkSession
     table = merchant_hour_table(spark, target)
     judged = with_paid_at(feed).withColumn("reason", F.nullif(timing_problem(late_after), F.lit("early")))
-    timely = judged.where(F.isnull("reason") & F.isnotnull("merchant"))
-    hours = (
-        first_deliveries(timely.select("message_id", "merchant", "amount", "paid_at"), "paid_at", horizon)
-        .groupBy("merchant", F.window("event_time", "1 hour"))
-        .agg(F.count("*").alias("messages"), sum_or_zero("amount").alias("total_amount"))
-        .withColumn("window_start", from_instant(F.col("window.start")))
-        .withColumn("velocity_flag", F.col("messages") > above)
-    )
-    untimely = first_deliveries(judged.dropna(subset=["reason"]), "received_at", horizon)
+    timely, untimely = judged.where(F.isnull("reason") & F.isnotnull("merchant")), judged.dropna(subset=["reason"])
+
+    def publish(hours: DataFrame, number: int) -> None:
+        store(table, hours.withColumn("velocity_flag", F.col("messages") > above), number)
+
     run_streams(
         spark,
         target,
         poll_seconds,
-        hours=into_table(hours, table),
-        untimely=into_table(untimely, untimely_table(spark, target)),
+        hours=WindowTotals("merchant", "paid_at", 3600, 3600).writer(timely, target, horizon, publish),
+        untimely=each_batch(untimely, partial(store_unseen, untimely_table(spark, target))),
     )
     return table.read()
 
@@ -76,18 +125,17 @@ def run_sliding_spend(
 ) -> DataFrame:
     """Alert when two or more of a user's payments reach the limit within an hour that starts on a quarter.
 
-    Only positive amounts count, so an alert can grow but is never withdrawn.
+    Only positive amounts count, so an alert can grow but is never withdrawn. See ``WindowTotals`` for
+    ``horizon``; a target keeps the way it began with.
     """
     table = spend_alert_table(feed.sparkSession, target)
     spending = feed.where(F.isnotnull("user_id") & (F.col("amount") > 0))
-    alerts = (
-        first_deliveries(spending.select("message_id", "user_id", "amount", "received_at"), "received_at", horizon)
-        .groupBy("user_id", F.window("event_time", "60 minutes", "15 minutes"))
-        .agg(F.count("*").alias("messages"), F.sum("amount").alias("total_amount"))
-        .where((F.col("messages") >= 2) & (F.col("total_amount") >= limit))
-        .withColumn("window_start", from_instant(F.col("window.start")))
-    )
-    run_streams(feed.sparkSession, target, poll_seconds, alerts=into_table(alerts, table))
+
+    def publish(hours: DataFrame, number: int) -> None:
+        store(table, hours.where((F.col("messages") >= 2) & (F.col("total_amount") >= limit)), number)
+
+    alerts = WindowTotals("user_id", "received_at", 3600, 900).writer(spending, target, horizon, publish)
+    run_streams(feed.sparkSession, target, poll_seconds, alerts=alerts)
     return table.read()
 
 
@@ -109,5 +157,5 @@ def run_quality_monitor(entries: DataFrame, target: str, poll_seconds: float | N
         )
         .withColumn("passed", (F.col("incomplete") == 0) & (F.col("invalid") == 0))
     )
-    run_streams(entries.sparkSession, target, poll_seconds, hours=into_table(hours, table))
+    run_streams(entries.sparkSession, target, poll_seconds, hours=each_batch(hours, partial(store, table)))
     return table.read()

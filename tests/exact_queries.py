@@ -46,6 +46,7 @@ EXACT_QUERIES = {
     checks.repeat_charge_check: checks_sql.REPEAT_CHARGES,
     checks.split_payment_check: checks_sql.SPLIT_PAYMENTS,
     checks.amount_outlier_check: checks_sql.AMOUNT_OUTLIERS,
+    checks.device_burst_check: checks_sql.DEVICE_BURSTS,
     users.user_risk_refresh_job: users_sql.REFRESHED_SCORE_RANGES,
     users.activity_screen_job: users_sql.ACTIVITY_COUNTS,
     users.api_user_records: users_sql.USER_RECORDS,
@@ -71,6 +72,7 @@ EXACT_QUERIES = {
     ledger.high_risk_ledger_list: ledger_sql.HIGH_RISK_ENTRIES,
     ledger.high_value_ledger_list: ledger_sql.HIGH_VALUE_ENTRIES,
     ledger.external_ledger_reconciliation: ledger_sql.DISAGREEMENTS,
+    ledger.feed_ledger_mismatches: ledger_sql.BOOKING_MISMATCHES,
     files.employee_merge_job: files_sql.MERGED_EMPLOYEES,
     files.employee_change_history: files_sql.EMPLOYEE_VERSIONS,
     files.employee_csv_scan: files_sql.DISTINCT_EMPLOYEE_RECORDS,
@@ -89,6 +91,9 @@ EXACT_QUERIES = {
     monitoring.weekly_score_drift: monitoring_sql.WEEKLY_DRIFT,
     monitoring.rule_backtest: monitoring_sql.RULE_BACKTEST,
     monitoring.score_threshold_sweep: monitoring_sql.THRESHOLD_SWEEP,
+    monitoring.api_retry_yield: monitoring_sql.RETRY_YIELD,
+    monitoring.check_answer_latency: monitoring_sql.ANSWER_LATENCY,
+    monitoring.fraud_verdict_maturity: monitoring_sql.VERDICT_MATURITY,
     streams.landing_file_watch_job: streams_sql.FILE_REPORTS,
     streams.stream_landing_ingest_once: streams_sql.INGESTED_RECORDS,
     streams.stream_tiered_screening: streams_sql.BATCH_TIER_SUMMARIES,

@@ -35,7 +35,8 @@ def test_active_users(spark, tables):
 
 
 def test_quantiles(spark, tables):
-    amounts = dict(sql_rows(tables, f"SELECT merchant, list(amount) FROM {TRANSACTIONS} WHERE amount NOTNULL GROUP BY 1"))
+    per_merchant = f"SELECT merchant, list(amount) FROM {TRANSACTIONS} WHERE amount IS NOT NULL GROUP BY merchant"
+    amounts = dict(sql_rows(tables, per_merchant))
     estimates = rows_of(monitoring.approx_merchant_amount_quantiles(spark, tables))
     assert len(estimates) == len(amounts)
     for merchant, count, *quantiles in estimates:
@@ -50,7 +51,8 @@ def test_quantiles(spark, tables):
 def test_heavy_hitters(spark, tables):
     ((total,),) = sql_rows(tables, "SELECT count(*) FROM card_transactions")
     stacked = "(UNPIVOT card_transactions ON merchant, user_id, device_id INTO NAME kind VALUE value)"
-    exact = {(kind, value): n for kind, value, n in sql_rows(tables, f"SELECT kind, value, count(*) FROM {stacked} GROUP BY ALL")}
+    counts = sql_rows(tables, f"SELECT kind, value, count(*) FROM {stacked} GROUP BY ALL")
+    exact = {(kind, value): n for kind, value, n in counts}
     reported = {(kind, value): n for kind, value, n in rows_of(monitoring.approx_heavy_hitters(spark, tables))}
     assert {key for key, n in exact.items() if n > 0.002 * total} <= set(reported)
     for key, estimate in reported.items():
@@ -59,8 +61,8 @@ def test_heavy_hitters(spark, tables):
 
 def test_heavy_hitters_among_far_more_values_than_a_sketch_holds(spark):
     number = F.col("id")
-    value = F.when(number % 490 == 0, "just over").when(number % 1100 == 1, "just under").otherwise(number.cast("string"))
-    rows = spark.range(1_000_000, numPartitions=3).select(value.alias("key"))
+    value = F.when(number % 490 == 0, "just over").when(number % 1100 == 1, "just under")
+    rows = spark.range(1_000_000, numPartitions=3).select(value.otherwise(number.cast("string")).alias("key"))
     ((_, found, estimate),) = rows_of(sketches.heavy_hitters(rows, ["key"]))
     assert found == "just over" and estimate == pytest.approx(1_000_000 / 490, abs=500)
 

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from riskframe.operators import graph
 from riskframe.operators.communities import find_communities
+from riskframe.queries.network import collusion_communities
 from tests.support import frame, rows_of
 
 LINKS = "user_id STRING, device_id STRING"
@@ -61,5 +62,10 @@ def test_planted_groups_are_found_despite_a_merchant_and_a_terminal_that_all_sha
     assert len(members) == len({(member.node_kind, member.node_id) for member in members}) == 12 * 20 + 4
 
 
+def test_users_without_close_ties_do_not_collapse_into_one_community(spark, data_dir):
+    sizes = dict(rows_of(collusion_communities(spark, data_dir), "community_id", "users")).values()
+    assert max(sizes) < 0.05 * sum(sizes)
+
+
 def test_an_empty_feed_has_no_communities(spark):
     assert rows_of(find_communities(frame(spark, "card_transactions", []))) == []

@@ -75,8 +75,8 @@ def test_features_do_not_depend_on_later_messages(spark, awkward_dir):
 
 
 def test_anomalies_are_ranked_and_point_at_fraud(spark, data_dir, verdicts):
-    ranked = rows_of(models.transaction_anomaly_scores(spark, data_dir), "anomaly_rank", "transaction_id", "anomaly_score")
-    ranks, keys, scores = zip(*ranked)
+    ranked = models.transaction_anomaly_scores(spark, data_dir)
+    ranks, keys, scores = zip(*rows_of(ranked, "anomaly_rank", "transaction_id", "anomaly_score"))
     assert sorted(zip(keys)) == sql_rows(data_dir, f"SELECT transaction_id FROM {TRANSACTIONS} ORDER BY 1")
     assert list(ranks) == list(range(1, len(ranks) + 1)) and list(scores) == sorted(scores, reverse=True)
     assert area_under_roc(dict(zip(keys, scores)), verdicts) > 0.7
@@ -93,7 +93,9 @@ def test_segments_are_compact(request, spark, target, tables):
     assert squared[np.arange(len(own)), own].sum() <= 0.4 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-@pytest.mark.parametrize(("amounts", "segments"), [([5, 5, 5], [0, 0, 0]), ([1, 1000, 1000, 1001, 10**9], [0, 1, 1, 2, 3])])
+@pytest.mark.parametrize(
+    ("amounts", "segments"), [([5, 5, 5], [0, 0, 0]), ([1, 1000, 1000, 1001, 10**9], [0, 1, 1, 2, 3])]
+)
 def test_few_distinct_users_each_get_a_segment(spark, target, amounts, segments):
     rows = [{"message_id": n, "transaction_id": str(n), "user_id": str(n), "amount": a} for n, a in enumerate(amounts)]
     assigned = run_spend_segments(frame(spark, "card_transactions", rows), target)

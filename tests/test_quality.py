@@ -4,7 +4,6 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from riskframe.operators import quality
 from riskframe.plans import quality as jobs
@@ -55,7 +54,7 @@ def test_the_token_also_matches_inside_a_word(spark, token, expected):
 
 
 def test_callers_can_add_rules(spark):
-    rules = [*quality.RULES, quality.Rule("undated", "timeliness", "undated entries", lambda: F.isnull("booked_at"))]
+    rules = [*quality.RULES, quality.Rule("undated", "timeliness", "undated entries", "booked_at IS NULL")]
     counts = quality.rule_counts(entries(spark, [{}]), rules=rules)
     assert rows_of(quality.issue_report(counts, rules)) == [(1, "timeliness", 1, "Found 1 undated entries")]
 

@@ -121,7 +121,8 @@ def test_the_high_risk_table_accumulates_whatever_the_order_of_runs(spark, targe
 
 def test_a_corrected_payment_changes_queue(spark, target):
     jobs.run_amount_routing(feed(spark, ("A", 10, "x")), target)
-    jobs.run_amount_routing(feed(spark, ("A", 10, "x"), ("A", 60, "x"), ("B", None, "x"), (None, 1, "x")), target, 20, 50)
+    corrected = feed(spark, ("A", 10, "x"), ("A", 60, "x"), ("B", None, "x"), (None, 1, "x"))
+    jobs.run_amount_routing(corrected, target, review_from=20, verify_from=50)
     assert stored_rows(spark, f"{target}/queues", "transaction_id", "queue") == [
         (None, "set_aside"),
         ("A", "enhanced_verification"),

@@ -45,7 +45,8 @@ def deliver_in_random_thirds(spark, query, source_dir, folder):
 @pytest.fixture(scope="module")
 def interrupted_runs(request, spark, awkward_dir, tmp_path_factory):
     """The selected runs, several at a time, since each mostly waits."""
-    chosen = [item.callspec.params["query"] for item in request.session.items if request.fixturename in item.fixturenames]
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    chosen = [test.callspec.params["query"] for test in tests]
     with ThreadPoolExecutor(4) as pool:
         return {
             query: pool.submit(deliver_in_random_thirds, spark, query, awkward_dir, tmp_path_factory.mktemp("stream"))
@@ -87,6 +88,11 @@ def test_untimely_and_unusable_messages_are_set_aside(spark, tmp_path):
     assert rows_of(screening.ignored_table(spark, upserts).read(), "reason") == [("not_null: amount",)] * 2
 
 
+@pytest.mark.parametrize("query", [streams.stream_merchant_velocity, streams.stream_user_sliding_spend])
+def test_windows_behind_a_watermark_have_the_same_totals(spark, awkward_dir, query):
+    assert_matches_sql(query(spark, awkward_dir, horizon="100 days"), awkward_dir, EXACT_QUERIES[query])
+
+
 def test_a_horizon_drops_only_what_comes_later_than_it(spark, tmp_path, target):
     day = 24 * 3600
     for arrivals in ([message(1, 10 * day)], [message(2, 0), message(3, 9 * day), message(1, 10 * day)]):
