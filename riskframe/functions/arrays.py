@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """The labels whose condition is true, in the order given."""
-    return F.array_compact(F.array(*[F.when(holds, label) for label, holds in conditions.items()]))
+    # Unlike filtering an array, concatenation stays inside generated code.
+    nothing = F.array()
+    return F.concat(*[F.when(holds, F.lit([label])).otherwise(nothing) for label, holds in conditions.items()])
 
 
 def first_label(conditions: Mapping[str, Column]) -> Column:

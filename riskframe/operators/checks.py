@@ -66,7 +66,7 @@ def profile_checks(payments: DataFrame, profiles: DataFrame, amount_above: int =
     failed = {
         "amount": F.col("amount") > amount_above,
         "location": F.upper("country") != F.upper("home_country"),
-        "device": ~F.array_contains(F.array_compact("devices"), F.col("device_id")),
+        "device": ~F.array_contains("devices", F.col("device_id")),
     }
     return (
         lookup(payments, profiles, ["user_id"])

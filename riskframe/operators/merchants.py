@@ -77,24 +77,26 @@ def tier_cube(feed: DataFrame, merchants: DataFrame, policy: ScreeningPolicy = D
 
     ``rolled_up`` adds 4, 2 and 1 for a summed-over day, category and tier, which keeps true nulls apart.
     """
-    dimensions = ["received_day", "category", "risk_tier"]
+    dimensions = {"received_day": 4, "category": 2, "risk_tier": 1}
+    totals = [F.sum("transactions").alias("transactions"), sum_or_zero("total_amount").alias("total_amount")]
     payments = latest_transactions(with_received_day(feed), "received_day", "merchant", "user_id", "amount")
-    # Folding each user's payments first means that fewer rows are copied into the eight groupings.
     per_user = (
         lookup(payments, merchants.select("merchant", "category"), ["merchant"])
         .withColumn("risk_tier", policy.tier())
         .groupBy(*dimensions, "user_id")
         .agg(F.count("*").alias("transactions"), F.sum("amount").alias("total_amount"))
     )
-    measures = {
-        "transactions": F.sum("transactions"),
-        "total_amount": sum_or_zero("total_amount"),
-        "users": F.count_distinct("user_id"),
-    }
+    # ``cube`` with a distinct count would shuffle every user's cells once for each of the eight groupings.
+    # With a user's cells in one task, each grouping is folded per user there and only counts are shuffled.
+    subtotals = {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in dimensions.items()}
     return (
-        per_user.cube(*dimensions)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), *[m.alias(name) for name, m in measures.items()])
-        .select("rolled_up", *dimensions, *measures)
+        per_user.repartition("user_id")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(8)))))
+        .withColumns(subtotals)
+        .groupBy("user_id", "rolled_up", *dimensions)
+        .agg(*totals)
+        .groupBy("rolled_up", *dimensions)
+        .agg(*totals, F.count("user_id").alias("users"))
     )
 
 

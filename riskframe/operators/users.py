@@ -145,7 +145,8 @@ def status_transitions(store: DataFrame, records: DataFrame) -> DataFrame:
 def profiles(users: DataFrame) -> DataFrame:
     """Each user's last listed country and devices, under the id that the payment feed uses."""
     listed = last_listings(users.dropna(subset=["id"]), "home_country", "devices")
-    return listed.select(prefixed_id(FEED_PREFIX, F.col("id")).alias("user_id"), "home_country", "devices")
+    user_id, devices = prefixed_id(FEED_PREFIX, F.col("id")), F.array_compact("devices")
+    return listed.select(user_id.alias("user_id"), "home_country", devices.alias("devices"))
 
 
 def blocked_users(store: DataFrame) -> DataFrame:

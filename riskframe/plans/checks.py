@@ -10,7 +10,7 @@ from riskframe.operators.feed import latest_transactions
 from riskframe.operators.users import profiles
 from riskframe.session import run_together
 from riskframe.sinks.audit import audited
-from riskframe.sinks.files import write_table
+from riskframe.sinks.files import write_side_table, write_table
 from riskframe.sinks.tables import StoredTable
 from riskframe.sources.responses import parse_user_pages, unreadable_bodies, user_records
 
@@ -64,7 +64,7 @@ def run_block_and_alert(
     decisions, _ = run_together(
         spark,
         partial(write_table, checked, f"{target}/decisions"),
-        partial(write_table, unreadable_bodies(pages), f"{target}/unreadable"),
+        partial(write_side_table, unreadable_bodies(pages), f"{target}/unreadable"),
     )
     blocked, alerts = decisions.where("blocked"), block_alert_table(spark, target)
     run_together(

@@ -12,7 +12,7 @@ from riskframe.operators.screening import ALERT_AMOUNT
 from riskframe.schemas import TABLES
 from riskframe.session import run_together
 from riskframe.sinks.audit import audited
-from riskframe.sinks.files import write_table
+from riskframe.sinks.files import write_side_table, write_table
 from riskframe.sinks.tables import StoredTable
 from riskframe.sources import csv_files
 from riskframe.sources.http import fetch
@@ -40,7 +40,7 @@ def run_employee_merge(files: DataFrame, target: str, seed: DataFrame | None = N
         merged, _ = run_together(
             spark,
             partial(table.replace, merge_employees(stored, csv_files.file_records(staged))),
-            partial(write_table, csv_files.refused_files(staged), f"{target}/refused"),
+            partial(write_side_table, csv_files.refused_files(staged), f"{target}/refused"),
         )
     return merged
 
@@ -92,12 +92,12 @@ def run_sales_load(raw: DataFrame, target: str) -> DataFrame:
     lines, _ = run_together(
         raw.sparkSession,
         partial(write_table, sales.clean_sales(raw), f"{target}/lines"),
-        partial(write_table, sales.dropped_sales(raw), f"{target}/dropped"),
+        partial(write_side_table, sales.dropped_sales(raw), f"{target}/dropped"),
     )
     return side_by_side(raw.agg(F.count("*").alias("extracted")), sales.revenue_total(lines))
 
 
 def _stage(parsed: DataFrame, target: str) -> DataFrame:
     staged = write_table(parsed, f"{target}/staging")
-    write_table(csv_files.refused_files(staged), f"{target}/refused")
+    write_side_table(csv_files.refused_files(staged), f"{target}/refused")
     return csv_files.file_records(staged)

@@ -12,7 +12,7 @@ from riskframe.operators.joins import lookup
 from riskframe.operators.keyed import first_per_key
 from riskframe.schemas import TABLES
 from riskframe.session import run_together
-from riskframe.sinks.files import write_table
+from riskframe.sinks.files import write_side_table, write_table
 from riskframe.sinks.tables import StoredTable
 
 GATED_COLUMNS = ("entry_id", "transaction_id", "user_id", "amount", "risk_score", "status")
@@ -35,7 +35,7 @@ def run_quality_gate(
     checked, _ = run_together(
         entries.sparkSession,
         partial(write_table, firsts, f"{target}/checked"),
-        partial(write_table, rejected, f"{target}/rejected"),
+        partial(write_side_table, rejected, f"{target}/rejected"),
     )
     counts = write_table(quality.rule_counts(checked), f"{target}/counts")
     issues = write_table(quality.issue_report(counts), f"{target}/alert")

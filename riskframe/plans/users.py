@@ -11,7 +11,7 @@ from riskframe.operators.monitoring import side_by_side
 from riskframe.operators.users import DEFAULT_USER_POLICY, UserRiskPolicy
 from riskframe.schemas import TABLES
 from riskframe.session import run_together
-from riskframe.sinks.files import write_table
+from riskframe.sinks.files import write_side_table, write_table
 from riskframe.sinks.tables import StoredTable
 from riskframe.sources import responses as pages
 from riskframe.sources.http import FETCH_RESULT, Transport, fetch, http_get
@@ -39,8 +39,9 @@ def run_fetch(
     table = fetch_table(requests.sparkSession, target)
     wanted = requests.dropna(subset=["url"]).dropDuplicates(["url"])
     pending = wanted.join(table.read().where("succeeded"), "url", "left_anti")
+    turn = F.pmod(F.xxhash64("url"), F.lit(instalments))
     for number in range(instalments):
-        instalment = pending.where(F.pmod(F.xxhash64("url"), F.lit(instalments)) == number)
+        instalment = pending if instalments == 1 else pending.where(turn == number)
         table.append(fetch(instalment, transport, retries, retry_delay_seconds, tasks))
     outcomes = table.read()
     write_table(outcomes.where(~F.col("succeeded")).drop("succeeded", "body"), f"{target}/alerts")
@@ -50,7 +51,7 @@ def run_fetch(
 def run_user_extract(responses: DataFrame, target: str) -> DataFrame:
     """Read the user listings into typed records. Writes ``user_pages`` and ``unreadable``."""
     parsed = write_table(pages.parse_user_pages(responses), f"{target}/user_pages")
-    write_table(pages.unreadable_bodies(parsed), f"{target}/unreadable")
+    write_side_table(pages.unreadable_bodies(parsed), f"{target}/unreadable")
     return pages.user_records(parsed)
 
 
@@ -65,7 +66,7 @@ def run_activity_screen(
     suspects, _ = run_together(
         responses.sparkSession,
         partial(write_table, user_risk.suspects(users, posts, policy), f"{target}/suspects"),
-        partial(write_table, unreadable, f"{target}/unreadable"),
+        partial(write_side_table, unreadable, f"{target}/unreadable"),
     )
     counted = {
         "users": users,
@@ -109,8 +110,8 @@ def run_user_risk_upsert(
     merged, *_ = run_together(
         spark,
         merge,
-        partial(write_table, unreadable, f"{target}/unreadable"),
-        partial(write_table, skipped, f"{target}/skipped_users"),
+        partial(write_side_table, unreadable, f"{target}/unreadable"),
+        partial(write_side_table, skipped, f"{target}/skipped_users"),
     )
     return merged
 

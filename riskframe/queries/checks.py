@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.folders import output_folder
 from riskframe.operators import behaviour
 from riskframe.plans import checks
-from riskframe.sources.tables import read_table, read_tables
+from riskframe.sources.tables import read_table, read_texts
 
 
 def check_outcome_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -20,7 +20,7 @@ def merge_check_results(spark: SparkSession, data_dir: str, target: str | None =
 
 def block_and_alert_job(spark: SparkSession, data_dir: str, target: str | None = None, **options) -> DataFrame:
     """Block the payments that are too large or do not fit their user's country and devices."""
-    feed, responses = read_tables(spark, data_dir, "card_transactions", "api_responses")
+    feed, responses = read_table(spark, data_dir, "card_transactions"), read_texts(spark, data_dir, "api_responses")
     return checks.run_block_and_alert(feed, responses, output_folder(spark, target), **options)
 
 

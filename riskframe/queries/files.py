@@ -6,29 +6,29 @@ from riskframe.folders import output_folder
 from riskframe.operators.sales import clean_sales, product_ranking
 from riskframe.plans import files
 from riskframe.sources.csv_files import header_layouts
-from riskframe.sources.tables import read_table, read_tables
+from riskframe.sources.tables import read_table, read_texts
 
 
 def employee_merge_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the daily staff downloads into the employee table."""
-    downloads, seed = read_tables(spark, data_dir, "employee_files", "employees")
+    downloads, seed = read_texts(spark, data_dir, "employee_files"), read_table(spark, data_dir, "employees")
     return files.run_employee_merge(downloads, output_folder(spark, target), seed)
 
 
 def employee_change_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every version of each employee that the daily merges would overwrite."""
-    downloads, seed = read_tables(spark, data_dir, "employee_files", "employees")
+    downloads, seed = read_texts(spark, data_dir, "employee_files"), read_table(spark, data_dir, "employees")
     return files.run_employee_history(downloads, seed, output_folder(spark, target))
 
 
 def employee_csv_scan(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The distinct typed records of each readable staff download."""
-    return files.run_employee_scan(read_table(spark, data_dir, "employee_files"), output_folder(spark, target))
+    return files.run_employee_scan(read_texts(spark, data_dir, "employee_files"), output_folder(spark, target))
 
 
 def landing_high_risk_records(spark: SparkSession, data_dir: str, target: str | None = None, **options) -> DataFrame:
     """The large payments in the landed files, whatever their column order."""
-    landed = read_table(spark, data_dir, "landing_files")
+    landed = read_texts(spark, data_dir, "landing_files")
     return files.run_high_risk_extract(landed, output_folder(spark, target), **options)
 
 

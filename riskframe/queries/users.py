@@ -9,14 +9,14 @@ from riskframe.functions.times import utc_now
 from riskframe.operators import users
 from riskframe.plans import users as jobs
 from riskframe.sources.responses import read_posts, read_user_details, read_users
-from riskframe.sources.tables import read_table, read_tables
+from riskframe.sources.tables import read_table, read_texts
 
 
 def user_risk_refresh_job(
     spark: SparkSession, data_dir: str, target: str | None = None, now: datetime | None = None, **options
 ) -> DataFrame:
     """Refresh the user risk table from the service's responses and report it by status."""
-    responses, seed = read_tables(spark, data_dir, "api_responses", "user_risk_store")
+    responses, seed = read_texts(spark, data_dir, "api_responses"), read_table(spark, data_dir, "user_risk_store")
     return jobs.run_user_risk_refresh(responses, output_folder(spark, target), now or utc_now(), seed, **options)
 
 
@@ -24,7 +24,7 @@ def user_risk_audit_upsert(
     spark: SparkSession, data_dir: str, target: str | None = None, now: datetime = datetime(2025, 4, 28), **options
 ) -> DataFrame:
     """The whole user risk table, with its audit times, after a refresh at a stated time."""
-    responses, seed = read_tables(spark, data_dir, "api_responses", "user_risk_store")
+    responses, seed = read_texts(spark, data_dir, "api_responses"), read_table(spark, data_dir, "user_risk_store")
     return jobs.run_user_risk_upsert(responses, output_folder(spark, target), now, seed, **options).select(
         "user_id", *[name for name in seed.columns if name != "user_id"]
     )
@@ -34,30 +34,30 @@ def activity_screen_job(
     spark: SparkSession, data_dir: str, target: str | None = None, first: int = 5, **options
 ) -> DataFrame:
     """Count users, posts and the users who post suspiciously often."""
-    responses = read_table(spark, data_dir, "api_responses")
+    responses = read_texts(spark, data_dir, "api_responses")
     counts = jobs.run_activity_screen(responses, output_folder(spark, target), first, **options)
     return counts.withColumnRenamed("suspicious_first", "suspicious_first_five") if first == 5 else counts
 
 
 def api_user_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every user in the service's listings as a typed record, with its place."""
-    records = jobs.run_user_extract(read_table(spark, data_dir, "api_responses"), output_folder(spark, target))
+    records = jobs.run_user_extract(read_texts(spark, data_dir, "api_responses"), output_folder(spark, target))
     return records.select("response_id", "pos", "id", "name", "username", "email", "company_name")
 
 
 def user_detail_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, email and company from each single-user response."""
-    return read_user_details(read_table(spark, data_dir, "api_responses"))
+    return read_user_details(read_texts(spark, data_dir, "api_responses"))
 
 
 def post_counts_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of posts of each author."""
-    return users.post_counts(read_posts(read_table(spark, data_dir, "api_responses")))
+    return users.post_counts(read_posts(read_texts(spark, data_dir, "api_responses")))
 
 
 def suspicious_users(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each user who posts suspiciously often, with score and reason."""
-    responses = read_table(spark, data_dir, "api_responses")
+    responses = read_texts(spark, data_dir, "api_responses")
     return users.suspects(users.last_listings(read_users(responses), "name"), read_posts(responses), **options)
 
 
@@ -73,6 +73,6 @@ def user_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_status_transitions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """A preview of a refresh: how many users would move between each pair of statuses."""
-    responses = read_table(spark, data_dir, "api_responses")
+    responses = read_texts(spark, data_dir, "api_responses")
     records = users.risk_records(read_users(responses), read_posts(responses), **options)
     return users.status_transitions(read_table(spark, data_dir, "user_risk_store"), records)

@@ -13,6 +13,11 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def write_side_table(rows: DataFrame, path: str) -> DataFrame:
+    """``write_table`` for the few rows that a job sets aside, without a tiny file for each input split."""
+    return write_table(rows.hint("rebalance"), path)
+
+
 def write_csv(
     rows: DataFrame, path: str, header: Sequence[str] | None = None, partition_by: Sequence[str] = ()
 ) -> None:

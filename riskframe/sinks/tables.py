@@ -40,11 +40,14 @@ class StoredTable:
         """Whether any load has finished."""
         return bool(self._loads())
 
-    def read(self, where: Column | None = None, before: int | None = None) -> DataFrame:
+    def read(
+        self, where: Column | None = None, before: int | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
         """The current rows, or the rows as they were before load number ``before``.
 
-        ``where`` is applied to the files directly, which lets Spark skip most of them. On a keyed table it
-        must therefore stay true for a key's newer rows once it is true for an older one.
+        ``where`` is a condition on the rows, and ``matching`` a frame with the wanted values of some columns.
+        Both narrow the loads before they are combined, so that most files are skipped. On a keyed table they
+        must therefore hold for a key's newer rows whenever they hold for an older one.
         """
         loads = self._live_loads(before)
         if not loads:
@@ -53,6 +56,8 @@ class StoredTable:
         rows = reader.parquet(*[self._folder(number, extent) for number, extent in loads])
         if where is not None:
             rows = rows.where(where)
+        if matching is not None:
+            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
         if self.keys and len(loads) > 1:
             oldest_number, oldest_extent = loads[0]
             is_oldest = (F.col("load") == oldest_number) & (F.col("extent") == oldest_extent)

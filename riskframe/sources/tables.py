@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskframe.schemas import TABLES
+from riskframe.session import parallelism
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,16 +29,30 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
         return empty_table(spark, StructType.fromDDL(TABLES[name]))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
-    """Read a table as a stream of its files, about ``batch_bytes`` of them per micro-batch."""
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of files or responses that are about to be parsed."""
+    return on_all_cores(read_table(spark, data_dir, name))
+
+
+def on_all_cores(scanned: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan that has fewer splits than there are cores. A larger one is not shuffled.
+
+    Spark sizes splits by compressed bytes, which understates the work of parsing text.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table as a stream of its files."""
     # A stream source must be a folder or a pattern; the braces make a pattern that also fits one file.
-    return stream_parquet(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name], batch_bytes)
+    return stream_parquet(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name])
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, batch_bytes: int = 64 << 30) -> DataFrame:
-    """Read Parquet files as they appear. No file is skipped for being old."""
-    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
-    return reader.parquet(path)
+def stream_parquet(spark: SparkSession, path: str, schema: str, bytes_per_task: int = 128 << 20) -> DataFrame:
+    """Read Parquet files as they appear, a backlog in micro-batches that fit the cluster. None is too old."""
+    limits = {"maxBytesPerTrigger": bytes_per_task * parallelism(spark), "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**limits).parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

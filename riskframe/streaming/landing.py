@@ -11,6 +11,7 @@ from riskframe.operators.screening import ALERT_AMOUNT
 from riskframe.session import run_together
 from riskframe.sinks.tables import StoredTable
 from riskframe.sources.csv_files import file_records, parse_by_header, refused_files
+from riskframe.sources.tables import on_all_cores
 from riskframe.sources.watched_folder import WatchedFolder
 from riskframe.streaming.runtime import cached, each_batch, earlier_rows, run_streams, store
 
@@ -26,14 +27,10 @@ def file_report_table(spark: SparkSession, target: str) -> StoredTable:
     return StoredTable(spark, f"{target}/file_reports", schema)
 
 
-def run_file_reports(
-    files: DataFrame, target: str, amount_above: int = ALERT_AMOUNT, poll_seconds: float | None = None
-) -> DataFrame:
-    """Count the records, and those above an amount, of every arriving file. A bad file stops nothing."""
-    spark = files.sparkSession
-    table = file_report_table(spark, target)
+def file_reports(files: DataFrame, amount_above: int = ALERT_AMOUNT) -> DataFrame:
+    """Count each file's records, and those above an amount."""
     amounts = F.col("records.amount")
-    reports = parse_by_header(files, "amount DOUBLE").select(
+    return parse_by_header(files, "amount DOUBLE").select(
         "file_id",
         "file_name",
         F.when(F.isnull("reason"), "processed").otherwise("failed").alias("outcome"),
@@ -42,11 +39,19 @@ def run_file_reports(
         "reason",
     )
 
+
+def run_file_reports(
+    files: DataFrame, target: str, amount_above: int = ALERT_AMOUNT, poll_seconds: float | None = None
+) -> DataFrame:
+    """Store the report of every arriving file. A bad file is set aside and stops nothing."""
+    spark = files.sparkSession
+    table = file_report_table(spark, target)
+
     def handle(arrived: DataFrame, number: int) -> None:
-        stored = store(table, arrived, number)
+        stored = store(table, file_reports(on_all_cores(arrived), amount_above), number)
         store(failed_file_table(spark, target), stored.dropna(subset=["reason"]), number)
 
-    run_streams(spark, target, poll_seconds, reports=each_batch(reports, handle))
+    run_streams(spark, target, poll_seconds, reports=each_batch(files.drop("arrived_at"), handle))
     return table.read().drop("reason")
 
 
@@ -74,7 +79,8 @@ def run_file_ingest(files: DataFrame, target: str, poll_seconds: float | None =
         counted = store(counted_files, firsts.join(rivals, same_file, "left").where(wins), number)
 
         fields = "transaction_id STRING, merchant STRING, timestamp STRING, amount DOUBLE"
-        with cached(parse_by_header(arrived.join(counted, "file_id", "left_semi"), fields)) as parsed:
+        to_load = on_all_cores(arrived).join(counted, "file_id", "left_semi")
+        with cached(parse_by_header(to_load, fields)) as parsed:
             records = file_records(parsed).withColumnRenamed("timestamp", "txn_time")
             run_together(
                 spark,

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskframe.operators.joins import lookup
 from riskframe.session import default_setting
 from riskframe.sinks.tables import StoredTable
 
@@ -64,7 +63,7 @@ def earlier_rows(
     if number == 0:
         return table.read(before=0)
     in_range = F.col(along).between(*touched.agg(F.min(along), F.max(along)).first()) if along else None
-    return lookup(table.read(in_range, before=number), touched.select(*keys).distinct(), keys, "left_semi")
+    return table.read(in_range, before=number, matching=touched.select(*keys))
 
 
 def store_unseen(table: StoredTable, messages: DataFrame, number: int) -> DataFrame:

@@ -79,8 +79,8 @@ def _reopened_parts(sessions: StoredTable, parts: StoredTable, new: DataFrame, n
     if number == 0 or new.isEmpty():
         return nothing
     (earliest,) = new.agg(F.min("session_start")).first()
-    recent = sessions.read(F.col("session_end") >= time_literal(earliest) - seconds(gap), before=number)
-    reached = lookup(recent.where(F.col("messages") > 0), new.select("user_id").distinct(), ["user_id"], "left_semi")
+    is_recent = F.col("session_end") >= time_literal(earliest) - seconds(gap)
+    reached = sessions.read(is_recent, before=number, matching=new.select("user_id")).where(F.col("messages") > 0)
     (oldest_write,) = reached.agg(F.min("written_by")).first()
     if oldest_write is None:
         return nothing

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from riskframe.functions.numbers import sum_or_zero
 from riskframe.functions.times import from_instant, hour_start, seconds, time_literal, to_instant
 from riskframe.operators.feed import LATE_AFTER_SECONDS, timing_problem, with_paid_at
-from riskframe.operators.joins import lookup
 from riskframe.operators.quality import fails_check
 from riskframe.operators.screening import DEFAULT_POLICY, VERIFY_FROM
 from riskframe.schemas import TABLES
@@ -53,8 +52,8 @@ class WindowTotals:
             return self._totals(new)
         first, last = map(time_literal, new.agg(F.min("at"), F.max("at")).first())
         reach = seconds(self.length_seconds)
-        nearby = log.read(F.col("at").between(first - reach, last + reach), before=number)
-        earlier = lookup(nearby, new.select(self.key).distinct(), [self.key], "left_semi")
+        is_near = F.col("at").between(first - reach, last + reach)
+        earlier = log.read(is_near, before=number, matching=new.select(self.key))
         both = earlier.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
         return self._totals(both, F.max("is_new").alias("touched")).where("touched").drop("touched")
 
