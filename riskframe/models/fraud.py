@@ -1,16 +1,18 @@
 """A probability of fraud for each payment, learned from the investigators' verdicts."""
 
+import math
 from datetime import datetime
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.folders import temporary_tables
 from riskframe.functions.times import time_literal
 from riskframe.models.features import SIGNALS, message_features
 from riskframe.operators.feed import latest_transactions
@@ -20,31 +22,32 @@ from riskframe.session import run_together
 from riskframe.sinks.files import write_table
 
 
-def train(features: DataFrame, labels: DataFrame, merchants: DataFrame, cutoff: datetime) -> PipelineModel:
-    """Fit a logistic regression to the messages and verdicts that were known before ``cutoff``."""
-    known = features.where(F.col("received_at") < time_literal(cutoff))
-    verdicts = labels.where(F.col("decided_at") < time_literal(cutoff)).select(
-        "transaction_id", F.col("is_fraud").cast("double").alias("label"), F.lit(1.0).alias("weight")
-    )
+def model_inputs(features: DataFrame, merchants: DataFrame) -> DataFrame:
+    """What the model sees of each transaction, from the ``message_features`` of its newest message."""
+    payments = latest_transactions(features, "merchant", "received_at", *SIGNALS)
+    numbers = [F.zeroifnull(value.cast("double")).alias(name) for name, value in _numeric_inputs().items()]
+    return lookup(payments, merchants, ["merchant"]).select("transaction_id", "received_at", "category", *numbers)
+
+
+def train(examples: DataFrame) -> PipelineModel:
+    """Fit a logistic regression to ``model_inputs`` that have their verdict in ``is_fraud``."""
+    labelled = examples.withColumns({"label": F.col("is_fraud").cast("double"), "weight": F.lit(1.0)})
     # One example's worth of the assumed rate keeps the fit defined when a kind of verdict is missing.
-    rate = float(ASSUMED_FRAUD_RATE)
-    prior = features.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("double").alias("label"), F.when(F.col("id") == 1, rate).otherwise(1 - rate).alias("weight")
+    rate, label = float(ASSUMED_FRAUD_RATE), F.col("id").cast("double")
+    prior = examples.sparkSession.range(2, numPartitions=1).select(
+        label.alias("label"), F.when(label == 1, rate).otherwise(1 - rate).alias("weight")
     )
-    examples = _transactions(known).join(verdicts, "transaction_id").unionByName(prior, allowMissingColumns=True)
     stages = [
-        FeatureHasher(inputCols=["category"], outputCol="category_slots", numFeatures=256),
-        VectorAssembler(inputCols=[*_inputs(), "category_slots"], outputCol="features"),
+        FeatureHasher(inputCols=["category", *_numeric_inputs()], outputCol="features", numFeatures=4096),
         LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-4, maxIter=50),
     ]
-    return Pipeline(stages=stages).fit(_encoded(examples, merchants))
+    return Pipeline(stages=stages).fit(labelled.unionByName(prior, allowMissingColumns=True))
 
 
-def score(model: PipelineModel, features: DataFrame, merchants: DataFrame, since: datetime) -> DataFrame:
-    """The ``fraud_probability`` of each transaction whose newest message came at or after ``since``."""
-    later = _transactions(features).where(F.col("received_at") >= time_literal(since))
+def score(model: PipelineModel, inputs: DataFrame) -> DataFrame:
+    """Each transaction's ``fraud_probability``."""
     probability = vector_to_array(F.col("probability"))[1].alias("fraud_probability")
-    return model.transform(_encoded(later, merchants)).select("transaction_id", probability)
+    return model.transform(inputs).select("transaction_id", probability)
 
 
 def quality(scores: DataFrame, labels: DataFrame) -> DataFrame:
@@ -68,46 +71,42 @@ def run_fraud_model(
     cutoff: datetime,
     stored_model: str | None = None,
 ) -> DataFrame:
-    """Learn from what was known before ``cutoff`` and score the transactions received since.
+    """Learn from the messages and verdicts known before ``cutoff`` and score the transactions received since.
 
-    Writes ``features``, ``model``, ``scores`` and ``quality``. Given the ``stored_model`` of an earlier run,
-    it scores with that and learns nothing.
+    Writes ``model``, ``scores`` and ``quality``. Given the ``stored_model`` of an earlier run, it scores with
+    that and learns nothing.
     """
-    features = write_table(message_features(feed), f"{target}/features")
-    model = PipelineModel.load(stored_model) if stored_model else train(features, labels, merchants, cutoff)
-
-    def score_and_report() -> DataFrame:
-        scores = write_table(score(model, features, merchants, cutoff), f"{target}/scores")
-        unseen = labels.where(F.col("decided_at") >= time_literal(cutoff))
-        write_table(quality(scores, unseen), f"{target}/quality")
-        return scores
-
-    if stored_model:
-        return score_and_report()
-    store_model = partial(model.write().overwrite().save, f"{target}/model")
-    scores, _ = run_together(feed.sparkSession, score_and_report, store_model)
+    spark = feed.sparkSession
+    arrived_before, decided_before = (F.col(time) < time_literal(cutoff) for time in ("received_at", "decided_at"))
+    with temporary_tables(spark, "fraud-model") as save:
+        features = save(message_features(feed))
+
+        def learn() -> PipelineModel:
+            known = model_inputs(features.where(arrived_before), merchants)
+            learned = train(save(known.join(labels.where(decided_before), "transaction_id")))
+            learned.write().overwrite().save(f"{target}/model")
+            return learned
+
+        model, later = run_together(
+            spark,
+            partial(PipelineModel.load, stored_model) if stored_model else learn,
+            partial(save, model_inputs(features, merchants).where(~arrived_before)),
+        )
+        scores = write_table(score(model, later), f"{target}/scores")
+    write_table(quality(scores, labels.where(~decided_before)), f"{target}/quality")
     return scores
 
 
-def _transactions(features: DataFrame) -> DataFrame:
-    return latest_transactions(features, "merchant", "received_at", *SIGNALS)
-
-
-def _inputs() -> dict[str, Column]:
-    """The model's numeric inputs, each shaped so that 0 means unremarkable or unknown."""
-    pause = F.expm1("log_pause")
+def _numeric_inputs() -> dict[str, Column]:
+    """The signals, each shaped so that 0 means unremarkable or unknown."""
+    pause_seconds = F.expm1("log_pause")
     return {
-        "size": F.col("log_amount") - F.log(F.lit(1000.0)),
+        "size": F.col("log_amount") - math.log(1000),
         "surprise": F.tanh(F.col("amount_surprise") / 2),
-        "within_minutes": F.exp(-pause / 120),
-        "within_hours": F.exp(-pause / 7200),
+        "within_minutes": F.exp(-pause_seconds / 120),
+        "within_hours": F.exp(-pause_seconds / 7200),
         "new_country": F.pow("country_novelty", 2),
         "new_device": F.pow("device_novelty", 2),
         "at_night": F.hour("received_at") < 5,
         "banned": F.col("blacklisted_from") <= F.col("received_at"),
     }
-
-
-def _encoded(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
-    described = lookup(transactions, merchants.select("merchant", "category", "blacklisted_from"), ["merchant"])
-    return described.withColumns({name: F.zeroifnull(value.cast("double")) for name, value in _inputs().items()})

@@ -43,7 +43,7 @@ def find_communities(feed: DataFrame, passes: int = 2, resolution: float = 3, ab
             users = save(_move(links, "user", users, "hub", hubs, chance))
             hubs = save(_move(links, "hub", hubs, "user", users, chance))
 
-        absorbed = connected_components(save(_dominant_ties(links, users, hubs, absorb_share)))
+        absorbed = connected_components(_dominant_ties(links, users, hubs, absorb_share))
         nodes = users.select(F.col("user").alias("node"), "community").union(hubs.select("hub", "community"))
         kind_and_id = F.split("node", ":", 2)
         members = lookup(nodes, absorbed.withColumnRenamed("node", "community"), ["community"]).select(

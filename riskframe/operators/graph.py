@@ -36,37 +36,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     so even a long chain takes a logarithmic number of passes. This is randomised contraction (Bögeholz,
     Brand and Todor, "In-database connected component analysis", 2020).
     """
-    both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     with temporary_tables(edges.sparkSession, "components") as save:
-        merges = []
-        for seed in itertools.count():
-            lowest = F.min_by("b", F.xxhash64(F.lit(seed), "b"))
-            stays = F.xxhash64(F.lit(seed), "a") <= F.min(F.xxhash64(F.lit(seed), "b"))
-            merged = save(
-                edges.select(F.inline(both_ways))
-                .groupBy("a")
-                .agg(F.when(stays, F.col("a")).otherwise(lowest).alias("component"))
-                .withColumnRenamed("a", "node")
-            )
+        edges, merges = save(edges.select("a", "b")), []
+        while not merges or not edges.isEmpty():
+            merged = save(_lowest_neighbours(edges, seed=len(merges)))
+            edges = save(_contract(edges, merged))
             merges.append(merged)
-            between = _relabel(_relabel(edges, "a", merged), "b", merged).where(F.col("a") != F.col("b"))
-            edges = save(between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-            if edges.isEmpty():
-                break
         final = reduce(lambda later, earlier: _relabel(earlier, "component", later), reversed(merges))
         return materialize(final, "components")
 
 
 def device_rings(links: DataFrame) -> DataFrame:
     """The users whom a chain of shared devices connects with others, with their ring's name and size."""
-    anchors = links.groupBy("device_id").agg(F.min("user_id").alias("anchor"))
-    anchored = materialize(lookup(links, anchors, ["device_id"]).drop("device_id"), "anchored-links")
-    is_anchor = F.col("user_id") == F.col("anchor")
-    edges = anchored.where(~is_anchor).select(F.col("user_id").alias("a"), F.col("anchor").alias("b"))
+    links = materialize(links, "device-links")
+    # A device's smallest user stands for it: the others are tied to that user, who also counts it.
+    anchors = links.groupBy("device_id").agg(F.min("user_id").alias("b"))
+    edges = lookup(links.withColumnRenamed("user_id", "a"), anchors, ["device_id"]).where(F.col("a") != F.col("b"))
     members = connected_components(edges).withColumnRenamed("node", "user_id")
-
-    # Each device has one anchor, so counting it there counts it once in its ring.
-    devices = anchored.where(is_anchor).groupBy("user_id").agg(F.count("*").alias("devices"))
+    devices = anchors.groupBy(F.col("b").alias("user_id")).agg(F.count("*").alias("devices"))
     rings = (
         members.join(devices, "user_id", "left")
         .groupBy("component")
@@ -140,6 +127,18 @@ def _with_sharing(links: DataFrame) -> DataFrame:
     return lookup(links, shared, ["device_id"]).fillna({"is_shared": False})
 
 
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    own_hash, other_hash = F.xxhash64(F.lit(seed), "node"), F.xxhash64(F.lit(seed), "other")
+    lowest = F.when(own_hash <= F.min(other_hash), F.col("node")).otherwise(F.min_by("other", other_hash))
+    both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "other"))
+    return both_ways.groupBy("node").agg(lowest.alias("component"))
+
+
+def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    between = _relabel(_relabel(edges, "a", merged), "b", merged).where(F.col("a") != F.col("b"))
+    return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     renames = merged.select(F.col("node").alias(column), F.col("component").alias("_merged"))
     return lookup(rows, renames, [column]).withColumn(column, F.coalesce("_merged", column)).drop("_merged")

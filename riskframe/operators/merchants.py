@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.folders import materialize
 from riskframe.functions.numbers import sum_or_zero
 from riskframe.operators.feed import latest_transactions, with_received_day
 from riskframe.operators.joins import lookup
@@ -45,20 +46,17 @@ def scorecard(
     feed: DataFrame, merchants: DataFrame, labels: DataFrame, policy: ScreeningPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Volume, users, exact median amount, high-risk count and confirmed fraud of each registered merchant."""
-    payments = latest_transactions(feed, "merchant", "user_id", "amount")
-    totals = (
-        payments.join(labels, "transaction_id", "left")
-        .groupBy("merchant")
-        .agg(
-            F.count("*").alias("transactions"),
-            F.count_distinct("user_id").alias("users"),
-            F.sum("amount").alias("total_amount"),
-            F.count_if(policy.is_high_risk()).alias("high_risk"),
-            F.count("is_fraud").alias("labelled"),
-            F.count_if("is_fraud").alias("confirmed"),
-        )
+    labelled = latest_transactions(feed, "merchant", "user_id", "amount").join(labels, "transaction_id", "left")
+    payments = materialize(labelled.select("merchant", "user_id", "amount", "is_fraud"), "labelled-payments")
+    totals = payments.groupBy("merchant").agg(
+        F.count("*").alias("transactions"),
+        F.count_distinct("user_id").alias("users"),
+        F.sum("amount").alias("total_amount"),
+        F.count_if(policy.is_high_risk()).alias("high_risk"),
+        F.count("is_fraud").alias("labelled"),
+        F.count_if("is_fraud").alias("confirmed"),
     )
-    medians = exact_median(payments, SplitWindow.fit(feed, ["merchant"], ["amount"]), "median_amount")
+    medians = exact_median(payments, ["merchant"], "amount", "median_amount")
     return (
         merchants.join(totals, "merchant", "left")
         .join(medians, "merchant", "left")
@@ -123,15 +121,17 @@ def fraud_rate_as_of(feed: DataFrame, labels: DataFrame, default: Decimal = ASSU
 
     Verdicts and transactions are put on one timeline per merchant, so they are never paired.
     """
-    feed = feed.withColumns({"at": F.col("received_at"), "verdicts": F.lit(0)})
-    payments = latest_transactions(feed, "merchant", "at", "verdicts").dropna(subset=["merchant"])
-    decided = payments.join(labels, "transaction_id").select(
-        "transaction_id", "merchant", F.col("decided_at").alias("at"), F.lit(1).alias("verdicts"), "is_fraud"
+    feed = feed.withColumnRenamed("received_at", "at")
+    labelled = latest_transactions(feed, "merchant", "at").dropna().join(labels, "transaction_id", "left")
+    arrival = F.struct("at", F.lit(0).alias("verdicts"), F.lit(0).alias("fraud"))
+    verdict = F.struct(
+        F.col("decided_at").alias("at"), F.lit(1).alias("verdicts"), F.col("is_fraud").cast("int").alias("fraud")
     )
+    both = labelled.select("transaction_id", "merchant", F.inline(F.array(arrival, verdict)))
+    events = materialize(both.dropna(subset=["at"]), "merchant-timeline")
     # At equal times the payment sorts first, so it does not see a verdict of the same instant.
-    timeline = SplitWindow.fit(feed, ["merchant"], ["at", "verdicts", "transaction_id"]).preceding(
-        payments.unionByName(decided, allowMissingColumns=True),
-        sums={"known_labels": F.col("verdicts"), "known_fraud": F.col("is_fraud").cast("int")},
+    timeline = SplitWindow.fit(events, ["merchant"], ["at", "verdicts", "transaction_id"]).preceding(
+        events, sums={"known_labels": F.col("verdicts"), "known_fraud": F.col("fraud")}
     )
     rate = F.coalesce(F.try_divide("known_fraud", "known_labels"), F.lit(float(default)))
     return timeline.where(F.col("verdicts") == 0).select(

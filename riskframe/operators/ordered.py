@@ -160,16 +160,15 @@ def _earlier_rows(keys: Sequence[str], order_by: Order) -> Window:
     return Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def exact_median(rows: DataFrame, window: SplitWindow, name: str) -> DataFrame:
-    """Each group's exact median of the one column that ``window`` is ordered by, ignoring nulls.
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Each group's exact median of a column, ignoring nulls.
 
     Spark's ``median`` gathers a group's distinct values in one task. This counts equal values first and
     finds the middle with a split running sum.
     """
-    (value,) = window.order_by
-    counts = rows.dropna(subset=[value]).groupBy(*window.keys, value).agg(F.count("*").alias("_equal"))
-    sizes = counts.groupBy(*window.keys).agg(F.sum("_equal").alias("_size"))
-    placed = window.preceding(counts, sums={"_below": F.col("_equal")})
+    counts = rows.dropna(subset=[value]).groupBy(*keys, value).agg(F.count("*").alias("_equal"))
+    sizes = counts.groupBy(*keys).agg(F.sum("_equal").alias("_size"))
+    placed = SplitWindow.fit(rows, keys, [value]).preceding(counts, sums={"_below": F.col("_equal")})
     touches_middle = F.col("_size").between(2 * F.col("_below"), 2 * (F.col("_below") + F.col("_equal")))
-    middle = lookup(placed, sizes, window.keys, "inner", match_nulls=True).where(touches_middle)
-    return middle.groupBy(*window.keys).agg(F.avg(value).alias(name))
+    middle = lookup(placed, sizes, keys, "inner", match_nulls=True).where(touches_middle)
+    return middle.groupBy(*keys).agg(F.avg(value).alias(name))

@@ -44,14 +44,21 @@ def run_quality_gate(
     return quality.gate_summary(counts)
 
 
+def day_verdict_table(spark: SparkSession, target: str) -> StoredTable:
+    """Each booking day's rule counts and verdict, from the last run that included the day."""
+    counts = ", ".join(f"{rule.name} BIGINT" for rule in quality.RULES)
+    schema = f"booked_day DATE, row_count BIGINT, {counts}, verdict STRING"
+    return StoredTable(spark, f"{target}/verdicts", schema, keys=["booked_day"])
+
+
 def run_daily_quality_gate(entries: DataFrame, target: str) -> DataFrame:
     """Judge each booking day, publish the passing days' rows and hold the failing days' rows apart.
 
     A day in the input replaces what earlier runs stored for it, on whichever side; other days stay. Writes
-    ``verdicts`` and ``days``, which ``published_entries`` and ``held_entries`` read.
+    ``day_verdict_table`` and ``days``, which ``published_entries`` and ``held_entries`` read.
     """
     dated = entries.withColumn("booked_day", F.col("booked_at").cast("date"))
-    verdicts = write_table(quality.rule_counts(dated, ["booked_day"]), f"{target}/verdicts")
+    verdicts = day_verdict_table(entries.sparkSession, target).append(quality.rule_counts(dated, ["booked_day"]))
     judged = lookup(dated, verdicts.select("booked_day", "verdict"), ["booked_day"], match_nulls=True)
     # Rebalancing gives a small day one file and splits a large day over as many tasks as it needs.
     _gated_days(entries.sparkSession, target).append(judged.hint("rebalance", "booked_day"))

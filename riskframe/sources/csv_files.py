@@ -2,8 +2,8 @@
 
 ``read_csv`` reads a folder of one layout with Spark's own reader and fails on the first bad value. The
 ``parse_*`` functions are for many files that stand or fall one by one: they take a table with a row per
-file and its text in ``csv_text``, and replace the text with ``records``, or with the ``reason`` why the file
-is refused. Parsing and judging a file needs no shuffle.
+file and its text in ``csv_text``, and replace the text with ``records``, or with a ``reason`` and the
+``refused_text``. Parsing and judging a file needs no shuffle.
 """
 
 import uuid
@@ -108,7 +108,7 @@ def file_records(parsed: DataFrame) -> DataFrame:
 
 
 def refused_files(parsed: DataFrame) -> DataFrame:
-    """The files that were refused, with the reason."""
+    """The files that were refused, with the reason and their text."""
     return parsed.dropna(subset=["reason"]).drop("records")
 
 
@@ -163,7 +163,11 @@ def _judge(files: DataFrame, records: Column, refuse: Callable[[Column], Column]
         return F.coalesce(*reasons, *([refuse(read["values"])] if refuse else []))
 
     def outcome(read: Column, reason: Column) -> Column:
-        return F.struct(reason.alias("reason"), F.when(reason.isNull(), read["values"]).alias("records"))
+        return F.struct(
+            reason.alias("reason"),
+            F.when(reason.isNotNull(), F.col("csv_text")).alias("refused_text"),
+            F.when(reason.isNull(), read["values"]).alias("records"),
+        )
 
     judged = once(records, lambda read: once(first_problem(read), lambda reason: outcome(read, reason)))
     # Filters are not pushed through a generator, so a later one cannot make Spark parse the text twice.

@@ -37,5 +37,5 @@ def run_new_device_alerts(feed: DataFrame, target: str, poll_seconds: float | No
             store(table, counted.join(known, [*table.keys, "message_id", "known_devices"], "left_anti"), number)
 
     uses = feed.dropna(subset=list(table.keys)).select(*table.keys, "message_id", "transaction_id")
-    run_streams(spark, target, poll_seconds, devices=each_batch(uses, handle))
+    run_streams(spark, target, poll_seconds, {"devices": each_batch(uses, handle)})
     return read_device_alerts(spark, target)

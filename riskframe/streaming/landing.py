@@ -17,13 +17,14 @@ from riskframe.streaming.runtime import cached, each_batch, earlier_rows, run_st
 
 
 def failed_file_table(spark: SparkSession, target: str) -> StoredTable:
-    """The files that could not be read, with the ``reason``."""
-    return StoredTable(spark, f"{target}/failed_files", "file_id BIGINT, file_name STRING, reason STRING")
+    """The files that could not be read, with the reason and their text."""
+    schema = "file_id BIGINT, file_name STRING, reason STRING, refused_text STRING"
+    return StoredTable(spark, f"{target}/failed_files", schema)
 
 
 def file_report_table(spark: SparkSession, target: str) -> StoredTable:
-    """One report for every arrival. A failed file has a ``reason`` and no counts."""
-    schema = "file_id BIGINT, file_name STRING, outcome STRING, total BIGINT, high_risk BIGINT, reason STRING"
+    """One report for every arrival. A failed file has no counts."""
+    schema = "file_id BIGINT, file_name STRING, outcome STRING, total BIGINT, high_risk BIGINT"
     return StoredTable(spark, f"{target}/file_reports", schema)
 
 
@@ -37,6 +38,7 @@ def file_reports(files: DataFrame, amount_above: int = ALERT_AMOUNT) -> DataFram
         F.array_size(amounts).alias("total"),
         F.array_size(F.filter(amounts, lambda amount: amount > amount_above)).alias("high_risk"),
         "reason",
+        "refused_text",
     )
 
 
@@ -48,11 +50,12 @@ def run_file_reports(
     table = file_report_table(spark, target)
 
     def handle(arrived: DataFrame, number: int) -> None:
-        stored = store(table, file_reports(on_all_cores(arrived), amount_above), number)
-        store(failed_file_table(spark, target), stored.dropna(subset=["reason"]), number)
+        with cached(file_reports(on_all_cores(arrived), amount_above)) as reports:
+            store(failed_file_table(spark, target), refused_files(reports).hint("rebalance"), number)
+            store(table, reports.hint("rebalance"), number)
 
-    run_streams(spark, target, poll_seconds, reports=each_batch(files.drop("arrived_at"), handle))
-    return table.read().drop("reason")
+    run_streams(spark, target, poll_seconds, {"reports": each_batch(files.drop("arrived_at"), handle)})
+    return table.read()
 
 
 def read_ingested_records(spark: SparkSession, target: str) -> DataFrame:
@@ -88,7 +91,7 @@ def run_file_ingest(files: DataFrame, target: str, poll_seconds: float | None =
                 partial(store, failed_file_table(spark, target), refused_files(parsed), number),
             )
 
-    run_streams(spark, target, poll_seconds, ingest=each_batch(files.drop("arrived_at"), handle))
+    run_streams(spark, target, poll_seconds, {"ingest": each_batch(files.drop("arrived_at"), handle)})
     return read_ingested_records(spark, target)
 
 

@@ -1,16 +1,17 @@
 """What the streaming jobs share: starting queries, and storing micro-batches exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskframe.session import default_setting
+from riskframe.session import temporary_settings
 from riskframe.sinks.tables import StoredTable
 
-# State is kept in RocksDB, where it can outgrow the executors' memory.
+# Unless the session says otherwise, state is kept in RocksDB, where it can outgrow the executors' memory.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,17 +20,27 @@ STATE_SETTINGS = {
 }
 
 _FIRST_COMPACTION = 16
+_STARTING = threading.Lock()
 
 
-def run_streams(spark: SparkSession, target: str, poll_seconds: float | None, **writers: DataStreamWriter) -> None:
+def run_streams(
+    spark: SparkSession,
+    target: str,
+    poll_seconds: float | None,
+    writers: Mapping[str, DataStreamWriter],
+    state_partitions: int | None = None,
+) -> None:
     """Run queries, each with a checkpoint under its name, until all have ended or one has failed."""
-    for name, value in STATE_SETTINGS.items():
-        default_setting(spark, name, value)
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
+    settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     running = []
     try:
-        for name, writer in writers.items():
-            running.append(writer.trigger(**trigger).start(checkpointLocation=f"{target}/checkpoints/{name}"))
+        # A query copies the session's settings when it starts, so jobs take turns at starting.
+        with _STARTING, temporary_settings(spark, settings):
+            for name, writer in writers.items():
+                running.append(writer.trigger(**trigger).start(checkpointLocation=f"{target}/checkpoints/{name}"))
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
     finally:

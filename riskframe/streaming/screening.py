@@ -53,7 +53,7 @@ def run_tiered_screening(
         kept = latest_per_key(batches, ["transaction_id", "batch_id"], ["message_id"])
         store(summaries, tier_summary(screen(kept, policy), by=["batch_id"]), number)
 
-    run_streams(spark, target, poll_seconds, screening=each_batch(feed.select(*payments.schema.names), handle))
+    run_streams(spark, target, poll_seconds, {"screening": each_batch(feed.select(*payments.schema.names), handle)})
     return summaries.read()
 
 
@@ -91,7 +91,7 @@ def run_high_risk_upsert(
         )
 
     payments = feed.select("message_id", "batch_id", "transaction_id", "amount", "merchant", "txn_time")
-    run_streams(spark, target, poll_seconds, upsert=each_batch(payments, handle))
+    run_streams(spark, target, poll_seconds, {"upsert": each_batch(payments, handle)})
     return table.read()
 
 
@@ -132,7 +132,7 @@ def run_check_timeouts(
         store(decisions, checks.timely_decisions(waiting.distinct(), known, within_seconds), number)
 
     both = large.unionByName(results.drop("result_id"), allowMissingColumns=True)
-    run_streams(spark, target, poll_seconds, decisions=each_batch(both, handle))
+    run_streams(spark, target, poll_seconds, {"decisions": each_batch(both, handle)})
     return decisions.read()
 
 
@@ -152,5 +152,5 @@ def run_blocked_user_alerts(
         store_unseen(table, lookup(arrived, blocked_users(user_risk), ["user_id"], "inner"), number)
 
     payments = feed.select("message_id", "transaction_id", "user_id", "amount")
-    run_streams(feed.sparkSession, target, poll_seconds, alerts=each_batch(payments, handle))
+    run_streams(feed.sparkSession, target, poll_seconds, {"alerts": each_batch(payments, handle)})
     return table.read()

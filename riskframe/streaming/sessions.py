@@ -65,7 +65,7 @@ def run_user_sessions(
         "merchant",
         "message_id",
     )
-    run_streams(spark, target, poll_seconds, sessions=each_batch(as_parts, handle))
+    run_streams(spark, target, poll_seconds, {"sessions": each_batch(as_parts, handle)})
     return read_sessions(spark, target)
 
 

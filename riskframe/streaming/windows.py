@@ -99,13 +99,11 @@ def run_merchant_velocity(
     def publish(hours: DataFrame, number: int) -> None:
         store(table, hours.withColumn("velocity_flag", F.col("messages") > above), number)
 
-    run_streams(
-        spark,
-        target,
-        poll_seconds,
-        hours=WindowTotals("merchant", "paid_at", 3600, 3600).writer(timely, target, horizon, publish),
-        untimely=each_batch(untimely, partial(store_unseen, untimely_table(spark, target))),
-    )
+    writers = {
+        "hours": WindowTotals("merchant", "paid_at", 3600, 3600).writer(timely, target, horizon, publish),
+        "untimely": each_batch(untimely, partial(store_unseen, untimely_table(spark, target))),
+    }
+    run_streams(spark, target, poll_seconds, writers)
     return table.read()
 
 
@@ -134,7 +132,7 @@ def run_sliding_spend(
         store(table, hours.where((F.col("messages") >= 2) & (F.col("total_amount") >= limit)), number)
 
     alerts = WindowTotals("user_id", "received_at", 3600, 900).writer(spending, target, horizon, publish)
-    run_streams(feed.sparkSession, target, poll_seconds, alerts=alerts)
+    run_streams(feed.sparkSession, target, poll_seconds, {"alerts": alerts})
     return table.read()
 
 
@@ -156,5 +154,6 @@ def run_quality_monitor(entries: DataFrame, target: str, poll_seconds: float | N
         )
         .withColumn("passed", (F.col("incomplete") == 0) & (F.col("invalid") == 0))
     )
-    run_streams(entries.sparkSession, target, poll_seconds, hours=each_batch(hours, partial(store, table)))
+    writers = {"hours": each_batch(hours, partial(store, table))}
+    run_streams(entries.sparkSession, target, poll_seconds, writers, state_partitions=4)
     return table.read()

@@ -7,6 +7,9 @@ from riskframe.session import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.support import add_file
 
+# The tests run thousands of tiny jobs, on which the JVM's optimizing compiler would only waste time.
+QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +20,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {QUICK_COMPILATION}",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -1,7 +1,6 @@
 """Helpers for building small tables and for comparing results with DuckDB."""
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -78,19 +77,6 @@ def assert_matches_sql(result, data_dir, sql):
         assert row == other or all(map(_same, row, other)), f"{row} instead of {other}"
 
 
-@contextmanager
-def settings(spark, values):
-    """Run a block with other session settings."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def _sorted(rows):
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 

@@ -42,7 +42,7 @@ def test_whatever_pythons_writer_produces_is_read_back(spark, contents):
 def test_a_refused_file_says_why_and_gives_no_records(spark):
     files = as_files(spark, 'h\n1,"open\n', "h\n1,a\n2\n", "h\n1,a\n 2,b\n", "h\n1,a\n")
     parsed = csv_files.parse_by_position(files, "id INT, name STRING")
-    assert rows_of(csv_files.refused_files(parsed)) == [
+    assert rows_of(csv_files.refused_files(parsed), "file_id", "reason") == [
         (0, "broken quoting"),
         (1, "wrong number of fields in record 2"),
         (2, "bad id in record 2"),
@@ -54,7 +54,7 @@ def test_fields_follow_each_files_own_header(spark):
     files = as_files(spark, "id,amount\nA, 1e2 \n", 'amount,id\r\n\r\n"2",\r\n', "id,Amount\nB,3", "id,amount\nC,")
     parsed = csv_files.parse_by_header(files, "id STRING, amount DOUBLE")
     assert rows_of(csv_files.file_records(parsed)) == [(0, 1, "A", 100.0), (1, 1, None, 2.0), (2, 1, "B", 0.0)]
-    assert rows_of(csv_files.refused_files(parsed)) == [(3, "bad amount in record 1")]
+    assert rows_of(csv_files.refused_files(parsed)) == [(3, "bad amount in record 1", "id,amount\nC,")]
 
 
 def test_long_files_and_long_fields_are_read_whole(spark):

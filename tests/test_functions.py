@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 
 from riskframe.functions import numbers, text, times
 from riskframe.functions.json_text import parse_shape, typed
-from tests.support import frame, settings
+from riskframe.session import temporary_settings
+from tests.support import frame
 
 
 def evaluate(spark, sql_type, values, expression):
@@ -67,7 +68,7 @@ def test_time_functions_ignore_the_session_zone(spark, zone):
         labels = times.time_labels(value)
         return F.struct(there_and_back, times.hour_start(value), labels["weekday_name"], labels["run_stamp"])
 
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": zone}):
         (found,) = evaluate(spark, "TIMESTAMP_NTZ", [moment], derived)
     assert tuple(found) == (moment, datetime(2025, 3, 9, 2), "Sunday", "2025-03-09T02:30:00+00:00")
 

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators.ordered import SplitWindow, exact_median
-from tests.support import frame, rows_of, settings
+from riskframe.session import temporary_settings
+from tests.support import frame, rows_of
 
 SCHEMA = "id INT, key STRING, tick BIGINT, value INT"
 
@@ -59,8 +60,7 @@ def test_trailing_sums_include_both_ends_and_all_ties(spark, events, groups, win
 
 
 def test_exact_median(spark, events, groups):
-    rows = frame(spark, SCHEMA, events)
-    medians = exact_median(rows, SplitWindow.fit(rows, ["key"], ["value"]), "median")
+    medians = exact_median(frame(spark, SCHEMA, events), ["key"], "value", "median")
     expected = {key: statistics.median(v for _, _, v in group if v is not None) for key, group in groups.items()}
     assert dict(rows_of(medians)) == expected
 
@@ -69,7 +69,7 @@ def test_exact_median(spark, events, groups):
 def test_no_task_gets_the_whole_large_group(spark, keys):
     rows = spark.range(60_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000))
     many_tasks = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, many_tasks):
+    with temporary_settings(spark, many_tasks):
         numbered = SplitWindow.fit(rows, keys, ["id"]).row_number(rows, "place")
         tasks = numbered.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count_if(F.col("place") > 0))
         assert max(size for _, size in tasks.collect()) < 60_000 / 10

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.screening import with_velocity_flag
 from riskframe.queries import checks, merchants, monitoring, payments, quality, users
+from riskframe.session import temporary_settings
 from riskframe.sources import csv_files
 from riskframe.sources.tables import read_table
-from tests.support import settings
 
 
 @pytest.fixture
@@ -73,7 +73,7 @@ def test_a_hot_merchant_is_split_over_tasks_when_counts_are_joined_back(spark, p
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
     }
-    with settings(spark, as_if_large):
+    with temporary_settings(spark, as_if_large):
         flagged = with_velocity_flag(rows, batch=())
         assert len(flagged.collect()) == 60_000
     assert "skew=true" in plan(flagged)

@@ -71,6 +71,8 @@ def test_rerunning_a_day_moves_that_day_alone(spark, target):
         (date(2025, 3, 3),),
     ]
     assert rows_of(jobs.held_entries(spark, target), "booked_day") == [(date(2025, 3, 2),)]
+    verdicts = rows_of(jobs.day_verdict_table(spark, target).read(), "booked_day", "verdict")
+    assert [verdict == "quality_passed" for _, verdict in verdicts] == [True, True, False, True]
 
 
 def test_each_entry_is_either_clean_or_quarantined(spark, awkward_dir, target):

@@ -4,8 +4,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from riskframe.session import temporary_settings
 from tests.exact_queries import EXACT_QUERIES
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql
 
 
 @pytest.fixture(scope="module")
@@ -16,7 +17,7 @@ def comparisons(request, spark):
         assert_matches_sql(query(spark, folder), folder, EXACT_QUERIES[query])
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}), ThreadPoolExecutor(6) as pool:
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}), ThreadPoolExecutor(6) as pool:
         yield {
             (case["query"], case["tables"]): pool.submit(
                 compare, case["query"], request.getfixturevalue(case["tables"])
