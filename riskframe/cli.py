@@ -80,6 +80,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except ValueError as error:
         parser.error(str(error))
     if asked.target:
+        if asked.command == "run" and "target" not in inspect.signature(available_queries()[asked.query]).parameters:
+            parser.error(f"{asked.query} keeps no tables; use --output to store its result")
         options["target"] = asked.target
 
     result = asked.run(build_session(), asked, options)

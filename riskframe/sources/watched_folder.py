@@ -6,6 +6,7 @@ stream from that table.
 """
 
 import json
+import logging
 import time
 import uuid
 from dataclasses import dataclass
@@ -19,7 +20,10 @@ from riskframe.functions.times import from_instant
 from riskframe.schemas import TABLES
 from riskframe.sources.tables import stream_parquet
 
+log = logging.getLogger(__name__)
+
 _LISTING = "ARRAY<STRUCT<modified_millis: BIGINT, file_name: STRING, size: BIGINT>>"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 class Arrival(NamedTuple):
@@ -106,17 +110,23 @@ class WatchedFolder:
         for status in file_system.listStatus(location):
             path = status.getPath()
             name = path.getName()
-            if name.endswith(".csv") and not name.startswith((".", "_")) and status.isFile():
+            if not name.endswith(".csv") or name.startswith((".", "_")) or not status.isFile():
+                continue
+            if ":" in name:
+                log.warning("Leaving %s in %s: Hadoop cannot open a file with a colon in its name", name, self.folder)
+            else:
                 found[Arrival(status.getModificationTime(), name, status.getLen())] = path
         return found
 
     def _texts(self, newest_millis: int) -> DataFrame:
         contents = self.spark.read.load(self.folder, "binaryFile", pathGlobFilter="*.csv", ignoreMissingFiles=True)
-        return contents.where(F.col("modificationTime") <= F.timestamp_millis(F.lit(newest_millis))).select(
+        is_due = F.col("modificationTime") <= F.timestamp_millis(F.lit(newest_millis))
+        text = F.make_valid_utf8(F.col("content").cast("string"))
+        return contents.where(is_due & ~F.col("_metadata.file_name").contains(":")).select(
             F.unix_millis("modificationTime").alias("modified_millis"),
             F.substring_index("path", "/", -1).alias("file_name"),
             F.col("length").alias("size"),
-            F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
+            F.ltrim(text, F.lit(_BYTE_ORDER_MARK)).alias("csv_text"),
         )
 
     def _make(self, folder: str) -> None:

@@ -32,10 +32,10 @@ def test_options_are_typed():
     assert cli.parse_options(["policy.blocked_from=0.9"]) == {"policy": UserRiskPolicy(blocked_from=0.9)}
 
 
-@pytest.mark.parametrize("setting", ["limit", "policy.unknown=1"])
-def test_a_bad_option_ends_with_a_usage_message(setting):
+@pytest.mark.parametrize("option", ["--set=limit", "--set=policy.unknown=1", "--target=nothing-to-keep"])
+def test_a_bad_option_ends_with_a_usage_message(option):
     with pytest.raises(SystemExit):
-        cli.main(["run", "top_risk_users", "--data", "unused", "--set", setting])
+        cli.main(["run", "top_risk_users", "--data", "unused", option])
 
 
 def test_a_job_runs_with_its_target_and_options(spark, data_dir, target, tmp_path):
