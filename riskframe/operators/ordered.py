@@ -3,8 +3,9 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -43,14 +44,14 @@ class SplitWindow:
         wanted = SAMPLES_PER_SLICE * min(2 * parallelism(like.sparkSession), MAX_SLICES)
         sample = (
             like.sample(min(1.0, wanted / max(like.count(), 1)), seed=0)
-            .select(plain._group_hash().alias("group"), plain._position().alias("position"))
+            .select(F.expr(plain._group_hash()).alias("group"), plain._position().alias("position"))
             .orderBy("position")
             .limit(2 * wanted)
             .select("group", F.to_json("position").alias("position"))
             .collect()
         )
-        spaced = sample[::SAMPLES_PER_SLICE]
-        cuts = [row for before, row in zip(spaced, spaced[1:]) if before.group == row.group]
+        spaced = sample[:: max(SAMPLES_PER_SLICE, math.ceil(len(sample) / MAX_SLICES))]
+        cuts = [row for before, row in pairwise(spaced) if before.group == row.group]
         groups = sorted({cut.group for cut in cuts})
         return cls(plain.keys, plain.order_by, tuple(cut.position for cut in cuts), tuple(groups))
 
@@ -137,18 +138,19 @@ class SplitWindow:
     def _position(self) -> Column:
         return sort_key([*self.keys, *self.order_by])
 
-    def _group_hash(self) -> Column:
-        return F.xxhash64(*self.keys, F.lit(0))
+    def _group_hash(self) -> str:
+        return f"xxhash64({', '.join(['0', *[f'`{key}`' for key in self.keys]])})"
 
     def _is_split(self) -> Column:
-        return self._group_hash().isin(*self.split_groups)
+        # As SQL text, thousands of values take one call into the JVM rather than one each.
+        return F.expr(f"{self._group_hash()} IN ({', '.join(map(str, self.split_groups))})")
 
     def _slice(self, rows: DataFrame) -> Column:
         """The number of cuts at or before a row, found by binary search; 0 outside the split groups."""
         position = self._position()
         position_type = rows.select(position).schema[0].dataType
         cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(position_type))
-        strides = [1 << power for power in range(int(math.log2(len(self.cuts))), -1, -1)]
+        strides = [1 << power for power in reversed(range(len(self.cuts).bit_length()))]
 
         def advance(passed: Column, stride: Column) -> Column:
             return F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
@@ -156,7 +158,7 @@ class SplitWindow:
         return F.when(self._is_split(), F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(0)
 
 
-def _earlier_rows(keys: Sequence[str], order_by: Order) -> Window:
+def _earlier_rows(keys: Sequence[str], order_by: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
 
 

@@ -20,29 +20,32 @@ from riskframe.sources.http import fetch
 
 def employee_table(spark: SparkSession, target: str) -> StoredTable:
     """The accumulating staff list."""
-    return StoredTable(spark, f"{target}/employees", TABLES["employees"])
+    return StoredTable(spark, f"{target}/employees", TABLES["employees"], keys=["serial_number"])
 
 
 def run_employee_merge(files: DataFrame, target: str, seed: DataFrame | None = None) -> DataFrame:
     """Merge staff downloads into ``employee_table`` in ``file_id`` order and return that table.
 
-    The table starts from ``seed`` on the first run. Also writes ``staging``, ``refused`` and a row in
-    ``audit_log``. A failure is logged there and raised, and leaves the table as it was.
+    The table starts from ``seed`` on the first run; after that, only the employees in the files are written.
+    Also writes ``staging``, ``refused`` and a row in ``audit_log``. A failure is logged there and raised, and
+    loses no stored row.
     """
     spark = files.sparkSession
     table = employee_table(spark, target)
     with audited(spark, f"{target}/audit_log", "employee_merge"):
-        staged, stored = run_together(
+        staged, _ = run_together(
             spark,
             partial(write_table, parse_downloads(files), f"{target}/staging"),
             partial(table.create_if_absent, seed),
         )
-        merged, _ = run_together(
+        records = csv_files.file_records(staged)
+        mentioned = table.read(matching=records.select("serial_number"))
+        run_together(
             spark,
-            partial(table.replace, merge_employees(stored, csv_files.file_records(staged))),
+            partial(table.append, merge_employees(mentioned, records)),
             partial(write_side_table, csv_files.refused_files(staged), f"{target}/refused"),
         )
-    return merged
+    return table.read()
 
 
 def run_employee_folder_merge(

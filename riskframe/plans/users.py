@@ -91,8 +91,9 @@ def run_user_risk_upsert(
 ) -> DataFrame:
     """Rate the listed users, merge them into ``user_risk_table`` and return that table.
 
-    The table starts from ``seed`` on the first run and is left untouched by an input without users. Also
-    writes ``user_pages``, ``post_pages``, ``unreadable`` and ``skipped_users``.
+    The table starts from ``seed`` on the first run. The service lists nearly every user each time, so the table
+    is written anew, unless there are no users at all. Also writes ``user_pages``, ``post_pages``, ``unreadable``
+    and ``skipped_users``.
     """
     spark = responses.sparkSession
     table = user_risk_table(spark, target)

@@ -48,6 +48,11 @@ SCORED_TRANSACTIONS = f"""
     SELECT transaction_id, amount, merchant, txn_time, score AS risk_score, score > 40 AS is_high_risk
     FROM {TRANSACTIONS}"""
 
+NEWEST_VERSIONS = f"""
+    SELECT transaction_id, message_id, batch_id, user_id, amount, merchant, txn_time, device_id, country,
+           received_at
+    FROM {TRANSACTIONS}"""
+
 SCREENED_TRANSACTIONS = f"""
     SELECT transaction_id, batch_id, amount, merchant, score AS risk_score, score > 40 AS is_high_risk,
            tier AS risk_tier, {IS_BUSY} AS velocity_flag, blacklisted AS merchant_blacklisted,

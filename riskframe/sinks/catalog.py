@@ -1,10 +1,12 @@
 """Named Parquet tables in Spark's catalog, for results that are queried by name."""
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from riskframe.folders import scratch_folder
 from riskframe.operators.constraints import Constraints
 from riskframe.operators.merge import with_row_defaults
 from riskframe.sources.tables import empty_table
@@ -16,6 +18,13 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) {clause}", {"name": name, **values})
 
 
+def scratch_database(spark: SparkSession) -> str:
+    """Create a database in scratch space, for a run whose tables nobody asked to keep, and return its name."""
+    name = f"riskframe_{uuid.uuid4().hex}"
+    ensure_database(spark, name, scratch_folder(spark, "database"))
+    return name
+
+
 def ensure_table(spark: SparkSession, name: str, schema: str, recreate: bool = False) -> None:
     """Create an empty table unless it exists. With ``recreate``, an existing one starts again empty."""
     shape = empty_table(spark, StructType.fromDDL(schema))
@@ -41,3 +50,10 @@ def append_with_defaults(
         constraints.require(rows, stored)
     with_row_defaults(rows, now, stored).select(*stored.columns).write.insertInto(name)
     return spark.table(name)
+
+
+def write_bucketed(rows: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+    """Replace a table, one file per bucket of a unique key, so that grouping and joining on it need no shuffle."""
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, format="parquet", mode="overwrite")
+    return rows.sparkSession.table(name)

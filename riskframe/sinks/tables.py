@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,20 +11,28 @@ from pyspark.sql.types import StructType
 
 from riskframe.folders import glob
 from riskframe.operators.joins import lookup
+from riskframe.operators.keyed import latest_per_key, sort_key
 from riskframe.sinks.files import write_table
 from riskframe.sources.tables import empty_table
 
-_FINISHED_LOAD = re.compile(r"/extent=(full|part)/load=(\d+)/_SUCCESS$")
+_FINISHED = re.compile(r"/first_load=(\d+)/last_load=(\d+)/_SUCCESS$")
+_COMPACT_EVERY = 16
+
+
+class _Loads(NamedTuple):
+    """The numbers of the loads whose rows one folder holds."""
+
+    first: int
+    last: int
 
 
 @dataclass
 class StoredTable:
-    """A table kept as numbered Parquet folders, one per load, for a single writer.
+    """A table kept as one Parquet folder per numbered load, for a single writer.
 
     Plain Parquet cannot be changed in place, and overwriting a folder loses its rows if the job stops
     half-way. So every write goes to a folder of its own, which counts once Spark has marked it finished.
-    The table is its last full load plus the partial loads after it. With ``keys``, a partial load's rows
-    take the place of all earlier rows with the same key.
+    With ``keys``, a load's rows take the place of all earlier rows with the same key.
     """
 
     spark: SparkSession
@@ -38,7 +47,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any load has finished."""
-        return bool(self._loads())
+        return bool(self._finished())
 
     def read(
         self, where: Column | None = None, before: int | None = None, matching: DataFrame | None = None
@@ -49,57 +58,91 @@ class StoredTable:
         Both narrow the loads before they are combined, so that most files are skipped. On a keyed table they
         must therefore hold for a key's newer rows whenever they hold for an older one.
         """
-        loads = self._live_loads(before)
-        if not loads:
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        rows = reader.parquet(*[self._folder(number, extent) for number, extent in loads])
-        if where is not None:
-            rows = rows.where(where)
-        if matching is not None:
-            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
-        if self.keys and len(loads) > 1:
-            oldest_number, oldest_extent = loads[0]
-            is_oldest = (F.col("load") == oldest_number) & (F.col("extent") == oldest_extent)
-            restated = rows.where(~is_oldest).groupBy(*self.keys).agg(F.max("load").alias("_last"))
-            rows = lookup(rows, restated, self.keys, match_nulls=True)
-            rows = rows.where(F.isnull("_last") | (~is_oldest & (F.col("load") == F.col("_last"))))
-        return rows.select(*self.schema.names)
+        return self._combine(self._current(before), where, matching)
 
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """Add a partial load and return its rows. Writing the same ``number`` again is a replay."""
-        return self._write(rows, number, "part")
+        """Write ``rows``, and only those, as the next load and return them.
 
-    def replace(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        A stream passes its micro-batch's ``number``, so that a replay takes the place of the first try.
+        """
+        number = self._next_number() if number is None else number
+        self._compact_before(number)
+        return self._write(rows, _Loads(number, number))
+
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may be computed from this table, its whole content, and return them."""
-        return self._write(rows, number, "full")
+        return self._write(rows, _Loads(0, self._next_number()))
 
     def create_if_absent(self, seed: DataFrame | None = None) -> DataFrame:
         """Start the table from ``seed`` unless it exists, and return its rows."""
         return self.read() if seed is None or self.exists() else self.replace(seed)
 
+    def upsert_newest(self, rows: DataFrame, version: Sequence[str], number: int | None = None) -> None:
+        """Store each key's row with the highest ``version``, unless the stored row's is as high.
+
+        The order in which versions are offered makes no difference. Only the files that hold a version as
+        high as the lowest offered one are read.
+        """
+        newest = latest_per_key(rows.select(*self.schema.names), self.keys, version)
+        if self._current(before=number):
+            (lowest,) = rows.agg(F.min(version[0])).first()
+            rivals = self.read(F.col(version[0]) >= lowest, before=number)
+            stored = rivals.select(*self.keys, sort_key(version).alias("_stored"))
+            is_newer = F.isnull("_stored") | (sort_key(version) > F.col("_stored"))
+            newest = newest.join(stored, list(self.keys), "left").where(is_newer)
+        self.append(newest, number)
+
     def superseded_folders(self) -> list[str]:
         """The folders that no longer contribute rows. Expiring them is left to the table's owner."""
-        live = set(self._live_loads())
-        return [self._folder(*load) for load in self._loads() if load not in live]
+        return [self._folder(loads) for loads in sorted(self._finished().difference(self._current()))]
 
-    def _write(self, rows: DataFrame, number: int | None, extent: str) -> DataFrame:
-        if number is None:
-            number = max((taken + 1 for taken, _ in self._loads()), default=0)
-        folder = self._folder(number, extent)
+    def _combine(
+        self, folders: Sequence[_Loads], where: Column | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*map(self._folder, folders))
+        if where is not None:
+            rows = rows.where(where)
+        if matching is not None:
+            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
+        if self.keys and len(folders) > 1:
+            load = F.col("last_load")
+            restated = rows.where(load > min(folders).last).groupBy(*self.keys).agg(F.max(load).alias("_newest"))
+            rows = lookup(rows, restated, self.keys, match_nulls=True).where(load == F.coalesce("_newest", load))
+        return rows.select(*self.schema.names)
+
+    def _compact_before(self, number: int) -> None:
+        """Put every 16 loads into one folder, every 16 of those into one, and so on, to keep reads short."""
+        count = 1
+        while number and number % (count * _COMPACT_EVERY) == 0:
+            count *= _COMPACT_EVERY
+        folders = [loads for loads in self._current(number) if loads.first >= number - count] if count > 1 else []
+        if len(folders) > 1:
+            self._write(self._combine(folders), _Loads(min(folders).first, number - 1))
+
+    def _write(self, rows: DataFrame, loads: _Loads) -> DataFrame:
+        folder = self._folder(loads)
         written = write_table(rows.select(*self.schema.names).to(self.schema), folder, self.partition_by)
         if not glob(self.spark, f"{folder}/_SUCCESS"):
             raise RuntimeError("Stored tables need mapreduce.fileoutputcommitter.marksuccessfuljobs=true")
         return written
 
-    def _folder(self, number: int, extent: str) -> str:
-        return f"{self.path}/extent={extent}/load={number}"
+    def _folder(self, loads: _Loads) -> str:
+        return f"{self.path}/first_load={loads.first}/last_load={loads.last}"
+
+    def _finished(self) -> set[_Loads]:
+        markers = map(_FINISHED.search, glob(self.spark, f"{self.path}/first_load=*/last_load=*/_SUCCESS"))
+        return {_Loads(int(marker[1]), int(marker[2])) for marker in markers if marker}
 
-    def _loads(self) -> list[tuple[int, str]]:
-        markers = map(_FINISHED_LOAD.search, glob(self.spark, f"{self.path}/extent=*/load=*/_SUCCESS"))
-        return sorted((int(marker[2]), marker[1]) for marker in markers if marker)
+    def _next_number(self) -> int:
+        return max((loads.last + 1 for loads in self._finished()), default=0)
 
-    def _live_loads(self, before: int | None = None) -> list[tuple[int, str]]:
-        loads = [(number, extent) for number, extent in self._loads() if before is None or number < before]
-        last_full = max((place for place, (_, extent) in enumerate(loads) if extent == "full"), default=0)
-        return loads[last_full:]
+    def _current(self, before: int | None = None) -> list[_Loads]:
+        """The fewest folders that together hold all loads below ``before``."""
+        chosen = []
+        for loads in sorted(self._finished(), key=lambda loads: (-loads.last, loads.first)):
+            if before is None or loads.last < before:
+                chosen.append(loads)
+                before = loads.first
+        return chosen

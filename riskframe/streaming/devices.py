@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskframe.operators.keyed import first_per_key
 from riskframe.operators.ordered import SplitWindow
 from riskframe.sinks.tables import StoredTable
-from riskframe.streaming.runtime import cached, each_batch, earlier_rows, run_streams, store
+from riskframe.streaming.runtime import cached, each_batch, earlier_rows, run_streams
 
 
 def known_device_table(spark: SparkSession, target: str) -> StoredTable:
@@ -34,7 +34,7 @@ def run_new_device_alerts(feed: DataFrame, target: str, poll_seconds: float | No
         with cached(first_per_key(uses, table.keys, ["message_id"])) as firsts:
             by_user = SplitWindow.fit(firsts, ["user_id"], ["message_id"])
             counted = by_user.preceding(firsts, sums={"known_devices": F.lit(1)})
-            store(table, counted.join(known, [*table.keys, "message_id", "known_devices"], "left_anti"), number)
+            table.append(counted.join(known, [*table.keys, "message_id", "known_devices"], "left_anti"), number)
 
     uses = feed.dropna(subset=list(table.keys)).select(*table.keys, "message_id", "transaction_id")
     run_streams(spark, target, poll_seconds, {"devices": each_batch(uses, handle)})

@@ -13,7 +13,7 @@ from riskframe.sinks.tables import StoredTable
 from riskframe.sources.csv_files import file_records, parse_by_header, refused_files
 from riskframe.sources.tables import on_all_cores
 from riskframe.sources.watched_folder import WatchedFolder
-from riskframe.streaming.runtime import cached, each_batch, earlier_rows, run_streams, store
+from riskframe.streaming.runtime import cached, each_batch, earlier_rows, run_streams
 
 
 def failed_file_table(spark: SparkSession, target: str) -> StoredTable:
@@ -51,8 +51,8 @@ def run_file_reports(
 
     def handle(arrived: DataFrame, number: int) -> None:
         with cached(file_reports(on_all_cores(arrived), amount_above)) as reports:
-            store(failed_file_table(spark, target), refused_files(reports).hint("rebalance"), number)
-            store(table, reports.hint("rebalance"), number)
+            failed_file_table(spark, target).append(refused_files(reports).hint("rebalance"), number)
+            table.append(reports.hint("rebalance"), number)
 
     run_streams(spark, target, poll_seconds, {"reports": each_batch(files.drop("arrived_at"), handle)})
     return table.read()
@@ -79,16 +79,17 @@ def run_file_ingest(files: DataFrame, target: str, poll_seconds: float | None =
         earlier = earlier_rows(counted_files, number, firsts, same_file)
         rivals = earlier.groupBy(*same_file).agg(F.min("file_id").alias("displaces"))
         wins = F.isnull("displaces") | (F.col("file_id") < F.col("displaces"))
-        counted = store(counted_files, firsts.join(rivals, same_file, "left").where(wins), number)
+        counted = counted_files.append(firsts.join(rivals, same_file, "left").where(wins), number)
 
         fields = "transaction_id STRING, merchant STRING, timestamp STRING, amount DOUBLE"
         to_load = on_all_cores(arrived).join(counted, "file_id", "left_semi")
         with cached(parse_by_header(to_load, fields)) as parsed:
             records = file_records(parsed).withColumnRenamed("timestamp", "txn_time")
+            failed = refused_files(parsed).hint("rebalance")
             run_together(
                 spark,
-                partial(store, _record_table(spark, target), records, number),
-                partial(store, failed_file_table(spark, target), refused_files(parsed), number),
+                partial(_record_table(spark, target).append, records, number),
+                partial(failed_file_table(spark, target).append, failed, number),
             )
 
     run_streams(spark, target, poll_seconds, {"ingest": each_batch(files.drop("arrived_at"), handle)})

@@ -1,4 +1,4 @@
-"""What the streaming jobs share: starting queries, and storing micro-batches exactly once."""
+"""What the streaming jobs share: running queries, and finding what earlier micro-batches stored."""
 
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -19,7 +19,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_FIRST_COMPACTION = 16
 _STARTING = threading.Lock()
 
 
@@ -53,17 +52,6 @@ def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], object]) ->
     return stream.writeStream.outputMode("update").foreachBatch(handle)
 
 
-def store(table: StoredTable, rows: DataFrame, number: int) -> DataFrame:
-    """Store a micro-batch's rows under its number, so that a replay replaces them, and return them.
-
-    Only these rows are written. The earlier loads are compacted each time their number has doubled, which
-    at most doubles the bytes ever written.
-    """
-    if number >= _FIRST_COMPACTION and number.bit_count() == 1:
-        table.replace(table.read(before=number), number)
-    return table.append(rows, number)
-
-
 def earlier_rows(
     table: StoredTable, number: int, touched: DataFrame, keys: Sequence[str], along: str | None = None
 ) -> DataFrame:
@@ -84,7 +72,7 @@ def store_unseen(table: StoredTable, messages: DataFrame, number: int) -> DataFr
     remembers every message for ever without keeping any state.
     """
     seen = earlier_rows(table, number, messages, ["message_id"], along="message_id")
-    return store(table, messages.distinct().join(seen, "message_id", "left_anti"), number)
+    return table.append(messages.distinct().join(seen, "message_id", "left_anti"), number)
 
 
 @contextmanager

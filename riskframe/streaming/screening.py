@@ -14,11 +14,18 @@ from riskframe.operators import checks
 from riskframe.operators.constraints import SCORABLE_PAYMENT
 from riskframe.operators.joins import lookup
 from riskframe.operators.keyed import latest_per_key
-from riskframe.operators.screening import ALERT_AMOUNT, DEFAULT_POLICY, ScreeningPolicy, screen, tier_summary
+from riskframe.operators.screening import (
+    ALERT_AMOUNT,
+    DEFAULT_POLICY,
+    ScreeningPolicy,
+    screen,
+    tier_summary,
+    with_scores,
+)
 from riskframe.operators.users import blocked_users
 from riskframe.session import run_together
 from riskframe.sinks.tables import StoredTable
-from riskframe.streaming.runtime import each_batch, earlier_rows, run_streams, store, store_unseen
+from riskframe.streaming.runtime import each_batch, earlier_rows, run_streams, store_unseen
 
 _PAYMENT = "message_id BIGINT, batch_id BIGINT, transaction_id STRING, amount INT, merchant STRING"
 
@@ -46,12 +53,12 @@ def run_tiered_screening(
         usable, ignored = SCORABLE_PAYMENT.split(arrived)
         new, _ = run_together(
             spark,
-            partial(store, payments, usable, number),
-            partial(store, ignored_table(spark, target), ignored, number),
+            partial(payments.append, usable, number),
+            partial(ignored_table(spark, target).append, ignored.hint("rebalance"), number),
         )
         batches = earlier_rows(payments, number, new, ["batch_id"], along="batch_id").unionByName(new)
         kept = latest_per_key(batches, ["transaction_id", "batch_id"], ["message_id"])
-        store(summaries, tier_summary(screen(kept, policy), by=["batch_id"]), number)
+        summaries.append(tier_summary(screen(kept, policy), by=["batch_id"]), number)
 
     run_streams(spark, target, poll_seconds, {"screening": each_batch(feed.select(*payments.schema.names), handle)})
     return summaries.read()
@@ -72,22 +79,12 @@ def run_high_risk_upsert(
     spark = feed.sparkSession
     table = high_risk_table(spark, target)
 
-    def upsert(usable: DataFrame, number: int) -> None:
-        risky = usable.where(policy.is_high_risk()).drop("batch_id")
-        newest = latest_per_key(risky, ["transaction_id"], ["message_id"])
-        if number:
-            # Only a stored version at least as new as this micro-batch's oldest message can stand its ground.
-            (oldest,) = risky.agg(F.min("message_id")).first()
-            rivals = table.read(F.col("message_id") >= oldest, before=number)
-            rivals = rivals.select("transaction_id", F.col("message_id").alias("stored_id"))
-            newest = newest.join(rivals, "transaction_id", "left")
-            newest = newest.where(F.isnull("stored_id") | (F.col("message_id") > F.col("stored_id")))
-        store(table, newest.withColumn("risk_score", policy.score()), number)
-
     def handle(arrived: DataFrame, number: int) -> None:
         usable, ignored = SCORABLE_PAYMENT.split(arrived)
         run_together(
-            spark, partial(upsert, usable, number), partial(store, ignored_table(spark, target), ignored, number)
+            spark,
+            partial(table.upsert_newest, with_scores(usable, policy).where("is_high_risk"), ["message_id"], number),
+            partial(ignored_table(spark, target).append, ignored.hint("rebalance"), number),
         )
 
     payments = feed.select("message_id", "batch_id", "transaction_id", "amount", "merchant", "txn_time")
@@ -123,13 +120,13 @@ def run_check_timeouts(
     def handle(arrived: DataFrame, number: int) -> None:
         new_payments, new_answers = run_together(
             spark,
-            partial(store, payments, arrived.dropna(subset=["message_id"]), number),
-            partial(store, answers, checks.answer_slots(arrived, within_seconds), number),
+            partial(payments.append, arrived.dropna(subset=["message_id"]), number),
+            partial(answers.append, checks.answer_slots(arrived, within_seconds), number),
         )
         touched = new_payments.select(*keys).union(new_answers.select(*keys))
         waiting = earlier_rows(payments, number, touched, keys, along="slot").unionByName(new_payments)
         known = earlier_rows(answers, number, touched, keys, along="slot").unionByName(new_answers)
-        store(decisions, checks.timely_decisions(waiting.distinct(), known, within_seconds), number)
+        decisions.append(checks.timely_decisions(waiting.distinct(), known, within_seconds), number)
 
     both = large.unionByName(results.drop("result_id"), allowMissingColumns=True)
     run_streams(spark, target, poll_seconds, {"decisions": each_batch(both, handle)})

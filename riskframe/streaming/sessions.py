@@ -14,7 +14,7 @@ from riskframe.operators.feed import LATE_AFTER_SECONDS, with_paid_at
 from riskframe.operators.joins import lookup
 from riskframe.operators.ordered import SplitWindow
 from riskframe.sinks.tables import StoredTable
-from riskframe.streaming.runtime import each_batch, run_streams, store, store_unseen
+from riskframe.streaming.runtime import each_batch, run_streams, store_unseen
 
 _KEY = ["user_id", "session_start"]
 _SPAN = "user_id STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, messages BIGINT, total_amount BIGINT"
@@ -43,7 +43,7 @@ def run_user_sessions(
         new = store_unseen(messages, arrived, number)
         reopened = _reopened_parts(sessions, parts, new, number, gap_seconds)
         merged = _merge_parts(reopened.unionByName(new), gap_seconds)
-        stored = store(parts, merged.withColumn("written_by", F.lit(number)), number)
+        stored = parts.append(merged.withColumn("written_by", F.lit(number)), number)
         # A reopened session that now has an earlier start gets a row without messages, which retires it.
         restated = stored.unionByName(reopened.select(*_KEY, "session_end"), allowMissingColumns=True)
         totals = restated.groupBy(*_KEY).agg(
@@ -52,7 +52,7 @@ def run_user_sessions(
             sum_or_zero("total_amount").alias("total_amount"),
             F.count("merchant").alias("merchant_count"),
         )
-        store(sessions, totals.withColumn("written_by", F.lit(number)), number)
+        sessions.append(totals.withColumn("written_by", F.lit(number)), number)
 
     is_timely = F.col("received_at") - F.col("paid_at") <= seconds(late_after)
     timely = with_paid_at(feed).where(F.isnotnull("user_id") & is_timely)

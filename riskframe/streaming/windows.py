@@ -15,7 +15,7 @@ from riskframe.operators.quality import fails_check
 from riskframe.operators.screening import DEFAULT_POLICY, VERIFY_FROM
 from riskframe.schemas import TABLES
 from riskframe.sinks.tables import StoredTable
-from riskframe.streaming.runtime import each_batch, run_streams, store, store_unseen
+from riskframe.streaming.runtime import each_batch, run_streams, store_unseen
 
 
 @dataclass(frozen=True)
@@ -97,7 +97,7 @@ def run_merchant_velocity(
     timely, untimely = judged.where(F.isnull("reason") & F.isnotnull("merchant")), judged.dropna(subset=["reason"])
 
     def publish(hours: DataFrame, number: int) -> None:
-        store(table, hours.withColumn("velocity_flag", F.col("messages") > above), number)
+        table.append(hours.withColumn("velocity_flag", F.col("messages") > above), number)
 
     writers = {
         "hours": WindowTotals("merchant", "paid_at", 3600, 3600).writer(timely, target, horizon, publish),
@@ -129,7 +129,7 @@ def run_sliding_spend(
     spending = feed.where(F.isnotnull("user_id") & (F.col("amount") > 0))
 
     def publish(hours: DataFrame, number: int) -> None:
-        store(table, hours.where((F.col("messages") >= 2) & (F.col("total_amount") >= limit)), number)
+        table.append(hours.where((F.col("messages") >= 2) & (F.col("total_amount") >= limit)), number)
 
     alerts = WindowTotals("user_id", "received_at", 3600, 900).writer(spending, target, horizon, publish)
     run_streams(feed.sparkSession, target, poll_seconds, {"alerts": alerts})
@@ -154,6 +154,6 @@ def run_quality_monitor(entries: DataFrame, target: str, poll_seconds: float | N
         )
         .withColumn("passed", (F.col("incomplete") == 0) & (F.col("invalid") == 0))
     )
-    writers = {"hours": each_batch(hours, partial(store, table))}
+    writers = {"hours": each_batch(hours, table.append)}
     run_streams(entries.sparkSession, target, poll_seconds, writers, state_partitions=4)
     return table.read()

@@ -32,6 +32,7 @@ EXACT_QUERIES = {
     payments.threshold_alert_job: payments_sql.THRESHOLD_ALERTS,
     payments.consolidated_checks_job: payments_sql.CHECK_HITS_PER_BATCH,
     payments.scored_csv_export: payments_sql.SCORED_TRANSACTIONS,
+    payments.transaction_snapshot_job: payments_sql.NEWEST_VERSIONS,
     payments.screened_transactions: payments_sql.SCREENED_TRANSACTIONS,
     payments.batch_risk_route: payments_sql.BATCH_ROUTES,
     payments.stale_high_risk_rows: payments_sql.STALE_HIGH_RISK_ROWS,

@@ -11,7 +11,7 @@ from riskframe.operators.constraints import ConstraintError, Constraints
 from riskframe.operators.merge import absent_rows, upsert, with_surrogate_ids
 from riskframe.sinks import catalog
 from riskframe.sinks.tables import StoredTable
-from tests.support import failing, frame, rows_of
+from tests.support import failing, frame, rows_of, stored_rows
 
 ROW = "key INT, fixed STRING, changing STRING"
 NOW = datetime(2025, 4, 28)
@@ -73,7 +73,7 @@ def test_a_failed_write_leaves_a_stored_table_as_it_was(spark, target):
 
     table.replace(table.read().withColumn("changing", F.lit("b")))
     assert rows_of(table.read()) == [(1, "a", "b")]
-    assert table.superseded_folders() == [f"{target}/extent=full/load=0"]
+    assert table.superseded_folders() == [f"{target}/first_load=0/last_load=0"]
 
 
 def test_later_loads_restate_whole_keys_and_a_replay_adds_nothing(spark, target):
@@ -85,6 +85,31 @@ def test_later_loads_restate_whole_keys_and_a_replay_adds_nothing(spark, target)
     assert table.read(before=1).count() == 4
 
 
+def test_compaction_keeps_the_rows_and_frees_the_earlier_loads(spark, target):
+    schema = "key INT, number INT"
+    table = StoredTable(spark, target, schema, keys=["key"])
+    for key, number in [(1, 13), (2, 14), (1, 15), (2, 16), (2, 16), (3, 17)]:
+        table.append(frame(spark, schema, [(key, number)]), number)
+    assert rows_of(table.read()) == [(1, 15), (2, 16), (3, 17)]
+    assert rows_of(table.read(before=16)) == [(1, 15), (2, 14)]
+    assert len(table.superseded_folders()) == 3
+
+    for key, number in [(4, 32), (1, 256)]:
+        table.append(frame(spark, schema, [(key, number)]), number)
+    assert rows_of(table.read()) == [(1, 256), (2, 16), (3, 17), (4, 32)]
+    folders = {file.rsplit("/", 3)[1] for file in table.read().inputFiles()}
+    assert folders == {"first_load=13", "first_load=256"}
+
+
+def test_only_newer_versions_are_written(spark, target):
+    schema = "key INT, version INT"
+    table = StoredTable(spark, target, schema, keys=["key"])
+    table.upsert_newest(frame(spark, schema, [(1, 5), (1, 4), (2, 5), (3, 5)]), ["version"])
+    table.upsert_newest(frame(spark, schema, [(1, 3), (2, 5), (3, 6), (4, 1)]), ["version"])
+    assert rows_of(table.read()) == [(1, 5), (2, 5), (3, 6), (4, 1)]
+    assert stored_rows(spark, f"{target}/first_load=1/last_load=1") == [(3, 6), (4, 1)]
+
+
 def test_catalog_tables_are_kept_appended_to_reloaded_and_recreated(spark, target):
     database, columns = f"test_{uuid.uuid4().hex}", "id BIGINT, key INT, created_at TIMESTAMP_NTZ"
     name, unique = f"{database}.payments", Constraints(unique=["key"])

@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.operators.behaviour import split_payments
 from riskframe.operators.screening import with_velocity_flag
 from riskframe.queries import checks, merchants, monitoring, payments, quality, users
 from riskframe.session import temporary_settings
 from riskframe.sources import csv_files
 from riskframe.sources.tables import read_table
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -63,6 +65,14 @@ def test_text_is_parsed_once_and_without_a_shuffle(spark, data_dir, plan):
     assert records.count("regexp_extract_all(csv_text") == 1 and "Exchange" not in records
 
 
+def test_the_snapshot_saves_the_shuffle_by_transaction(spark, awkward_dir, plan):
+    on_snapshot = split_payments(payments.transaction_snapshot_job(spark, awkward_dir))
+    on_feed = checks.split_payment_check(spark, awkward_dir)
+    by_transaction = "Exchange hashpartitioning(transaction_id"
+    assert by_transaction in plan(on_feed) and by_transaction not in plan(on_snapshot)
+    assert rows_of(on_snapshot) == rows_of(on_feed)
+
+
 def test_a_hot_merchant_is_split_over_tasks_when_counts_are_joined_back(spark, plan):
     merchant = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000).cast("string")
     rows = spark.range(60_000, numPartitions=8).select(F.md5(F.hex("id")).alias("key"), merchant.alias("merchant"))

@@ -11,10 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskframe.queries import streams
-from riskframe.sinks.tables import StoredTable
-from riskframe.streaming import runtime, screening, windows
+from riskframe.streaming import screening, windows
 from tests.exact_queries import EXACT_QUERIES
-from tests.support import add_file, assert_matches_sql, frame, rows_of
+from tests.support import add_file, assert_matches_sql, rows_of
 
 STREAMS = [query for query in EXACT_QUERIES if query.__module__ == streams.__name__]
 NOON = datetime(2025, 3, 3, 12)
@@ -119,12 +118,3 @@ def test_a_polling_job_keeps_its_table_current_until_stopped(spark, tmp_path, ta
             query.stop()
         job.join()
     assert hours == [(NOON, 1, 1, 0, False)]
-
-
-def test_compaction_keeps_the_rows_and_frees_the_earlier_loads(spark, target):
-    schema = "key INT, number INT"
-    table = StoredTable(spark, target, schema, keys=["key"])
-    for key, number in [(1, 13), (2, 14), (1, 15), (2, 16), (2, 16), (3, 17)]:
-        runtime.store(table, frame(spark, schema, [(key, number)]), number)
-    assert rows_of(table.read()) == [(1, 15), (2, 16), (3, 17)]
-    assert len(table.superseded_folders()) == 3
