@@ -16,7 +16,7 @@ ANSWER_WITHIN_SECONDS = 120
 
 
 def outcome_rollup(results: DataFrame, checks: Sequence[str] = REQUIRED_CHECKS) -> DataFrame:
-    """Per transaction, judge each check by its newest answer; no answer is a failure.
+    """Per transaction, decide each check by its newest answer; no answer is a failure.
 
     ``report`` says that some check passed and ``alert`` that some check failed.
     """

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskframe.folders import materialize, temporary_tables
 from riskframe.functions.numbers import sum_or_zero
-from riskframe.operators.graph import connected_components
+from riskframe.operators.graph import connected_components, relabel
 from riskframe.operators.joins import lookup
 from riskframe.session import run_together
 
@@ -26,7 +26,10 @@ def find_communities(feed: DataFrame, passes: int = 2, resolution: float = 3, ab
     that raises bipartite modularity most (Barber, 2007); as only one side moves at a time, all its nodes can
     move at once. A higher ``resolution`` gives smaller communities. The moves cut chains of devices into
     pieces, so a community finally joins any neighbour whose tie to it weighs ``absorb_share`` both of all its
-    outside ties and of its average user's links. A community is named after its smallest user.
+    outside ties and of its average user's links.
+
+    A community is named after its smallest user. Its ``cohesion`` is the share of its users' link weight that
+    stays inside it, so the groups to look at first are the large ones with a cohesion near 1.
     """
     spark = feed.sparkSession
     with temporary_tables(spark, "communities") as save:
@@ -44,21 +47,8 @@ def find_communities(feed: DataFrame, passes: int = 2, resolution: float = 3, ab
             hubs = save(_move(links, "hub", hubs, "user", users, chance))
 
         absorbed = connected_components(_dominant_ties(links, users, hubs, absorb_share))
-        nodes = users.select(F.col("user").alias("node"), "community").union(hubs.select("hub", "community"))
-        kind_and_id = F.split("node", ":", 2)
-        members = lookup(nodes, absorbed.withColumnRenamed("node", "community"), ["community"]).select(
-            kind_and_id[0].alias("node_kind"),
-            kind_and_id[1].alias("node_id"),
-            F.coalesce("component", "community").alias("community"),
-        )
-        members = materialize(members, "community-members")
-
-    kind = F.col("node_kind")
-    make_up = members.groupBy("community").agg(
-        F.min(F.when(kind == "user", F.col("node_id"))).alias("community_id"),
-        *[F.count_if(kind == name).alias(f"{name}s") for name in ("user", "device", "merchant")],
-    )
-    return lookup(members, make_up, ["community"]).drop("community")
+        users, hubs = (relabel(nodes, "community", absorbed) for nodes in (users, hubs))
+        return _with_make_up(materialize(_members(links, users, hubs), "community-members"))
 
 
 def _message_counts(feed: DataFrame) -> DataFrame:
@@ -129,3 +119,26 @@ def _dominant_ties(links: DataFrame, users: DataFrame, hubs: DataFrame, share: f
     per_user = users.groupBy(F.col("community").alias("a")).agg(F.avg(sum(map(F.col, HUB_WEIGHTS))).alias("per_user"))
     is_dominant = F.col("weight") >= share * F.greatest("outside", "per_user")
     return lookup(ties, outside.join(per_user, "a"), ["a"]).where(is_dominant).select("a", "b")
+
+
+def _members(links: DataFrame, users: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Every node with its community; a user also with the weight of all their links and of those inside it."""
+    placed = lookup(links, hubs.select("hub", F.col("community").alias("of_hub")), ["hub"])
+    inside = F.when(F.col("community") == F.col("of_hub"), F.col("weight"))
+    weighed = (
+        lookup(placed, users.select("user", "community"), ["user"])
+        .groupBy(F.col("user").alias("node"), "community")
+        .agg(F.sum("weight").alias("weight"), F.sum(inside).alias("inside"))
+    )
+    return weighed.unionByName(hubs.select(F.col("hub").alias("node"), "community"), allowMissingColumns=True)
+
+
+def _with_make_up(members: DataFrame) -> DataFrame:
+    kind, own_id = (F.split("node", ":", 2)[part] for part in (0, 1))
+    make_up = members.groupBy("community").agg(
+        F.min(F.when(kind == "user", own_id)).alias("community_id"),
+        *[F.count_if(kind == name).alias(f"{name}s") for name in ("user", *HUB_WEIGHTS)],
+        F.round(F.try_divide(sum_or_zero("inside"), F.sum("weight")), 6).alias("cohesion"),
+    )
+    named = members.select(kind.alias("node_kind"), own_id.alias("node_id"), "community")
+    return lookup(named, make_up, ["community"]).drop("community")

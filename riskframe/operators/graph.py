@@ -6,8 +6,10 @@ short and lets the work survive the loss of executors.
 """
 
 import itertools
-from functools import reduce
+from collections import defaultdict, deque
+from functools import partial, reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from riskframe.folders import materialize, scratch_folder, temporary_tables
 from riskframe.operators.joins import lookup
 from riskframe.sinks.files import write_table
 
+_DISTANCES = "user_id STRING, hops INT, nearest_source STRING"
+
 
 def device_links(feed: DataFrame) -> DataFrame:
     """The distinct pairs of ``user_id`` and ``device_id`` on any row of the feed."""
@@ -42,10 +46,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
             merged = save(_lowest_neighbours(edges, seed=len(merges)))
             edges = save(_contract(edges, merged))
             merges.append(merged)
-        final = reduce(lambda later, earlier: _relabel(earlier, "component", later), reversed(merges))
+        final = reduce(lambda later, earlier: relabel(earlier, "component", later), reversed(merges))
         return materialize(final, "components")
 
 
+def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    """Replace the nodes in a column with their components. A node without one stays as it is."""
+    renames = components.select(F.col("node").alias(column), F.col("component").alias("_merged"))
+    return lookup(rows, renames, [column]).withColumn(column, F.coalesce("_merged", column)).drop("_merged")
+
+
 def device_rings(links: DataFrame) -> DataFrame:
     """The users whom a chain of shared devices connects with others, with their ring's name and size."""
     links = materialize(links, "device-links")
@@ -66,28 +76,31 @@ def device_rings(links: DataFrame) -> DataFrame:
     return lookup(members, rings, ["component"]).drop("component")
 
 
-def hops_from(sources: DataFrame, links: DataFrame) -> DataFrame:
+def hops_from(sources: DataFrame, links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """Each reachable user's fewest ``hops`` to a source user, and the smallest source that near.
 
-    A breadth-first search: it takes one pass per hop and runs until nobody new is reached.
+    A breadth-first search, one pass per hop, until nobody new is reached. What is left after many hops is
+    mostly long, thin chains. So after 8, 16, 32 and so on hops, each separate piece of the remaining network
+    with at most ``links_per_task`` links is finished inside one task, while larger pieces go on as before.
     """
     spark = links.sparkSession
     folder = scratch_folder(spark, "hops")
-    frontier = write_table(sources.withColumn("nearest_source", F.col("user_id")), f"{folder}/hops=0")
-    nearest = F.min("nearest_source").alias("nearest_source")
-    with temporary_tables(spark, "shared-links") as save:
+    found = partial(spark.read.schema(_DISTANCES).parquet, f"{folder}/*")
+    at_source = sources.select("user_id", F.lit(0).alias("hops"), F.col("user_id").alias("nearest_source"))
+    with temporary_tables(spark, "search") as save:
+        behind = frontier = write_table(at_source, f"{folder}/0")
         shared = save(_with_sharing(links).where("is_shared").drop("is_shared"))
-        behind = frontier
         for hops in itertools.count(1):
-            devices = lookup(shared, frontier, ["user_id"], "inner").groupBy("device_id").agg(nearest)
-            reached = lookup(shared, devices, ["device_id"], "inner").groupBy("user_id").agg(nearest)
             # Links go both ways, so a neighbour that is not new lies in one of the last two levels.
-            new = reached.join(frontier.union(behind), "user_id", "left_anti")
-            behind, frontier = frontier, write_table(new, f"{folder}/hops={hops}")
+            new = _neighbours(frontier, shared).join(frontier.unionByName(behind), "user_id", "left_anti")
+            behind, frontier = frontier, write_table(new.withColumn("hops", F.lit(hops)), f"{folder}/{hops}")
             if frontier.isEmpty():
-                break
-    levels = spark.read.schema(frontier.withColumn("hops", F.lit(0)).schema).parquet(folder)
-    return levels.select("user_id", "hops", "nearest_source")
+                return found()
+            if hops >= 8 and hops.bit_count() == 1:
+                shared = save(lookup(shared, found().where(F.col("hops") < hops), ["user_id"], "left_anti"))
+                finished = save(_search_small_pieces(frontier, shared, links_per_task))
+                write_table(finished.where(F.col("hops") > hops), f"{folder}/beyond-{hops}")
+                frontier = frontier.join(finished, "user_id", "left_anti")
 
 
 def propagate_risk(confirmed: DataFrame, links: DataFrame, steps: int = 10, own_weight: float = 0.5) -> DataFrame:
@@ -116,6 +129,40 @@ def propagate_risk(confirmed: DataFrame, links: DataFrame, steps: int = 10, own_
         return materialize(users.unionByName(alone), "propagated-risk")
 
 
+def _neighbours(frontier: DataFrame, links: DataFrame) -> DataFrame:
+    nearest = F.min("nearest_source").alias("nearest_source")
+    devices = lookup(links, frontier, ["user_id"], "inner").groupBy("device_id").agg(nearest)
+    return lookup(links, devices, ["device_id"], "inner").groupBy("user_id").agg(nearest)
+
+
+def _search_small_pieces(frontier: DataFrame, links: DataFrame, max_links: int) -> DataFrame:
+    """The distances of all users, those on the frontier too, in the small pieces that the frontier touches."""
+
+    def search(piece: pd.DataFrame) -> pd.DataFrame:
+        devices, users = defaultdict(list), defaultdict(list)
+        for user, device in zip(piece.user_id, piece.device_id):
+            devices[user].append(device)
+            users[device].append(user)
+        # Starting in the order of the sources makes the smallest one arrive first at each distance.
+        starts = piece.dropna().sort_values("nearest_source")
+        reached = {row.user_id: (row.user_id, int(row.hops), row.nearest_source) for row in starts.itertuples()}
+        waiting = deque(reached.values())
+        while waiting:
+            user, hops, source = waiting.popleft()
+            for other in (other for device in devices[user] for other in users.pop(device, ())):
+                if other not in reached:
+                    reached[other] = (other, hops + 1, source)
+                    waiting.append(reached[other])
+        return pd.DataFrame(reached.values())
+
+    nodes = links.withColumns({"a": F.concat(F.lit("user:"), "user_id"), "b": F.concat(F.lit("device:"), "device_id")})
+    pieces = lookup(nodes, connected_components(nodes).withColumnRenamed("node", "a"), ["a"]).drop("a", "b")
+    seeded = lookup(pieces, frontier, ["user_id"])
+    sizes = seeded.groupBy("component").agg(F.count("*").alias("links"), F.count("hops").alias("seeds"))
+    small = sizes.where((F.col("links") <= max_links) & (F.col("seeds") > 0))
+    return lookup(seeded, small, ["component"], "left_semi").groupBy("component").applyInPandas(search, _DISTANCES)
+
+
 def _hub_links(links: DataFrame) -> DataFrame:
     """The links, with a user's private devices folded into one hub: they all just mirror that user."""
     hub = F.when(F.col("is_shared"), F.col("device_id")).otherwise(F.col("user_id"))
@@ -135,10 +182,5 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    between = _relabel(_relabel(edges, "a", merged), "b", merged).where(F.col("a") != F.col("b"))
+    between = relabel(relabel(edges, "a", merged), "b", merged).where(F.col("a") != F.col("b"))
     return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    renames = merged.select(F.col("node").alias(column), F.col("component").alias("_merged"))
-    return lookup(rows, renames, [column]).withColumn(column, F.coalesce("_merged", column)).drop("_merged")

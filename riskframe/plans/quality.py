@@ -52,7 +52,7 @@ def day_verdict_table(spark: SparkSession, target: str) -> StoredTable:
 
 
 def run_daily_quality_gate(entries: DataFrame, target: str) -> DataFrame:
-    """Judge each booking day, publish the passing days' rows and hold the failing days' rows apart.
+    """Check each booking day, publish the passing days' rows and hold the failing days' rows apart.
 
     A day in the input replaces what earlier runs stored for it, on whichever side; other days stay. Writes
     ``day_verdict_table`` and ``days``, which ``published_entries`` and ``held_entries`` read.

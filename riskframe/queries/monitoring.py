@@ -56,7 +56,7 @@ def check_answer_latency(spark: SparkSession, data_dir: str, **options) -> DataF
 
 
 def fraud_verdict_maturity(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """How soon each week's fraud became known, to judge when a week's figures can be trusted."""
+    """How soon each week's fraud became known, to tell when a week's figures can be trusted."""
     return delays.verdict_maturity(*read_tables(spark, data_dir, "card_transactions", "fraud_labels"), **options)
 
 

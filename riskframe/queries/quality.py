@@ -16,7 +16,7 @@ def quality_gate_job(spark: SparkSession, data_dir: str, target: str | None = No
 
 
 def daily_quality_gate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Judge each booking day by the quality rules and publish only those that pass."""
+    """Check each booking day against the quality rules and publish only those that pass."""
     entries = read_table(spark, data_dir, "ledger_entries")
     return jobs.run_daily_quality_gate(entries, output_folder(spark, target))
 

@@ -30,7 +30,8 @@ class Response(NamedTuple):
     final: bool = False
 
 
-# Takes a row of the request table and the number of the attempt, from 1.
+# Takes a row of the request table and the number of the attempt, from 1. A failed request is an answer too: an
+# exception from a transport fails the task.
 Transport = Callable[[Mapping[str, Any], int], Response]
 
 

@@ -65,29 +65,23 @@ class WatchedFolder:
     def record(self, files: list[Arrival]) -> None:
         """Add files to the arrivals, oldest first.
 
-        Those that a stopped run already added are left out, and so are those replaced since the listing.
+        Those that a stopped run already added are left out, and so are those replaced since the listing. Any
+        other file that fails to be added is an error, so none is ever cleared unread.
         """
-        self._make(self.arrivals)
-        recorded = self.spark.read.schema(TABLES["landing_files"]).parquet(self.arrivals)
-        last_id = F.zeroifnull(recorded.select(F.max("file_id")).scalar())
-        listing = F.from_json(F.lit(json.dumps([file._asdict() for file in files])), _LISTING)
+        listed = self._numbered(files)
         arrived = (
-            self.spark.range(1)
-            .select(F.posexplode(listing))
-            .select("pos", "col.*")
-            .join(self._texts(max(files).modified_millis), list(Arrival._fields), "left")
+            listed.join(self._texts(max(files).modified_millis), list(Arrival._fields), "left")
             .where(F.isnotnull("csv_text") | (F.col("size") == 0))
-            .select(
-                (last_id + F.col("pos") + 1).alias("file_id"),
-                "file_name",
-                from_instant(F.timestamp_millis("modified_millis")).alias("arrived_at"),
-                F.coalesce("csv_text", F.lit("")).alias("csv_text"),
-            )
+            .select("file_id", "file_name", "arrived_at", F.coalesce("csv_text", F.lit("")).alias("csv_text"))
         )
-        oldest = from_instant(F.timestamp_millis(F.lit(min(files).modified_millis)))
-        recent = recorded.where(F.col("arrived_at") >= oldest)
-        unrecorded = arrived.join(recent, ["file_name", "arrived_at", "csv_text"], "left_anti")
-        unrecorded.write.parquet(self.arrivals, mode="append")
+        is_recent = F.col("arrived_at") >= from_instant(F.timestamp_millis(F.lit(min(files).modified_millis)))
+        new = arrived.join(self._recorded().where(is_recent), ["file_name", "arrived_at", "csv_text"], "left_anti")
+        new.write.parquet(self.arrivals, mode="append")
+
+        absent = listed.join(self._recorded().where(is_recent), ["file_name", "arrived_at"], "left_anti")
+        missed = {Arrival(*row) for row in absent.select(*Arrival._fields).collect()}
+        if missed and (unread := missed.intersection(self._listing())):
+            raise OSError(f"Spark did not read {min(unread).file_name} in {self.folder}")
 
     def stream(self) -> DataFrame:
         """The recorded arrivals as a stream."""
@@ -118,6 +112,20 @@ class WatchedFolder:
                 found[Arrival(status.getModificationTime(), name, status.getLen())] = path
         return found
 
+    def _recorded(self) -> DataFrame:
+        self._make(self.arrivals)
+        return self.spark.read.schema(TABLES["landing_files"]).parquet(self.arrivals)
+
+    def _numbered(self, files: list[Arrival]) -> DataFrame:
+        last_id = F.zeroifnull(self._recorded().select(F.max("file_id")).scalar())
+        listing = F.from_json(F.lit(json.dumps([file._asdict() for file in files])), _LISTING)
+        places = self.spark.range(1).select(F.posexplode(listing))
+        return places.select(
+            "col.*",
+            (last_id + F.col("pos") + 1).alias("file_id"),
+            from_instant(F.timestamp_millis("col.modified_millis")).alias("arrived_at"),
+        )
+
     def _texts(self, newest_millis: int) -> DataFrame:
         contents = self.spark.read.load(self.folder, "binaryFile", pathGlobFilter="*.csv", ignoreMissingFiles=True)
         is_due = F.col("modificationTime") <= F.timestamp_millis(F.lit(newest_millis))

@@ -39,6 +39,19 @@ def test_the_nearest_source_wins_and_the_smallest_on_a_tie(spark):
     ]
 
 
+def test_long_chains_are_followed_to_their_end_whether_or_not_they_fit_a_task(spark):
+    thin, crowded = [f"t{number:03}" for number in range(201)], [f"c{number:02}" for number in range(11)]
+    terminal = [(user, "terminal") for user in ["c10", *[f"crowd {number}" for number in range(500)]]]
+    links = frame(spark, LINKS, [*chain(thin), *chain(crowded), *terminal, *chain("xyz")])
+    sources = frame(spark, "user_id STRING", [("t200",), ("t000",), ("c00",)])
+    expected = [
+        *[(user, *min((place, "t000"), (200 - place, "t200"))) for place, user in enumerate(thin)],
+        *[(user, place, "c00") for place, user in enumerate(crowded)],
+        *[(user, 11, "c00") for user, _ in terminal[1:]],
+    ]
+    assert rows_of(graph.hops_from(sources, links, links_per_task=400)) == sorted(expected)
+
+
 def test_planted_groups_are_found_despite_a_merchant_and_a_terminal_that_all_share(spark):
     chance, payments = random.Random(4), []
     for group in range(12):
@@ -60,6 +73,7 @@ def test_planted_groups_are_found_despite_a_merchant_and_a_terminal_that_all_sha
             found[member.node_id.partition("/")[0]].add((member.community_id, member.users))
     assert found == {**{str(group): {(f"{group}/user 0", 6)} for group in range(12)}, "alone": {("alone/user", 1)}}
     assert len(members) == len({(member.node_kind, member.node_id) for member in members}) == 12 * 20 + 4
+    assert all(member.cohesion > 0.95 if member.users > 1 else member.cohesion is None for member in members)
 
 
 def test_users_without_close_ties_do_not_collapse_into_one_community(spark, data_dir):
