@@ -20,18 +20,16 @@ def volume_forecast(feed: DataFrame, merchants: DataFrame, first_day: date, addi
     """
     past = with_received_day(feed.where(F.col("received_at") < time_literal(first_day)))
     by_day = past.groupBy("merchant", F.datediff("received_day", F.lit(first_day)).alias("day"))
-    daily = materialize(by_day.agg(F.count_distinct("message_id").alias("volume")), "daily-volumes")
-    totals = dict(daily.groupBy("day").agg(F.sum("volume")).collect())
-
-    # A spike says little about the next week, so no day counts for much more than three usual ones.
-    ceiling = 3 * F.avg("volume").over(Window.partitionBy("merchant")) + 5
-    history = (
-        daily.withColumn("usual", F.least("volume", ceiling))
-        .groupBy("merchant")
-        .agg(
-            (F.sum("usual") / max(sum(totals.values()), 1)).alias("share"),
-            F.array(*[F.sum(F.when(F.col("day") == day - 7, F.col("volume"))) for day in range(7)]).alias("last_week"),
-        )
+    volumes = by_day.agg(F.count_distinct("message_id").alias("volume"))
+    # A spike says little about the next week, so it counts as one of the merchant's typical days.
+    volume, typical = F.col("volume"), F.median("volume").over(Window.partitionBy("merchant"))
+    usual = F.when(volume > 3 * typical + 5, typical).otherwise(volume)
+    daily = materialize(volumes.withColumn("usual", usual), "daily-volumes")
+
+    totals = dict(daily.groupBy("day").agg(F.sum("usual")).collect())
+    history = daily.groupBy("merchant").agg(
+        (F.sum("usual") / max(sum(totals.values()), 1)).alias("share"),
+        F.array(*[F.sum(F.when(F.col("day") == day - 7, volume)) for day in range(7)]).alias("last_week"),
     )
     day, mean = F.col("day"), F.zeroifnull("share") * F.col("total")
     return (
@@ -46,7 +44,7 @@ def volume_forecast(feed: DataFrame, merchants: DataFrame, first_day: date, addi
     )
 
 
-def _coming_totals(totals: dict[int, int]) -> list[float]:
+def _coming_totals(totals: dict[int, float]) -> list[float]:
     """The whole feed's volume on days 0 to 6, given that on days below 0.
 
     Every earlier such weekday, grown by the typical weekly change, is an estimate; the median is taken.

@@ -17,7 +17,7 @@ from riskframe.functions.times import time_literal
 from riskframe.models.features import SIGNALS, message_features
 from riskframe.operators.feed import latest_transactions
 from riskframe.operators.joins import lookup
-from riskframe.operators.merchants import ASSUMED_FRAUD_RATE
+from riskframe.operators.merchants import ASSUMED_FRAUD_RATE, by_name
 from riskframe.session import run_together
 from riskframe.sinks.files import write_table
 
@@ -26,7 +26,8 @@ def model_inputs(features: DataFrame, merchants: DataFrame) -> DataFrame:
     """What the model sees of each transaction, from the ``message_features`` of its newest message."""
     payments = latest_transactions(features, "merchant", "received_at", *SIGNALS)
     numbers = [F.zeroifnull(value.cast("double")).alias(name) for name, value in _numeric_inputs().items()]
-    return lookup(payments, merchants, ["merchant"]).select("transaction_id", "received_at", "category", *numbers)
+    described = lookup(payments, by_name(merchants), ["merchant"])
+    return described.select("transaction_id", "received_at", "category", *numbers)
 
 
 def train(examples: DataFrame) -> PipelineModel:

@@ -9,6 +9,7 @@ from riskframe.folders import materialize
 from riskframe.functions.numbers import sum_or_zero
 from riskframe.operators.feed import latest_transactions, with_received_day
 from riskframe.operators.joins import lookup
+from riskframe.operators.keyed import first_per_key, nulls_last
 from riskframe.operators.ordered import SplitWindow, exact_median
 from riskframe.operators.screening import DEFAULT_POLICY, ScreeningPolicy
 
@@ -16,6 +17,11 @@ from riskframe.operators.screening import DEFAULT_POLICY, ScreeningPolicy
 ASSUMED_FRAUD_RATE = Decimal("0.05")
 
 
+def by_name(merchants: DataFrame) -> DataFrame:
+    """One register row per name, which is all that the feed knows. Of namesakes, the first banned counts."""
+    return first_per_key(merchants, ["merchant"], [*nulls_last("blacklisted_from"), "merchant_id"])
+
+
 def expected_fraud(merchants: DataFrame, entries: DataFrame, rate: Decimal = ASSUMED_FRAUD_RATE) -> DataFrame:
     """Each listed merchant's distinct ledger transactions and the fraud expected among them, with a total."""
     counts = (
@@ -36,7 +42,7 @@ def banned_merchant_hits(feed: DataFrame, merchants: DataFrame) -> DataFrame:
     """The transactions that arrived when the register had already banned their merchant."""
     payments = latest_transactions(feed, "merchant", "amount", "received_at")
     return (
-        lookup(payments, merchants.dropna(subset=["blacklisted_from"]), ["merchant"], "inner")
+        lookup(payments, by_name(merchants), ["merchant"], "inner")
         .where(F.col("blacklisted_from") <= F.col("received_at"))
         .select("transaction_id", "merchant_id", "amount", "received_at", "blacklisted_from")
     )
@@ -79,7 +85,7 @@ def tier_cube(feed: DataFrame, merchants: DataFrame, policy: ScreeningPolicy = D
     totals = [F.sum("transactions").alias("transactions"), sum_or_zero("total_amount").alias("total_amount")]
     payments = latest_transactions(with_received_day(feed), "received_day", "merchant", "user_id", "amount")
     per_user = (
-        lookup(payments, merchants.select("merchant", "category"), ["merchant"])
+        lookup(payments, by_name(merchants), ["merchant"])
         .withColumn("risk_tier", policy.tier())
         .groupBy(*dimensions, "user_id")
         .agg(F.count("*").alias("transactions"), F.sum("amount").alias("total_amount"))

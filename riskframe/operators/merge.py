@@ -20,8 +20,8 @@ def upsert(
     """The stored rows after applying the incoming ones, one by one in ``order_by`` order.
 
     A new key is inserted whole. A known key, even one just inserted, takes only the ``update`` columns (all
-    by default), nulls included. Without an order, a key that comes in twice is an error. It takes one
-    shuffle, before which each task folds its own versions of a key.
+    by default), nulls included. Stored keys must be unique. Without an order, a key that comes in twice is an
+    error. It takes one shuffle, before which each task folds its own versions of a key.
     """
     values = [name for name in stored.columns if name not in keys]
     update = values if update is None else list(update)

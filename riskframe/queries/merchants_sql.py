@@ -2,6 +2,10 @@
 
 from riskframe.queries.common_sql import TRANSACTIONS
 
+_NAMED = """(
+    SELECT * FROM merchants
+    QUALIFY row_number() OVER (PARTITION BY merchant ORDER BY blacklisted_from NULLS LAST, merchant_id) = 1)"""
+
 EXPECTED_FRAUD = """
     SELECT grouping(merchant_id) = 1 AS is_total, merchant_id, coalesce(sum(n), 0)::BIGINT AS txn_count,
            (txn_count * 0.05)::DECIMAL(20,2) AS expected_fraud
@@ -11,7 +15,7 @@ EXPECTED_FRAUD = """
 
 BANNED_MERCHANT_HITS = f"""
     SELECT transaction_id, merchant_id, amount, received_at, blacklisted_from
-    FROM {TRANSACTIONS} JOIN merchants USING (merchant) WHERE blacklisted_from <= received_at"""
+    FROM {TRANSACTIONS} JOIN {_NAMED} USING (merchant) WHERE blacklisted_from <= received_at"""
 
 SCORECARD = f"""
     SELECT merchant_id, count(transaction_id) AS transactions, count(DISTINCT user_id) AS users,
@@ -25,7 +29,7 @@ TIER_CUBE = f"""
     SELECT grouping(received_day, category, tier)::INT AS rolled_up, received_day, category,
            tier AS risk_tier, count(*) AS transactions, coalesce(sum(amount), 0)::BIGINT AS total_amount,
            count(DISTINCT user_id) AS users
-    FROM {TRANSACTIONS} LEFT JOIN merchants USING (merchant)
+    FROM {TRANSACTIONS} LEFT JOIN {_NAMED} USING (merchant)
     GROUP BY CUBE (received_day, category, tier) HAVING count(*) > 0"""
 
 VOLUME_SPIKES = f"""

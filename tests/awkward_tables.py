@@ -137,6 +137,8 @@ def write_awkward_tables(source_dir, data_dir):
 
 
 def _extra_rows(table):
+    if table == "merchants":
+        return [dict(merchant_id=f"TWIN{n}", merchant="Amazon", category="twin", blacklisted_from=MOMENT) for n in "12"]
     if table == "api_responses":
         answers = [(endpoint, body) for endpoint in ("/users", "/posts", "/users/{id}") for body in BODIES]
         return [

@@ -43,6 +43,13 @@ def test_a_second_load_gets_higher_ids(spark, awkward_dir):
     assert ids[0] > 0 and len(set(ids)) == len(ids) and list(load_times) == sorted(load_times)
 
 
+def test_a_later_load_leaves_the_earlier_rows_and_ids_alone(spark, awkward_dir, target):
+    entries = read_table(spark, awkward_dir, "ledger_entries")
+    first = rows_of(jobs.run_entry_append(entries, target, datetime(2025, 4, 1)))
+    both = rows_of(jobs.run_entry_append(entries, target, NOW))
+    assert [row for row in both if row[-1] != NOW] == first and len(both) == 2 * len(first)
+
+
 def test_offering_a_feed_again_inserts_nothing(spark, awkward_dir, target):
     entries, reports = read_tables(spark, awkward_dir, "ledger_entries", "external_reports")
     for _ in range(2):

@@ -1,6 +1,6 @@
 """The models: accuracy on held-out rows, no use of the future, and sane results on awkward or empty input."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.functions.times import time_literal
-from riskframe.models.features import message_features
+from riskframe.models.anomalies import anomaly_scores
+from riskframe.models.features import SIGNALS, message_features
 from riskframe.models.forecast import volume_forecast
 from riskframe.models.fraud import run_fraud_model
 from riskframe.models.segments import run_spend_segments
@@ -20,6 +21,11 @@ from tests.support import frame, rows_of, sql_rows, stored_rows
 CUTOFF = datetime(2025, 4, 7)
 
 
+def message(number, received_at, **values):
+    usual = {"transaction_id": f"T{number}", "user_id": "U", "amount": 100, "device_id": "D", "country": "DE"}
+    return {"message_id": number, "received_at": received_at, **usual, **values}
+
+
 def area_under_roc(scores, verdicts):
     judged = pd.DataFrame([(score, verdicts[key]) for key, score in scores.items() if key in verdicts])
     fraud, honest = judged[1].sum(), (~judged[1]).sum()
@@ -66,6 +72,26 @@ def test_without_verdicts_the_fraud_model_gives_the_assumed_rate(spark, awkward_
     assert rows_of(scores.select("fraud_probability").distinct()) == [(pytest.approx(0.05),)]
 
 
+def test_features_worked_out_by_hand(spark):
+    later = [CUTOFF + timedelta(seconds=seconds) for seconds in (9, 10, 10)]
+    rows = [
+        *[message(1, CUTOFF)] * 2,
+        message(2, later[0], amount=400, country="de"),
+        message(3, later[1], amount=-5, country="FR", device_id=None),
+        message(4, later[2], amount=200),
+        message(5, later[2], user_id=None),
+    ]
+    expected = [
+        (1, np.log(100), None, None, None, None),
+        (2, np.log(400), np.log(4), np.log(10), 0, 0),
+        (3, None, None, np.log(2), 2 / 3, None),
+        (4, np.log(200), 0, 0, 1 / 4, 1 / 4),
+        (5, np.log(100), None, None, None, None),
+    ]
+    features = message_features(frame(spark, "card_transactions", rows))
+    assert rows_of(features, "message_id", *SIGNALS) == [pytest.approx(row) for row in expected]
+
+
 def test_features_do_not_depend_on_later_messages(spark, awkward_dir):
     feed = read_table(spark, awkward_dir, "card_transactions")
     is_early = F.col("received_at") < time_literal(CUTOFF)
@@ -74,6 +100,15 @@ def test_features_do_not_depend_on_later_messages(spark, awkward_dir):
         assert row[:4] == other[:4] and row[4:] == pytest.approx(other[4:], abs=1e-9)
 
 
+def test_a_planted_anomaly_ranks_first_and_an_empty_row_is_still_scored(spark):
+    routine = [message(day, CUTOFF + timedelta(day, hours=12), amount=100 + day % 7) for day in range(60)]
+    planted = message(98, CUTOFF + timedelta(40, hours=3), amount=90_000, country="BR", device_id="other")
+    empty = {"message_id": 99, "transaction_id": "empty", "received_at": CUTOFF + timedelta(hours=12)}
+    scores = anomaly_scores(frame(spark, "card_transactions", [*routine, planted, planted, empty]))
+    ranked = rows_of(scores, "anomaly_rank", "transaction_id")
+    assert (ranked[0], ranked[-1]) == ((1, "T98"), (62, "empty"))
+
+
 def test_anomalies_are_ranked_and_point_at_fraud(spark, data_dir, verdicts):
     ranked = models.transaction_anomaly_scores(spark, data_dir)
     ranks, keys, scores = zip(*rows_of(ranked, "anomaly_rank", "transaction_id", "anomaly_score"))
@@ -102,6 +137,21 @@ def test_few_distinct_users_each_get_a_segment(spark, target, amounts, segments)
     assert [segment for _, segment in rows_of(assigned, "user_id", "segment")] == segments
 
 
+def test_the_forecast_follows_weekdays_and_growth_but_not_a_spike(spark):
+    monday = datetime(2025, 3, 3)
+
+    def volume(day):
+        return (20 + day // 7) * [2, 2, 2, 2, 3, 4, 0][day % 7]
+
+    days = [day for day in range(35) for _ in range(volume(day))]
+    payments = [("Steady", day) for day in days] + [(None, day) for day in days] + [("Steady", 10)] * 2000
+    rows = [message(n, monday + timedelta(day), merchant=name) for n, (name, day) in enumerate(payments)]
+    merchants = frame(spark, "merchants", [("M1", "Steady", None, None), ("M2", "New", None, None)])
+    feed = frame(spark, "card_transactions", rows + rows[:500])
+    forecast = rows_of(volume_forecast(feed, merchants, date(2025, 4, 7), additive=True))
+    assert [row[2] for row in forecast] == pytest.approx([volume(day) for day in range(35, 42)] + [0] * 7, rel=0.06)
+
+
 def test_the_forecast_beats_last_week_without_seeing_the_future(spark, data_dir):
     per_day = f"SELECT merchant_id, received_day, count(*) FROM {MESSAGES} JOIN merchants USING (merchant) GROUP BY ALL"
     volumes = {(merchant, day.toordinal()): n for merchant, day, n in sql_rows(data_dir, per_day)}
