@@ -5,34 +5,34 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.times import seconds_between
+from riskframe.functions.times import epoch_seconds, seconds_between
 from riskframe.operators.feed import distinct_messages
 from riskframe.operators.ordered import SplitWindow
 from riskframe.session import run_together
 
-SIGNALS = ("log_amount", "amount_surprise", "log_pause", "country_novelty", "device_novelty")
+SIGNALS = ("log_amount", "amount_surprise", "log_pause", "daily_pace", "country_novelty", "device_novelty")
 
 
 def message_features(feed: DataFrame) -> DataFrame:
     """One row per message with ``SIGNALS``, computed only from messages received no later than it.
 
     ``amount_surprise`` compares the amount with the user's usual one, ``log_pause`` is the time since their
-    last message, and a novelty is the share of their earlier messages with another country or device.
-    A signal is null where there is nothing to compare with.
+    last message, ``daily_pace`` is their messages per day so far, and a novelty is the share of their messages
+    with another country or device. A signal is null where there is nothing to compare with.
     """
     feed = feed.withColumn("country", F.upper("country"))
     groups = (["user_id"], ["user_id", "country"], ["user_id", "device_id"])
     by_user, by_country, by_device = run_together(
         feed.sparkSession, *[partial(SplitWindow.fit, feed, keys, ["received_at", "message_id"]) for keys in groups]
     )
-    log_amount, earlier = F.col("log_amount"), F.col("earlier")
+    log_amount, earlier, second = F.col("log_amount"), F.col("earlier"), epoch_seconds(F.col("received_at"))
     rows = distinct_messages(
         feed, "transaction_id", "user_id", "amount", "merchant", "country", "device_id", "received_at"
     ).withColumn("log_amount", F.log("amount"))
     rows = by_user.preceding(
         by_user.settled(rows),
         sums={"earlier": F.lit(1), "priced": log_amount.isNotNull().cast("int"), "log_total": log_amount},
-        maxima={"last_seen": F.col("received_at")},
+        maxima={"last_seen": F.col("received_at"), "minus_first_second": -second},
     )
     rows = by_country.preceding(by_country.settled(rows), sums={"same_country": F.lit(1)})
     rows = by_device.preceding(by_device.settled(rows), sums={"same_device": F.lit(1)})
@@ -43,6 +43,7 @@ def message_features(feed: DataFrame) -> DataFrame:
     from_history = {
         "amount_surprise": log_amount - F.try_divide("log_total", "priced"),
         "log_pause": F.log1p(seconds_between(F.col("last_seen"), F.col("received_at"))),
+        "daily_pace": earlier / (1 + (second + F.col("minus_first_second")) / 86_400),
         "country_novelty": novelty("country", "same_country"),
         "device_novelty": novelty("device_id", "same_device"),
     }

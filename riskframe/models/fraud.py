@@ -101,13 +101,16 @@ def run_fraud_model(
 def _numeric_inputs() -> dict[str, Column]:
     """The signals, each shaped so that 0 means unremarkable or unknown."""
     pause_seconds = F.expm1("log_pause")
+    # An account that pays many times a day is shared, like a guest account, and its history says little.
+    personal = 1 / (1 + F.pow(F.col("daily_pace") / 20, 2))
     return {
         "size": F.col("log_amount") - math.log(1000),
-        "surprise": F.tanh(F.col("amount_surprise") / 2),
-        "within_minutes": F.exp(-pause_seconds / 120),
-        "within_hours": F.exp(-pause_seconds / 7200),
-        "new_country": F.pow("country_novelty", 2),
-        "new_device": F.pow("device_novelty", 2),
+        "surprise": personal * F.tanh(F.col("amount_surprise") / 2),
+        "within_minutes": personal * F.exp(-pause_seconds / 120),
+        "within_hours": personal * F.exp(-pause_seconds / 7200),
+        "new_country": personal * F.pow("country_novelty", 2),
+        "new_device": personal * F.pow("device_novelty", 2),
+        "shared_account": 1 - personal,
         "at_night": F.hour("received_at") < 5,
         "banned": F.col("blacklisted_from") <= F.col("received_at"),
     }

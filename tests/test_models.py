@@ -82,11 +82,11 @@ def test_features_worked_out_by_hand(spark):
         message(5, later[2], user_id=None),
     ]
     expected = [
-        (1, np.log(100), None, None, None, None),
-        (2, np.log(400), np.log(4), np.log(10), 0, 0),
-        (3, None, None, np.log(2), 2 / 3, None),
-        (4, np.log(200), 0, 0, 1 / 4, 1 / 4),
-        (5, np.log(100), None, None, None, None),
+        (1, np.log(100), None, None, None, None, None),
+        (2, np.log(400), np.log(4), np.log(10), 1 / (1 + 9 / 86_400), 0, 0),
+        (3, None, None, np.log(2), 2 / (1 + 10 / 86_400), 2 / 3, None),
+        (4, np.log(200), 0, 0, 3 / (1 + 10 / 86_400), 1 / 4, 1 / 4),
+        (5, np.log(100), None, None, None, None, None),
     ]
     features = message_features(frame(spark, "card_transactions", rows))
     assert rows_of(features, "message_id", *SIGNALS) == [pytest.approx(row) for row in expected]
