@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They write to no target of their own."""
+"""Transformations from DataFrames to DataFrames. They write to no target of their own.
+
+Most are lazy. Those that split windows, iterate or reuse a costly step run Spark jobs when they are called, and
+keep what they need under ``spark.checkpoint.dir``.
+"""

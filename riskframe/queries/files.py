@@ -10,7 +10,10 @@ from riskframe.sources.tables import read_table, read_texts
 
 
 def employee_merge_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the daily staff downloads into the employee table."""
+    """Merge the daily staff downloads into the employee table.
+
+    ``files.run_employee_folder_merge`` is the same job on a folder of CSV files.
+    """
     downloads, seed = read_texts(spark, data_dir, "employee_files"), read_table(spark, data_dir, "employees")
     return files.run_employee_merge(downloads, output_folder(spark, target), seed)
 

@@ -8,13 +8,20 @@ from riskframe.streaming import devices, landing, screening, sessions, windows
 
 
 def landing_file_watch_job(spark: SparkSession, data_dir: str, target: str | None = None, **options) -> DataFrame:
-    """Report each landed file's total and high-risk records, once."""
+    """Report each landed file's total and high-risk records, once.
+
+    This starts from arrivals that are already recorded. ``landing.watch_folder`` is the same job on a real
+    folder: it waits for files, records them, reports on them and then clears them.
+    """
     files = stream_table(spark, data_dir, "landing_files")
     return landing.run_file_reports(files, output_folder(spark, target), **options)
 
 
 def stream_landing_ingest_once(spark: SparkSession, data_dir: str, target: str | None = None, **options) -> DataFrame:
-    """Load the landed files' records into one table, each file once even if it is sent again."""
+    """Load the landed files' records into one table, each file once even if it is sent again.
+
+    To run it on a real folder, pass ``landing.run_file_ingest`` to ``landing.watch_folder``.
+    """
     files = stream_table(spark, data_dir, "landing_files")
     return landing.run_file_ingest(files, output_folder(spark, target), **options)
 
