@@ -94,8 +94,8 @@ def suspects(users: DataFrame, posts: DataFrame, policy: UserRiskPolicy = DEFAUL
 
 
 def is_ratable() -> Column:
-    """Whether a listed user has what the stored risk score needs."""
-    return F.col("id").isNotNull() & F.col("behavioral_risk").isNotNull()
+    """Whether a listed user has an id, and a behavioural risk that gives a score which the table can hold."""
+    return F.col("id").isNotNull() & (F.col("behavioral_risk") >= -9.99).eqNullSafe(True)
 
 
 def risk_records(users: DataFrame, posts: DataFrame, policy: UserRiskPolicy = DEFAULT_USER_POLICY) -> DataFrame:

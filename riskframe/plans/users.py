@@ -36,6 +36,8 @@ def run_fetch(
     Writes ``fetch_table`` and ``alerts``, the URLs that still fail. A long list can be landed in several
     ``instalments``; a stop then costs only the one in progress.
     """
+    if instalments < 1:
+        raise ValueError("instalments must be at least 1")
     table = fetch_table(requests.sparkSession, target)
     wanted = requests.dropna(subset=["url"]).dropDuplicates(["url"])
     pending = wanted.join(table.read().where("succeeded"), "url", "left_anti")
@@ -107,7 +109,7 @@ def run_user_risk_upsert(
         records = user_risk.risk_records(users, posts, policy)
         return table.replace(user_risk.merge_risk_records(stored, records, now))
 
-    skipped = users.where(~user_risk.is_ratable()).withColumn("reason", F.lit("no id or no behavioralRisk"))
+    skipped = users.where(~user_risk.is_ratable()).withColumn("reason", F.lit("no id or no usable behavioralRisk"))
     merged, *_ = run_together(
         spark,
         merge,

@@ -43,5 +43,5 @@ def write_csv(
 
 
 def _replacing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "STATIC")
     return writer.partitionBy(*partition_by) if partition_by else writer

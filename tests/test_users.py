@@ -31,7 +31,7 @@ def responses(spark, listed, posts=None, *other_bodies):
 
 
 def test_the_status_follows_the_unrounded_score(spark):
-    listed = [{"id": n, "behavioralRisk": risk} for n, risk in enumerate([0.4, 0, 0.197, 0.2, 0.4, None])]
+    listed = [{"id": n, "behavioralRisk": risk} for n, risk in enumerate([0.4, 0, 0.197, 0.2, 0.4, None, -1e9])]
     pages = responses(spark, listed, {1: 9, 2: 9, 3: 9, 4: 30})
     assert rows_of(users.risk_records(read_users(pages), read_posts(pages)), "user_id", "risk_score", "status") == [
         ("API_USER_0", Decimal("0.40"), "approved"),
