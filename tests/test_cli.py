@@ -46,6 +46,24 @@ def test_a_job_runs_with_its_target_and_options(spark, data_dir, target, tmp_pat
     assert stored_rows(spark, f"{target}/tiers")
 
 
+def test_the_folder_commands_print_their_result(spark, tmp_path, capsys):
+    for command, content, shown in [
+        (["merge-employees"], "h\n7,Made-up Co,Ann,,2\n", "Made-up Co"),
+        (["watch", "--ingest"], "amount,transaction_id\n12.5,TXN_1\n", "TXN_1"),
+    ]:
+        folder = tmp_path / command[0]
+        folder.mkdir()
+        (folder / "file.csv").write_text(content)
+        cli.main([*command, str(folder), "--target", f"{folder}-target"])
+        assert shown in capsys.readouterr().out
+
+
+def test_the_fetch_command_alerts_on_a_url_that_is_not_http(spark, tmp_path, target):
+    (tmp_path / "urls.txt").write_text("not a url\n\n")
+    cli.main(["fetch", str(tmp_path / "urls.txt"), "--target", target, "--set", "tasks=1"])
+    assert stored_rows(spark, f"{target}/alerts") == [("not a url", 1, None)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

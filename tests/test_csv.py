@@ -69,7 +69,9 @@ def test_an_export_loads_back_without_loss(spark, target):
     values = [None, "", *["".join(chance.choices(AWKWARD_CHARACTERS, k=chance.randint(1, 5))) for _ in range(3000)]]
     rows = frame(spark, "a STRING, n INT, b STRING", [(a, n, values[-n]) for n, a in enumerate(values)])
     write_csv(rows, target)
-    assert rows_of(csv_files.read_csv(spark, target, rows.schema)) == rows_of(rows)
+    loaded = csv_files.read_csv(spark, target, rows.schema)
+    assert rows_of(loaded) == rows_of(rows)
+    assert rows_of(loaded, "b") == rows_of(rows, "b") and loaded.count() == len(values)
 
 
 def test_the_header_fixes_the_columns(spark, target):

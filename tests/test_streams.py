@@ -13,7 +13,7 @@ import pytest
 from riskframe.queries import streams
 from riskframe.streaming import screening, windows
 from tests.exact_queries import EXACT_QUERIES
-from tests.support import add_file, assert_matches_sql, rows_of
+from tests.support import add_file, assert_matches_sql, rows_of, stored_rows
 
 STREAMS = [query for query in EXACT_QUERIES if query.__module__ == streams.__name__]
 NOON = datetime(2025, 3, 3, 12)
@@ -76,6 +76,36 @@ def test_the_lowest_copy_of_a_file_counts_even_if_it_comes_last(spark, tmp_path,
         assert rows_of(records, "file_id", "record_no") == [(file_id, 1), (file_id, 2)]
 
 
+def test_a_device_alert_is_written_once(spark, tmp_path, target):
+    uses = [message(1, device_id="old"), message(2, device_id="new")]
+    for arrivals in (uses, [*uses, message(3, device_id="new"), message(4, device_id="newer")]):
+        add_file(tmp_path, "card_transactions", arrivals)
+        alerts = streams.stream_new_device_alerts(spark, str(tmp_path), target)
+    assert rows_of(alerts, "message_id", "known_devices") == [(2, 1), (4, 2)]
+    assert stored_rows(spark, f"{target}/known_devices", "message_id") == [(1,), (2,), (4,)]
+
+
+def test_answers_count_from_the_arrival_to_exactly_two_minutes_later(spark, tmp_path, target):
+    arrival, tick = NOON + timedelta(seconds=100), timedelta(microseconds=1)
+    limit = arrival + timedelta(seconds=120)
+    answers = [
+        ("T1", "amount", "pass", arrival),
+        ("T1", "location", "pass", limit),
+        ("T1", "velocity", "pass", limit),
+        ("T1", "amount", "fail", arrival - tick),
+        ("T1", "amount", "fail", limit + tick),
+        ("T2", "amount", None, limit),
+        ("T3", "merchant", "fail", arrival),
+    ]
+    add_file(tmp_path, "card_transactions", [message(number, 100, amount=5001) for number in (1, 2, 3)])
+    add_file(tmp_path, "check_results", [(number, *answer) for number, answer in enumerate(answers)])
+    assert rows_of(streams.stream_check_timeouts(spark, str(tmp_path), target)) == [
+        (1, "T1", 3, "cleared"),
+        (2, "T2", 1, "alert"),
+        (3, "T3", 0, "timed_out"),
+    ]
+
+
 def test_untimely_and_unusable_messages_are_set_aside(spark, tmp_path):
     late, undated = message(2, delay=3601, amount=None), message(3, txn_time="soon")
     add_file(tmp_path, "card_transactions", [message(1, delay=3600), late, late, undated, message(4, delay=-5)])
