@@ -6,8 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.folders import materialize
-from riskframe.llm import byte_bpe, chat, language, packing, quality, secret_scan
+from riskframe.llm import byte_bpe, chat, language, packing, quality, secret_scan, span_tagger
+from riskframe.llm.embedding_dedup import near_duplicates
 from riskframe.llm.expressions import count_kind, span_list
+from riskframe.llm.jaccard import jaccard_join
+from riskframe.llm.pii import find_personal_data
+from riskframe.llm.pii_examples import labelled_passages
+from riskframe.llm.pii_patterns import PATTERNS
 from riskframe.llm.tables import read_corpus_table
 from riskframe.llm.vocabularies import vocabulary_path
 from riskframe.sources.tables import on_all_cores
@@ -29,6 +34,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.apply_cutoffs(measured, cutoffs).select("doc_id", *counts, "base_failed", "kept", "failed_rules")
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at cosine 0.93 or more within its label, its group, and whether it names the group."""
+    groups = near_duplicates(read_corpus_table(spark, data_dir, "embeddings"), min_cosine=0.93)
+    return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     tokenizer = vocabulary_path(WORD_TOKENIZER, tokenizer_dir)
@@ -36,6 +47,19 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and links, where linked documents share 90% of their 3-word shingles."""
+    groups = jaccard_join(read_documents(spark, data_dir), width=3, percent=90)
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the patterns find, and all spans."""
+    docs = read_documents(spark, data_dir)
+    found = find_personal_data(docs, span_tagger.train(labelled_passages(docs)))
+    return _span_report(found, list(PATTERNS), F.col("pattern_spans"), F.col("spans"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest of those that the base rules find, and all spans."""
     kinds = [rule.kind for rule in secret_scan.BASE_RULES]
