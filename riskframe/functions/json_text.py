@@ -1,71 +1,70 @@
-"""Strict reading of JSON text against a declared type.
+"""Strict reading of JSON text of any size against a declared type.
 
-``from_json`` turns numbers and objects into text when text is asked for, and ignores whatever follows the
-first value. Here a document counts only if it is complete, and a value of the wrong type counts as missing.
-Reading takes two steps so that an array can be exploded in between: ``parse_shape`` finds the declared
-objects and arrays, and ``typed`` checks and converts their leaves.
+``from_json`` turns numbers and objects into text when text is asked for, gives up on an array with one element
+of another shape, and ignores whatever follows the first value. Variants have a size limit. Here a document
+counts only if it is complete, and a value of the wrong type counts as missing.
+
+Every string of a document first gets a mark at its start. Values are then taken out as text, level by level, and
+the first character of each tells its type. Reading takes two steps so that an array can be exploded in between:
+``parse_shape`` checks the document, and ``typed`` converts it or one of its elements.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    FractionalType,
-    IntegralType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StringType, StructField, StructType
 
 from riskframe.functions.arrays import once
 
+_MARK = "_"
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_TEXTS = ArrayType(StringType())
+_OPTIONS = {
+    **dict.fromkeys(["allowSingleQuotes", "allowNonNumericNumbers"], "false"),
+    **dict.fromkeys(["maxStringLen", "maxNumLen"], str(2**31 - 1)),
+}
+
 
-def parse_shape(text: Column, declared: DataType) -> Column:
-    """Parse a document into the declared nesting, with variant leaves.
+def parse_shape(text: Column, declared: ArrayType | StructType) -> Column:
+    """Check a document and prepare it for ``typed``. An array gives an array of its elements.
 
     The result is null unless the text is exactly one JSON value of the declared outer kind.
     """
-    # The parser stops after the first value. Reading "[text,checksum]" makes it look at the whole text:
+    # The parser stops after the first value. Reading "[text,[checksum]]" makes it look at the whole text:
     # the checksum comes out as the second element only if nothing else follows that value.
-    checksum = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
-    return once(
-        F.try_parse_json(wrapped),
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "bigint") == checksum,
-            F.try_variant_get(pair, "$[0]", _with_variant_leaves(declared).simpleString()),
-        ),
-    )
+    checksum = F.xxhash64(text).cast("string")
+    ending = F.concat(F.lit("["), checksum, F.lit("]"))
+    wrapped = F.concat(F.lit("["), F.regexp_replace(text, _STRING, f'"{_MARK}$1'), F.lit(","), ending, F.lit("]"))
+    if isinstance(declared, ArrayType):
+        pairs = F.from_json(wrapped, ArrayType(_TEXTS), _OPTIONS)
+        return once(pairs, lambda pair: F.when(F.get(pair, 1) == F.array(checksum), pair[0]))
+    pairs = F.from_json(wrapped, _TEXTS, _OPTIONS)
+    return once(pairs, lambda pair: F.when((F.get(pair, 1) == ending) & is_object(F.get(pair, 0)), pair[0]))
 
 
-def typed(value: Column, declared: DataType) -> Column:
-    """Convert a result of ``parse_shape`` to the declared type; mistyped leaves become null."""
-    if isinstance(declared, StructType):
-        fields = [typed(value[field.name], field.dataType).alias(field.name) for field in declared]
-        return F.when(value.isNotNull(), F.struct(*fields))
-    if isinstance(declared, ArrayType):
-        return F.transform(value, lambda element: typed(element, declared.elementType))
-    return F.when(_fits(F.schema_of_variant(value), declared), value.try_cast(declared))
+def is_object(element: Column) -> Column:
+    """Whether an element of a result of ``parse_shape`` is a JSON object."""
+    return element.startswith("{")
 
 
-def _with_variant_leaves(declared: DataType) -> DataType:
+def typed(value: Column, declared: DataType) -> Column:
+    """Convert an object or an array element from ``parse_shape`` to the declared type; mistyped parts are null."""
     if isinstance(declared, StructType):
-        return StructType([StructField(f.name, _with_variant_leaves(f.dataType)) for f in declared])
+        return F.when(is_object(value), _typed_fields(value, declared))
     if isinstance(declared, ArrayType):
-        return ArrayType(_with_variant_leaves(declared.elementType))
-    return VariantType()
-
-
-def _fits(found: Column, declared: DataType) -> Column:
+        elements = F.when(value.startswith("["), F.from_json(value, _TEXTS, _OPTIONS))
+        return F.transform(elements, lambda element: typed(element, declared.elementType))
     if isinstance(declared, StringType):
-        return found == "STRING"
+        return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
     if isinstance(declared, BooleanType):
-        return found == "BOOLEAN"
-    if isinstance(declared, IntegralType):
-        return found == "BIGINT"
-    if isinstance(declared, FractionalType):
-        return F.substring_index(found, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+        return F.when(value.isin("true", "false"), value == "true")
+    if isinstance(declared, NumericType):
+        return value.try_cast(declared)
     raise TypeError(f"JSON has no values of type {declared.simpleString()}")
+
+
+def _typed_fields(value: Column, declared: StructType) -> Column:
+    as_texts = StructType([StructField(_MARK + name, StringType()) for name in declared.names])
+    return once(
+        F.from_json(value, as_texts, _OPTIONS),
+        lambda texts: F.struct(*[typed(texts[_MARK + f.name], f.dataType).alias(f.name) for f in declared]),
+    )

@@ -28,12 +28,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
-def default_setting(spark: SparkSession, name: str, value: str) -> None:
-    """Set an option that a job relies on, unless the session's owner has chosen a value for it."""
-    if spark.conf.get(name, None) is None:
-        spark.conf.set(name, value)
-
-
 @contextmanager
 def temporary_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Run a block with other session settings."""

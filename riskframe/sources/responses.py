@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from riskframe.functions.json_text import parse_shape, typed
+from riskframe.functions.json_text import is_object, parse_shape, typed
 from riskframe.schemas import POST_JSON, USER_JSON
-from riskframe.session import default_setting
 
 USERS, POSTS, ONE_USER = "/users", "/posts", "/users/{id}"
 
@@ -25,10 +24,11 @@ def parse_pages(pages: DataFrame, schema: str) -> DataFrame:
     declared = StructType.fromDDL(schema)
     body = F.col("body")
     return (
-        _with_document(pages.where(body != ""), "elements", ArrayType(declared))
+        pages.where(body != "")
+        .withColumn("elements", parse_shape(body, ArrayType(declared)))
         .withColumn("unreadable_body", F.when(F.isnull("elements"), body))
         .select("response_id", "unreadable_body", F.posexplode_outer("elements"))
-        .dropna(how="all", subset=["col", "unreadable_body"])
+        .where(is_object(F.col("col")) | F.isnotnull("unreadable_body"))
         .select("response_id", "pos", typed(F.col("col"), declared).alias("record"), "unreadable_body")
     )
 
@@ -80,7 +80,7 @@ def read_posts(responses: DataFrame) -> DataFrame:
 def read_user_details(responses: DataFrame) -> DataFrame:
     """Name, email and company of each single-user response, and whether its body is one JSON object."""
     declared = StructType.fromDDL(USER_JSON)
-    parsed = _with_document(successful(responses, ONE_USER), "user", declared)
+    parsed = successful(responses, ONE_USER).withColumn("user", parse_shape(F.col("body"), declared))
     return parsed.withColumn("user", typed(F.col("user"), declared)).select(
         "response_id",
         F.col("user").isNotNull().alias("well_formed"),
@@ -88,9 +88,3 @@ def read_user_details(responses: DataFrame) -> DataFrame:
         "user.email",
         F.col("user.company.name").alias("company_name"),
     )
-
-
-def _with_document(responses: DataFrame, name: str, declared: DataType) -> DataFrame:
-    # An object that repeats a key is valid JSON. With this setting its last value counts.
-    default_setting(responses.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true")
-    return responses.withColumn(name, parse_shape(F.col("body"), declared))
