@@ -6,10 +6,8 @@ short and lets the work survive the loss of executors.
 """
 
 import itertools
-from collections import defaultdict, deque
 from functools import partial, reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,12 +74,11 @@ def device_rings(links: DataFrame) -> DataFrame:
     return lookup(members, rings, ["component"]).drop("component")
 
 
-def hops_from(sources: DataFrame, links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
+def hops_from(sources: DataFrame, links: DataFrame) -> DataFrame:
     """Each reachable user's fewest ``hops`` to a source user, and the smallest source that near.
 
-    A breadth-first search, one pass per hop, until nobody new is reached. What is left after many hops is
-    mostly long, thin chains. So after 8, 16, 32 and so on hops, each separate piece of the remaining network
-    with at most ``links_per_task`` links is finished inside one task, while larger pieces go on as before.
+    A breadth-first search, one pass per hop, until nobody new is reached. After 4, 8, 16 and so on hops, the
+    links of the users left behind are dropped, so the passes along a long chain read little.
     """
     spark = links.sparkSession
     folder = scratch_folder(spark, "hops")
@@ -96,11 +93,8 @@ def hops_from(sources: DataFrame, links: DataFrame, links_per_task: int = 1_000_
             behind, frontier = frontier, write_table(new.withColumn("hops", F.lit(hops)), f"{folder}/{hops}")
             if frontier.isEmpty():
                 return found()
-            if hops >= 8 and hops.bit_count() == 1:
+            if hops >= 4 and hops.bit_count() == 1:
                 shared = save(lookup(shared, found().where(F.col("hops") < hops), ["user_id"], "left_anti"))
-                finished = save(_search_small_pieces(frontier, shared, links_per_task))
-                write_table(finished.where(F.col("hops") > hops), f"{folder}/beyond-{hops}")
-                frontier = frontier.join(finished, "user_id", "left_anti")
 
 
 def propagate_risk(confirmed: DataFrame, links: DataFrame, steps: int = 10, own_weight: float = 0.5) -> DataFrame:
@@ -135,34 +129,6 @@ def _neighbours(frontier: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(links, devices, ["device_id"], "inner").groupBy("user_id").agg(nearest)
 
 
-def _search_small_pieces(frontier: DataFrame, links: DataFrame, max_links: int) -> DataFrame:
-    """The distances of all users, those on the frontier too, in the small pieces that the frontier touches."""
-
-    def search(piece: pd.DataFrame) -> pd.DataFrame:
-        devices, users = defaultdict(list), defaultdict(list)
-        for user, device in zip(piece.user_id, piece.device_id):
-            devices[user].append(device)
-            users[device].append(user)
-        # Starting in the order of the sources makes the smallest one arrive first at each distance.
-        starts = piece.dropna().sort_values("nearest_source")
-        reached = {row.user_id: (row.user_id, int(row.hops), row.nearest_source) for row in starts.itertuples()}
-        waiting = deque(reached.values())
-        while waiting:
-            user, hops, source = waiting.popleft()
-            for other in (other for device in devices[user] for other in users.pop(device, ())):
-                if other not in reached:
-                    reached[other] = (other, hops + 1, source)
-                    waiting.append(reached[other])
-        return pd.DataFrame(reached.values())
-
-    nodes = links.withColumns({"a": F.concat(F.lit("user:"), "user_id"), "b": F.concat(F.lit("device:"), "device_id")})
-    pieces = lookup(nodes, connected_components(nodes).withColumnRenamed("node", "a"), ["a"]).drop("a", "b")
-    seeded = lookup(pieces, frontier, ["user_id"])
-    sizes = seeded.groupBy("component").agg(F.count("*").alias("links"), F.count("hops").alias("seeds"))
-    small = sizes.where((F.col("links") <= max_links) & (F.col("seeds") > 0))
-    return lookup(seeded, small, ["component"], "left_semi").groupBy("component").applyInPandas(search, _DISTANCES)
-
-
 def _hub_links(links: DataFrame) -> DataFrame:
     """The links, with a user's private devices folded into one hub: they all just mirror that user."""
     hub = F.when(F.col("is_shared"), F.col("device_id")).otherwise(F.col("user_id"))

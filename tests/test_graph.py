@@ -39,7 +39,7 @@ def test_the_nearest_source_wins_and_the_smallest_on_a_tie(spark):
     ]
 
 
-def test_long_chains_are_followed_to_their_end_whether_or_not_they_fit_a_task(spark):
+def test_long_chains_are_followed_to_their_end(spark):
     thin, crowded = [f"t{number:03}" for number in range(201)], [f"c{number:02}" for number in range(11)]
     terminal = [(user, "terminal") for user in ["c10", *[f"crowd {number}" for number in range(500)]]]
     links = frame(spark, LINKS, [*chain(thin), *chain(crowded), *terminal, *chain("xyz")])
@@ -49,7 +49,7 @@ def test_long_chains_are_followed_to_their_end_whether_or_not_they_fit_a_task(sp
         *[(user, place, "c00") for place, user in enumerate(crowded)],
         *[(user, 11, "c00") for user, _ in terminal[1:]],
     ]
-    assert rows_of(graph.hops_from(sources, links, links_per_task=400)) == sorted(expected)
+    assert rows_of(graph.hops_from(sources, links)) == sorted(expected)
 
 
 def test_planted_groups_are_found_despite_a_merchant_and_a_terminal_that_all_share(spark):
