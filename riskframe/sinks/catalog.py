@@ -6,9 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskframe.folders import scratch_folder
+from riskframe.folders import locate, scratch_folder
 from riskframe.operators.constraints import Constraints
 from riskframe.operators.merge import with_row_defaults
+from riskframe.sinks.tables import StoredTable
 from riskframe.sources.tables import empty_table
 
 
@@ -52,6 +53,33 @@ def append_with_defaults(
     return spark.table(name)
 
 
+def publish(table: StoredTable, name: str, where: str = "true") -> DataFrame:
+    """Make the view ``name`` show an accumulating table's current rows, to any session and in plain SQL.
+
+    The view lists the finished loads, so it moves on only with the next call and never shows half a run. Behind
+    it stands the external table ``<name>_loads``. They and their database are created if absent; no row is
+    copied. ``name`` and the condition ``where`` go into SQL as they are.
+    """
+    spark, all_loads, (database, _, _) = table.spark, f"{name}_loads", name.rpartition(".")
+    if database:
+        ensure_database(spark, database)
+    file_system, folder = locate(spark, table.path)
+    file_system.mkdirs(folder)
+    location = file_system.makeQualified(folder).toString()
+    spark.sql(
+        f"""CREATE TABLE IF NOT EXISTS {all_loads} ({table.schema.toDDL()}, first_load BIGINT, last_load BIGINT)
+        USING parquet PARTITIONED BY ({", ".join(["first_load", "last_load", *table.partition_by])})
+        LOCATION :location TBLPROPERTIES (folder = :location)""",
+        {"location": location},
+    )
+    if spark.sql(f"SHOW TBLPROPERTIES {all_loads} (folder)").first().value != location:
+        raise ValueError(f"{name} already stands for another table")
+    spark.catalog.recoverPartitions(all_loads)
+    verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+    spark.sql(f"{verb} VIEW {name} AS SELECT * FROM ({table.current_rows_sql(all_loads)}) WHERE {where}")
+    return spark.table(name)
+
+
 def write_bucketed(rows: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
     """Replace a table, one file per bucket of a unique key, so that grouping and joining on it need no shuffle."""
     writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)

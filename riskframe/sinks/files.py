@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+# A CSV file with quoted line breaks cannot be split when it is read, so none may grow large.
+CSV_RECORDS_PER_FILE = 1_000_000
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: object) -> DataFrame:
     """Replace a Parquet folder and return what it now holds. A partition without new rows ends empty."""
-    _replacing(rows, partition_by).parquet(path)
+    _replacing(rows, partition_by).options(**options).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 
@@ -32,7 +35,7 @@ def write_csv(
             raise ValueError(f"Columns missing from the CSV header: {', '.join(unlisted)}")
         absent = {name: F.lit(None).cast("string") for name in header if name not in rows.columns}
         rows = rows.withColumns(absent).select(*header, *partition_by)
-    _replacing(rows, partition_by).csv(
+    _replacing(rows, partition_by).option("maxRecordsPerFile", CSV_RECORDS_PER_FILE).csv(
         path,
         header=True,
         escape='"',

@@ -17,6 +17,7 @@ from riskframe.sources.tables import empty_table
 
 _FINISHED = re.compile(r"/first_load=(\d+)/last_load=(\d+)/_SUCCESS$")
 _COMPACT_EVERY = 16
+_SMALL_PAGES = {"parquet.page.row.count.limit": 500}
 
 
 class _Loads(NamedTuple):
@@ -32,7 +33,8 @@ class StoredTable:
 
     Plain Parquet cannot be changed in place, and overwriting a folder loses its rows if the job stops
     half-way. So every write goes to a folder of its own, which counts once Spark has marked it finished.
-    With ``keys``, a load's rows take the place of all earlier rows with the same key.
+    With ``keys``, a load's rows take the place of all earlier rows with the same key. With ``sorted_by``,
+    files are ordered by that column and have small pages, so Parquet skips nearly all that a filter on it excludes.
     """
 
     spark: SparkSession
@@ -40,6 +42,7 @@ class StoredTable:
     schema: StructType | str
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    sorted_by: str | None = None
 
     def __post_init__(self) -> None:
         if isinstance(self.schema, str):
@@ -55,8 +58,8 @@ class StoredTable:
         """The current rows, or the rows as they were before load number ``before``.
 
         ``where`` is a condition on the rows, and ``matching`` a frame with the wanted values of some columns.
-        Both narrow the loads before they are combined, so that most files are skipped. On a keyed table they
-        must therefore hold for a key's newer rows whenever they hold for an older one.
+        Only ``where`` lets Parquet skip rows. Both narrow the loads before they are combined, so on a keyed table
+        they must hold for a key's newer rows whenever they hold for an older one.
         """
         return self._combine(self._current(before), where, matching)
 
@@ -77,20 +80,30 @@ class StoredTable:
         """Start the table from ``seed`` unless it exists, and return its rows."""
         return self.read() if seed is None or self.exists() else self.replace(seed)
 
-    def upsert_newest(self, rows: DataFrame, version: Sequence[str], number: int | None = None) -> None:
+    def upsert_newest(self, rows: DataFrame, version: Sequence[str]) -> None:
         """Store each key's row with the highest ``version``, unless the stored row's is as high.
 
         The order in which versions are offered makes no difference. Only the files that hold a version as
         high as the lowest offered one are read.
         """
         newest = latest_per_key(rows.select(*self.schema.names), self.keys, version)
-        if self._current(before=number):
+        if self.exists():
             (lowest,) = rows.agg(F.min(version[0])).first()
-            rivals = self.read(F.col(version[0]) >= lowest, before=number)
+            rivals = self.read(F.col(version[0]) >= lowest)
             stored = rivals.select(*self.keys, sort_key(version).alias("_stored"))
             is_newer = F.isnull("_stored") | (sort_key(version) > F.col("_stored"))
             newest = newest.join(stored, list(self.keys), "left").where(is_newer)
-        self.append(newest, number)
+        self.append(newest)
+
+    def current_rows_sql(self, all_loads: str) -> str:
+        """A query for the rows as they are now, given a catalog table over all folders of this table."""
+        folders = " OR ".join(f"first_load = {first} AND last_load = {last}" for first, last in self._current())
+        loads = f"(SELECT * FROM {all_loads} WHERE {folders or 'false'})"
+        same_key = "".join(f" AND later.`{key}` <=> stored.`{key}`" for key in self.keys)
+        keys = ", ".join(f"`{key}`" for key in self.keys)
+        newest = f"(SELECT {keys}, max(last_load) AS last_load FROM {loads} GROUP BY {keys})"
+        unreplaced = f"ANTI JOIN {newest} later ON later.last_load > stored.last_load{same_key}" if self.keys else ""
+        return f"SELECT {', '.join(f'`{name}`' for name in self.schema.names)} FROM {loads} stored {unreplaced}"
 
     def superseded_folders(self) -> list[str]:
         """The folders that no longer contribute rows. Expiring them is left to the table's owner."""
@@ -119,11 +132,15 @@ class StoredTable:
             count *= _COMPACT_EVERY
         folders = [loads for loads in self._current(number) if loads.first >= number - count] if count > 1 else []
         if len(folders) > 1:
-            self._write(self._combine(folders), _Loads(min(folders).first, number - 1))
+            rows = self._combine(folders)
+            self._write(rows.sort(self.sorted_by) if self.sorted_by else rows, _Loads(min(folders).first, number - 1))
 
     def _write(self, rows: DataFrame, loads: _Loads) -> DataFrame:
         folder = self._folder(loads)
-        written = write_table(rows.select(*self.schema.names).to(self.schema), folder, self.partition_by)
+        rows, options = rows.select(*self.schema.names).to(self.schema), {}
+        if self.sorted_by:
+            rows, options = rows.sortWithinPartitions(self.sorted_by), _SMALL_PAGES
+        written = write_table(rows, folder, self.partition_by, **options)
         if not glob(self.spark, f"{folder}/_SUCCESS"):
             raise RuntimeError("Stored tables need mapreduce.fileoutputcommitter.marksuccessfuljobs=true")
         return written
