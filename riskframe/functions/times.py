@@ -45,12 +45,6 @@ def epoch_seconds(moment: Column) -> Column:
     return seconds_between(time_literal(_EPOCH), moment)
 
 
-def to_instant(moment: Column) -> Column:
-    """The ``TIMESTAMP`` that a UTC time stands for. Watermarks accept no other type."""
-    exact_seconds = (moment - time_literal(_EPOCH)).cast("decimal(18,6)")
-    return F.timestamp_seconds(exact_seconds)
-
-
 def from_instant(instant: Column) -> Column:
     """The UTC time of a ``TIMESTAMP``."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(_EPOCH))

@@ -101,10 +101,10 @@ def parse_by_header(files: DataFrame, schema: str) -> DataFrame:
     return _judge(files, once(F.array_remove(split_records(F.col("csv_text")), ""), read_file))
 
 
-def file_records(parsed: DataFrame) -> DataFrame:
-    """One row per record of the accepted files, with ``file_id`` and ``record_no`` from 1."""
-    exploded = parsed.select("file_id", F.posexplode("records"))
-    return exploded.select("file_id", (F.col("pos") + 1).alias("record_no"), "col.*")
+def file_records(parsed: DataFrame, *carried: str) -> DataFrame:
+    """One row per record of the accepted files, with ``file_id``, ``record_no`` from 1 and any ``carried`` columns."""
+    exploded = parsed.select("file_id", *carried, F.posexplode("records"))
+    return exploded.select("file_id", (F.col("pos") + 1).alias("record_no"), "col.*", *carried)
 
 
 def refused_files(parsed: DataFrame) -> DataFrame:

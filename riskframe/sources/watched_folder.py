@@ -1,37 +1,39 @@
 """A folder into which CSV files are dropped.
 
 Spark's file stream ignores a path it has seen before and yields nothing for an empty file, while senders
-reuse one name and do send empty files. So arrivals are first recorded in a table, one row each, and the jobs
-stream from that table.
+reuse one name and do send empty files. So files are taken in numbered passes. A pass first claims its files by
+copying them into a table, from which the jobs stream, and at last moves them to its own shelf of the archive.
+Only an unfinished pass is ever resumed; whatever lies in the folder after that is a new arrival.
+
+Executors list, read and move the files, through Arrow's file systems.
 """
 
-import json
-import logging
+import re
+import sys
 import time
-import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.folders import locate
+from riskframe.folders import glob, locate
 from riskframe.functions.times import from_instant
 from riskframe.schemas import TABLES
+from riskframe.sinks.files import write_table
 from riskframe.sources.tables import stream_parquet
 
-log = logging.getLogger(__name__)
-
-_LISTING = "ARRAY<STRUCT<modified_millis: BIGINT, file_name: STRING, size: BIGINT>>"
-_BYTE_ORDER_MARK = "\ufeff"
-
+# Tasks carry this module's code with them, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-class Arrival(NamedTuple):
-    """A file as it was seen in the folder."""
-
-    modified_millis: int
-    file_name: str
-    size: int
+_LISTING = "file_name STRING, size BIGINT, modified_nanos BIGINT"
+_CLAIM = f"{_LISTING}, file_id BIGINT"
+_FINISHED = "_FINISHED"
 
 
 @dataclass(frozen=True)
@@ -39,104 +41,106 @@ class WatchedFolder:
     """The watched ``folder``, the table that records its ``arrivals``, and the ``archive`` of used files.
 
     Senders should write under a name that starts with ``.`` or ``_``, or does not end in ``.csv``, and
-    rename the file once it is complete.
+    rename the file once it is complete. The archive must be on the folder's file system.
     """
 
     spark: SparkSession
     folder: str
     arrivals: str
     archive: str
-    files_per_pass: int = 10_000
+    files_per_pass: int = 100_000
+
+    def listing(self) -> DataFrame:
+        """The files that lie in the folder whenever the result is used."""
+        return self.spark.range(1, numPartitions=1).mapInArrow(partial(_list_files, self._made(self.folder)), _LISTING)
 
-    def waiting(self) -> list[Arrival]:
-        """The oldest files in the folder, as many as one pass takes. The rest wait for the next pass."""
-        return sorted(self._listing())[: self.files_per_pass]
+    def has_work(self) -> bool:
+        """Whether a pass is unfinished or a file is waiting."""
+        return self._is_claimed(self._current_pass()) or not self.listing().isEmpty()
 
-    def wait_for_files(self, poll_seconds: float, wait_seconds: float) -> list[Arrival]:
-        """Poll until there are files; raise ``TimeoutError`` if none has come after ``wait_seconds``."""
+    def wait_for_work(self, poll_seconds: float, wait_seconds: float) -> None:
+        """Poll until there is work; raise ``TimeoutError`` if there is none after ``wait_seconds``."""
         deadline = time.monotonic() + wait_seconds
-        while not (files := self.waiting()):
+        while not self.has_work():
             remaining = deadline - time.monotonic()
             if remaining <= 0:
                 raise TimeoutError(f"No file arrived in {self.folder} within {wait_seconds} seconds")
             time.sleep(min(poll_seconds, remaining))
-        return files
-
-    def record(self, files: list[Arrival]) -> None:
-        """Add files to the arrivals, oldest first.
-
-        Those that a stopped run already added are left out, and so are those replaced since the listing. Any
-        other file that fails to be added is an error, so none is ever cleared unread.
-        """
-        listed = self._numbered(files)
-        arrived = (
-            listed.join(self._texts(max(files).modified_millis), list(Arrival._fields), "left")
-            .where(F.isnotnull("csv_text") | (F.col("size") == 0))
-            .select("file_id", "file_name", "arrived_at", F.coalesce("csv_text", F.lit("")).alias("csv_text"))
-        )
-        is_recent = F.col("arrived_at") >= from_instant(F.timestamp_millis(F.lit(min(files).modified_millis)))
-        new = arrived.join(self._recorded().where(is_recent), ["file_name", "arrived_at", "csv_text"], "left_anti")
-        new.write.parquet(self.arrivals, mode="append")
-
-        absent = listed.join(self._recorded().where(is_recent), ["file_name", "arrived_at"], "left_anti")
-        missed = {Arrival(*row) for row in absent.select(*Arrival._fields).collect()}
-        if missed and (unread := missed.intersection(self._listing())):
-            raise OSError(f"Spark did not read {min(unread).file_name} in {self.folder}")
+
+    def claim(self) -> int:
+        """Add the oldest waiting files to the arrivals as a new pass, or resume one, and return its number."""
+        number, oldest_first = self._current_pass(), ["modified_nanos", "file_name"]
+        if not self._is_claimed(number):
+            taken = self.listing().orderBy(*oldest_first).limit(self.files_per_pass)
+            place = F.row_number().over(Window.orderBy(*oldest_first)).cast("long")
+            numbered = taken.withColumn("file_id", (number << 32) + place)
+            spread = numbered.repartition(self.spark.sparkContext.defaultParallelism)
+            texts = spread.mapInArrow(partial(_read_files, self._made(self.folder)), f"{_CLAIM}, csv_text STRING")
+            arrived_at = from_instant(F.timestamp_micros(F.expr("modified_nanos DIV 1000")))
+            write_table(texts.withColumn("arrived_at", arrived_at), f"{self.arrivals}/{number}")
+        return number
 
     def stream(self) -> DataFrame:
-        """The recorded arrivals as a stream."""
-        return stream_parquet(self.spark, self.arrivals, TABLES["landing_files"])
-
-    def move_to_archive(self, files: list[Arrival]) -> None:
-        """Clear files from the folder and keep them in the archive. One that was replaced meanwhile stays."""
-        shelf = f"{self.archive}/{uuid.uuid4().hex}"
-        self._make(shelf)
-        file_system, destination = locate(self.spark, shelf)
-        present = self._listing()
-        for file in files:
-            if file in present and not file_system.rename(present[file], destination):
-                raise OSError(f"Could not move {file.file_name} from {self.folder} to {shelf}")
-
-    def _listing(self) -> dict[Arrival, object]:
-        self._make(self.folder)
-        file_system, location = locate(self.spark, self.folder)
-        found = {}
-        for status in file_system.listStatus(location):
-            path = status.getPath()
-            name = path.getName()
-            if not name.endswith(".csv") or name.startswith((".", "_")) or not status.isFile():
-                continue
-            if ":" in name:
-                log.warning("Leaving %s in %s: Hadoop cannot open a file with a colon in its name", name, self.folder)
-            else:
-                found[Arrival(status.getModificationTime(), name, status.getLen())] = path
-        return found
-
-    def _recorded(self) -> DataFrame:
-        self._make(self.arrivals)
-        return self.spark.read.schema(TABLES["landing_files"]).parquet(self.arrivals)
-
-    def _numbered(self, files: list[Arrival]) -> DataFrame:
-        last_id = F.zeroifnull(self._recorded().select(F.max("file_id")).scalar())
-        listing = F.from_json(F.lit(json.dumps([file._asdict() for file in files])), _LISTING)
-        places = self.spark.range(1).select(F.posexplode(listing))
-        return places.select(
-            "col.*",
-            (last_id + F.col("pos") + 1).alias("file_id"),
-            from_instant(F.timestamp_millis("col.modified_millis")).alias("arrived_at"),
-        )
-
-    def _texts(self, newest_millis: int) -> DataFrame:
-        contents = self.spark.read.load(self.folder, "binaryFile", pathGlobFilter="*.csv", ignoreMissingFiles=True)
-        is_due = F.col("modificationTime") <= F.timestamp_millis(F.lit(newest_millis))
-        text = F.make_valid_utf8(F.col("content").cast("string"))
-        return contents.where(is_due & ~F.col("_metadata.file_name").contains(":")).select(
-            F.unix_millis("modificationTime").alias("modified_millis"),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("length").alias("size"),
-            F.ltrim(text, F.lit(_BYTE_ORDER_MARK)).alias("csv_text"),
-        )
-
-    def _make(self, folder: str) -> None:
+        """The claimed arrivals as a stream."""
+        return stream_parquet(self.spark, f"{self.arrivals}/*", TABLES["landing_files"])
+
+    def finish(self, number: int) -> None:
+        """Move a pass's files from the folder to the archive. One that was replaced meanwhile stays."""
+        shelf = f"{self.archive}/{number}"
+        claimed = self.spark.read.schema(_CLAIM).parquet(f"{self.arrivals}/{number}")
+        claimed.mapInArrow(partial(_move_files, self._made(self.folder), self._made(shelf)), _CLAIM).count()
+        self._made(f"{shelf}/{_FINISHED}")
+
+    def _current_pass(self) -> int:
+        file_system, markers = locate(self.spark, f"{self.archive}/*/{_FINISHED}")
+        return len(file_system.globStatus(markers) or [])
+
+    def _is_claimed(self, number: int) -> bool:
+        return bool(glob(self.spark, f"{self.arrivals}/{number}/_SUCCESS"))
+
+    def _made(self, folder: str) -> str:
+        """Make a folder unless it exists, and return its URI as Arrow spells it."""
         file_system, location = locate(self.spark, folder)
         file_system.mkdirs(location)
+        return re.sub("^s3a:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
+
+
+def _describe(file: FileInfo) -> dict:
+    return {"file_name": file.base_name, "size": file.size, "modified_nanos": file.mtime_ns}
+
+
+def _is_as_listed(file_system: FileSystem, path: str, listed: dict) -> bool:
+    return _describe(file_system.get_file_info(path)).items() <= listed.items()
+
+
+def _list_files(folder_uri: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, folder = FileSystem.from_uri(folder_uri)
+    entries = file_system.get_file_info(FileSelector(folder))
+    complete = (file for file in entries if file.is_file and file.extension == "csv" and file.base_name[0] not in "._")
+    for files in batched(map(_describe, complete), 10_000):
+        yield pa.RecordBatch.from_pylist(files)
+
+
+def _read_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each file's text. A file that has changed since the listing is left to the next pass."""
+    file_system, folder = FileSystem.from_uri(folder_uri)
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        path = f"{folder}/{file['file_name']}"
+        try:
+            with file_system.open_input_stream(path) as content:
+                text = content.read().decode("utf-8-sig", "replace")
+        except FileNotFoundError:
+            continue
+        if _is_as_listed(file_system, path, file):
+            yield pa.RecordBatch.from_pylist([file | {"csv_text": text}])
+
+
+def _move_files(folder_uri: str, shelf_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """If the shelf has a file already, an earlier try moved it, and a namesake in the folder is a new arrival."""
+    (file_system, folder), (_, shelf) = FileSystem.from_uri(folder_uri), FileSystem.from_uri(shelf_uri)
+    for batch in batches:
+        for file in batch.to_pylist():
+            path, shelved = f"{folder}/{file['file_name']}", f"{shelf}/{file['file_name']}"
+            if not file_system.get_file_info(shelved).is_file and _is_as_listed(file_system, path, file):
+                file_system.move(path, shelved)
+        yield batch

@@ -3,39 +3,74 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.operators.joins import lookup
 from riskframe.operators.keyed import first_per_key
 from riskframe.operators.ordered import SplitWindow
 from riskframe.sinks.tables import StoredTable
-from riskframe.streaming.runtime import cached, each_batch, earlier_rows, run_streams
+from riskframe.streaming.runtime import cached, each_batch, first_arrivals, run_streams
+
+_PAIR = ["user_id", "device_id"]
 
 
 def known_device_table(spark: SparkSession, target: str) -> StoredTable:
-    """Each user's first use of each device, with the number of devices that they had used before it."""
-    schema = "user_id STRING, device_id STRING, message_id BIGINT, transaction_id STRING, known_devices BIGINT"
-    return StoredTable(spark, f"{target}/known_devices", schema, keys=["user_id", "device_id"])
+    """Each user's first use of each device, with the number of devices that they had used before it.
+
+    ``noticed_in`` is the message under which the pair was first stored. No correction of it has a higher id.
+    """
+    schema = """
+        user_id STRING, device_id STRING, message_id BIGINT, transaction_id STRING, known_devices BIGINT,
+        noticed_in BIGINT"""
+    return StoredTable(spark, f"{target}/known_devices", schema, keys=_PAIR, sorted_by="noticed_in")
 
 
 def read_device_alerts(spark: SparkSession, target: str) -> DataFrame:
     """The stored alerts: every first use but that of a user's earliest device."""
-    return known_device_table(spark, target).read().where(F.col("known_devices") > 0)
+    return known_device_table(spark, target).read().where(F.col("known_devices") > 0).drop("noticed_in")
 
 
 def run_new_device_alerts(feed: DataFrame, target: str, poll_seconds: float | None = None) -> DataFrame:
     """Alert when a known user pays from a new device.
 
-    Devices are never forgotten. An alert is written again only if a message that was overtaken corrects it.
+    Devices are never forgotten: Spark's state holds one small row per pair and per user. Stored alerts are
+    read, and written again, only if a first use arrives after later ones and so changes their count.
     """
     spark = feed.sparkSession
     table = known_device_table(spark, target)
 
-    def handle(arrived: DataFrame, number: int) -> None:
-        known = earlier_rows(table, number, arrived, ["user_id"])
-        uses = known.drop("known_devices").unionByName(arrived)
-        with cached(first_per_key(uses, table.keys, ["message_id"])) as firsts:
-            by_user = SplitWindow.fit(firsts, ["user_id"], ["message_id"])
-            counted = by_user.preceding(firsts, sums={"known_devices": F.lit(1)})
-            table.append(counted.join(known, [*table.keys, "message_id", "known_devices"], "left_anti"), number)
+    def handle(touched: DataFrame, number: int) -> None:
+        with cached(touched):
+            changed = touched.where(F.isnotnull("device_id") & F.col("changed")).drop("changed", "devices")
+            (lowest,) = changed.agg(F.min("message_id")).first()
+            later = table.read(F.col("noticed_in") >= lowest, before=number, matching=changed.select("user_id"))
+            uses = later.drop("known_devices").where(F.col("message_id") >= lowest).unionByName(changed)
+            newest_first = SplitWindow.fit(uses, ["user_id"], [F.bitwise_not("message_id")])
+            placed = newest_first.row_number(first_per_key(uses, _PAIR, ["message_id"]), "from_last")
+            totals = touched.where(F.isnull("device_id")).select("user_id", "devices")
+            counted = lookup(placed, totals, ["user_id"]).withColumn("known_devices", F.expr("devices - from_last"))
+            table.append(counted.join(later, [*_PAIR, "message_id", "known_devices"], "left_anti"), number)
 
-    uses = feed.dropna(subset=list(table.keys)).select(*table.keys, "message_id", "transaction_id")
-    run_streams(spark, target, poll_seconds, {"devices": each_batch(uses, handle)})
+    run_streams(spark, target, poll_seconds, {"devices": each_batch(_first_uses_and_totals(feed), handle)})
     return read_device_alerts(spark, target)
+
+
+def _first_uses_and_totals(feed: DataFrame) -> DataFrame:
+    """Each pair's first use, and whether this micro-batch ``changed`` it; under a null device, a user's total.
+
+    A stream can have only one aggregate, so both kinds of row share it.
+    """
+    # The current time is that of the micro-batch, and is the same when the micro-batch is replayed.
+    uses = feed.dropna(subset=_PAIR).select(*_PAIR, "message_id", "transaction_id", F.current_timestamp().alias("seen"))
+    new_pairs = first_arrivals(uses, _PAIR, "message_id").select("user_id", F.lit(1).alias("devices"))
+    for_pair_and_user = uses.withColumn("device_id", F.explode(F.array("device_id", F.lit(None))))
+    first = F.min(F.struct("message_id", "seen", "transaction_id"))
+    return (
+        for_pair_and_user.unionByName(new_pairs, allowMissingColumns=True)
+        .groupBy(*_PAIR)
+        .agg(
+            first["message_id"].alias("message_id"),
+            first["transaction_id"].alias("transaction_id"),
+            (first["seen"] == F.max("seen")).alias("changed"),
+            F.min(F.struct("seen", "message_id"))["message_id"].alias("noticed_in"),
+            F.sum("devices").alias("devices"),
+        )
+    )

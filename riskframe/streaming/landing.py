@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.joins import lookup
 from riskframe.operators.screening import ALERT_AMOUNT
-from riskframe.session import run_together
 from riskframe.sinks.tables import StoredTable
 from riskframe.sources.csv_files import file_records, parse_by_header, refused_files
 from riskframe.sources.tables import on_all_cores
 from riskframe.sources.watched_folder import WatchedFolder
-from riskframe.streaming.runtime import cached, each_batch, earlier_rows, run_streams
+from riskframe.streaming.runtime import cached, each_batch, first_arrivals, run_streams
 
 
 def failed_file_table(spark: SparkSession, target: str) -> StoredTable:
@@ -59,40 +58,34 @@ def run_file_reports(
 
 
 def read_ingested_records(spark: SparkSession, target: str) -> DataFrame:
-    """The records that ``run_file_ingest`` has stored."""
-    displaced = _counted_files(spark, target).read().select(F.col("displaces").alias("file_id"))
-    return lookup(_record_table(spark, target).read(), displaced, ["file_id"], "left_anti")
+    """The records that ``run_file_ingest`` has stored, each under the lowest ``file_id`` among its file's copies."""
+    records = lookup(_record_table(spark, target).read(), _resent_files(spark, target).read(), ["digest"])
+    return records.withColumn("file_id", F.least("file_id", "lowest_id")).drop("digest", "lowest_id")
 
 
 def run_file_ingest(files: DataFrame, target: str, poll_seconds: float | None = None) -> DataFrame:
     """Load the records of arriving files, each file once even if it is sent again.
 
     Files with the same name and text are copies, of which the lowest ``file_id`` counts whenever it comes.
-    They are told apart by a SHA-256 digest, so no text has to be kept for that.
+    Spark's state remembers each file by a SHA-256 digest, so no text is kept and no stored row is read for that.
     """
-    spark, same_file = files.sparkSession, ["file_name", "digest"]
-    counted_files = _counted_files(spark, target)
-
-    def handle(arrived: DataFrame, number: int) -> None:
-        digests = arrived.groupBy("file_name", F.sha2("csv_text", 256).alias("digest"))
-        firsts = digests.agg(F.min("file_id").alias("file_id"))
-        earlier = earlier_rows(counted_files, number, firsts, same_file)
-        rivals = earlier.groupBy(*same_file).agg(F.min("file_id").alias("displaces"))
-        wins = F.isnull("displaces") | (F.col("file_id") < F.col("displaces"))
-        counted = counted_files.append(firsts.join(rivals, same_file, "left").where(wins), number)
+    spark = files.sparkSession
+    digest = F.sha2(F.concat(F.sha2("csv_text", 256), "file_name"), 256)
+    known = files.drop("arrived_at").withColumn("digest", digest)
+    copies = known.groupBy("digest").agg(F.min("file_id").alias("lowest_id"), F.count("*").alias("copies"))
 
+    def load(arrived: DataFrame, number: int) -> None:
         fields = "transaction_id STRING, merchant STRING, timestamp STRING, amount DOUBLE"
-        to_load = on_all_cores(arrived).join(counted, "file_id", "left_semi")
-        with cached(parse_by_header(to_load, fields)) as parsed:
-            records = file_records(parsed).withColumnRenamed("timestamp", "txn_time")
-            failed = refused_files(parsed).hint("rebalance")
-            run_together(
-                spark,
-                partial(_record_table(spark, target).append, records, number),
-                partial(failed_file_table(spark, target).append, failed, number),
-            )
-
-    run_streams(spark, target, poll_seconds, {"ingest": each_batch(files.drop("arrived_at"), handle)})
+        with cached(parse_by_header(arrived, fields)) as parsed:
+            records = file_records(parsed, "digest").withColumnRenamed("timestamp", "txn_time")
+            _record_table(spark, target).append(records, number)
+            failed_file_table(spark, target).append(refused_files(parsed).hint("rebalance"), number)
+
+    writers = {
+        "records": each_batch(first_arrivals(known, ["digest"], "file_id"), load),
+        "resent": each_batch(copies.where(F.col("copies") > 1), _resent_files(spark, target).append),
+    }
+    run_streams(spark, target, poll_seconds, writers)
     return read_ingested_records(spark, target)
 
 
@@ -112,21 +105,21 @@ def watch_folder(
     ``TimeoutError`` whenever no file arrives within ``wait_seconds``.
     """
     watched = WatchedFolder(spark, folder, f"{target}/arrivals", f"{target}/archive")
-    files = watched.wait_for_files(poll_seconds, wait_seconds)
     while True:
-        watched.record(files)
+        watched.wait_for_work(poll_seconds, wait_seconds)
+        number = watched.claim()
         result = job(watched.stream(), target)
-        watched.move_to_archive(files)
-        files = watched.wait_for_files(poll_seconds, wait_seconds) if keep_watching else watched.waiting()
-        if not files:
+        watched.finish(number)
+        if not keep_watching and not watched.has_work():
             return result
 
 
-def _counted_files(spark: SparkSession, target: str) -> StoredTable:
-    schema = "file_name STRING, digest STRING, file_id BIGINT, displaces BIGINT"
-    return StoredTable(spark, f"{target}/counted_files", schema)
+def _resent_files(spark: SparkSession, target: str) -> StoredTable:
+    return StoredTable(spark, f"{target}/resent_files", "digest STRING, lowest_id BIGINT", keys=["digest"])
 
 
 def _record_table(spark: SparkSession, target: str) -> StoredTable:
-    schema = "file_id BIGINT, record_no INT, transaction_id STRING, merchant STRING, txn_time STRING, amount DOUBLE"
+    schema = """
+        file_id BIGINT, record_no INT, transaction_id STRING, merchant STRING, txn_time STRING, amount DOUBLE,
+        digest STRING"""
     return StoredTable(spark, f"{target}/records", schema)

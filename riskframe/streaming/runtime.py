@@ -3,8 +3,9 @@
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -19,6 +20,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+MAX_RANGES = 128
+
+_MAX_BUCKETS = 10_000
 _STARTING = threading.Lock()
 
 
@@ -52,29 +56,58 @@ def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], object]) ->
     return stream.writeStream.outputMode("update").foreachBatch(handle)
 
 
-def earlier_rows(
-    table: StoredTable, number: int, touched: DataFrame, keys: Sequence[str], along: str | None = None
-) -> DataFrame:
+def touched_ranges(rows: DataFrame, column: str) -> list[tuple[int, int]]:
+    """At most ``MAX_RANGES`` ranges that cover an integer column's values and leave out its widest gaps.
+
+    A late row thus adds a narrow range of its own, not all the history between it and the others.
+    """
+    for bits in range(8, 64, 8):
+        bounds = rows.groupBy(F.shiftright(column, bits)).agg(F.min(column).alias("low"), F.max(column).alias("high"))
+        buckets = sorted(bounds.select("low", "high").dropna().take(_MAX_BUCKETS + 1))
+        if len(buckets) <= _MAX_BUCKETS:
+            break
+    by_gap = sorted(range(1, len(buckets)), key=lambda place: buckets[place - 1].high - buckets[place].low)
+    cuts = [0, *sorted(by_gap[: MAX_RANGES - 1]), len(buckets)] if buckets else []
+    return [(buckets[start].low, buckets[end - 1].high) for start, end in pairwise(cuts)]
+
+
+def overlaps(ranges: Sequence[tuple[int, int]], start: str, end: str | None = None, reach: int = 0) -> Column:
+    """Whether a value, or the span from ``start`` to ``end``, comes within ``reach`` of one of the ranges."""
+    tests = [f"{start} <= {high + reach} AND {end or start} >= {low - reach}" for low, high in ranges]
+    return F.expr(" OR ".join(tests) or "false")
+
+
+def earlier_rows(table: StoredTable, number: int, touched: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What the micro-batches before ``number`` stored for the keys that occur in ``touched``.
 
-    ``along`` names a key that grows with time. Only the files whose range of it overlaps are read.
+    The table must be sorted by one of the keys, an integer that grows with time. Only the pages that overlap
+    the touched ranges of it are read.
     """
     if number == 0:
         return table.read(before=0)
-    in_range = F.col(along).between(*touched.agg(F.min(along), F.max(along)).first()) if along else None
+    in_range = overlaps(touched_ranges(touched, table.sorted_by), table.sorted_by)
     return table.read(in_range, before=number, matching=touched.select(*keys))
 
 
 def store_unseen(table: StoredTable, messages: DataFrame, number: int) -> DataFrame:
     """Store and return the messages that the table does not hold yet, each once.
 
-    Message ids grow with time, so only the files that a redelivery could stem from are searched. This
-    remembers every message for ever without keeping any state.
+    Only the pages that a redelivery could stem from are searched. This remembers every message for ever
+    without keeping any state.
     """
-    seen = earlier_rows(table, number, messages, ["message_id"], along="message_id")
+    seen = earlier_rows(table, number, messages, sorted({"message_id", table.sorted_by}))
     return table.append(messages.distinct().join(seen, "message_id", "left_anti"), number)
 
 
+def first_arrivals(stream: DataFrame, keys: Sequence[str], spread_by: str, lanes: int = 64) -> DataFrame:
+    """One row per key of a stream, from the first micro-batch that has any. Spark's state keeps the keys.
+
+    A stream's deduplication reduces nothing before its shuffle, so a key's rows are first dealt into lanes.
+    """
+    dealt = stream.withColumn("_lane", F.pmod(F.xxhash64(spread_by), F.lit(lanes)))
+    return dealt.dropDuplicates([*keys, "_lane"]).dropDuplicates(list(keys)).drop("_lane")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that one micro-batch uses several times."""

@@ -1,8 +1,8 @@
 """Screening payments as they arrive.
 
 A late row here changes results that were already stored, which Spark's chained stateful operators cannot
-do. Each micro-batch instead recomputes the groups that it touches from the few stored files that can hold
-them. No row is ever too late, and there is no state to outgrow.
+do. Each micro-batch instead recomputes the groups that it touches from the few stored pages that can hold
+them. No row is ever too late.
 """
 
 from functools import partial
@@ -46,7 +46,7 @@ def run_tiered_screening(
 ) -> DataFrame:
     """Screen each batch of the feed and keep its tier summary current, even if its rows arrive apart."""
     spark = feed.sparkSession
-    payments = StoredTable(spark, f"{target}/payments", _PAYMENT)
+    payments = StoredTable(spark, f"{target}/payments", _PAYMENT, sorted_by="batch_id")
     summaries = batch_summary_table(spark, target)
 
     def handle(arrived: DataFrame, number: int) -> None:
@@ -56,7 +56,7 @@ def run_tiered_screening(
             partial(payments.append, usable, number),
             partial(ignored_table(spark, target).append, ignored.hint("rebalance"), number),
         )
-        batches = earlier_rows(payments, number, new, ["batch_id"], along="batch_id").unionByName(new)
+        batches = earlier_rows(payments, number, new, ["batch_id"]).unionByName(new)
         kept = latest_per_key(batches, ["transaction_id", "batch_id"], ["message_id"])
         summaries.append(tier_summary(screen(kept, policy), by=["batch_id"]), number)
 
@@ -75,20 +75,23 @@ def high_risk_table(spark: SparkSession, target: str) -> StoredTable:
 def run_high_risk_upsert(
     feed: DataFrame, target: str, policy: ScreeningPolicy = DEFAULT_POLICY, poll_seconds: float | None = None
 ) -> DataFrame:
-    """Upsert high-risk payments as they arrive. A newer version that is not high-risk changes nothing."""
+    """Upsert high-risk payments as they arrive. A newer version that is not high-risk changes nothing.
+
+    Spark's state holds each one's newest version, so the stored table is never searched.
+    """
     spark = feed.sparkSession
     table = high_risk_table(spark, target)
+    usable, ignored = SCORABLE_PAYMENT.split(feed)
+    high_risk = with_scores(usable, policy).where("is_high_risk").select(*table.schema.names)
 
-    def handle(arrived: DataFrame, number: int) -> None:
-        usable, ignored = SCORABLE_PAYMENT.split(arrived)
-        run_together(
-            spark,
-            partial(table.upsert_newest, with_scores(usable, policy).where("is_high_risk"), ["message_id"], number),
-            partial(ignored_table(spark, target).append, ignored.hint("rebalance"), number),
-        )
+    def set_aside(arrived: DataFrame, number: int) -> None:
+        ignored_table(spark, target).append(arrived.hint("rebalance"), number)
 
-    payments = feed.select("message_id", "batch_id", "transaction_id", "amount", "merchant", "txn_time")
-    run_streams(spark, target, poll_seconds, {"upsert": each_batch(payments, handle)})
+    writers = {
+        "newest": each_batch(latest_per_key(high_risk, table.keys, ["message_id"]), table.append),
+        "ignored": each_batch(ignored, set_aside),
+    }
+    run_streams(spark, target, poll_seconds, writers)
     return table.read()
 
 
@@ -113,8 +116,9 @@ def run_check_timeouts(
     spark, keys = feed.sparkSession, ["transaction_id", "slot"]
     large = feed.where(F.isnotnull("transaction_id") & (F.col("amount") > amount_above))
     large = checks.with_time_slot(large.select("message_id", "transaction_id", "received_at"), within_seconds)
-    payments = StoredTable(spark, f"{target}/payments", large.schema)
-    answers = StoredTable(spark, f"{target}/answers", checks.answer_slots(results, within_seconds).schema)
+    payments = StoredTable(spark, f"{target}/payments", large.schema, sorted_by="slot")
+    slots = checks.answer_slots(results, within_seconds)
+    answers = StoredTable(spark, f"{target}/answers", slots.schema, sorted_by="slot")
     decisions = decision_table(spark, target)
 
     def handle(arrived: DataFrame, number: int) -> None:
@@ -124,8 +128,8 @@ def run_check_timeouts(
             partial(answers.append, checks.answer_slots(arrived, within_seconds), number),
         )
         touched = new_payments.select(*keys).union(new_answers.select(*keys))
-        waiting = earlier_rows(payments, number, touched, keys, along="slot").unionByName(new_payments)
-        known = earlier_rows(answers, number, touched, keys, along="slot").unionByName(new_answers)
+        waiting = earlier_rows(payments, number, touched, keys).unionByName(new_payments)
+        known = earlier_rows(answers, number, touched, keys).unionByName(new_answers)
         decisions.append(checks.timely_decisions(waiting.distinct(), known, within_seconds), number)
 
     both = large.unionByName(results.drop("result_id"), allowMissingColumns=True)
@@ -136,7 +140,7 @@ def run_check_timeouts(
 def blocked_user_alert_table(spark: SparkSession, target: str) -> StoredTable:
     """One alert for each message of a blocked user."""
     schema = "message_id BIGINT, transaction_id STRING, user_id STRING, amount INT, user_risk DECIMAL(3,2)"
-    return StoredTable(spark, f"{target}/alerts", schema)
+    return StoredTable(spark, f"{target}/alerts", schema, sorted_by="message_id")
 
 
 def run_blocked_user_alerts(

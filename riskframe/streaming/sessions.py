@@ -9,21 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.numbers import sum_or_zero
-from riskframe.functions.times import seconds, time_literal
+from riskframe.functions.times import epoch_seconds, seconds
 from riskframe.operators.feed import LATE_AFTER_SECONDS, with_paid_at
 from riskframe.operators.joins import lookup
 from riskframe.operators.ordered import SplitWindow
 from riskframe.sinks.tables import StoredTable
-from riskframe.streaming.runtime import each_batch, run_streams, store_unseen
+from riskframe.streaming.runtime import each_batch, overlaps, run_streams, store_unseen, touched_ranges
 
 _KEY = ["user_id", "session_start"]
-_SPAN = "user_id STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, messages BIGINT, total_amount BIGINT"
+# Spark pushes no filter on a time without a zone down to Parquet, so spans are also kept as seconds.
+_SPAN = """
+    user_id STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, messages BIGINT, total_amount BIGINT,
+    start_second BIGINT, end_second BIGINT"""
 _PART = f"{_SPAN}, merchant STRING, message_id BIGINT"
 
 
 def read_sessions(spark: SparkSession, target: str) -> DataFrame:
     """The sessions that ``run_user_sessions`` has stored, open ones included."""
-    return _session_table(spark, target).read().where(F.col("messages") > 0).drop("written_by")
+    stored = _session_table(spark, target).read()
+    return stored.where(F.col("messages") > 0).drop("written_by", "start_second", "end_second")
 
 
 def run_user_sessions(
@@ -35,15 +39,15 @@ def run_user_sessions(
 ) -> DataFrame:
     """Group each user's timely messages into sessions, which end at a pause longer than ``gap_seconds``."""
     spark = feed.sparkSession
-    messages = StoredTable(spark, f"{target}/messages", _PART)
-    parts = StoredTable(spark, f"{target}/session_parts", f"{_PART}, written_by BIGINT")
+    messages = StoredTable(spark, f"{target}/messages", _PART, sorted_by="message_id")
+    parts = StoredTable(spark, f"{target}/session_parts", f"{_PART}, written_by BIGINT", sorted_by="start_second")
     sessions = _session_table(spark, target)
 
     def handle(arrived: DataFrame, number: int) -> None:
         new = store_unseen(messages, arrived, number)
         reopened = _reopened_parts(sessions, parts, new, number, gap_seconds)
         merged = _merge_parts(reopened.unionByName(new), gap_seconds)
-        stored = parts.append(merged.withColumn("written_by", F.lit(number)), number)
+        stored = parts.append(_with_seconds(merged).withColumn("written_by", F.lit(number)), number)
         # A reopened session that now has an earlier start gets a row without messages, which retires it.
         restated = stored.unionByName(reopened.select(*_KEY, "session_end"), allowMissingColumns=True)
         totals = restated.groupBy(*_KEY).agg(
@@ -52,7 +56,7 @@ def run_user_sessions(
             sum_or_zero("total_amount").alias("total_amount"),
             F.count("merchant").alias("merchant_count"),
         )
-        sessions.append(totals.withColumn("written_by", F.lit(number)), number)
+        sessions.append(_with_seconds(totals).withColumn("written_by", F.lit(number)), number)
 
     is_timely = F.col("received_at") - F.col("paid_at") <= seconds(late_after)
     timely = with_paid_at(feed).where(F.isnotnull("user_id") & is_timely)
@@ -65,26 +69,27 @@ def run_user_sessions(
         "merchant",
         "message_id",
     )
-    run_streams(spark, target, poll_seconds, {"sessions": each_batch(as_parts, handle)})
+    run_streams(spark, target, poll_seconds, {"sessions": each_batch(_with_seconds(as_parts), handle)})
     return read_sessions(spark, target)
 
 
 def _session_table(spark: SparkSession, target: str) -> StoredTable:
-    return StoredTable(spark, f"{target}/sessions", f"{_SPAN}, merchant_count BIGINT, written_by BIGINT", keys=_KEY)
+    schema = f"{_SPAN}, merchant_count BIGINT, written_by BIGINT"
+    return StoredTable(spark, f"{target}/sessions", schema, keys=_KEY, sorted_by="start_second")
+
+
+def _with_seconds(spans: DataFrame) -> DataFrame:
+    return spans.withColumns({f"{end}_second": epoch_seconds(F.col(f"session_{end}")) for end in ("start", "end")})
 
 
 def _reopened_parts(sessions: StoredTable, parts: StoredTable, new: DataFrame, number: int, gap: int) -> DataFrame:
     """The parts of the stored sessions that new messages may extend, each spanning its whole session."""
-    nothing = new.limit(0)
-    if number == 0 or new.isEmpty():
-        return nothing
-    (earliest,) = new.agg(F.min("session_start")).first()
-    is_recent = F.col("session_end") >= time_literal(earliest) - seconds(gap)
-    reached = sessions.read(is_recent, before=number, matching=new.select("user_id")).where(F.col("messages") > 0)
-    (oldest_write,) = reached.agg(F.min("written_by")).first()
-    if oldest_write is None:
-        return nothing
-    candidates = parts.read(F.col("written_by") >= oldest_write, before=number).drop("session_end")
+    if number == 0:
+        return new.limit(0)
+    is_near = overlaps(touched_ranges(new, "start_second"), "start_second", "end_second", reach=gap)
+    reached = sessions.read(is_near, before=number, matching=new.select("user_id")).where(F.col("messages") > 0)
+    starts, writes = (overlaps(touched_ranges(reached, name), name) for name in ("start_second", "written_by"))
+    candidates = parts.read(starts & writes, before=number).drop("session_end")
     version = [*_KEY, "written_by"]
     return lookup(candidates, reached.select(*version, "session_end"), version, "inner").drop("written_by")
 

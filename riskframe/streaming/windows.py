@@ -9,23 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskframe.functions.numbers import sum_or_zero
-from riskframe.functions.times import from_instant, hour_start, seconds, time_literal, to_instant
+from riskframe.functions.times import epoch_seconds, hour_start
 from riskframe.operators.feed import LATE_AFTER_SECONDS, timing_problem, with_paid_at
 from riskframe.operators.quality import fails_check
 from riskframe.operators.screening import DEFAULT_POLICY, VERIFY_FROM
 from riskframe.schemas import TABLES
 from riskframe.sinks.tables import StoredTable
-from riskframe.streaming.runtime import each_batch, run_streams, store_unseen
+from riskframe.streaming.runtime import each_batch, overlaps, run_streams, store_unseen, touched_ranges
 
 
 @dataclass(frozen=True)
 class WindowTotals:
     """The distinct messages and their amounts per ``key`` and window of the ``clock`` column.
 
-    There are two ways to keep them. With a ``horizon``, such as ``"2 days"``, they live in Spark's state
-    behind a watermark: that suits frequent, small micro-batches, but drops what is later than the horizon.
-    Without one, state would grow for ever, so the messages are stored instead and each micro-batch recounts
-    the windows that it touches. Then no message is ever too late.
+    No message is ever too late, so no watermark could ever close a window. The messages are stored in order of
+    time instead, and each micro-batch recounts the windows that it touches.
     """
 
     key: str
@@ -33,26 +31,18 @@ class WindowTotals:
     length_seconds: int
     slide_seconds: int
 
-    def writer(
-        self, feed: DataFrame, target: str, horizon: str | None, publish: Callable[[DataFrame, int], object]
-    ) -> DataStreamWriter:
+    def writer(self, feed: DataFrame, target: str, publish: Callable[[DataFrame, int], object]) -> DataStreamWriter:
         """Pass the new totals of each micro-batch's windows, and its number, to ``publish``."""
-        messages = feed.select("message_id", self.key, "amount", F.col(self.clock).alias("at"))
-        if horizon:
-            watermarked = messages.withColumn("at", to_instant(F.col("at"))).withWatermark("at", horizon)
-            totals = self._totals(watermarked.dropDuplicates(["message_id", "at"]))
-            return each_batch(totals.withColumn("window_start", from_instant(F.col("window_start"))), publish)
-
-        log = StoredTable(feed.sparkSession, f"{target}/messages", messages.schema)
+        at = F.col(self.clock)
+        messages = feed.select("message_id", self.key, "amount", at.alias("at"), epoch_seconds(at).alias("second"))
+        log = StoredTable(feed.sparkSession, f"{target}/messages", messages.schema, sorted_by="second")
         return each_batch(messages, lambda arrived, number: publish(self._recount(log, arrived, number), number))
 
     def _recount(self, log: StoredTable, arrived: DataFrame, number: int) -> DataFrame:
         new = store_unseen(log, arrived, number)
-        if number == 0 or new.isEmpty():
+        if number == 0:
             return self._totals(new)
-        first, last = map(time_literal, new.agg(F.min("at"), F.max("at")).first())
-        reach = seconds(self.length_seconds)
-        is_near = F.col("at").between(first - reach, last + reach)
+        is_near = overlaps(touched_ranges(new, "second"), "second", reach=self.length_seconds)
         earlier = log.read(is_near, before=number, matching=new.select(self.key))
         both = earlier.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
         return self._totals(both, F.max("is_new").alias("touched")).where("touched").drop("touched")
@@ -75,7 +65,8 @@ def merchant_hour_table(spark: SparkSession, target: str) -> StoredTable:
 
 def untimely_table(spark: SparkSession, target: str) -> StoredTable:
     """The messages that belong to no hour, with the ``reason``: ``late`` or ``no_time``."""
-    return StoredTable(spark, f"{target}/untimely", f"{TABLES['card_transactions']}, reason STRING")
+    schema = f"{TABLES['card_transactions']}, reason STRING"
+    return StoredTable(spark, f"{target}/untimely", schema, sorted_by="message_id")
 
 
 def run_merchant_velocity(
@@ -83,13 +74,12 @@ def run_merchant_velocity(
     target: str,
     above: int = DEFAULT_POLICY.velocity_above,
     late_after: int = LATE_AFTER_SECONDS,
-    horizon: str | None = None,
     poll_seconds: float | None = None,
 ) -> DataFrame:
     """Count each merchant's messages per hour of the terminal's time and flag the busy hours.
 
     A message is late by its own two times, not by when the job happens to see it, so the result does not
-    depend on the order of arrival. See ``WindowTotals`` for ``horizon``; a target keeps the way it began with.
+    depend on the order of arrival.
     """
     spark = feed.sparkSession
     table = merchant_hour_table(spark, target)
@@ -100,7 +90,7 @@ def run_merchant_velocity(
         table.append(hours.withColumn("velocity_flag", F.col("messages") > above), number)
 
     writers = {
-        "hours": WindowTotals("merchant", "paid_at", 3600, 3600).writer(timely, target, horizon, publish),
+        "hours": WindowTotals("merchant", "paid_at", 3600, 3600).writer(timely, target, publish),
         "untimely": each_batch(untimely, partial(store_unseen, untimely_table(spark, target))),
     }
     run_streams(spark, target, poll_seconds, writers)
@@ -114,16 +104,11 @@ def spend_alert_table(spark: SparkSession, target: str) -> StoredTable:
 
 
 def run_sliding_spend(
-    feed: DataFrame,
-    target: str,
-    limit: int = VERIFY_FROM,
-    horizon: str | None = None,
-    poll_seconds: float | None = None,
+    feed: DataFrame, target: str, limit: int = VERIFY_FROM, poll_seconds: float | None = None
 ) -> DataFrame:
     """Alert when two or more of a user's payments reach the limit within an hour that starts on a quarter.
 
-    Only positive amounts count, so an alert can grow but is never withdrawn. See ``WindowTotals`` for
-    ``horizon``; a target keeps the way it began with.
+    Only positive amounts count, so an alert can grow but is never withdrawn.
     """
     table = spend_alert_table(feed.sparkSession, target)
     spending = feed.where(F.isnotnull("user_id") & (F.col("amount") > 0))
@@ -131,7 +116,7 @@ def run_sliding_spend(
     def publish(hours: DataFrame, number: int) -> None:
         table.append(hours.where((F.col("messages") >= 2) & (F.col("total_amount") >= limit)), number)
 
-    alerts = WindowTotals("user_id", "received_at", 3600, 900).writer(spending, target, horizon, publish)
+    alerts = WindowTotals("user_id", "received_at", 3600, 900).writer(spending, target, publish)
     run_streams(feed.sparkSession, target, poll_seconds, {"alerts": alerts})
     return table.read()
 

@@ -1,7 +1,9 @@
 """Helpers for building small tables and for comparing results with DuckDB."""
 
+import json
 import math
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -49,6 +51,26 @@ def failing(rows):
     return rows.repartition(1).where(F.assert_true(F.rand() < 0, "made-up failure").isNull())
 
 
+def rows_read(spark, action):
+    """How many rows the tasks of an action scan, by an event log of its own. Nothing else may run meanwhile."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), plain
+        )
+        log.start()
+        context.addSparkListener(log)
+        try:
+            action()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_text().splitlines())
+        return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+
+
 def duckdb_over(data_dir):
     """A DuckDB connection with a view of each input table in a folder."""
     connection = duckdb.connect()

@@ -64,7 +64,7 @@ def test_time_functions_ignore_the_session_zone(spark, zone):
     moment = datetime(2025, 3, 9, 2, 30, 0, 999_999)
 
     def derived(value):
-        there_and_back = times.from_instant(times.to_instant(value))
+        there_and_back = times.from_instant(F.concat(value.cast("string"), F.lit("Z")).cast("timestamp"))
         labels = times.time_labels(value)
         return F.struct(there_and_back, times.hour_start(value), labels["weekday_name"], labels["run_stamp"])
 

@@ -5,15 +5,18 @@ import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from riskframe.queries import streams
+from riskframe.session import temporary_settings
 from riskframe.streaming import screening, windows
+from riskframe.streaming.runtime import MAX_RANGES, overlaps, touched_ranges
 from tests.exact_queries import EXACT_QUERIES
-from tests.support import add_file, assert_matches_sql, rows_of, stored_rows
+from tests.support import add_file, assert_matches_sql, frame, rows_of, rows_read, stored_rows
 
 STREAMS = [query for query in EXACT_QUERIES if query.__module__ == streams.__name__]
 NOON = datetime(2025, 3, 3, 12)
@@ -117,17 +120,43 @@ def test_untimely_and_unusable_messages_are_set_aside(spark, tmp_path):
     assert rows_of(screening.ignored_table(spark, upserts).read(), "reason") == [("not_null: amount",)] * 2
 
 
-@pytest.mark.parametrize("query", [streams.stream_merchant_velocity, streams.stream_user_sliding_spend])
-def test_windows_behind_a_watermark_have_the_same_totals(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir, horizon="100 days"), awkward_dir, EXACT_QUERIES[query])
-
-
-def test_a_horizon_drops_only_what_comes_later_than_it(spark, tmp_path, target):
+def test_a_message_counts_however_late_it_comes(spark, tmp_path, target):
     day = 24 * 3600
-    for arrivals in ([message(1, 10 * day)], [message(2, 0), message(3, 9 * day), message(1, 10 * day)]):
+    for arrivals in ([message(1, 1000 * day)], [message(2, 0), message(3, 9 * day), message(1, 1000 * day)]):
         add_file(tmp_path, "card_transactions", arrivals)
-        hours = streams.stream_merchant_velocity(spark, str(tmp_path), target, horizon="2 days")
-    assert rows_of(hours, "window_start", "messages") == [(NOON + timedelta(days), 1) for days in (9, 10)]
+        hours = streams.stream_merchant_velocity(spark, str(tmp_path), target)
+    assert rows_of(hours, "window_start", "messages") == [(NOON + timedelta(days), 1) for days in (0, 9, 1000)]
+
+
+def test_touched_ranges_are_few_and_cover_any_values(spark):
+    values = [-(2**63), 5, 6, 2**63 - 1, *range(10**6, 10**12, 10**7)]
+    ranges = touched_ranges(frame(spark, "id BIGINT", [(None,), *zip(values)]), "id")
+    assert len(ranges) == MAX_RANGES and ranges[0] == (-(2**63), -(2**63))
+    assert frame(spark, "id BIGINT", zip(values)).where(~overlaps(ranges, "id")).isEmpty()
+
+
+def deliver_numbered(folder, numbers):
+    """A large payment every ten seconds, each with an answer and a landed file."""
+    feed = [message(n, 10 * n, batch_id=n // 20, user_id=f"USER{n % 200}", device_id=str(n), amount=6000) for n in numbers]
+    add_file(folder, "card_transactions", feed)
+    add_file(folder, "check_results", [(n, f"T{n}", "amount", "pass", NOON + timedelta(seconds=10 * n)) for n in numbers])
+    add_file(folder, "landing_files", [(n, "a.csv", NOON, f"amount\n{n}") for n in numbers])
+
+
+def test_a_small_batch_with_a_very_old_row_reads_little_of_a_long_history(spark, tmp_path):
+    def run(query):
+        query(spark, str(tmp_path / "data"), str(tmp_path / query.__name__))
+
+    history = 60_000
+    blocked = [{"id": n, "user_id": f"API_USER_{n}", "status": "blocked"} for n in range(200)]
+    add_file(tmp_path / "data", "user_risk_store", blocked)
+    deliver_numbered(tmp_path / "data", range(history))
+    with_history = set(STREAMS) - {streams.landing_file_watch_job, streams.stream_quality_monitor}
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "1"}), ThreadPoolExecutor(4) as pool:
+        list(pool.map(run, with_history))
+        deliver_numbered(tmp_path / "data", [0, *range(history, history + 100)])
+        costs = {query.__name__: rows_read(spark, partial(run, query)) for query in with_history}
+    assert all(101 <= rows < history / 5 for rows in costs.values()), costs
 
 
 def test_a_polling_job_keeps_its_table_current_until_stopped(spark, tmp_path, target):
