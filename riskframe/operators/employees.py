@@ -7,7 +7,7 @@ from riskframe.functions.arrays import first_label
 from riskframe.operators.merge import upsert
 from riskframe.operators.ordered import SplitWindow
 from riskframe.schemas import TABLES
-from riskframe.sources.csv_files import parse_by_position
+from riskframe.sources.csv_files import file_records, parse_by_position
 
 # The columns that a download changes for a known employee. The company stays as first stored.
 UPDATED_COLUMNS = ("employee_markme", "description", "leave_days")
@@ -23,6 +23,24 @@ def merge_employees(employees: DataFrame, records: DataFrame) -> DataFrame:
     return upsert(employees, records, ["serial_number"], UPDATED_COLUMNS, order_by=["file_id"])
 
 
+def merge_effects(employees: DataFrame, parsed: DataFrame) -> DataFrame:
+    """What merging parsed downloads into the staff list does: how many employees each inserts and updates.
+
+    An update counts even if it changes nothing. A rejected file has no counts.
+    """
+    first_mentions = file_records(parsed).groupBy("serial_number").agg(F.min("file_id").alias("file_id"))
+    new = first_mentions.join(employees, "serial_number", "left_anti").groupBy("file_id").count()
+    is_merged = F.isnull("reason")
+    inserted = F.when(is_merged, F.zeroifnull("count"))
+    files = parsed.select("file_id", "reason", F.array_size(F.array_distinct("records.serial_number")).alias("serials"))
+    return files.join(new, "file_id", "left").select(
+        "file_id",
+        F.when(is_merged, "merged").otherwise("rejected").alias("outcome"),
+        inserted.alias("inserted"),
+        (F.col("serials") - inserted).alias("updated"),
+    )
+
+
 def change_history(employees: DataFrame, records: DataFrame) -> DataFrame:
     """One row per version of each employee, with the files that started and ended it.
 

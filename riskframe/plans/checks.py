@@ -14,6 +14,8 @@ from riskframe.sinks.files import write_side_table, write_table
 from riskframe.sinks.tables import StoredTable
 from riskframe.sources.responses import parse_user_pages, unreadable_bodies, user_records
 
+CHECK_OUTCOMES = "check_outcomes"
+
 
 def run_check_outcomes(results: DataFrame, target: str) -> DataFrame:
     """Roll up each payment's checks. A check that delivered nothing fails without stopping the others.
@@ -22,7 +24,7 @@ def run_check_outcomes(results: DataFrame, target: str) -> DataFrame:
     ``audit_log``, the last also when the run fails.
     """
     spark = results.sparkSession
-    with audited(spark, f"{target}/audit_log", "check_outcomes"):
+    with audited(spark, target, CHECK_OUTCOMES):
         outcomes = write_table(checks.outcome_rollup(results), f"{target}/outcomes")
         reports = outcomes.where("report").select("transaction_id", "passed_count")
         alerts = outcomes.where("alert").select("transaction_id", "failed_checks")

@@ -6,33 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import sales
-from riskframe.operators.employees import change_history, merge_employees, parse_downloads
+from riskframe.operators.employees import change_history, merge_effects, merge_employees, parse_downloads
 from riskframe.operators.monitoring import side_by_side
 from riskframe.operators.screening import ALERT_AMOUNT
 from riskframe.schemas import TABLES
 from riskframe.session import run_together
 from riskframe.sinks.audit import audited
+from riskframe.sinks.catalog import publish
 from riskframe.sinks.files import write_side_table, write_table
 from riskframe.sinks.tables import StoredTable
 from riskframe.sources import csv_files
 from riskframe.sources.http import fetch
 
+EMPLOYEE_MERGE = "employee_merge"
+
 
 def employee_table(spark: SparkSession, target: str) -> StoredTable:
     """The accumulating staff list."""
     return StoredTable(spark, f"{target}/employees", TABLES["employees"], keys=["serial_number"])
 
 
-def run_employee_merge(files: DataFrame, target: str, seed: DataFrame | None = None) -> DataFrame:
+def run_employee_merge(
+    files: DataFrame, target: str, seed: DataFrame | None = None, name: str | None = None
+) -> DataFrame:
     """Merge staff downloads into ``employee_table`` in ``file_id`` order and return that table.
 
     The table starts from ``seed`` on the first run; after that, only the employees in the files are written.
     Also writes ``staging``, ``refused`` and a row in ``audit_log``. A failure is logged there and raised, and
-    loses no stored row.
+    loses no stored row. With a catalog ``name``, the table is published under it.
     """
     spark = files.sparkSession
     table = employee_table(spark, target)
-    with audited(spark, f"{target}/audit_log", "employee_merge"):
+    with audited(spark, target, EMPLOYEE_MERGE):
         staged, _ = run_together(
             spark,
             partial(write_table, parse_downloads(files), f"{target}/staging"),
@@ -45,29 +50,39 @@ def run_employee_merge(files: DataFrame, target: str, seed: DataFrame | None = N
             partial(table.append, merge_employees(mentioned, records)),
             partial(write_side_table, csv_files.refused_files(staged), f"{target}/refused"),
         )
+        if name:
+            publish(table, name)
     return table.read()
 
 
 def run_employee_folder_merge(
-    spark: SparkSession, folder: str, target: str, seed: DataFrame | None = None
+    spark: SparkSession, folder: str, target: str, seed: DataFrame | None = None, name: str | None = None
 ) -> DataFrame:
     """The daily run: ``run_employee_merge`` on a folder's CSV files, in the order of their names."""
-    return run_employee_merge(csv_files.read_whole_files(spark, folder), target, seed)
+    with audited(spark, target, EMPLOYEE_MERGE, only_failure=True):
+        files = csv_files.read_whole_files(spark, folder)
+    return run_employee_merge(files, target, seed, name)
 
 
 def run_employee_download_merge(
-    downloads: DataFrame, target: str, seed: DataFrame | None = None, **fetch_options
+    downloads: DataFrame, target: str, seed: DataFrame | None = None, name: str | None = None, **fetch_options
 ) -> DataFrame:
-    """Fetch staff files, given by ``file_id`` and ``url``, into ``downloads`` and merge them.
+    """Fetch staff files, given by ``file_id`` and ``url``, merge them and report what each one did.
 
-    If any cannot be fetched, nothing is merged: a missing day would change what the later ones mean.
+    Writes ``downloads``, ``failed_downloads``, ``report`` and what ``run_employee_merge`` does. If any file cannot
+    be fetched, that is raised and nothing is merged: a missing day would change what the later ones mean.
     """
-    fetched = write_table(fetch(downloads.select("url").distinct(), **fetch_options), f"{target}/downloads")
-    failure = fetched.where(~F.col("succeeded")).first()
-    if failure:
-        raise OSError(f"Could not download {failure.url}: status {failure.http_status}")
+    spark = downloads.sparkSession
+    with audited(spark, target, EMPLOYEE_MERGE, only_failure=True):
+        fetched = write_table(fetch(downloads.dropDuplicates(["url"]), **fetch_options), f"{target}/downloads")
+        failures = fetched.where(~F.col("succeeded")).select("url", "attempts", "http_status")
+        failure = write_side_table(failures, f"{target}/failed_downloads").first()
+        if failure:
+            raise OSError(f"Could not download {failure.url}: status {failure.http_status}")
+        before = employee_table(spark, target).create_if_absent(seed)
     texts = fetched.select("url", F.coalesce("body", F.lit("")).alias("csv_text"))
-    return run_employee_merge(downloads.join(texts, "url").select("file_id", "csv_text"), target, seed)
+    run_employee_merge(downloads.select("file_id", "url").join(texts, "url").drop("url"), target, name=name)
+    return write_table(merge_effects(before, spark.read.parquet(f"{target}/staging")), f"{target}/report")
 
 
 def run_employee_history(files: DataFrame, employees: DataFrame, target: str) -> DataFrame:

@@ -5,12 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.folders import output_folder
 from riskframe.operators import behaviour
 from riskframe.plans import checks
+from riskframe.sinks.audit import audited
 from riskframe.sources.tables import read_table, read_texts
 
 
 def check_outcome_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Roll up each payment's three outside checks into reports and alerts."""
-    return checks.run_check_outcomes(read_table(spark, data_dir, "check_results"), output_folder(spark, target))
+    folder = output_folder(spark, target)
+    with audited(spark, folder, checks.CHECK_OUTCOMES, only_failure=True):
+        results = read_table(spark, data_dir, "check_results")
+    return checks.run_check_outcomes(results, folder)
 
 
 def merge_check_results(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

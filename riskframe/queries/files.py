@@ -5,17 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.folders import output_folder
 from riskframe.operators.sales import clean_sales, product_ranking
 from riskframe.plans import files
+from riskframe.sinks.audit import audited
 from riskframe.sources.csv_files import header_layouts
 from riskframe.sources.tables import read_table, read_texts
 
 
-def employee_merge_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def employee_merge_job(spark: SparkSession, data_dir: str, target: str | None = None, **options) -> DataFrame:
     """Merge the daily staff downloads into the employee table.
 
     ``files.run_employee_folder_merge`` is the same job on a folder of CSV files.
     """
-    downloads, seed = read_texts(spark, data_dir, "employee_files"), read_table(spark, data_dir, "employees")
-    return files.run_employee_merge(downloads, output_folder(spark, target), seed)
+    folder = output_folder(spark, target)
+    with audited(spark, folder, files.EMPLOYEE_MERGE, only_failure=True):
+        downloads, seed = read_texts(spark, data_dir, "employee_files"), read_table(spark, data_dir, "employees")
+    return files.run_employee_merge(downloads, folder, seed, **options)
 
 
 def employee_change_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

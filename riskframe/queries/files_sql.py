@@ -56,6 +56,19 @@ MERGED_EMPLOYEES = f"""
     WINDOW states AS (PARTITION BY serial_number ORDER BY file_id NULLS FIRST)
     QUALIFY lead(file_id) OVER states IS NULL"""
 
+EFFECTS_OF_DOWNLOADS = f"""
+    WITH counted AS (
+        SELECT file_id, count(*) FILTER (is_first) AS new, count(*) FILTER (NOT is_first) AS known
+        FROM (SELECT file_id, row_number() OVER (PARTITION BY serial_number ORDER BY file_id NULLS FIRST) = 1
+                  AS is_first FROM {_EMPLOYEE_STATES})
+        GROUP BY file_id),
+    bare AS (
+        SELECT file_id, bool_and(well_quoted AND line_no = 0) AS has_no_records
+        FROM {_csv_lines("employee_files")} GROUP BY file_id)
+    SELECT file_id, if(new IS NOT NULL OR has_no_records, 'merged', 'rejected') AS outcome,
+           if(has_no_records, 0, new) AS inserted, if(has_no_records, 0, known) AS updated
+    FROM employee_files LEFT JOIN counted USING (file_id) LEFT JOIN bare USING (file_id)"""
+
 EMPLOYEE_VERSIONS = f"""
     SELECT serial_number, (row_number() OVER versions)::INT AS version_no, employee_markme, description,
            leave_days, file_id AS from_file_id, lead(file_id) OVER versions AS to_file_id

@@ -13,9 +13,12 @@ log = logging.getLogger(__name__)
 
 
 @contextmanager
-def audited(spark: SparkSession, path: str, job: str) -> Iterator[None]:
-    """Append the outcome of the enclosed run to the Parquet folder at ``path``. A failure is raised again."""
-    started = utc_now()
+def audited(spark: SparkSession, target: str, job: str, only_failure: bool = False) -> Iterator[None]:
+    """Append the outcome of the enclosed run to ``audit_log`` under the target. A failure is raised again.
+
+    ``only_failure`` is for the steps before a job that logs itself, such as opening its inputs.
+    """
+    path, started = f"{target}/audit_log", utc_now()
 
     def record(outcome: str, error: str | None = None) -> None:
         spark.range(1, numPartitions=1).select(
@@ -34,4 +37,5 @@ def audited(spark: SparkSession, path: str, job: str) -> Iterator[None]:
         except Exception:
             log.exception("Could not record the failure of %s in %s", job, path)
         raise
-    record("succeeded")
+    if not only_failure:
+        record("succeeded")
