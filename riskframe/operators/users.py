@@ -14,7 +14,7 @@ from riskframe.functions.numbers import capped, exact_mean, round_to_cents
 from riskframe.functions.text import fill_template, pad_left, pad_right, prefixed_id
 from riskframe.functions.times import time_literal
 from riskframe.operators.joins import lookup
-from riskframe.operators.keyed import latest_per_key
+from riskframe.operators.keyed import first_per_key, latest_per_key
 from riskframe.operators.merge import upsert, with_surrogate_ids
 
 # How the risk table and the payment feed each spell the user service's numeric id.
@@ -94,12 +94,15 @@ def suspects(users: DataFrame, posts: DataFrame, policy: UserRiskPolicy = DEFAUL
 
 
 def is_ratable() -> Column:
-    """Whether a listed user has an id, and a behavioural risk that gives a score which the table can hold."""
-    return F.col("id").isNotNull() & (F.col("behavioral_risk") >= -9.99).eqNullSafe(True)
+    """Whether a listed user has an id and a behavioural risk."""
+    return F.isnotnull("id") & F.isnotnull("behavioral_risk")
 
 
 def risk_records(users: DataFrame, posts: DataFrame, policy: UserRiskPolicy = DEFAULT_USER_POLICY) -> DataFrame:
-    """The record to store for each listing of a ratable user, with the listing's place."""
+    """The record for each listing of a ratable user, with the listing's place.
+
+    ``risk_score`` is null where the rounded score is beyond what the risk table can hold.
+    """
     score = policy.score(F.col("post_count"), F.col("behavioral_risk"))
     return with_post_count(users.where(is_ratable()), posts).select(
         *LISTING_ORDER,
@@ -107,7 +110,7 @@ def risk_records(users: DataFrame, posts: DataFrame, policy: UserRiskPolicy = DE
         F.coalesce("username", F.lit("unknown")).alias("username"),
         F.coalesce("email", F.lit("unknown")).alias("email"),
         F.col("post_count").cast("int").alias("activity_count"),
-        round_to_cents(score).cast("decimal(3,2)").alias("risk_score"),
+        round_to_cents(F.when(F.abs(score) < 10, score)).try_cast("decimal(3,2)").alias("risk_score"),
         policy.status(score).alias("status"),
         F.coalesce("company_name", F.lit("Unknown")).alias("company"),
     )
@@ -127,8 +130,9 @@ def merge_risk_records(store: DataFrame, records: DataFrame, now: datetime) -> D
 
 
 def status_transitions(store: DataFrame, records: DataFrame) -> DataFrame:
-    """How many users a refresh would move from each stored status to each new one."""
-    old = store.select("user_id", F.col("status").alias("old_status"), F.lit(True).alias("is_stored"))
+    """How many users a refresh would move from each stored status to each new one. Each counts once."""
+    stored = first_per_key(store.select("user_id", "id", "status"), ["user_id"], ["id"])
+    old = stored.select("user_id", F.col("status").alias("old_status"), F.lit(True).alias("is_stored"))
     listed = records.select("user_id", *LISTING_ORDER, F.col("status").alias("new_status"))
     presence = (
         F.when(F.col("is_stored").isNull(), "new_only")

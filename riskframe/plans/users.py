@@ -1,16 +1,20 @@
 """Jobs around the user service: fetching its pages, reading them, screening users and refreshing risk."""
 
+import math
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.folders import scratch_folder
 from riskframe.operators import users as user_risk
+from riskframe.operators.keyed import latest_per_key, mark_repeats
 from riskframe.operators.monitoring import side_by_side
 from riskframe.operators.users import DEFAULT_USER_POLICY, UserRiskPolicy
 from riskframe.schemas import TABLES
 from riskframe.session import run_together
+from riskframe.sinks.catalog import publish
 from riskframe.sinks.files import write_side_table, write_table
 from riskframe.sinks.tables import StoredTable
 from riskframe.sources import responses as pages
@@ -28,26 +32,30 @@ def run_fetch(
     transport: Transport = http_get,
     retries: int = 2,
     retry_delay_seconds: float = 10,
-    instalments: int = 1,
+    urls_per_instalment: int = 100_000,
     tasks: int | None = None,
 ) -> DataFrame:
     """Fetch each distinct ``url`` that has not been landed yet, and report on every URL in the table.
 
-    Writes ``fetch_table`` and ``alerts``, the URLs that still fail. A long list can be landed in several
-    ``instalments``; a stop then costs only the one in progress.
+    Writes ``fetch_table`` and ``alerts``, the URLs that still fail. Bodies are landed in instalments of about
+    ``urls_per_instalment``, so a stop costs only the one in progress.
     """
-    if instalments < 1:
-        raise ValueError("instalments must be at least 1")
-    table = fetch_table(requests.sparkSession, target)
+    if urls_per_instalment < 1:
+        raise ValueError("urls_per_instalment must be at least 1")
+    spark = requests.sparkSession
+    table = fetch_table(spark, target)
     wanted = requests.dropna(subset=["url"]).dropDuplicates(["url"])
     pending = wanted.join(table.read().where("succeeded"), "url", "left_anti")
-    turn = F.pmod(F.xxhash64("url"), F.lit(instalments))
-    for number in range(instalments):
-        instalment = pending if instalments == 1 else pending.where(turn == number)
+    instalments, count = [pending], math.ceil(pending.count() / urls_per_instalment)
+    if count > 1:
+        dealt = pending.withColumn("_turn", F.pmod(F.xxhash64("url"), F.lit(count))).repartition("_turn")
+        stored = write_table(dealt, scratch_folder(spark, "requests"), ["_turn"])
+        instalments = (stored.where(F.col("_turn") == turn).drop("_turn") for turn in range(count))
+    for instalment in instalments:
         table.append(fetch(instalment, transport, retries, retry_delay_seconds, tasks))
-    outcomes = table.read()
-    write_table(outcomes.where(~F.col("succeeded")).drop("succeeded", "body"), f"{target}/alerts")
-    return outcomes.withColumn("body_chars", F.length("body")).drop("body")
+    outcomes = table.read().select("url", "attempts", "succeeded", "http_status", F.length("body").alias("body_chars"))
+    write_table(outcomes.where(~F.col("succeeded")).drop("succeeded", "body_chars"), f"{target}/alerts")
+    return outcomes
 
 
 def run_user_extract(responses: DataFrame, target: str) -> DataFrame:
@@ -90,32 +98,47 @@ def run_user_risk_upsert(
     now: datetime,
     seed: DataFrame | None = None,
     policy: UserRiskPolicy = DEFAULT_USER_POLICY,
+    last_listing_only: bool = False,
 ) -> DataFrame:
     """Rate the listed users, merge them into ``user_risk_table`` and return that table.
 
-    The table starts from ``seed`` on the first run. The service lists nearly every user each time, so the table
-    is written anew, unless there are no users at all. Also writes ``user_pages``, ``post_pages``, ``unreadable``
-    and ``skipped_users``.
+    Listings apply one after another, so a new user's contact data are those of the first, unless
+    ``last_listing_only`` is set. The first run starts from ``seed``, of which each user's lowest id counts. The
+    service lists nearly every user each time, so the table is written anew, unless there are no users at all.
+
+    Also writes ``user_pages``, ``post_pages`` and ``ratings``, and sets aside ``unreadable``, ``skipped_users``,
+    ``unstorable`` scores and the seed's ``surplus_rows``.
     """
     spark = responses.sparkSession
     table = user_risk_table(spark, target)
-    (users, posts, unreadable), stored = run_together(
-        spark, partial(_stage_pages, responses, target), partial(table.create_if_absent, seed)
+    users, posts, unreadable = _stage_pages(responses, target)
+    records = user_risk.risk_records(users, posts, policy)
+    if last_listing_only:
+        records = latest_per_key(records, ["user_id"], user_risk.LISTING_ORDER)
+    skipped = users.where(~user_risk.is_ratable()).withColumn("reason", F.lit("no id or no behavioralRisk"))
+    set_aside = {"unreadable": unreadable, "skipped_users": skipped}
+
+    stored = table.read()
+    if seed is not None and not table.exists():
+        marked = mark_repeats(seed, "user_id", "id")
+        seed = stored = marked.where(~F.col("is_repeat")).drop("is_repeat")
+        surplus = marked.where("is_repeat").drop("is_repeat")
+        set_aside["surplus_rows"] = surplus.withColumn("reason", F.lit("unique: user_id"))
+
+    ratings, *_ = run_together(
+        spark,
+        partial(write_table, records, f"{target}/ratings"),
+        *[partial(write_side_table, rows, f"{target}/{name}") for name, rows in set_aside.items()],
     )
+    storable = ratings.dropna(subset=["risk_score"])
+    unstorable = ratings.where(F.isnull("risk_score")).withColumn("reason", F.lit("numeric_range: risk_score"))
 
     def merge() -> DataFrame:
-        if users.where(user_risk.is_ratable()).isEmpty():
-            return stored
-        records = user_risk.risk_records(users, posts, policy)
-        return table.replace(user_risk.merge_risk_records(stored, records, now))
+        if storable.isEmpty():
+            return table.create_if_absent(seed)
+        return table.replace(user_risk.merge_risk_records(stored, storable, now))
 
-    skipped = users.where(~user_risk.is_ratable()).withColumn("reason", F.lit("no id or no usable behavioralRisk"))
-    merged, *_ = run_together(
-        spark,
-        merge,
-        partial(write_side_table, unreadable, f"{target}/unreadable"),
-        partial(write_side_table, skipped, f"{target}/skipped_users"),
-    )
+    merged, _ = run_together(spark, merge, partial(write_side_table, unstorable, f"{target}/unstorable"))
     return merged
 
 
@@ -125,17 +148,47 @@ def run_user_risk_refresh(
     now: datetime,
     seed: DataFrame | None = None,
     policy: UserRiskPolicy = DEFAULT_USER_POLICY,
+    name: str | None = None,
 ) -> DataFrame:
-    """Run ``run_user_risk_upsert``, write ``top_users`` and ``overall``, and return the report by status."""
-    merged = run_user_risk_upsert(responses, target, now, seed, policy)
+    """Merge each user's last listing, write ``top_users`` and ``overall``, and return the report by status.
+
+    See ``run_user_risk_upsert`` for the merge. With a catalog ``name``, the table is published under it.
+    """
+    spark = responses.sparkSession
+    merged = run_user_risk_upsert(responses, target, now, seed, policy, last_listing_only=True)
     run_together(
-        responses.sparkSession,
+        spark,
         partial(write_table, user_risk.top_risk(merged), f"{target}/top_users"),
         partial(write_table, user_risk.score_ranges(merged), f"{target}/overall"),
     )
+    if name:
+        publish(user_risk_table(spark, target), name)
     return user_risk.score_ranges(merged, "status").orderBy(F.desc("avg_risk"), "status")
 
 
+def run_fetch_and_refresh(
+    requests: DataFrame,
+    target: str,
+    now: datetime,
+    seed: DataFrame | None = None,
+    policy: UserRiskPolicy = DEFAULT_USER_POLICY,
+    name: str | None = None,
+    **fetch_options,
+) -> DataFrame:
+    """Fetch the pages given by ``url`` and ``endpoint``, refresh ``user_risk_table`` from them and return it.
+
+    ``fetch_options`` are those of ``run_fetch``, whose tables are kept under ``fetches/<now>``. So a run that
+    is started again with the same time asks only for what it has not landed, and a later run asks afresh.
+    Writes what ``run_user_risk_refresh`` does, and its report as ``by_status``.
+    """
+    spark, landing = requests.sparkSession, f"{target}/fetches/{now:%Y%m%dT%H%M%S}"
+    run_fetch(requests, landing, **fetch_options)
+    endpoints = requests.select("url", "endpoint").distinct()
+    responses = fetch_table(spark, landing).read().where("succeeded").join(endpoints, "url")
+    write_table(run_user_risk_refresh(responses, target, now, seed, policy, name), f"{target}/by_status")
+    return user_risk_table(spark, target).read()
+
+
 def _stage_pages(responses: DataFrame, target: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Parse every page once and return the users, the posts and the unreadable bodies."""
     users, posts = run_together(

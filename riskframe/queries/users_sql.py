@@ -8,33 +8,47 @@ _ACTIVE_USERS = f"""(
     SELECT listed.*, coalesce(post_count, 0) AS n
     FROM {USERS} listed LEFT JOIN ({POST_COUNTS}) ON id IS NOT DISTINCT FROM user_id)"""
 
-_RATED_USERS = f"""(
-    SELECT 'API_USER_' || id AS user_id, n, least(least(n::DOUBLE / 15, 0.6) + behavioral_risk, 0.99) AS score,
+_RATINGS = f"""(
+    SELECT *, least(least(n::DOUBLE / 15, 0.6) + behavioral_risk, 0.99) AS score,
+           try_cast(round(try_cast(score AS DECIMAL(18,10)), 2) AS DECIMAL(3,2)) AS new_score,
            CASE WHEN score >= 0.8 THEN 'blocked' WHEN score >= 0.5 THEN 'flagged' ELSE 'approved' END
-               AS new_status,
-           first_value(coalesce(username, 'unknown')) OVER listings AS first_username,
-           first_value(coalesce(email, 'unknown')) OVER listings AS first_email,
-           first_value(coalesce(company_name, 'Unknown')) OVER listings AS first_company
-    FROM {_ACTIVE_USERS} WHERE id IS NOT NULL AND behavioral_risk IS NOT NULL
-    WINDOW listings AS (PARTITION BY id ORDER BY response_id, pos)
-    QUALIFY {LAST_LISTING})"""
+               AS new_status
+    FROM {_ACTIVE_USERS} WHERE id IS NOT NULL AND behavioral_risk IS NOT NULL)"""
+
+_LAST_RATINGS = f"(SELECT * FROM {_RATINGS} QUALIFY {LAST_LISTING})"
+
+_STORED_USERS = "(SELECT * FROM user_risk_store QUALIFY id = min(id) OVER (PARTITION BY user_id))"
 
 _SCORE_RANGE = f"""
     count(*) AS users, {rounded_mean("risk_score * 100")} AS avg_risk,
     min(risk_score)::DECIMAL(10,2) AS min_risk, max(risk_score)::DECIMAL(10,2) AS max_risk"""
 
-# Every column of the refreshed table but the surrogate id, which is open for new users.
-REFRESHED_USERS = f"""
-    SELECT user_id,
-           if(id IS NULL, first_username, username) AS username,
-           if(id IS NULL, first_email, email) AS email,
-           coalesce(n::INT, activity_count) AS activity_count,
-           coalesce(round(score::DECIMAL(18,10), 2)::DECIMAL(3,2), risk_score) AS risk_score,
-           coalesce(new_status, status) AS status,
-           if(id IS NULL, first_company, company) AS company,
-           if(id IS NULL, TIMESTAMP '2025-04-28', created_at) AS created_at,
-           if(n IS NULL, updated_at, TIMESTAMP '2025-04-28') AS updated_at
-    FROM user_risk_store FULL JOIN {_RATED_USERS} USING (user_id)"""
+
+def _merged_users(ratings: str) -> str:
+    """Every column of the merged table but the surrogate id, which is open for new users."""
+    return f"""
+        SELECT user_id,
+               if(id IS NULL, first_username, username) AS username,
+               if(id IS NULL, first_email, email) AS email,
+               coalesce(n::INT, activity_count) AS activity_count,
+               coalesce(new_score, risk_score) AS risk_score,
+               coalesce(new_status, status) AS status,
+               if(id IS NULL, first_company, company) AS company,
+               if(id IS NULL, TIMESTAMP '2025-04-28', created_at) AS created_at,
+               if(n IS NULL, updated_at, TIMESTAMP '2025-04-28') AS updated_at
+        FROM {_STORED_USERS} FULL JOIN (
+            SELECT 'API_USER_' || id AS user_id, n, new_score, new_status,
+                   first_value(coalesce(username, 'unknown')) OVER listings AS first_username,
+                   first_value(coalesce(email, 'unknown')) OVER listings AS first_email,
+                   first_value(coalesce(company_name, 'Unknown')) OVER listings AS first_company
+            FROM {ratings} WHERE new_score IS NOT NULL
+            WINDOW listings AS (PARTITION BY id ORDER BY response_id, pos)
+            QUALIFY {LAST_LISTING}) USING (user_id)"""
+
+
+UPSERTED_USERS = _merged_users(_RATINGS)
+
+REFRESHED_USERS = _merged_users(_LAST_RATINGS)
 
 REFRESHED_SCORE_RANGES = f"SELECT status, {_SCORE_RANGE} FROM ({REFRESHED_USERS}) GROUP BY status"
 
@@ -73,4 +87,6 @@ STATUS_REPORT = f"""
 STATUS_TRANSITIONS = f"""
     SELECT CASE WHEN id IS NULL THEN 'new_only' WHEN n IS NULL THEN 'stored_only' ELSE 'both' END AS presence,
            status AS old_status, new_status, count(*) AS users
-    FROM user_risk_store FULL JOIN {_RATED_USERS} USING (user_id) GROUP BY ALL"""
+    FROM {_STORED_USERS}
+    FULL JOIN (SELECT 'API_USER_' || id AS user_id, n, new_status FROM {_LAST_RATINGS}) USING (user_id)
+    GROUP BY ALL"""

@@ -13,21 +13,29 @@ from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Tasks carry this module's code with them, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FETCH_RESULT = "url STRING, attempts INT, succeeded BOOLEAN, http_status INT, body STRING"
+FETCH_RESULT = """
+    url STRING, attempts INT, succeeded BOOLEAN, http_status INT, body STRING, raw_body BINARY, response_id BIGINT"""
 _BODIES_IN_MEMORY = 256
 
 
 class Response(NamedTuple):
-    """An answer. ``status`` is null if none came; ``final`` says that asking again is pointless."""
+    """An answer. ``status`` is null if none came; ``final`` says that asking again is pointless.
+
+    ``raw_body`` holds the bytes as they came wherever they are not ``body`` in UTF-8. ``response_id`` orders the
+    answers, higher being newer; without one, the time of receipt does.
+    """
 
     status: int | None
     body: str | None = None
     final: bool = False
+    raw_body: bytes | None = None
+    response_id: int | None = None
 
 
 # Takes a row of the request table and the number of the attempt, from 1. A failed request is an answer too: an
@@ -41,12 +49,12 @@ def http_get(request: Mapping[str, Any], attempt: int, timeout_seconds: float =
         if urlsplit(request["url"]).scheme not in ("http", "https"):
             return Response(None, final=True)
         with urlopen(request["url"], timeout=timeout_seconds) as answer:
-            return Response(answer.status, answer.read().decode(answer.headers.get_content_charset("utf-8")))
+            return _decoded(answer.status, answer.read(), answer.headers.get_content_charset("utf-8"))
     except HTTPError as error:
         return Response(error.code)
     except (OSError, HTTPException):
         return Response(None)
-    except (ValueError, LookupError):
+    except ValueError:
         return Response(None, final=True)
 
 
@@ -70,6 +78,25 @@ def fetch(
     return spread.mapInArrow(work, FETCH_RESULT)
 
 
+def landed_bytes() -> Column:
+    """The body of a row of ``fetch`` exactly as it came."""
+    return F.coalesce("raw_body", F.col("body").cast("binary"))
+
+
+def _decoded(status: int, content: bytes, charset: str) -> Response:
+    """Bytes that are no text in their charset become replacement characters. An unknown charset is taken as UTF-8."""
+    try:
+        in_utf8 = content.decode(charset, "replace").encode(errors="replace")
+    except (LookupError, UnicodeError):
+        in_utf8 = content.decode(errors="replace").encode()
+    return Response(status, in_utf8.decode(), raw_body=None if in_utf8 == content else content)
+
+
+def _ask(transport: Transport, attempt: int, request: Mapping[str, Any]) -> Response:
+    answer = transport(request, attempt)
+    return answer._replace(response_id=time.time_ns()) if answer.response_id is None else answer
+
+
 def _fetch_batches(
     transport: Transport, retries: int, delay: float, connections: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -81,7 +108,7 @@ def _fetch_batches(
                 failed = []
                 for start in range(0, len(pending), _BODIES_IN_MEMORY):
                     asked, settled = pending[start : start + _BODIES_IN_MEMORY], []
-                    for request, answer in zip(asked, pool.map(transport, asked, [attempt] * len(asked))):
+                    for request, answer in zip(asked, pool.map(partial(_ask, transport, attempt), asked)):
                         if answer.status == 200 or answer.final or attempt > retries:
                             settled.append((request["url"], answer))
                         else:
@@ -101,5 +128,7 @@ def _results(settled: list[tuple[str, Response]], attempt: int) -> pa.RecordBatc
             "succeeded": pa.array([answer.status == 200 for answer in answers], pa.bool_()),
             "http_status": pa.array([answer.status for answer in answers], pa.int32()),
             "body": pa.array([a.body if a.status == 200 else None for a in answers], pa.string()),
+            "raw_body": pa.array([a.raw_body if a.status == 200 else None for a in answers], pa.binary()),
+            "response_id": pa.array([answer.response_id for answer in answers], pa.int64()),
         }
     )

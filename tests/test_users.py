@@ -9,15 +9,19 @@ from urllib.error import HTTPError
 from urllib.response import addinfourl
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from riskframe.operators import users
 from riskframe.plans import checks as check_jobs
 from riskframe.plans import users as jobs
+from riskframe.queries.checks import check_outcome_job
+from riskframe.queries.files import employee_merge_job
 from riskframe.queries.users import user_risk_audit_upsert
-from riskframe.queries.users_sql import REFRESHED_USERS
+from riskframe.queries.users_sql import UPSERTED_USERS
 from riskframe.sources import http
 from riskframe.sources.http import Response
-from riskframe.sources.responses import read_posts, read_users
+from riskframe.sources.responses import read_posts, read_user_details, read_users
 from tests.support import assert_matches_sql, failing, frame, rows_of, sql_rows, stored_rows
 
 MONDAY, TUESDAY = datetime(2025, 4, 28), datetime(2025, 4, 29)
@@ -39,6 +43,7 @@ def test_the_status_follows_the_unrounded_score(spark):
         ("API_USER_2", Decimal("0.80"), "flagged"),
         ("API_USER_3", Decimal("0.80"), "blocked"),
         ("API_USER_4", Decimal("0.99"), "blocked"),
+        ("API_USER_6", None, "approved"),
     ]
 
 
@@ -46,6 +51,44 @@ def test_the_last_value_of_a_repeated_json_key_counts(spark):
     assert rows_of(read_users(responses(spark, [], {}, '[{"id": 1, "id": 2}]')), "id") == [(2,)]
 
 
+def test_only_the_objects_of_a_complete_array_are_users(spark):
+    mixed = r'''[1, "{\"id\": 9}", null, [{"id": 9}], {"\u0069d": 4, "name": "{\"_\\", "company": "none"}, {"id": 5.0}]'''
+    broken = ['[{"id": 9}', '[{"id": 9}] x', '[{"id": 9}],[1]', '[{"id": 9},]', "[{'id': 9}]", '[{"id": NaN}]', '{"id": 9}']
+    found = read_users(responses(spark, [], {}, mixed, *broken, '[{"id": 9, "other": "\\x"}]', "null"))
+    assert rows_of(found, "pos", "id", "name", "company_name") == [(4, 4, '{"_\\', None), (5, None, None, None)]
+
+
+def test_a_body_gives_all_its_records_however_large(spark):
+    def page(endpoint, *parts):
+        body = F.concat(*[F.repeat(F.lit(text), F.col("id").cast("int") + times) for text, times in parts])
+        fixed = {"endpoint": F.lit(endpoint), "http_status": F.lit(200), "response_id": F.col("id")}
+        return spark.range(1).withColumns({**fixed, "body": body})
+
+    long_name = [('{"userId": 1, "name": "', 1), ("ab\\n", 7_000_000), ('"}', 1)]
+    assert rows_of(read_posts(page("/posts", ("[", 1), *long_name, (', {"userId": 2}]', 1)))) == [(1,), (2,)]
+    assert rows_of(read_user_details(page("/users/{id}", *long_name)), F.length("name")) == [(21_000_000,)]
+    post = json.dumps({"userId": 3, "body": "x" * 1000})
+    many = read_posts(page("/posts", ("[", 1), (f"{post},", 140_000), (f"{post}]", 1)))
+    assert rows_of(users.post_counts(many)) == [(3, 140_001)]
+
+
+def test_a_refresh_stores_a_new_users_last_listing_and_an_upsert_the_first(spark, target):
+    pages = responses(spark, [{"id": 1, "email": email, "behavioralRisk": 0.9} for email in ("old@x", "new@x")])
+    jobs.run_user_risk_refresh(pages, target, MONDAY)
+    assert rows_of(jobs.user_risk_table(spark, target).read(), "email") == [("new@x",)]
+    assert stored_rows(spark, f"{target}/top_users", "email") == [("new@x",)]
+    assert rows_of(jobs.run_user_risk_upsert(pages, f"{target}/upsert", MONDAY), "email") == [("old@x",)]
+
+
+def test_only_unstorable_scores_and_surplus_rows_are_set_aside(spark, target):
+    seed = frame(spark, "user_risk_store", [{"id": n, "user_id": "API_USER_2", "status": str(n)} for n in (8, 7)])
+    pages = responses(spark, [{"id": 1, "behavioralRisk": -10.2}, {"id": 2, "behavioralRisk": -9.995}], {1: 9})
+    merged = jobs.run_user_risk_upsert(pages, target, MONDAY, seed)
+    assert rows_of(merged, "risk_score", "status") == [(None, "7"), (Decimal("-9.60"), "approved")]
+    assert stored_rows(spark, f"{target}/unstorable", "user_id", "reason") == [("API_USER_2", "numeric_range: risk_score")]
+    assert stored_rows(spark, f"{target}/surplus_rows", "id", "reason") == [(8, "unique: user_id")]
+
+
 def test_the_activity_screen_starts_at_eleven_posts(spark, target):
     pages = responses(spark, [{"id": 1}, {"id": 2, "name": "B"}, {}], {1: 10, 2: 11, None: 20, 9: 50}, "[{", "")
     assert rows_of(jobs.run_activity_screen(pages, target, first=2)) == [(3, 91, 2, 1)]
@@ -81,7 +124,7 @@ def test_a_refresh_keeps_contact_data_and_a_replay_changes_only_the_time(spark,
 def test_the_refreshed_table_matches_its_sql_and_keeps_ids(request, spark, tables):
     folder = request.getfixturevalue(tables)
     merged = user_risk_audit_upsert(spark, folder)
-    assert_matches_sql(merged.drop("id"), folder, REFRESHED_USERS)
+    assert_matches_sql(merged.drop("id"), folder, UPSERTED_USERS)
     ids = dict(rows_of(merged, "user_id", "id"))
     assert len(set(ids.values()) - {None}) == len(ids)
     assert set(sql_rows(folder, "SELECT user_id, id FROM user_risk_store")) <= set(ids.items())
@@ -94,7 +137,7 @@ def test_fetching_retries_alerts_and_resumes(spark, target):
 
     urls = frame(spark, "url STRING", [("at once",), ("at once",), ("third time",), ("down",), (None,)])
     landed = [("at once", 1, True, 200, 5), ("third time", 3, True, 200, 5)]
-    first = jobs.run_fetch(urls, target, flaky, retry_delay_seconds=0, instalments=2, tasks=2)
+    first = jobs.run_fetch(urls, target, flaky, retry_delay_seconds=0, urls_per_instalment=2, tasks=2)
     assert rows_of(first) == sorted([*landed, ("down", 3, False, 503, None)])
     assert stored_rows(spark, f"{target}/alerts", "url") == [("down",)]
 
@@ -103,11 +146,50 @@ def test_fetching_retries_alerts_and_resumes(spark, target):
     assert stored_rows(spark, f"{target}/alerts") == []
 
 
+def test_a_stopped_fetch_keeps_its_finished_instalments_and_their_exact_bytes(spark, target, monkeypatch):
+    def service(body):
+        return lambda request, attempt: Response(200, body, raw_body=b"caf\xe9" if body == "first run" else None)
+
+    urls, table = spark.range(30).select(F.hex("id").alias("url")), jobs.fetch_table(spark, target)
+    two_instalments = [http.fetch, http.fetch]
+    with monkeypatch.context() as stopped, pytest.raises(IndexError):
+        stopped.setattr(jobs, "fetch", lambda *arguments: two_instalments.pop()(*arguments))
+        jobs.run_fetch(urls, target, service("first run"), urls_per_instalment=10, tasks=1)
+    landed = table.read().count()
+    jobs.run_fetch(urls, target, service("later"), tasks=1)
+    assert 0 < landed < 30
+    assert rows_of(table.read().groupBy(http.landed_bytes()).count()) == [(b"caf\xe9", landed), (b"later", 30 - landed)]
+
+
+def test_a_restarted_refresh_asks_only_for_missing_pages_and_a_later_one_for_all(spark, target):
+    def refresh(now, risk, posts_status):
+        def service(request, attempt):
+            if request["endpoint"] == "/users":
+                return Response(200, json.dumps([{"id": 1, "behavioralRisk": risk}]))
+            return Response(posts_status, json.dumps([{"userId": 1}] * 3))
+
+        pages = frame(spark, "url STRING, endpoint STRING", [("u", "/users"), ("p", "/posts"), ("p", "/posts")])
+        merged = jobs.run_fetch_and_refresh(pages, target, now, transport=service, retries=0, tasks=1)
+        return rows_of(merged, "activity_count", "risk_score")
+
+    assert refresh(MONDAY, 0.1, 503) == [(0, Decimal("0.10"))]
+    assert stored_rows(spark, f"{target}/fetches/*/alerts", "url") == [("p",)]
+    assert refresh(MONDAY, 0.4, 200) == [(3, Decimal("0.30"))]
+    assert refresh(TUESDAY, 0.4, 200) == [(3, Decimal("0.60"))]
+
+
+@pytest.mark.parametrize("job", [check_outcome_job, employee_merge_job])
+def test_a_missing_input_is_logged_as_a_failed_run(spark, tmp_path, target, job):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        job(spark, str(tmp_path), target)
+    assert stored_rows(spark, f"{target}/audit_log", "outcome") == [("failed",)]
+
+
 @pytest.mark.parametrize(
     ("url", "outcome", "expected"),
     [
         ("https://service.example/users", "é".encode(), Response(200, "é")),
-        ("https://service.example/users", b"\xff", Response(None, final=True)),
+        ("https://service.example/users", b"caf\xe9", Response(200, "caf\ufffd", raw_body=b"caf\xe9")),
         ("https://service.example/users", HTTPError("", 429, "", Message(), None), Response(429)),
         ("https://service.example/users", TimeoutError(), Response(None)),
         ("file:///some/local/file", b"never read", Response(None, final=True)),
