@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from riskframe.functions.arrays import first_label
 from riskframe.functions.numbers import exact_mean
 from riskframe.functions.text import fill_template, money
-from riskframe.operators.feed import latest_transactions
 from riskframe.operators.joins import lookup
 from riskframe.operators.keyed import Order, first_per_key, latest_per_key, nulls_last
 from riskframe.operators.ordered import SplitWindow
 
+# The tags that the desk adds to transaction ids by hand.
+HAND_TAG = "(?i)_(in)?valid_"
+
 
 @dataclass(frozen=True)
 class EntryList:
@@ -136,24 +138,33 @@ def reconcile(entries: DataFrame, external: DataFrame) -> DataFrame:
 
 
 def booking_mismatches(entries: DataFrame, feed: DataFrame) -> DataFrame:
-    """The first ledger entries that were never screened as booked: not in the feed, or different there.
+    """The first ledger entries that the feed's newest message of their id does not bear out, with the ``finding``.
 
-    The feed has whole units, so amounts differ only from a whole unit apart.
+    ``not_in_feed``, ``user_differs`` and ``amount_differs`` mean that no message has the booked user and amount, so
+    the payment was never screened as booked. With ``corrected_later`` an earlier message has them. A ``tagged_id``
+    was changed by hand, so the feed cannot have it. The feed has whole units, so amounts differ only from a whole
+    unit apart.
     """
     key = ["transaction_id"]
     booked = entries.dropna(subset=key).select(
         *key, "entry_id", F.col("user_id").alias("ledger_user"), F.col("amount").alias("ledger_amount")
     )
-    screened = latest_transactions(feed, "message_id", "user_id", "amount").withColumnsRenamed(
-        {"user_id": "feed_user", "amount": "feed_amount"}
-    )
-    gap = F.abs(F.col("ledger_amount") - F.col("feed_amount"))
+    messages = feed.select(*key, "message_id", F.col("user_id").alias("feed_user"), F.col("amount").alias("feed_amount"))
+    same_user = F.equal_null("ledger_user", "feed_user")
+    is_close = F.abs(F.col("ledger_amount") - F.col("feed_amount")) < 1
+    agrees = same_user & F.coalesce(is_close, F.equal_null("ledger_amount", "feed_amount"))
+
+    firsts = first_per_key(booked, key, ["entry_id"])
+    newest = F.max(F.struct("message_id", "feed_user", "feed_amount")).alias("newest")
+    compared = lookup(messages, firsts, key, "inner").groupBy(*key).agg(newest, F.max(agrees).alias("ever_agreed"))
     finding = first_label(
         {
+            "tagged_id": F.isnull("message_id") & F.col("transaction_id").rlike(HAND_TAG),
             "not_in_feed": F.isnull("message_id"),
-            "user_differs": ~F.equal_null("ledger_user", "feed_user"),
-            "amount_differs": (gap >= 1) | (F.isnull("ledger_amount") != F.isnull("feed_amount")),
+            "corrected_later": ~agrees & F.col("ever_agreed"),
+            "user_differs": ~same_user,
+            "amount_differs": ~agrees,
         }
     )
-    sides = first_per_key(booked, key, ["entry_id"]).join(screened, key, "left")
-    return sides.withColumn("finding", finding).dropna(subset=["finding"])
+    sides = firsts.join(compared.select(*key, "newest.*", "ever_agreed"), key, "left")
+    return sides.withColumn("finding", finding).dropna(subset=["finding"]).drop("ever_agreed")

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators.feed import with_received_day
-from riskframe.operators.joins import lookup
 
 # A filter block is eight 64-bit words for 32 ids: 16 bits each, for about one false match in a thousand.
 _FILTER_WORDS = tuple(f"word_{number}" for number in range(8))
 _IDS_PER_BLOCK = 32
+_PROBES_PER_LANE = 4096
 
 
 def active_users(feed: DataFrame, days: int = 7, precision_bits: int = 14) -> DataFrame:
@@ -90,11 +90,21 @@ def build_id_filter(rows: DataFrame, key: str) -> DataFrame:
 
 
 def probe_id_filter(rows: DataFrame, key: str, id_filter: DataFrame, name: str) -> DataFrame:
-    """Add whether each value may be among those that the filter was built from. False is always right."""
+    """A column's distinct non-null values, and whether each may be in the filter. False is always right.
+
+    One shuffle by block both removes the repeats and brings the values to their bits. Each task folds its own
+    repeats first. Where the rows far outnumber the filter's values, a block is copied into several lanes.
+    """
     size = id_filter.select("blocks").first()
-    placed = rows.withColumn("block", _block(key, size.blocks if size else 1))
+    blocks = size.blocks if size else 1
+    lanes = max(1, math.ceil(rows.count() / (blocks * _PROBES_PER_LANE)))
+    lane = F.pmod(F.xxhash64(F.lit("lane"), key), F.lit(lanes)).cast("int")
+    placed = rows.dropna(subset=[key]).select(key, _block(key, blocks).alias("block"), lane.alias("lane"))
+    gathered = placed.groupBy("block", "lane").agg(F.collect_set(key).alias("values"))
+    copies = id_filter.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     all_set = reduce(and_, [F.col(word).bitwiseAND(_bit(key, word)) != 0 for word in _FILTER_WORDS])
-    return lookup(placed, id_filter, ["block"]).select(*rows.columns, all_set.eqNullSafe(True).alias(name))
+    probed = gathered.join(copies, ["block", "lane"], "left").withColumn(key, F.explode("values"))
+    return probed.select(key, all_set.eqNullSafe(True).alias(name))
 
 
 def _block(key: str, blocks: int) -> Column:

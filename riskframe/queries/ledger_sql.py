@@ -75,11 +75,19 @@ DISAGREEMENTS = f"""
     WHERE finding <> 'only_ledger'
        OR finding = 'only_ledger' AND booked_at::DATE IN (SELECT report_day FROM external_reports)"""
 
+_AGREES = """(
+    l.user_id IS NOT DISTINCT FROM t.user_id
+    AND coalesce(abs(l.amount::DECIMAL(18,2) - t.amount) < 1, l.amount IS NOT DISTINCT FROM t.amount))"""
+
 BOOKING_MISMATCHES = f"""
     SELECT transaction_id, entry_id, l.user_id AS ledger_user, l.amount AS ledger_amount,
            message_id, t.user_id AS feed_user, t.amount AS feed_amount,
-           CASE WHEN message_id IS NULL THEN 'not_in_feed'
+           CASE WHEN message_id IS NULL
+                THEN if(regexp_matches(lower(transaction_id), '_valid_|_invalid_'), 'tagged_id', 'not_in_feed')
+                WHEN {_AGREES} THEN NULL
+                WHEN transaction_id IN (SELECT transaction_id FROM {FIRST_ENTRIES} l
+                                        JOIN card_transactions t USING (transaction_id) WHERE {_AGREES})
+                THEN 'corrected_later'
                 WHEN l.user_id IS DISTINCT FROM t.user_id THEN 'user_differs'
-                WHEN coalesce(abs(l.amount::DECIMAL(18,2) - t.amount) >= 1, l.amount IS DISTINCT FROM t.amount)
-                THEN 'amount_differs' END AS finding
+                ELSE 'amount_differs' END AS finding
     FROM {FIRST_ENTRIES} l LEFT JOIN {TRANSACTIONS} t USING (transaction_id) WHERE finding IS NOT NULL"""

@@ -82,5 +82,4 @@ def approx_known_id_filter(spark: SparkSession, data_dir: str, target: str | Non
     entries, feed = read_tables(spark, data_dir, "ledger_entries", "card_transactions")
     summary = sketches.build_id_filter(entries, "transaction_id")
     stored = write_table(summary, f"{output_folder(spark, target)}/id_filter")
-    incoming = feed.select("transaction_id").dropna().distinct()
-    return sketches.probe_id_filter(incoming, "transaction_id", stored, "maybe_booked")
+    return sketches.probe_id_filter(feed, "transaction_id", stored, "maybe_booked")

@@ -16,7 +16,7 @@ from riskframe.queries.monitoring import source_metrics_job
 from riskframe.sinks import jdbc
 from riskframe.sources.jdbc import Database, read_database
 from riskframe.sources.tables import read_table, read_tables
-from tests.support import add_file, assert_matches_sql, frame, rows_of, stored_rows
+from tests.support import add_file, assert_matches_sql, frame, rows_of, rows_read, stored_rows
 
 NOW = datetime(2025, 4, 28)
 
@@ -24,8 +24,8 @@ NOW = datetime(2025, 4, 28)
 def test_the_rebuilt_ledger_accounts_for_every_entry_and_sorts_its_lists(spark, data_dir, target):
     entries = read_table(spark, data_dir, "ledger_entries")
     jobs.run_ledger_analysis(entries, target, NOW)
-    ledger = stored_rows(spark, f"{target}/ledger", "entry_id", "id", "created_at")
-    rejected = stored_rows(spark, f"{target}/rejected", "entry_id", "reason")
+    ledger = stored_rows(spark, f"{target}/entries/outcome=kept", "entry_id", "id", "created_at")
+    rejected = stored_rows(spark, f"{target}/entries/outcome=rejected", "entry_id", "reason")
     assert sorted(row[:1] for row in ledger + rejected) == rows_of(entries, "entry_id")
     assert len({row[1] for row in ledger}) == len(ledger) and {row[2] for row in ledger} == {NOW}
     assert {"unique: transaction_id", "not_null: amount"} <= {reason for _, reason in rejected}
@@ -36,6 +36,12 @@ def test_the_rebuilt_ledger_accounts_for_every_entry_and_sorts_its_lists(spark,
         assert values and values == sorted(values, reverse=True)
 
 
+def test_rebuilding_the_ledger_marks_repeats_once(spark, data_dir, target):
+    entries = read_table(spark, data_dir, "ledger_entries")
+    # Two scans of the entries, and two of the ledger for each sorted list.
+    assert rows_read(spark, lambda: jobs.run_ledger_analysis(entries, target, NOW)) <= 6 * entries.count()
+
+
 def test_a_second_load_gets_higher_ids(spark, awkward_dir):
     table = ledger_append_defaults(spark, awkward_dir)
     assert_matches_sql(table.drop("id"), awkward_dir, APPENDED_ENTRIES)

@@ -59,7 +59,7 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, data_dir, plan):
 
 
 def test_text_is_parsed_once_and_without_a_shuffle(spark, data_dir, plan):
-    assert plan(users.post_counts_by_user(spark, data_dir)).count("parseJson") == 1
+    assert plan(users.post_counts_by_user(spark, data_dir)).count("regexp_replace(body") == 1
     parsed = csv_files.parse_by_header(read_table(spark, data_dir, "landing_files"), "amount DOUBLE")
     records = plan(csv_files.file_records(parsed).where("amount > 0"))
     assert records.count("regexp_extract_all(csv_text") == 1 and "Exchange" not in records
@@ -73,6 +73,13 @@ def test_the_snapshot_saves_the_shuffle_by_transaction(spark, awkward_dir, plan)
     assert rows_of(on_snapshot) == rows_of(on_feed)
 
 
+def test_probing_a_large_id_filter_shuffles_the_ids_once(spark, data_dir, plan):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        probing = plan(monitoring.approx_known_id_filter(spark, data_dir))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", probing) == ["block", "block"]
+    assert "partial_collect_set" in probing
+
+
 def test_a_hot_merchant_is_split_over_tasks_when_counts_are_joined_back(spark, plan):
     merchant = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000).cast("string")
     rows = spark.range(60_000, numPartitions=8).select(F.md5(F.hex("id")).alias("key"), merchant.alias("merchant"))
