@@ -12,6 +12,7 @@ from riskframe.operators.joins import lookup
 from riskframe.operators.keyed import first_per_key
 from riskframe.schemas import TABLES
 from riskframe.session import run_together
+from riskframe.sinks.catalog import publish
 from riskframe.sinks.files import write_side_table, write_table
 from riskframe.sinks.tables import StoredTable
 
@@ -51,17 +52,21 @@ def day_verdict_table(spark: SparkSession, target: str) -> StoredTable:
     return StoredTable(spark, f"{target}/verdicts", schema, keys=["booked_day"])
 
 
-def run_daily_quality_gate(entries: DataFrame, target: str) -> DataFrame:
+def run_daily_quality_gate(entries: DataFrame, target: str, name: str | None = None) -> DataFrame:
     """Check each booking day, publish the passing days' rows and hold the failing days' rows apart.
 
     A day in the input replaces what earlier runs stored for it, on whichever side; other days stay. Writes
-    ``day_verdict_table`` and ``days``, which ``published_entries`` and ``held_entries`` read.
+    ``day_verdict_table`` and ``days``, which ``published_entries`` and ``held_entries`` read. Give a catalog
+    ``name`` for other readers: it shows the published rows, and none that were replaced or withdrawn.
     """
+    days = _gated_days(entries.sparkSession, target)
     dated = entries.withColumn("booked_day", F.col("booked_at").cast("date"))
     verdicts = day_verdict_table(entries.sparkSession, target).append(quality.rule_counts(dated, ["booked_day"]))
     judged = lookup(dated, verdicts.select("booked_day", "verdict"), ["booked_day"], match_nulls=True)
     # Rebalancing gives a small day one file and splits a large day over as many tasks as it needs.
-    _gated_days(entries.sparkSession, target).append(judged.hint("rebalance", "booked_day"))
+    days.append(judged.hint("rebalance", "booked_day"))
+    if name:
+        publish(days, name, where=f"verdict = '{quality.PASSED}'")
     return verdicts
 
 

@@ -29,6 +29,27 @@ HIGH_RISK_SUMMARY = f"""
            (max(cents) * 0.01)::DECIMAL(10,2) AS max_risk
     FROM merged"""
 
+SUMMARIES_AFTER_EACH_RUN = f"""
+    WITH runs(run_no, first_day, last_day) AS (
+        VALUES (1, DATE '0001-01-01', DATE '2025-03-23'), (2, DATE '2025-03-17', DATE '2025-04-13'),
+               (3, DATE '2025-04-07', DATE '9999-12-31')),
+    offered AS (
+        SELECT run_no AS offered_in, transaction_id, cents
+        FROM {_ACCEPTED} JOIN runs ON received_day BETWEEN first_day AND last_day
+        QUALIFY row_number() OVER (PARTITION BY run_no, transaction_id ORDER BY message_id DESC) = 1),
+    stored AS (
+        SELECT run_no, arg_max(cents, offered_in) AS cents
+        FROM runs LEFT JOIN offered ON offered_in <= run_no AND cents > 4000 GROUP BY run_no, transaction_id)
+    SELECT run_no, count(cents) AS total_cnt, {rounded_mean("cents")} AS avg_risk,
+           (max(cents) * 0.01)::DECIMAL(10,2) AS max_risk
+    FROM stored GROUP BY run_no"""
+
+FIRST_THEN_NEWEST_HIGH_RISK = f"""
+    SELECT transaction_id, amount, merchant, txn_time, score AS risk_score, true AS is_high_risk
+    FROM (SELECT * FROM {_ACCEPTED} WINDOW versions AS (PARTITION BY transaction_id)
+          QUALIFY message_id IN (min(message_id) OVER versions, max(message_id) OVER versions))
+    WHERE score > 40 QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY message_id DESC) = 1"""
+
 AMOUNT_ROUTES = f"SELECT transaction_id, user_id, amount, {_ROUTE} AS route FROM {TRANSACTIONS}"
 
 THRESHOLD_ALERTS = """

@@ -15,10 +15,10 @@ def quality_gate_job(spark: SparkSession, data_dir: str, target: str | None = No
     return jobs.run_quality_gate(entries, output_folder(spark, target), **options)
 
 
-def daily_quality_gate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def daily_quality_gate(spark: SparkSession, data_dir: str, target: str | None = None, **options) -> DataFrame:
     """Check each booking day against the quality rules and publish only those that pass."""
     entries = read_table(spark, data_dir, "ledger_entries")
-    return jobs.run_daily_quality_gate(entries, output_folder(spark, target))
+    return jobs.run_daily_quality_gate(entries, output_folder(spark, target), **options)
 
 
 def ledger_quarantine_rows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
