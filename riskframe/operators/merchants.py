@@ -1,5 +1,6 @@
 """Risk and volume seen per merchant. The register is joined as a table, so it may be of any size."""
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskframe.folders import materialize
 from riskframe.functions.numbers import sum_or_zero
+from riskframe.functions.times import seconds, week_start
 from riskframe.operators.feed import latest_transactions, with_received_day
 from riskframe.operators.joins import lookup
 from riskframe.operators.keyed import first_per_key, nulls_last
@@ -143,3 +145,55 @@ def fraud_rate_as_of(feed: DataFrame, labels: DataFrame, default: Decimal = ASSU
     return timeline.where(F.col("verdicts") == 0).select(
         "transaction_id", "merchant", "known_labels", "known_fraud", rate.alias("fraud_rate")
     )
+
+
+def common_points(feed: DataFrame, labels: DataFrame, within_hours: int = 336) -> DataFrame:
+    """Per merchant and week, its users and those whose first confirmed fraud followed soon after a visit there.
+
+    A merchant that leaked card details has a high ``lift``: its share of such victims over that of all merchants
+    in the week. Payments from a user's first fraud on are no visits.
+    """
+    payments = latest_transactions(feed, "user_id", "merchant", "received_at").dropna(subset=["user_id"])
+    fraud = payments.join(labels.where("is_fraud"), "transaction_id", "left_semi")
+    onsets = fraud.groupBy("user_id").agg(F.min("received_at").alias("onset"))
+    ahead = F.col("onset") - F.col("received_at")
+    visits = lookup(payments.dropna(subset=["merchant"]), onsets, ["user_id"]).where(ahead.isNull() | (ahead > seconds(0)))
+    per_user = visits.groupBy("merchant", week_start(F.col("received_at")).alias("week_start"), "user_id")
+    visitors = materialize(per_user.agg(F.max(ahead <= seconds(3600 * within_hours)).alias("victim")), "visitors")
+
+    share = F.count_if("victim") / F.count("*")
+    weekly_users = visitors.groupBy("week_start", "user_id").agg(F.max("victim").alias("victim"))
+    usual = weekly_users.groupBy("week_start").agg(share.alias("usual_share"))
+    counted = visitors.groupBy("merchant", "week_start").agg(
+        F.count("*").alias("users"), F.count_if("victim").alias("victims"), share.alias("share")
+    )
+    lift = F.try_divide("share", "usual_share").alias("lift")
+    return lookup(counted, usual, ["week_start"]).select("merchant", "week_start", "users", "victims", lift)
+
+
+def nearest_registered(
+    feed: DataFrame, merchants: DataFrame, max_distance: int = 2, names_per_block: int = 1000
+) -> DataFrame:
+    """For each name in the feed that is not registered, the registered merchant at the least edit distance.
+
+    Names are compared without outer spaces and in lower case; ties go to the lowest id. The nearest may be at any
+    distance, so each distinct unknown name is held against the whole register, one block of it at a time.
+    """
+    spelling = F.lower(F.trim("merchant")).alias("spelling")
+    used = latest_transactions(feed, "merchant").dropna().groupBy("merchant").agg(F.count("*").alias("transactions"))
+    unknown = used.join(merchants, "merchant", "left_anti")
+
+    count = max(1, math.ceil(merchants.count() / names_per_block))
+    block = F.pmod(F.hash("merchant_id"), F.lit(count)).alias("block")
+    blocks = merchants.groupBy(block).agg(F.collect_list(F.struct(spelling, "merchant_id")).alias("register"))
+    asked = unknown.select("*", spelling, F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("block"))
+    distances = F.transform(
+        "register", lambda row: F.struct(F.levenshtein("spelling", row.spelling).alias("distance"), row.merchant_id)
+    )
+    return (
+        lookup(asked, blocks, ["block"])
+        .groupBy("merchant", "transactions")
+        .agg(F.min(F.array_min(distances)).alias("nearest"))
+        .select("merchant", "transactions", "nearest.merchant_id", "nearest.distance")
+        .withColumn("matched", (F.col("distance") <= max_distance).eqNullSafe(True))
+    )

@@ -39,3 +39,13 @@ def merchant_fraud_rate_as_of(spark: SparkSession, data_dir: str, **options) ->
     """Each payment with its merchant's confirmed fraud rate as it was known on arrival."""
     feed, labels = read_tables(spark, data_dir, "card_transactions", "fraud_labels")
     return merchants.fraud_rate_as_of(feed, labels, **options)
+
+
+def common_point_of_purchase(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Where and in which weeks users paid shortly before their first confirmed fraud."""
+    return merchants.common_points(*read_tables(spark, data_dir, "card_transactions", "fraud_labels"), **options)
+
+
+def merchant_name_matching(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The nearest registered merchant for each unregistered name, since other spellings slip past the rules."""
+    return merchants.nearest_registered(*read_tables(spark, data_dir, "card_transactions", "merchants"), **options)

@@ -52,3 +52,16 @@ FRAUD_RATE_ON_ARRIVAL = f"""
            coalesce(fraud / labels, 0.05) AS fraud_rate
     FROM payments p ASOF LEFT JOIN known k ON p.merchant = k.merchant AND received_at > decided_at
     WHERE p.merchant IS NOT NULL"""
+
+VICTIMS_PER_MERCHANT_WEEK = f"""
+    WITH dated AS (
+        SELECT *, min(received_at) FILTER (is_fraud) OVER (PARTITION BY user_id) AS onset
+        FROM {TRANSACTIONS} LEFT JOIN fraud_labels USING (transaction_id) WHERE user_id IS NOT NULL),
+    visits AS (
+        SELECT merchant, date_trunc('week', received_at)::DATE AS week_start, user_id,
+               if(onset <= received_at + INTERVAL 336 HOUR, user_id, NULL) AS victim
+        FROM dated WHERE merchant IS NOT NULL AND coalesce(onset > received_at, true)),
+    weeks AS (SELECT week_start, count(DISTINCT victim) / count(DISTINCT user_id) AS usual FROM visits GROUP BY ALL)
+    SELECT merchant, week_start, count(DISTINCT user_id) AS users, count(DISTINCT victim) AS victims,
+           victims / users / nullif(usual, 0) AS lift
+    FROM visits JOIN weeks USING (week_start) GROUP BY merchant, week_start, usual"""

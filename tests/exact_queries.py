@@ -28,6 +28,8 @@ from riskframe.queries import (
 EXACT_QUERIES = {
     payments.tiered_screening_job: payments_sql.TIER_SUMMARY,
     payments.high_risk_merge_job: payments_sql.HIGH_RISK_SUMMARY,
+    payments.named_table_report_job: payments_sql.SUMMARIES_AFTER_EACH_RUN,
+    payments.database_upsert_job: payments_sql.FIRST_THEN_NEWEST_HIGH_RISK,
     payments.amount_routing_job: payments_sql.AMOUNT_ROUTES,
     payments.threshold_alert_job: payments_sql.THRESHOLD_ALERTS,
     payments.consolidated_checks_job: payments_sql.CHECK_HITS_PER_BATCH,
@@ -85,6 +87,7 @@ EXACT_QUERIES = {
     merchants.blacklist_table_hits: merchants_sql.BANNED_MERCHANT_HITS,
     merchants.merchant_risk_scorecard: merchants_sql.SCORECARD,
     merchants.tier_dashboard_cube: merchants_sql.TIER_CUBE,
+    merchants.common_point_of_purchase: merchants_sql.VICTIMS_PER_MERCHANT_WEEK,
     merchants.merchant_volume_spikes: merchants_sql.VOLUME_SPIKES,
     merchants.merchant_fraud_rate_as_of: merchants_sql.FRAUD_RATE_ON_ARRIVAL,
     monitoring.source_metrics_job: monitoring_sql.SOURCE_METRICS,
