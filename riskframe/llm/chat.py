@@ -15,13 +15,15 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.expressions import let, running_sums
+from riskframe.functions.arrays import once
+from riskframe.llm.expressions import running_sums, substrings
 
 BEGIN, SEPARATOR = "<s>", "[SEP]"
 ROLE_MARKS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[ANS]", "</s>")}
 OTHER_ROLE, OTHER_OPEN, OTHER_CLOSE = "[ROLE]", "[/ROLE]", "[END]"
 TRAINED_ROLE = "assistant"
 
+_TURNS_PER_FOLD = 64
 _OPENERS = [*(opener for opener, _ in ROLE_MARKS.values()), OTHER_OPEN]
 _CLOSERS = [*(closer for _, closer in ROLE_MARKS.values()), OTHER_CLOSE]
 CONTROL_STRINGS = (BEGIN, SEPARATOR, OTHER_ROLE, *_OPENERS, *_CLOSERS)
@@ -73,10 +75,8 @@ def parse_turns(formatted: Column) -> Column:
         halves = F.split(block, _any_of(_OPENERS), 2)
         named = [F.when(block.startswith(opener), F.lit(role)) for role, (opener, _) in ROLE_MARKS.items()]
         role = F.coalesce(*named, unescape(F.substr(halves[0], F.lit(len(OTHER_ROLE) + 1))))
-        texts = F.split(halves[1], re.escape(SEPARATOR))
-        return let(
-            role, lambda name: F.transform(texts, lambda text: F.struct(name.alias("role"), unescape(text).alias("text")))
-        )
+        texts = F.transform(F.split(halves[1], re.escape(SEPARATOR)), unescape)
+        return once(role, lambda own: F.transform(texts, lambda text: F.struct(own.alias("role"), text.alias("text"))))
 
     blocks = F.split(F.substr(formatted, F.lit(len(BEGIN) + 1)), _any_of(_CLOSERS))
     return F.flatten(F.transform(F.array_remove(blocks, ""), turns_of))
@@ -84,8 +84,7 @@ def parse_turns(formatted: Column) -> Column:
 
 def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
     """All text that the loss spans cover, unescaped, with nothing between the spans."""
-    texts = F.transform(loss_spans, lambda span: unescape(formatted.substr(span.start + 1, span.end - span.start)))
-    return F.array_join(texts, "")
+    return F.array_join(F.transform(substrings(formatted, loss_spans), unescape), "")
 
 
 def _any_of(strings: Iterable[str]) -> str:
@@ -109,7 +108,12 @@ def _merge_adjacent(turns: Column) -> Column:
     def blocks(ends: Column) -> Column:
         return F.transform(ends, lambda end, place: block(F.coalesce(F.get(ends, place - 1), F.lit(0)), end))
 
-    return F.aggregate(F.sequence(F.lit(1), F.size(turns)), F.array().cast("array<int>"), add_turn, blocks)
+    def run_ends(first: Column) -> Column:
+        places = F.sequence(first, F.least(first + _TURNS_PER_FOLD - 1, F.size(turns)))
+        return F.aggregate(places, F.array().cast("array<int>"), add_turn)
+
+    # Appending copies an array, so a long conversation is folded in stretches.
+    return once(F.flatten(F.transform(F.sequence(F.lit(1), F.size(turns), F.lit(_TURNS_PER_FOLD)), run_ends)), blocks)
 
 
 def _segment(text: Column, trained: Column | bool = False) -> Column:

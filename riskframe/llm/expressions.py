@@ -1,10 +1,13 @@
 """Column expressions that several operators share. They run in the JVM."""
 
-from collections.abc import Callable, Iterable
+import codecs
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.arrays import once
+
 SPANS = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>"
 
 
@@ -14,11 +17,6 @@ def columns_except(rows: DataFrame, names: Iterable[str]) -> list[Column]:
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns if name.lower() not in taken]
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. Spark would compute it anew for each element in a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def running_sums(values: Column) -> Column:
     """The running totals of an array of integers, by doubling strides: n log n work where appending takes n²."""
 
@@ -30,7 +28,20 @@ def running_sums(values: Column) -> Column:
         steps = F.sequence(F.lit(0), F.log2(F.greatest(F.size(start), F.lit(1))).cast("int"))
         return F.aggregate(steps, start, add_earlier)
 
-    return let(values.cast("array<bigint>"), scan)
+    return once(values.cast("array<bigint>"), scan)
+
+
+def substrings(text: Column, spans: Column) -> Column:
+    """The text from each span's ``start`` up to its ``end``, in code points from 0.
+
+    Spark walks a string from its beginning for every substring. Cutting its fixed-width form takes linear time.
+    """
+
+    def cut(wide: Column, span: Column) -> Column:
+        part = F.substring(wide, (4 * span.start + 1).cast("int"), (4 * (span.end - span.start)).cast("int"))
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32")
+
+    return once(F.encode(text, "UTF-32"), lambda wide: F.transform(spans, lambda span: cut(wide, span)))
 
 
 def span_list(spans: Column) -> Column:

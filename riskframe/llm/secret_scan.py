@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.folders import materialize
-from riskframe.llm.expressions import SPANS, columns_except, let, running_sums
+from riskframe.functions.arrays import once
+from riskframe.llm.expressions import SPANS, columns_except, running_sums, substrings
 from riskframe.llm.tables import broadcast_if_small
 from riskframe.llm.trigram_index import build_index, document_key, search
 from riskframe.llm.trigram_queries import ANY_TEXT, derive_query, trigrams_of
@@ -85,16 +86,12 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
 
 def mask_spans(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     """The text with ``mask`` in place of each span; spans that overlap or touch share one. Null stays null."""
-
-    def cut(starts: Column, ends: Column) -> Column:
-        # With starts and ends each sorted, the text is uncovered exactly from the nth end to the next start.
-        gaps = F.zip_with(ends, starts, lambda end, start: F.struct(end.alias("at"), (start - end).alias("size")))
-        real = F.filter(gaps, lambda gap, place: (gap["size"] > 0) | (place == 0) | (place == F.size(ends) - 1))
-        return F.array_join(F.transform(real, lambda gap: text.substr(gap.at + 1, gap["size"])), mask)
-
+    # With starts and ends each sorted, the text is uncovered exactly from the nth end to the next start.
     starts = F.array_append(F.sort_array(spans.start), F.length(text).cast("long"))
     ends = F.array_prepend(F.sort_array(spans.end), F.lit(0).cast("long"))
-    return F.when(F.size(spans) > 0, let(ends, lambda bound: cut(starts, bound))).otherwise(text)
+    gaps = F.arrays_zip(ends.alias("start"), starts.alias("end"))
+    kept = F.filter(gaps, lambda gap, place: (gap.end > gap.start) | (place == 0) | (place == F.size(spans)))
+    return F.when(F.size(spans) > 0, F.array_join(substrings(text, kept), mask)).otherwise(text)
 
 
 def _matches(text: Column, rule: Rule) -> Column:
@@ -115,7 +112,7 @@ def _matches(text: Column, rule: Rule) -> Column:
         placed = F.transform(passed, lambda match: F.struct(F.lit(rule.kind), match.end - match["size"], match.end))
         return F.when(F.size(sizes) > 0, placed.cast(SPANS))
 
-    return let(group_lengths(0), spans)
+    return once(group_lengths(0), spans)
 
 
 def _in_order(spans: Column, kinds: list[str]) -> Column:

@@ -41,17 +41,17 @@ def test_adjacent_turns_of_a_role_are_merged_and_only_answers_are_under_the_loss
 
 def test_hostile_conversations_are_read_back_exactly(spark):
     chance = random.Random(2)
-    fragments = [*chat.CONTROL_STRINGS, "<", "[", "\\", "/s>", "INST]", "\n", "😀", "$1", " "]
+    fragments = [*chat.CONTROL_STRINGS, "<", "[", "\\", "/s>", "INST]", "\n", "😀", "$1", " ", "\ufeff"]
 
     def hostile():
         return "".join(chance.choices(fragments, k=chance.randrange(6)))
 
     conversations = [
         [(chance.choice(["user", "assistant", "assistant", "system", hostile()]), hostile()) for _ in range(length)]
-        for length in [*chance.choices(range(1, 9), k=300), 1500]
+        for length in [*chance.choices(range(1, 9), k=300), 30_000]
     ]
     conversations.append([("assistant", prose(1, 200_000))])
-    rows = [(conv_id, number, *turn) for conv_id, turns in enumerate(conversations) for number, turn in enumerate(turns)]
+    rows = [(conv_id, n, *turn) for conv_id, turns in enumerate(conversations) for n, turn in enumerate(turns)]
     chance.shuffle(rows)
     for row, turns in zip(by_id(conversation_digests(turns_table(spark, rows)), "conv_id"), conversations, strict=True):
         answers = "".join(text for role, text in turns if role == "assistant")
@@ -60,7 +60,7 @@ def test_hostile_conversations_are_read_back_exactly(spark):
 
 
 def test_nulls_ties_and_repeated_rows(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 1, None, None)]
     orphans = [(None, 0, "user", "x"), (None, 1, "assistant", None)]
     assert rows_of(chat.format_conversations(turns_table(spark, rows + orphans)), "conv_id", "formatted") == [
         (None, "<s>[ANS]</s>"),
