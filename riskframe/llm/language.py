@@ -1,7 +1,7 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
-Training counts the n-grams of all labelled texts. Each task sums its own counts, so the shuffle and the model
-have at most languages × buckets entries per task, however large the corpus. Prediction shuffles nothing.
+Training counts the n-grams of all labelled texts. Each task sums its own counts, so it shuffles about as many
+entries as the model has, languages × buckets, however much text it reads. Prediction shuffles nothing.
 """
 
 from collections import defaultdict
@@ -20,6 +20,7 @@ from riskframe.llm.tables import saved_steps
 UNDETERMINED = "und"
 MAX_MODEL_CELLS = 1 << 26
 
+_MAX_TASK_CELLS = 1 << 24
 _SPACE = ord(" ")
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 
@@ -69,7 +70,7 @@ def train(labelled: DataFrame, max_order: int = 4, bucket_bits: int = 17, smooth
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for language, counts in _count_buckets(batches, _Hasher(max_order, bucket_bits)).items():
+        for language, counts in _count_buckets(batches, _Hasher(max_order, bucket_bits)):
             seen = np.flatnonzero(counts)
             yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "bucket": seen, "n": counts[seen]})
 
@@ -114,8 +115,8 @@ def keep_identified(
     return identify(docs, model).where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score))
 
 
-def _count_buckets(batches: Iterator[pa.RecordBatch], hasher: _Hasher) -> dict[str, np.ndarray]:
-    """Each language's n-grams per bucket. Bucket 0 holds its number of texts."""
+def _count_buckets(batches: Iterator[pa.RecordBatch], hasher: _Hasher) -> Iterator[tuple[str, np.ndarray]]:
+    """Partial sums of a language's n-grams per bucket. Bucket 0 holds its number of texts."""
     totals = defaultdict(lambda: np.zeros(1 << hasher.bucket_bits, np.int64))
     for rows in (batch[part] for batch in batches for part in byte_slices(batch["text"])):
         for language in pc.unique(rows["lang"]):
@@ -124,7 +125,9 @@ def _count_buckets(batches: Iterator[pa.RecordBatch], hasher: _Hasher) -> dict[s
             counts[0] += np.count_nonzero(np.maximum.reduceat(orders[0], starts))
             for buckets in orders:
                 counts[1:] += np.bincount(buckets, minlength=len(counts))[1:]
-    return totals
+            if len(totals) << hasher.bucket_bits > _MAX_TASK_CELLS:
+                yield totals.popitem()
+    yield from totals.items()
 
 
 def _log_probabilities(counts: np.ndarray, smoothing: float) -> np.ndarray:
