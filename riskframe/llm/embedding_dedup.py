@@ -67,7 +67,8 @@ def near_duplicates(embeddings: DataFrame, min_cosine: float = 0.93, forest: For
     with saved_steps(embeddings.sparkSession, "embeddings") as save:
         rows = save(embeddings.select(*numbered, fingerprint, label, vector, F.size(vector).alias("dimension")))
         nodes = save(fold_copies(rows, "label", "embedding", "dimension"))
-        leaves = _grow(nodes, forest, save).groupBy("node").agg(F.collect_list(F.struct("cell", "size")).alias("leaves"))
+        places = _grow(nodes, forest, save)
+        leaves = places.groupBy("node").agg(F.collect_list(F.struct("cell", "size")).alias("leaves"))
         members = (
             nodes.join(leaves, "node")
             .select("node", "copies", "label", "embedding", "dimension", "leaves", F.inline("leaves"))

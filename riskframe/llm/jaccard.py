@@ -114,7 +114,8 @@ def _profiles(texts: DataFrame, width: int, threshold: Threshold) -> DataFrame:
     """Each row's ``ranked`` tokens, and the ``unranked`` ones that its prefix needs besides."""
     schema = """size BIGINT, fingerprint BINARY, prefix_length BIGINT,
         n_ranked BIGINT, ranked ARRAY<BIGINT>, unranked ARRAY<BIGINT>"""
-    profiled = with_computed(texts, schema, lambda: partial(_profile, width=width, threshold=threshold), text_or_empty())
+    profile = partial(_profile, width=width, threshold=threshold)
+    profiled = with_computed(texts, schema, lambda: profile, text_or_empty())
     return profiled.withColumns({"row": F.monotonically_increasing_id(), "text_hash": F.xxhash64("text")}).drop("text")
 
 

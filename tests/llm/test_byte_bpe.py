@@ -109,6 +109,7 @@ def test_no_documents_give_no_rows(spark, ranks):
 
 
 def test_the_sample_corpus_round_trips(spark, data_dir, encode_whole):
-    for row, doc in zip(by_id(byte_bpe_round_trip(spark, data_dir)), by_id(read_documents(spark, data_dir)), strict=True):
+    rows = by_id(byte_bpe_round_trip(spark, data_dir))
+    for row, doc in zip(rows, by_id(read_documents(spark, data_dir)), strict=True):
         assert row.ids_sha256 == hashlib.sha256(np.array(encode_whole(doc.text), "<u4")).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256(doc.text.encode()).hexdigest()

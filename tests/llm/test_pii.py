@@ -16,7 +16,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import frame
 
 # All personal data in these tests is made up.
-FRAGMENTS = ["a", "é", "@", ".", "-", " ", "+", "(", "7", "25", "256", "1.2.3", "x@y.z", "4111 1111 1111 1111", "5550123"]
+FRAGMENTS = [*"aé@.- +(7", "25", "256", "1.2.3", "x@y.z", "4111 1111 1111 1111", "5550123"]
 
 
 def patterns_by_brute_force(text):
@@ -25,7 +25,8 @@ def patterns_by_brute_force(text):
 
     def is_card(found):
         reverse = digits(found)[::-1]
-        return 14 <= len(reverse) <= 19 and (sum(reverse[::2]) + sum(digits(str([2 * n for n in reverse[1::2]])))) % 10 == 0
+        doubled = digits(str([2 * digit for digit in reverse[1::2]]))
+        return 14 <= len(reverse) <= 19 and sum(reverse[::2] + doubled) % 10 == 0
 
     rules = [
         ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
@@ -33,7 +34,8 @@ def patterns_by_brute_force(text):
         ("card", r"[0-9]([ -]?[0-9])+", is_card),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 10 <= len(digits(found)) <= 15),
     ]
-    return [(kind, *match.span()) for kind, pattern, check in rules for match in re.finditer(pattern, text) if check(match[0])]
+    matches = [(kind, check, match) for kind, pattern, check in rules for match in re.finditer(pattern, text)]
+    return [(kind, *match.span()) for kind, check, match in matches if check(match[0])]
 
 
 def path_scores(scores, transitions):
@@ -70,8 +72,9 @@ def test_gradients_match_finite_differences_of_the_likelihood():
 
     def loss(name, change):
         changed = weights | {name: weights[name] + change}
-        windows = [path_scores(scores, changed["transitions"]) for scores in bilstm_crf.emissions(changed, symbols).transpose(2, 0, 1)]
-        return sum(np.logaddexp.reduce(list(paths.values())) - paths[tuple(right)] for paths, right in zip(windows, tags.T))
+        each_window = bilstm_crf.emissions(changed, symbols).transpose(2, 0, 1)
+        windows = zip([path_scores(scores, changed["transitions"]) for scores in each_window], tags.T)
+        return sum(np.logaddexp.reduce(list(paths.values())) - paths[tuple(right)] for paths, right in windows)
 
     for name, gradient in bilstm_crf.gradients(weights, symbols, tags).items():
         step = source.normal(0, 1e-6, gradient.shape)
