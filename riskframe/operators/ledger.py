@@ -149,7 +149,7 @@ def booking_mismatches(entries: DataFrame, feed: DataFrame) -> DataFrame:
     booked = entries.dropna(subset=key).select(
         *key, "entry_id", F.col("user_id").alias("ledger_user"), F.col("amount").alias("ledger_amount")
     )
-    messages = feed.select(*key, "message_id", F.col("user_id").alias("feed_user"), F.col("amount").alias("feed_amount"))
+    messages = feed.withColumnsRenamed({"user_id": "feed_user", "amount": "feed_amount"})
     same_user = F.equal_null("ledger_user", "feed_user")
     is_close = F.abs(F.col("ledger_amount") - F.col("feed_amount")) < 1
     agrees = same_user & F.coalesce(is_close, F.equal_null("ledger_amount", "feed_amount"))

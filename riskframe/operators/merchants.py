@@ -157,7 +157,8 @@ def common_points(feed: DataFrame, labels: DataFrame, within_hours: int = 336) -
     fraud = payments.join(labels.where("is_fraud"), "transaction_id", "left_semi")
     onsets = fraud.groupBy("user_id").agg(F.min("received_at").alias("onset"))
     ahead = F.col("onset") - F.col("received_at")
-    visits = lookup(payments.dropna(subset=["merchant"]), onsets, ["user_id"]).where(ahead.isNull() | (ahead > seconds(0)))
+    is_visit = F.isnotnull("merchant") & (ahead.isNull() | (ahead > seconds(0)))
+    visits = lookup(payments, onsets, ["user_id"]).where(is_visit)
     per_user = visits.groupBy("merchant", week_start(F.col("received_at")).alias("week_start"), "user_id")
     visitors = materialize(per_user.agg(F.max(ahead <= seconds(3600 * within_hours)).alias("victim")), "visitors")
 

@@ -1,7 +1,6 @@
 """Payment files as they land: a report on each file, or a table of their records."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

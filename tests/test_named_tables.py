@@ -33,6 +33,10 @@ def feed(spark, *versions):
     return frame(spark, "card_transactions", rows)
 
 
+def upsert_people(spark, database, rows, update=None):
+    jdbc.upsert_rows(frame(spark, ROW, rows), database, "people", "name", update)
+
+
 def test_the_high_risk_name_shows_the_last_finished_run(spark, target, name, plain_sql, monkeypatch):
     payments.run_named_merge(feed(spark, ("A", 4000), ("B", 5000), (None, 9000)), target, name)
     second = feed(spark, ("A", 6000), ("B", 1))
@@ -50,8 +54,7 @@ def test_the_high_risk_name_shows_the_last_finished_run(spark, target, name, pla
 
 def test_a_day_that_fails_its_rerun_is_withdrawn_from_the_name(spark, target, name, plain_sql):
     def gate(*entries):
-        good = {"user_id": "U", "risk_score": Decimal(0)}
-        rows = [{**good, "entry_id": n, "transaction_id": str(n), "amount": Decimal(n), "booked_at": at} for n, at in entries]
+        rows = [(n, str(n), "U", Decimal(n), None, Decimal(0), None, booked_at) for n, booked_at in entries]
         quality.run_daily_quality_gate(frame(spark, "ledger_entries", rows), target, name)
         return plain_sql("entry_id")
 
@@ -73,9 +76,9 @@ def test_staff_and_user_risk_can_be_named_too(spark, target, name, plain_sql):
 
 def test_a_database_upsert_compares_keys_exactly_and_updates_only_what_it_is_told(spark):
     database, hostile = Database.in_process(), "'); DROP TABLE people; --"
-    jdbc.upsert_rows(frame(spark, ROW, [("a", 1, "old"), ("A", 1, "old"), (hostile, 1, hostile)]), database, "people", "name")
+    upsert_people(spark, database, [("a", 1, "old"), ("A", 1, "old"), (hostile, 1, hostile)])
     for _ in range(2):
-        jdbc.upsert_rows(frame(spark, ROW, [("a", 2, None), ("a ", 2, "😀 ")]), database, "people", "name", ["changed"])
+        upsert_people(spark, database, [("a", 2, None), ("a ", 2, "😀 ")], update=["changed"])
     assert rows_of(read_database(spark, database, "people"), "name", "kept", "changed") == [
         (hostile, 1, hostile),
         ("A", 1, "old"),
@@ -86,10 +89,10 @@ def test_a_database_upsert_compares_keys_exactly_and_updates_only_what_it_is_tol
 
 def test_a_merge_that_the_database_refuses_changes_nothing(spark):
     database = Database.in_process()
-    jdbc.upsert_rows(frame(spark, ROW, [("a", 1, "old")]), database, "people", "name")
+    upsert_people(spark, database, [("a", 1, "old")])
     jdbc._execute(spark, database, 'ALTER TABLE people ADD CHECK ("kept" < 9)')
     with pytest.raises(Py4JJavaError):
-        jdbc.upsert_rows(frame(spark, ROW, [("a", 2, "new"), ("b", 2, "new"), ("z", 9, "")]), database, "people", "name")
+        upsert_people(spark, database, [("a", 2, "new"), ("b", 2, "new"), ("z", 9, "")])
     assert rows_of(read_database(spark, database, "people"), "name", "changed") == [("a", "old")]
 
 
@@ -108,6 +111,7 @@ def test_a_stop_after_the_first_statement_leaves_a_table_with_its_key(spark, mon
 
 
 def test_the_database_job_sets_bad_rows_aside_and_summarises_the_stored_table(spark, target):
-    payments.run_database_upsert(feed(spark, ("A", 4000), ("B", 1), ("C", None)), Database.in_process(), "risky", target)
+    delivery = feed(spark, ("A", 4000), ("B", 1), ("C", None))
+    payments.run_database_upsert(delivery, Database.in_process(), "risky", target)
     assert stored_rows(spark, f"{target}/rejected", "reason") == [("not_null: amount",)]
     assert stored_rows(spark, f"{target}/summary") == [(1, 45, 45)]

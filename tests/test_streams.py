@@ -137,9 +137,10 @@ def test_touched_ranges_are_few_and_cover_any_values(spark):
 
 def deliver_numbered(folder, numbers):
     """A large payment every ten seconds, each with an answer and a landed file."""
-    feed = [message(n, 10 * n, batch_id=n // 20, user_id=f"USER{n % 200}", device_id=str(n), amount=6000) for n in numbers]
-    add_file(folder, "card_transactions", feed)
-    add_file(folder, "check_results", [(n, f"T{n}", "amount", "pass", NOON + timedelta(seconds=10 * n)) for n in numbers])
+    payers = {n: {"user_id": f"USER{n % 200}", "device_id": str(n), "batch_id": n // 20} for n in numbers}
+    answers = [(n, f"T{n}", "amount", "pass", NOON + timedelta(seconds=10 * n)) for n in numbers]
+    add_file(folder, "card_transactions", [message(n, 10 * n, amount=6000, **payers[n]) for n in numbers])
+    add_file(folder, "check_results", answers)
     add_file(folder, "landing_files", [(n, "a.csv", NOON, f"amount\n{n}") for n in numbers])
 
 

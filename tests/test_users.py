@@ -52,9 +52,10 @@ def test_the_last_value_of_a_repeated_json_key_counts(spark):
 
 
 def test_only_the_objects_of_a_complete_array_are_users(spark):
-    mixed = r'''[1, "{\"id\": 9}", null, [{"id": 9}], {"\u0069d": 4, "name": "{\"_\\", "company": "none"}, {"id": 5.0}]'''
-    broken = ['[{"id": 9}', '[{"id": 9}] x', '[{"id": 9}],[1]', '[{"id": 9},]', "[{'id': 9}]", '[{"id": NaN}]', '{"id": 9}']
-    found = read_users(responses(spark, [], {}, mixed, *broken, '[{"id": 9, "other": "\\x"}]', "null"))
+    mixed = r'''[1, "{\"id\": 9}", null, [{"id": 9}], {"\u0069d": 4, "name": "{\"_\\", "company": 1}, {"id": 5.0}]'''
+    broken = ['[{"id": 9}', '[{"id": 9}] x', '[{"id": 9}],[1]', '[{"id": 9},]', "[{'id': 9}]"]
+    broken += ['[{"id": NaN}]', '{"id": 9}', r'[{"id": 9, "other": "\x"}]', "null"]
+    found = read_users(responses(spark, [], {}, mixed, *broken))
     assert rows_of(found, "pos", "id", "name", "company_name") == [(4, 4, '{"_\\', None), (5, None, None, None)]
 
 
@@ -85,7 +86,9 @@ def test_only_unstorable_scores_and_surplus_rows_are_set_aside(spark, target):
     pages = responses(spark, [{"id": 1, "behavioralRisk": -10.2}, {"id": 2, "behavioralRisk": -9.995}], {1: 9})
     merged = jobs.run_user_risk_upsert(pages, target, MONDAY, seed)
     assert rows_of(merged, "risk_score", "status") == [(None, "7"), (Decimal("-9.60"), "approved")]
-    assert stored_rows(spark, f"{target}/unstorable", "user_id", "reason") == [("API_USER_2", "numeric_range: risk_score")]
+    assert stored_rows(spark, f"{target}/unstorable", "user_id", "reason") == [
+        ("API_USER_2", "numeric_range: risk_score")
+    ]
     assert stored_rows(spark, f"{target}/surplus_rows", "id", "reason") == [(8, "unique: user_id")]
 
 

@@ -75,8 +75,9 @@ def test_split_payments_must_add_up_to_more_than_5000(run):
 
 
 def test_an_outlier_lies_more_than_three_deviations_out(run):
-    # 8, 8, 10, 12 and 12 have a mean of 10 and a sample deviation of 2.
-    histories = {"at": [8, 8, 10, 12, 12, 16], "over": [8, 8, 10, 12, 12, 17], "steady": [5] * 5 + [99], "new": [1, 2, 99]}
+    # The usual amounts have a mean of 10 and a sample deviation of 2.
+    usual = [8, 8, 10, 12, 12]
+    histories = {"at": [*usual, 16], "over": [*usual, 17], "steady": [5] * 5 + [99], "new": [1, 2, 99]}
     feed = [
         pay(10 * len(user) + n, n, user_id=user, amount=amount)
         for user, amounts in histories.items()
@@ -105,7 +106,8 @@ def test_expected_fraud_counts_distinct_transactions_of_registered_merchants(run
 def test_a_ban_holds_from_its_first_instant_and_the_earliest_namesake_counts(run):
     register = [("1", "M", None, at(5)), ("3", "M", None, NOON), ("2", "M", None, NOON), ("0", "M", None, None)]
     feed = [pay(1, -1), pay(2), pay(3, merchant="m"), pay(4, merchant="Shell")]
-    assert run(merchants.blacklist_table_hits, card_transactions=feed, merchants=register) == [("T2", "2", 100, NOON, NOON)]
+    hits = run(merchants.blacklist_table_hits, card_transactions=feed, merchants=register)
+    assert hits == [("T2", "2", 100, NOON, NOON)]
 
 
 def test_the_scorecard_has_an_exact_median_and_a_score_of_40_is_not_high_risk(run):
@@ -173,7 +175,8 @@ def test_unregistered_names_get_their_nearest_merchant(run, names_per_block):
 
 
 def test_an_empty_register_matches_no_name(run):
-    assert run(merchants.merchant_name_matching, card_transactions=[pay(1)], merchants=[]) == [("M", 1, None, None, False)]
+    matches = run(merchants.merchant_name_matching, card_transactions=[pay(1)], merchants=[])
+    assert matches == [("M", 1, None, None, False)]
 
 
 def test_the_backtest_counts_unlabelled_payments_only_for_velocity(run):
@@ -213,7 +216,7 @@ def test_retries_are_counted_up_to_the_first_success(run):
 
 def test_delays_run_from_the_first_arrival_and_include_their_limit(run):
     feed = [pay(1), pay(2), pay(3), pay(4, 50, transaction_id="T2")]
-    answers = [(n, key, "amount", "pass", at(wait)) for n, (key, wait) in enumerate([("T1", 30), ("T1", 99), ("T2", 61)])]
+    answers = [(wait, key, "amount", "pass", at(wait)) for key, wait in [("T1", 30), ("T1", 99), ("T2", 61)]]
     latency = run(monitoring.check_answer_latency, card_transactions=feed, check_results=answers)
     assert latency == [("amount", 2, 1, 1, 2, 2, 2)]
     labels = verdicts([1], [3], seconds=DAY) + verdicts([2], seconds=7 * DAY + 1)
@@ -233,7 +236,8 @@ def test_the_metrics_report_prints_ratios_with_two_places(run):
 
 def test_reconciliation_compares_the_first_entry_with_the_last_report(run):
     entries = [*map(entry, range(1, 5)), entry(5, booked_at=at(DAY)), entry(6, transaction_id="T1", status=None)]
-    reported = [("T1", 7, "x", 0), ("T1", 100, "approved", 1), ("T2", None, None, 0), ("T3", 100, None, 0), ("X", 1, "x", 0)]
+    reported = [("T1", 7, "x", 0), ("T1", 100, "approved", 1), ("T2", None, None, 0), ("T3", 100, None, 0)]
+    reported.append(("X", 1, "x", 0))
     reports = [(MONDAY, key, amount and Decimal(amount), None, status, at(n)) for key, amount, status, n in reported]
     tables = {"ledger_entries": entries, "external_reports": reports}
     assert run(ledger.external_ledger_reconciliation, "transaction_id", "finding", **tables) == [
@@ -356,7 +360,8 @@ def test_the_preview_counts_every_user_once_whatever_their_score(run):
     body = '[{"id": 1, "behavioralRisk": 0.1}, {"id": 1, "behavioralRisk": 0.5}, {"id": 2, "behavioralRisk": -1e9}]'
     stored = [(1, "API_USER_1", "approved"), (2, "API_USER_1", "blocked"), (3, "API_USER_3", None)]
     store = [dict(zip(["id", "user_id", "status"], row)) for row in stored]
-    assert run(users.user_status_transitions, api_responses=[(1, "/users", "", 200, body, NOON)], user_risk_store=store) == [
+    pages = [(1, "/users", "", 200, body, NOON)]
+    assert run(users.user_status_transitions, api_responses=pages, user_risk_store=store) == [
         ("both", "approved", "flagged", 1),
         ("new_only", None, "approved", 1),
         ("stored_only", None, None, 1),
@@ -364,8 +369,8 @@ def test_the_preview_counts_every_user_once_whatever_their_score(run):
 
 
 def test_the_status_report_rounds_a_tie_up_and_pads_its_lines(run):
-    scores = [("flagged", Decimal("0.50")), ("flagged", Decimal("0.51")), (None, None)]
-    store = [{"id": n, "user_id": str(n), "status": status, "risk_score": score} for n, (status, score) in enumerate(scores)]
+    scores = [(1, "flagged", Decimal("0.50")), (2, "flagged", Decimal("0.51")), (3, None, None)]
+    store = [{"id": n, "user_id": str(n), "status": status, "risk_score": score} for n, status, score in scores]
     assert run(users.user_status_report, "is_total", "line", user_risk_store=store) == [
         (False, None),
         (False, "FLAGGED    | Count:   2 | Avg: 0.51 | Range: 0.50-0.51"),
