@@ -15,6 +15,7 @@ from riskframe.llm.batches import row_by_row, with_computed
 from riskframe.llm.expressions import SPANS
 from riskframe.llm.pii_patterns import pattern_spans
 from riskframe.llm.span_tagger import Span
+from riskframe.llm.tables import thinned
 
 PASSAGE_CHARS = 110
 
@@ -39,7 +40,7 @@ TOP_LEVEL_DOMAINS = ("com", "org", "net", "edu", "de", "fr", "es", "io")
 
 
 def labelled_passages(docs: DataFrame, max_passages: int = 6000) -> DataFrame:
-    """Rows of ``text`` and ``spans``, from one passage each of at most ``max_passages`` documents, chosen by hash.
+    """Rows of ``text`` and ``spans``, from one passage each of at most ``max_passages`` random documents.
 
     A passage lies around the document's first digit or "@", if it has one. In a smaller corpus, passages are
     used several times with other planted values. Null and empty texts give none.
@@ -47,9 +48,8 @@ def labelled_passages(docs: DataFrame, max_passages: int = 6000) -> DataFrame:
     seed, first_sign = F.xxhash64("text"), F.regexp_instr("text", F.lit("[0-9@]"))
     anywhere = 1 + F.pmod(seed, F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(1)))
     start = F.when(first_sign > 0, F.greatest(first_sign - PASSAGE_CHARS // 3, F.lit(1))).otherwise(anywhere)
-    passages = docs.where(F.length("text") > 0).select(
-        seed.alias("seed"), F.substring("text", start.cast("int"), PASSAGE_CHARS).alias("passage")
-    )
+    passage = F.substring("text", start.cast("int"), PASSAGE_CHARS).alias("passage")
+    passages = thinned(docs, max_passages).where(F.length("text") > 0).select(seed.alias("seed"), passage)
     sample = passages.orderBy("seed").limit(max_passages)
     uses = F.sequence(F.lit(1), F.floor(max_passages / F.count("*").over(Window.partitionBy())))
     reused = sample.withColumn("uses", uses).select("passage", "seed", F.explode("uses").alias("use"))

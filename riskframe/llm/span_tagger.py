@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm import bilstm_crf
 from riskframe.llm.batches import all_characters, code_points, ranges, run_starts
-from riskframe.llm.tables import saved_steps
+from riskframe.llm.tables import saved_steps, thinned
 
 TRAINING_WINDOW = 64
 CORE, MARGIN = 336, 24
@@ -54,7 +54,7 @@ def train(
     """Fit a tagger to rows of ``text`` and ``spans`` (kind, start, end).
 
     Executors cut the texts into windows of ``TRAINING_WINDOW`` characters. At most ``max_windows`` of them, chosen
-    by hash, are fetched to train on: up to three quarters with a span and a quarter without. Null texts and
+    at random, are fetched to train on: up to three quarters with a span and a quarter without. Null texts and
     incomplete spans are ignored. Without any span, the tagger marks nothing.
     """
     spans = F.filter("spans", lambda span: span.kind.isNotNull() & (span.start >= 0) & (span.end > span.start))
@@ -64,14 +64,11 @@ def train(
         kinds = tuple(sorted(kind for (kind,) in named.collect()))
         if len(kinds) > MAX_KINDS:
             raise ValueError(f"A tagger learns at most {MAX_KINDS} kinds of span")
-        windows = examples.mapInArrow(
-            lambda batches: _training_windows(batches, kinds), "symbols BINARY, tags BINARY, marked BOOLEAN"
-        )
-        sample = [
-            window
-            for marked, share in ((True, max_windows - max_windows // 4), (False, max_windows // 4))
-            for window in windows.where(F.col("marked") == marked).orderBy(F.xxhash64("symbols", "tags")).take(share)
-        ]
+        schema = "symbols BINARY, tags BINARY, marked BOOLEAN"
+        windows, sample = save(examples.mapInArrow(lambda batches: _training_windows(batches, kinds), schema)), []
+        for marked, share in ((True, max_windows - max_windows // 4), (False, max_windows // 4)):
+            alike = thinned(windows.where(F.col("marked") == marked), share)
+            sample += alike.orderBy(F.xxhash64("symbols", "tags")).take(share)
 
     random = np.random.default_rng(seed)
     weights = bilstm_crf.initial_weights(_SYMBOLS, 2 * len(kinds) + 1, hidden, 8, random)

@@ -44,3 +44,11 @@ def saved_steps(spark: SparkSession, label: str) -> Iterator[Save]:
 def broadcast_if_small(stored: DataFrame, max_rows: int = 500_000) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if it has at most ``max_rows``; else joins shuffle it."""
     return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+def thinned(stored: DataFrame, wanted: int) -> DataFrame:
+    """A random sample of about twice ``wanted`` rows, or all rows if there are no more than that.
+
+    A limit alone would send ``wanted`` rows from every partition to one task.
+    """
+    return stored.sample(min(1.0, 2 * wanted / max(stored.count(), 1)), seed=0)
