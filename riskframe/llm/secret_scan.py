@@ -14,7 +14,7 @@ from riskframe.folders import materialize
 from riskframe.functions.arrays import once
 from riskframe.llm.expressions import SPANS, columns_except, running_sums, substrings
 from riskframe.llm.tables import broadcast_if_small
-from riskframe.llm.trigram_index import build_index, document_key, search
+from riskframe.llm.trigram_index import build_index, search
 from riskframe.llm.trigram_queries import ANY_TEXT, derive_query, trigrams_of
 
 
@@ -60,7 +60,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
 
     Positions count code points from 0, the end excluded. Spans are ordered by start, then by rule; those of
     different rules may overlap. ``index`` is a stored ``build_index`` of these documents; without one, the part
-    that the rules need is built.
+    that the rules need is built. Texts are shuffled only if the candidates are too many to broadcast and the
+    documents are not bucketed by ``doc_id``.
 
     Null and empty texts have no secrets. Every row is verified on its own text, with a null or repeated
     ``doc_id`` too. Other columns are kept, unless they are named ``secrets``.
@@ -69,18 +70,18 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     if not rules or len(set(kinds)) < len(kinds):
         raise ValueError("Give at least one rule, and each a kind of its own")
     queries = {rule.kind: query for rule in rules if (query := derive_query(rule.pattern)) != ANY_TEXT}
-    rows = docs.select(F.struct(*columns_except(docs, ["secrets"])).alias("row"), document_key().alias("key"))
+    rows = docs.select(F.struct(*columns_except(docs, ["secrets"])).alias("row"), "doc_id")
     if queries:
         if index is None:
             index = build_index(docs, set().union(*map(trigrams_of, queries.values())))
         candidates = materialize(search(index, queries), "secret-candidates")
-        rows = rows.join(broadcast_if_small(candidates), "key", "left")
+        rows = rows.join(broadcast_if_small(candidates), "doc_id", "left")
+
+    def is_candidate(kind: str) -> Column:
+        return F.isnull("doc_id") | F.array_contains("names", kind) if kind in queries else F.lit(True)
 
     text = F.coalesce(F.col("row.text"), F.lit(""))
-    found = [
-        F.when(F.array_contains("names", rule.kind) if rule.kind in queries else F.lit(True), _matches(text, rule))
-        for rule in rules
-    ]
+    found = [F.when(is_candidate(rule.kind), _matches(text, rule)) for rule in rules]
     return rows.select("row.*", _in_order(F.flatten(F.array_compact(F.array(*found))), kinds).alias("secrets"))
 
 

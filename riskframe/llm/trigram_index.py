@@ -16,39 +16,34 @@ from riskframe.llm.trigram_queries import AllOf, Query, trigrams_of
 SHARD_BITS = 8
 
 
-def document_key() -> Column:
-    """What postings hold of a document: its id. Rows without one share a key, as do rows with the same id."""
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(-1))
-
-
 def build_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> DataFrame:
     """Rows of ``trigram``, ``shard`` and the sorted ``postings`` of the lower-cased whole texts that have it.
 
     Naming the ``trigrams`` builds just the part that some queries need. The full index serves any later rule.
-    Null texts and those under three characters have no trigram.
+    Null texts and those under three characters have no trigram, and a row without a ``doc_id`` no posting.
     """
     wanted = "..." if trigrams is None else _alternatives(sorted(trigrams))
     found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(f"(?s)(?=({wanted}))"), 1))
     return (
-        docs.select(document_key().alias("key"), F.explode(found).alias("trigram"))
-        .groupBy("trigram", F.shiftright("key", SHARD_BITS).alias("shard"))
-        .agg(F.sort_array(F.collect_set("key")).alias("postings"))
+        docs.select(F.col("doc_id").cast("long"), F.explode(found).alias("trigram"))
+        .groupBy("trigram", F.shiftright("doc_id", SHARD_BITS).alias("shard"))
+        .agg(F.sort_array(F.collect_set("doc_id")).alias("postings"))
     )
 
 
 def search(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
-    """The ``key`` of each document that satisfies any of the named queries, with the ``names`` of those."""
+    """The ``doc_id`` of each document that satisfies any of the named queries, with the ``names`` of those."""
     needed = sorted(set().union(*map(trigrams_of, queries.values())))
     shards = (
         index.where(F.col("trigram").isin(needed))
         .groupBy("shard")
         .agg(F.map_from_entries(F.collect_list(F.struct("trigram", "postings"))).alias("lists"))
     )
-    answers = [F.struct(F.lit(name).alias("name"), _postings(query).alias("keys")) for name, query in queries.items()]
+    answers = [F.struct(F.lit(name).alias("name"), _postings(query).alias("found")) for name, query in queries.items()]
     return (
         shards.select(F.inline(F.array(*answers)))
-        .select("name", F.explode("keys").alias("key"))
-        .groupBy("key")
+        .select("name", F.explode("found").alias("doc_id"))
+        .groupBy("doc_id")
         .agg(F.collect_list("name").alias("names"))
     )
 
