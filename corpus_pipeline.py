@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 written to the shared folder and read back as the next stage's documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from riskframe.llm import jaccard, language, packing, quality, secret_scan
 from riskframe.llm.queries import WORD_TOKENIZER, read_documents
 from riskframe.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
 from riskframe.llm.vocabularies import vocabulary_path
+from riskframe.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = save(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write one row per sequence."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    asked = parser.parse_args()
+    packing.assemble(run(build_session(), asked.data)).write.parquet(asked.output)
+
+
+if __name__ == "__main__":
+    main()
