@@ -1,3 +1,3 @@
 """Payment screening, user risk and data-quality jobs for PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
