@@ -29,7 +29,9 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
-def with_computed(rows: DataFrame, schema: str, start: Callable[[], Callable], *inputs: Column) -> DataFrame:
+def with_computed(
+    rows: DataFrame, schema: str, start: Callable[[], Callable], *inputs: Column, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Add the columns of ``schema`` to every row, in place of any that have their names.
 
     Each task calls ``start()`` once. The function that it returns gets the ``inputs`` as Arrow arrays, in slices
@@ -42,7 +44,7 @@ def with_computed(rows: DataFrame, schema: str, start: Callable[[], Callable], *
         function = start()
         for batch in batches:
             arrays = batch.flatten()
-            for part in byte_slices(arrays[0]):
+            for part in byte_slices(arrays[0], slice_bytes):
                 columns = function(*[array[part] for array in arrays])
                 typed = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
                 yield pa.StructArray.from_arrays(typed, fields=fields)
@@ -56,10 +58,10 @@ def row_by_row(function: Callable[..., tuple]) -> Callable[..., Sequence]:
     return lambda *arrays: list(zip(*map(function, *[array.to_pylist() for array in arrays])))
 
 
-def byte_slices(values: pa.Array) -> list[slice]:
-    """Cut texts or binary values into runs of about ``SLICE_BYTES``. No value is split."""
+def byte_slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
+    """Cut texts or binary values into runs of about ``slice_bytes``. No value is split."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy()
-    starts = run_starts(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES).tolist()
+    starts = run_starts(np.cumsum(sizes, dtype=np.int64) // slice_bytes).tolist()
     return [slice(start, end) for start, end in zip(starts, [*starts[1:], len(values)])]
 
 

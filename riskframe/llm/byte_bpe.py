@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.batches import row_by_row, text_or_empty, with_computed
-from riskframe.llm.vocabularies import ID_TYPE, broadcast_vocabulary
+from riskframe.llm.vocabularies import ID_TYPE, per_worker
 
 # The pattern that cuts a text into pre-tokens, each of which is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -71,10 +71,10 @@ def encode(docs: DataFrame, rank_path: str) -> DataFrame:
     A null text is an empty one and has no tokens. Every row is encoded on its own, repeated ones too. Other
     columns are kept, unless they have one of the new names.
     """
-    rank_file = broadcast_vocabulary(docs.sparkSession, rank_path)
+    shared_codec = per_worker(docs.sparkSession, rank_path, Codec)
 
     def start():
-        codec = Codec(rank_file.value)
+        codec = shared_codec()
 
         def encode_text(text: str) -> tuple[bytes, int]:
             ids = codec.encode(text)
@@ -91,10 +91,10 @@ def decode(encoded: DataFrame, rank_path: str) -> DataFrame:
     They stay bytes because a slice of a document's ids can end inside a character. The result is null where
     ``ids`` is null, is no whole number of integers, or holds an id that the vocabulary lacks.
     """
-    rank_file = broadcast_vocabulary(encoded.sparkSession, rank_path)
+    shared_codec = per_worker(encoded.sparkSession, rank_path, Codec)
 
     def start():
-        codec = Codec(rank_file.value)
+        codec = shared_codec()
 
         def decode_ids(ids: bytes | None) -> tuple[bytes | None]:
             try:

@@ -14,47 +14,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from riskframe.folders import materialize
-from riskframe.llm.batches import split_words, text_or_empty, with_computed
+from riskframe.llm.batches import text_or_empty, with_computed
 from riskframe.llm.expressions import columns_except
 from riskframe.llm.tables import saved_steps
-from riskframe.llm.vocabularies import ID_BYTES, ID_TYPE, broadcast_vocabulary
+from riskframe.llm.text_encoder import TextEncoder
+from riskframe.llm.vocabularies import ID_BYTES, ID_TYPE, per_worker
 
 SEQUENCE_TOKENS = 2048
-MAX_CACHED_WORDS = 400_000
 
+_SLICE_BYTES = 16 << 20
 _PLACEMENTS = "item BIGINT, bin BIGINT, offset BIGINT, partition BIGINT, open_fill BIGINT"
 
 
-class _Encoder:
-    """Encodes texts to packed ids. Special tokens in a text are ordinary text."""
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known_words: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
-
-    def whole_texts(self, texts: pa.Array) -> list[bytes]:
-        return [self.encode(text) for text in texts.to_pylist()]
-
-    def word_by_word(self, texts: pa.Array) -> list[bytes]:
-        vocabulary, codes, owners = split_words(texts)
-        if len(self.known_words) > MAX_CACHED_WORDS:
-            self.known_words.clear()
-        words = vocabulary.to_numpy(zero_copy_only=False)
-        self.known_words.update({word: self.encode(word) for word in words if word not in self.known_words})
-        encoded = np.array([self.known_words[word] for word in words], object)[codes].tolist()
-        bounds = np.searchsorted(owners, np.arange(len(texts) + 1)).tolist()
-        return [b"".join(encoded[start:end]) for start, end in zip(bounds, bounds[1:])]
-
-
 def cut_pieces(
     docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0, by_word: bool = False
 ) -> DataFrame:
@@ -64,21 +37,22 @@ def cut_pieces(
     (little-endian 32-bit integers). A null or empty text is one piece of just ``end_id``. Every row counts, with
     a null or repeated id too; other columns are ignored.
 
-    ``by_word`` encodes each distinct word once per task, which is several times faster. It gives the same ids
+    ``by_word`` encodes each distinct word of a batch once, which is several times faster. It gives the same ids
     only with a tokenizer that splits at white space and drops it.
     """
-    definition = broadcast_vocabulary(docs.sparkSession, tokenizer_path)
+    shared_encoder = per_worker(docs.sparkSession, tokenizer_path, TextEncoder)
     ending, piece_bytes = np.array([end_id], ID_TYPE).tobytes(), capacity * ID_BYTES
 
     def cut(ids: bytes) -> list[bytes]:
         return [ids[start : start + piece_bytes] for start in range(0, len(ids), piece_bytes)]
 
     def start():
-        encoder = _Encoder(definition.value)
+        encoder = shared_encoder()
         encode = encoder.word_by_word if by_word else encoder.whole_texts
-        return lambda texts: [[cut(ids + ending) for ids in encode(texts)]]
+        return lambda batch: [[cut(ids + ending) for ids in encode(batch)]]
 
-    tokenized = with_computed(docs.select("doc_id", "text"), "pieces ARRAY<BINARY>", start, text_or_empty())
+    texts = docs.select("doc_id", "text")
+    tokenized = with_computed(texts, "pieces ARRAY<BINARY>", start, text_or_empty(), slice_bytes=_SLICE_BYTES)
     return tokenized.select("doc_id", F.posexplode("pieces").alias("piece", "ids")).select(
         "doc_id",
         "piece",
@@ -106,8 +80,8 @@ def pack(
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
     row = F.struct(*columns_except(pieces, ["sequence_id", "offset"])).alias("row")
-    length = F.col("length")
-    stored = materialize(pieces.select(row, length.cast("long"), F.monotonically_increasing_id().alias("item")), "pieces")
+    length, item = F.col("length"), F.monotonically_increasing_id().alias("item")
+    stored = materialize(pieces.select(row, length.cast("long"), item), "pieces")
     shares_bin = F.coalesce(length.between(0, capacity - 1), F.lit(False))
     plan = _plan(stored.where(shares_bin).drop("row"), capacity, nearly_full, partition_items, fan_in)
 
@@ -165,7 +139,8 @@ def _plan(items: DataFrame, capacity: int, nearly_full: float, partition_items:
         underfull = np.flatnonzero((fills > 0) & (fills < nearly_full * capacity))
         is_closed = np.ones(len(bins), bool)
         is_closed[underfull[np.argsort(fills[underfull], kind="stable")][: max(partition_items // fan_in, 1)]] = False
-        columns = [table["item"], table["item"].take(bins), offsets, table["partition"], pa.array(fills, mask=is_closed)]
+        open_fills = pa.array(fills, mask=is_closed)
+        columns = [table["item"], table["item"].take(bins), offsets, table["partition"], open_fills]
         return pa.table(columns, ["item", "bin", "offset", "partition", "open_fill"])
 
     partitions = max(math.ceil(items.count() / partition_items), 1)
@@ -183,5 +158,5 @@ def _plan(items: DataFrame, capacity: int, nearly_full: float, partition_items:
 def _nest(upper: DataFrame, lower: DataFrame) -> DataFrame:
     """Move the items of the lower level to where the upper level put their bins."""
     moves = upper.select(F.col("item").alias("bin"), F.col("bin").alias("into"), F.col("offset").alias("shift"))
-    offset = F.col("offset") + F.coalesce("shift", F.lit(0))
-    return lower.join(moves, "bin", "left").select("item", F.coalesce("into", "bin").alias("bin"), offset.alias("offset"))
+    offset = (F.col("offset") + F.zeroifnull("shift")).alias("offset")
+    return lower.join(moves, "bin", "left").select("item", F.coalesce("into", "bin").alias("bin"), offset)

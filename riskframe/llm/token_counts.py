@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.batches import row_by_row, text_or_empty, with_computed
 from riskframe.llm.byte_bpe import Codec, safe_segments
-from riskframe.llm.vocabularies import broadcast_vocabulary
+from riskframe.llm.vocabularies import per_worker
 from riskframe.operators.joins import lookup
 
 LEAF_CHARS = 128
@@ -95,10 +95,10 @@ def count_tokens(docs: DataFrame, rank_path: str) -> DataFrame:
     A null text is an empty one. Every row is counted on its own, repeated ones too. Other columns are kept,
     unless they have one of the new names.
     """
-    rank_file = broadcast_vocabulary(docs.sparkSession, rank_path)
+    shared_codec = per_worker(docs.sparkSession, rank_path, Codec)
 
     def start():
-        codec = Codec(rank_file.value)
+        codec = shared_codec()
 
         def count(text: str) -> tuple[bytes, int]:
             tree = SegmentTree.over(_measure(codec, text))
@@ -130,10 +130,10 @@ def apply_edits(counted: DataFrame, rank_path: str) -> DataFrame:
     ``n_edits``, ``n_refused`` and ``reencoded_chars`` tell what was done; they replace columns of those names.
     The result can be edited again.
     """
-    rank_file = broadcast_vocabulary(counted.sparkSession, rank_path)
+    shared_codec = per_worker(counted.sparkSession, rank_path, Codec)
 
     def start():
-        codec = Codec(rank_file.value)
+        codec = shared_codec()
         return row_by_row(lambda text, stored, edits: _edit_document(codec, text, stored, edits or []))
 
     return with_computed(counted, _EDITED, start, text_or_empty(), F.col("tree"), F.col("edits")).drop("edits")

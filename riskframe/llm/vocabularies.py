@@ -1,9 +1,9 @@
 """Finding vocabulary files and handing them to the executors."""
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 MAX_VOCABULARY_BYTES = 64 << 20
@@ -18,8 +18,19 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
-    """Broadcast a vocabulary file's text, so that only the submitting machine needs the file."""
+def per_worker[T](spark: SparkSession, path: str, build: Callable[[str], T]) -> Callable[[], T]:
+    """A function for tasks that returns ``build`` of a vocabulary file's text, made once in each worker process.
+
+    The text is broadcast, so only the submitting machine needs the file.
+    """
     if os.path.getsize(path) > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is too large to be a vocabulary")
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+    shared = spark.sparkContext.broadcast({"text": Path(path).read_text(encoding="utf-8")})
+
+    def built():
+        # A worker keeps its own copy of a broadcast value from one task to the next.
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value["text"])
+        return shared.value["built"]
+
+    return built
