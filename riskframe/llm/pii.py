@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame
 
 from riskframe.llm.batches import text_or_empty, with_computed
 from riskframe.llm.expressions import SPANS
-from riskframe.llm.pii_patterns import PATTERNS, is_plausible, pattern_spans
+from riskframe.llm.pii_patterns import PATTERNS, confirmed, pattern_spans
 from riskframe.llm.span_tagger import Span, Tagger, alphabet, tag
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Add ``pattern_spans``, what the patterns find in each whole ``text``, and ``spans``: those and the tagger's.
 
-    A tagged span is added if it is plausible for its kind and no pattern's span contains it. Spans have a
+    A tagged span is added if it has the make-up of its kind and no pattern's span contains it. Spans have a
     ``kind``, a ``start`` and an ``end``, in code points from 0, the end excluded. They are ordered by start, then
     by kind as in ``PATTERNS``. Nothing is shuffled, and the tagger's weights are a few kilobytes.
 
@@ -39,11 +39,11 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
 
 def _additions(text: str, known: list[Span], tagged: list[Span]) -> list[Span]:
-    """The plausible tagged spans that no known one contains. Both lists are ordered by start."""
+    """The confirmed tagged spans that no known one contains. Both lists are ordered by start."""
     added, passed, covered_to = [], 0, 0
-    for kind, start, end in tagged:
+    for kind, start, end in (part for span in tagged for part in confirmed(text, span)):
         while passed < len(known) and known[passed][1] <= start:
             passed, covered_to = passed + 1, max(covered_to, known[passed][2])
-        if end > covered_to and is_plausible(kind, text[start:end]):
+        if end > covered_to:
             added.append((kind, start, end))
     return added

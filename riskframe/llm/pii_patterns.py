@@ -9,8 +9,8 @@ import regex
 from riskframe.llm.span_tagger import Span
 
 _COULD_MATCH = re.compile(r"[0-9@]")
-_WRITTEN_AT = re.compile(r"\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+(?:at|@)\s+", re.IGNORECASE)
-_WRITTEN_DOT = re.compile(r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+", re.IGNORECASE)
+_AT = r"(?:\s?[\[({<](?:at|@)[\])}>]\s?|\s(?:at|@)\s|@)"
+_DOT = r"(?:\s?[\[({<](?:dot|\.)[\])}>]\s?|\sdot\s|\.)"
 
 
 def luhn_sum(digits: str) -> int:
@@ -31,6 +31,17 @@ def _has_small_parts(text: str) -> bool:
     return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in text.split("."))
 
 
+def _is_address(text: str) -> bool:
+    try:
+        return not ipaddress.ip_address(re.sub(_DOT, ".", text.lower())).is_unspecified
+    except ValueError:
+        return False
+
+
+def _is_phone(text: str) -> bool:
+    return 10 <= len(_digits(text)) <= 15
+
+
 # Each kind's pattern and the check on a match. The lookbehinds change no match: they only spare the search from
 # trying again at every character of a long run that has already failed.
 PATTERNS: dict[str, tuple[regex.Pattern, Callable[[str], bool]]] = {
@@ -40,7 +51,16 @@ PATTERNS: dict[str, tuple[regex.Pattern, Callable[[str], bool]]] = {
     ),
     "ip": (regex.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _has_small_parts),
     "card": (regex.compile(r"[0-9](?:[ -]?[0-9]++)++"), _is_card),
-    "phone": (regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda text: 10 <= len(_digits(text)) <= 15),
+    "phone": (regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
+}
+
+# What any spelling of each kind is made of. These are too loose to search with; they only confirm the tagger.
+_MAKE_UP: dict[str, tuple[str, Callable[[str], bool]]] = {
+    "email": (rf"\b[\w%+-]++(?:{_DOT}[\w%+-]++){{0,5}}{_AT}(?:[\w-]++{_DOT}){{1,5}}[^\W\d_]{{2,}}", bool),
+    "ip": (rf"\d{{1,3}}(?:{_DOT}\d{{1,3}}){{3}}|[0-9a-f]{{1,4}}(?:::?[0-9a-f]{{1,4}}){{2,7}}", _is_address),
+    "card": (r"\d(?:[ .-]?\d)+", _is_card),
+    "phone": (r"(?:\+?\d|\(\d+\))[\d ()./-]+\d", _is_phone),
+    "ssn": (r"\d{3}-\d{2}-\d{4}", bool),
 }
 
 
@@ -56,28 +76,15 @@ def pattern_spans(text: str) -> list[Span]:
     ]
 
 
-def is_plausible(kind: str, text: str) -> bool:
-    """Whether a tagged text, with any spelled-out "at" and "dot" restored, has the make-up of its kind.
+def confirmed(text: str, span: Span) -> list[Span]:
+    """The parts of a tagged span that have the make-up of its kind and do not begin or end inside a word.
 
     Kinds that are not known here, such as names, are taken on the tagger's word.
     """
-    plain = _WRITTEN_DOT.sub(".", _WRITTEN_AT.sub("@", text))
-    match kind:
-        case "email":
-            return bool(re.fullmatch(r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}", plain))
-        case "ip":
-            return _is_address(plain)
-        case "card":
-            return _is_card(plain)
-        case "phone":
-            return 10 <= len(_digits(plain)) <= 15 and bool(re.fullmatch(r"[+(]?\d[\d\s()./-]+\d", plain))
-        case "ssn":
-            return bool(re.fullmatch(r"\d{3}-\d{2}-\d{4}", plain))
-    return True
-
-
-def _is_address(text: str) -> bool:
-    try:
-        return not ipaddress.ip_address(text).is_unspecified
-    except ValueError:
-        return False
+    kind, start, end = span
+    if kind not in _MAKE_UP:
+        return [span]
+    pattern, passes = _MAKE_UP[kind]
+    parts = [match.span() for match in re.compile(pattern, re.I).finditer(text, start, end) if passes(match[0])]
+    neighbours = [text[low - 1 : low] + text[high : high + 1] for low, high in parts]
+    return [(kind, *part) for part, around in zip(parts, neighbours) if not any(map(str.isalnum, around))]

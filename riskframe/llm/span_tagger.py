@@ -5,6 +5,7 @@ something, they are reconciled: each character takes its scores from the window
 context, and one Viterbi path is laid through the whole run. A span may thus cross any number of windows.
 """
 
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -24,7 +25,6 @@ MAX_KINDS = 100
 Span = tuple[str, int, int]
 
 _OTHER_LETTER, _OTHER_CAPITAL, _OTHER, _SYMBOLS = range(128, 132)
-_PADDING = ord(" ")
 _WINDOWS_AT_ONCE = 384
 
 
@@ -127,21 +127,19 @@ def _spans(path: np.ndarray, kinds: Sequence[str], offset: int) -> list[Span]:
 def _training_windows(batches: Iterator[pa.RecordBatch], kinds: Sequence[str]) -> Iterator[pa.RecordBatch]:
     symbol_of = alphabet()
     for batch in batches:
-        windows = []
-        for row in batch.to_pylist():
-            symbols = symbol_of.take(code_points(row["text"]))
-            tags = np.zeros(len(symbols), np.uint8)
-            for span in row["spans"] or []:
-                tags[span["start"] : span["end"]] = 2 * kinds.index(span["kind"]) + 2
-                tags[span["start"] : span["start"] + 1] -= 1
-            for start in range(0, len(symbols), TRAINING_WINDOW):
-                part = slice(start, start + TRAINING_WINDOW)
-                windows.append(
-                    {
-                        "symbols": symbols[part].tobytes().ljust(TRAINING_WINDOW, bytes([_PADDING])),
-                        "tags": tags[part].tobytes().ljust(TRAINING_WINDOW, b"\0"),
-                        "marked": bool(tags[part].any()),
-                    }
-                )
-        if windows:
-            yield pa.RecordBatch.from_pylist(windows)
+        cut = (_cut_example(row["text"], row["spans"] or [], kinds, symbol_of) for row in batch.to_pylist())
+        symbols, tags = map(np.concatenate, zip(*cut))
+        columns = [list(map(bytes, symbols)), list(map(bytes, tags)), tags.any(axis=1)]
+        yield pa.record_batch(columns, ["symbols", "tags", "marked"])
+
+
+def _cut_example(text: str, spans: list[dict], kinds: Sequence[str], symbol_of: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A text's symbols and tags as rows of windows. It starts at a varying place, so no position can be learned."""
+    lead = zlib.crc32(text.encode()) % TRAINING_WINDOW
+    padded = " " * lead + text + " " * (-(lead + len(text)) % TRAINING_WINDOW)
+    tags = np.zeros(len(padded), np.uint8)
+    in_text = tags[lead : lead + len(text)]
+    for span in spans:
+        in_text[span["start"] : span["end"]] = 2 * kinds.index(span["kind"]) + 2
+        in_text[span["start"] : span["start"] + 1] -= 1
+    return symbol_of.take(code_points(padded)).reshape(-1, TRAINING_WINDOW), tags.reshape(-1, TRAINING_WINDOW)

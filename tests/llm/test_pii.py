@@ -10,7 +10,7 @@ from riskframe.llm import bilstm_crf, span_tagger
 from riskframe.llm.expressions import SPANS
 from riskframe.llm.pii import find_personal_data
 from riskframe.llm.pii_examples import labelled_passages, plant
-from riskframe.llm.pii_patterns import pattern_spans
+from riskframe.llm.pii_patterns import confirmed, pattern_spans
 from riskframe.llm.queries import read_documents
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import frame
@@ -64,6 +64,20 @@ def test_long_runs_take_linear_time():
     assert pattern_spans("a" * 500_000 + " @ " + "1" * 500_000 + ".1.1.1 " + "1 " * 200_000) == []
 
 
+@pytest.mark.parametrize(
+    "kind, text, wanted",
+    [
+        ("email", "to a at b dot org or c(at)d(dot)de.", ["a at b dot org", "c(at)d(dot)de"]),
+        ("email", "meet me at noon.", []),
+        ("ip", "(10[.]0[.]0[.]1) 1.2.3.400.", ["10[.]0[.]0[.]1"]),
+        ("card", "4111.1111.1111.1111, 4111.1111.1111.1112.", ["4111.1111.1111.1111"]),
+        ("phone", "1234567890123456", []),
+    ],
+)
+def test_a_loosely_tagged_span_is_trimmed_or_dropped(kind, text, wanted):
+    assert [text[start:end] for _, start, end in confirmed(text, (kind, 0, len(text) - 1))] == wanted
+
+
 def test_gradients_match_finite_differences_of_the_likelihood():
     source = np.random.default_rng(0)
     shapes = bilstm_crf.initial_weights(5, 3, 2, 2, source)
@@ -123,10 +137,13 @@ def test_the_tagger_adds_to_the_patterns_and_leaves_clean_texts_alone(spark, tag
 
 
 def test_any_kind_can_be_learned_from_labelled_spans(spark):
-    rows = [(f"{prose(n, 1)[:2]} Dr. {prose(n, 1).title():.<8} {prose(-n, 4)}", [("name", 7, 15)]) for n in range(200)]
+    texts = [f"{prose(n, 1)[:2]} Dr. {prose(n, 1).title():.<8} {prose(-n, 1 + n % 4)}" for n in range(400)]
+    rows = [(text, [("name", 7, 15)]) for text in texts[:200]]
     odd = [(None, [("name", 0, 1)]), ("x", None), ("x", [None, (None, 0, 1), ("name", None, 1), ("name", 5, 9)])]
     learned = span_tagger.train(frame(spark, f"text STRING, spans {SPANS}", rows + odd), steps=80)
-    assert find_personal_data(documents(spark, ["ab Dr. Hoffmann came"]), learned).first().spans == [("name", 7, 15)]
+    first, *held_out = by_id(find_personal_data(documents(spark, ["ab Dr. Hoffmann came", *texts[200:]]), learned))
+    assert first.spans == [("name", 7, 15)]
+    assert np.mean([row.spans == [("name", 7, 15)] for row in held_out]) >= 0.95
 
 
 def test_without_examples_only_the_patterns_find_anything(spark):
