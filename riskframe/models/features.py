@@ -1,14 +1,11 @@
 """How each payment compares with what was known about its user when it arrived."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.times import epoch_seconds, seconds_between
 from riskframe.operators.feed import distinct_messages
 from riskframe.operators.ordered import SplitWindow
-from riskframe.session import run_together
 
 SIGNALS = ("log_amount", "amount_surprise", "log_pause", "daily_pace", "country_novelty", "device_novelty")
 
@@ -22,9 +19,9 @@ def message_features(feed: DataFrame) -> DataFrame:
     """
     feed = feed.withColumn("country", F.upper("country"))
     groups = (["user_id"], ["user_id", "country"], ["user_id", "device_id"])
-    by_user, by_country, by_device = run_together(
-        feed.sparkSession, *[partial(SplitWindow.fit, feed, keys, ["received_at", "message_id"]) for keys in groups]
-    )
+    order = ["received_at", "message_id"]
+    keyed = feed.select("user_id", "country", "device_id", *order)
+    by_user, by_country, by_device = SplitWindow.fit_several(keyed, groups, order)
     log_amount, earlier, second = F.col("log_amount"), F.col("earlier"), epoch_seconds(F.col("received_at"))
     rows = distinct_messages(
         feed, "transaction_id", "user_id", "amount", "merchant", "country", "device_id", "received_at"

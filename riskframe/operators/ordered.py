@@ -3,16 +3,17 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from riskframe.folders import materialize
+from riskframe.folders import materialize, temporary_tables
 from riskframe.operators.joins import lookup
 from riskframe.operators.keyed import Order, sort_key
-from riskframe.session import parallelism
+from riskframe.session import parallelism, run_together
 
 MAX_SLICES = 8192
 SAMPLES_PER_SLICE = 20
@@ -41,12 +42,11 @@ class SplitWindow:
         a costly deduplication.
         """
         plain = cls(tuple(keys), tuple(order_by))
-        wanted = SAMPLES_PER_SLICE * min(2 * parallelism(like.sparkSession), MAX_SLICES)
         sample = (
-            like.sample(min(1.0, wanted / max(like.count(), 1)), seed=0)
+            _sampled(like)
             .select(F.expr(plain._group_hash()).alias("group"), plain._position().alias("position"))
             .orderBy("position")
-            .limit(2 * wanted)
+            .limit(2 * _sample_size(like))
             .select("group", F.to_json("position").alias("position"))
             .collect()
         )
@@ -55,6 +55,13 @@ class SplitWindow:
         groups = sorted({cut.group for cut in cuts})
         return cls(plain.keys, plain.order_by, tuple(cut.position for cut in cuts), tuple(groups))
 
+    @classmethod
+    def fit_several(cls, like: DataFrame, groupings: Sequence[Sequence[str]], order_by: Order) -> list["SplitWindow"]:
+        """One window for each list of keys, all from the same sample, so that ``like`` is scanned once."""
+        with temporary_tables(like.sparkSession, "window-sample") as save:
+            sample = save(_sampled(like))
+            return run_together(like.sparkSession, *[partial(cls.fit, sample, keys, order_by) for keys in groupings])
+
     def preceding(
         self,
         rows: DataFrame,
@@ -158,6 +165,14 @@ class SplitWindow:
         return F.when(self._is_split(), F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(0)
 
 
+def _sample_size(rows: DataFrame) -> int:
+    return SAMPLES_PER_SLICE * min(2 * parallelism(rows.sparkSession), MAX_SLICES)
+
+
+def _sampled(rows: DataFrame) -> DataFrame:
+    return rows.sample(min(1.0, _sample_size(rows) / max(rows.count(), 1)), seed=0)
+
+
 def _earlier_rows(keys: Sequence[str], order_by: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
 
