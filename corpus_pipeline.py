@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. Its result is
 written to the shared folder and read back as the next stage's documents.
+
+Columns beyond those of ``documents`` are dropped, whatever their names, and no rows give no rows. Either of the
+first two stages drops null and empty texts; the later ones would pass them on and pack each as one end token.
+Repeated rows stay until the third stage keeps one. A null in any other column is carried along.
 """
 
 import argparse
@@ -59,7 +63,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table. Null and empty texts go in the first; no rows give no rows."""
+    """Apply all stages to the ``documents`` table."""
     *cleaning, (last_name, last_stage) = STAGES
     docs = read_documents(spark, sf_dir)
     with temporary_tables(spark, "corpus") as save:
