@@ -25,7 +25,7 @@ MAX_KINDS = 100
 Span = tuple[str, int, int]
 
 _OTHER_LETTER, _OTHER_CAPITAL, _OTHER, _SYMBOLS = range(128, 132)
-_WINDOWS_AT_ONCE = 384
+_WINDOWS_AT_ONCE = 1200
 
 
 @dataclass(frozen=True)
@@ -48,9 +48,7 @@ def alphabet() -> np.ndarray:
     return symbols
 
 
-def train(
-    labelled: DataFrame, max_windows: int = 20_000, steps: int = 400, hidden: int = 12, seed: int = 0
-) -> Tagger:
+def train(labelled: DataFrame, max_windows: int = 20_000, steps: int = 700, hidden: int = 12, seed: int = 0) -> Tagger:
     """Fit a tagger to rows of ``text`` and ``spans`` (kind, start, end).
 
     Executors cut the texts into windows of ``TRAINING_WINDOW`` characters. At most ``max_windows`` of them, chosen
@@ -108,11 +106,11 @@ def tag(tagger: Tagger, texts: Sequence[str], symbol_of: np.ndarray) -> list[lis
 def _decode_windows(weights: bilstm_crf.Weights, symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     """The windows whose best path has a span, and the scores of their cores."""
     active, kept = [], []
-    for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-        places = np.arange(CORE + 2 * MARGIN)[:, None] + starts[first : first + _WINDOWS_AT_ONCE]
+    for windows in np.array_split(np.arange(len(starts)), -(-len(starts) // _WINDOWS_AT_ONCE)):
+        places = np.arange(CORE + 2 * MARGIN)[:, None] + starts[windows]
         scores = bilstm_crf.emissions(weights, symbols[places])
         marked = np.flatnonzero(bilstm_crf.has_span(scores, weights["transitions"]))
-        active.append(first + marked)
+        active.append(windows[marked])
         kept.append(scores[MARGIN:-MARGIN, :, marked])
     return np.concatenate(active), np.concatenate(kept, axis=2)
 
