@@ -1,3 +1,4 @@
+import hashlib
 import itertools
 import random
 import re
@@ -11,7 +12,7 @@ from riskframe.llm.expressions import SPANS
 from riskframe.llm.pii import find_personal_data
 from riskframe.llm.pii_examples import labelled_passages, plant
 from riskframe.llm.pii_patterns import confirmed, pattern_spans
-from riskframe.llm.queries import read_documents
+from riskframe.llm.queries import personal_data_spans, read_documents
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import frame
 
@@ -136,6 +137,16 @@ def test_the_tagger_adds_to_the_patterns_and_leaves_clean_texts_alone(spark, tag
         assert re.search("[0-9@]", row.text or "") or row.spans == []
 
 
+def test_the_report_on_the_sample_corpus_matches_brute_force(spark, data_dir, tagger, monkeypatch):
+    monkeypatch.setattr(span_tagger, "train", lambda labelled: tagger)
+    rows = by_id(personal_data_spans(spark, data_dir))
+    for row, doc in zip(rows, by_id(read_documents(spark, data_dir)), strict=True):
+        spans = ["%s:%d:%d" % span for span in sorted(patterns_by_brute_force(doc.text), key=lambda span: span[1])]
+        assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
+        assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(spans)
+        assert set(spans) <= set(row.spans.split(","))
+
+
 def test_any_kind_can_be_learned_from_labelled_spans(spark):
     texts = [f"{prose(n, 1)[:2]} Dr. {prose(n, 1).title():.<8} {prose(-n, 1 + n % 4)}" for n in range(400)]
     rows = [(text, [("name", 7, 15)]) for text in texts[:200]]
