@@ -82,7 +82,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
 
     text = F.coalesce(F.col("row.text"), F.lit(""))
     found = [F.when(is_candidate(rule.kind), _matches(text, rule)) for rule in rules]
-    return rows.select("row.*", _in_order(F.flatten(F.array_compact(F.array(*found))), kinds).alias("secrets"))
+    secrets = _in_order(F.flatten(F.array_compact(F.array(*found))), kinds)
+    return rows.withColumn("secrets", secrets).select("row.*", "secrets")
 
 
 def mask_spans(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:

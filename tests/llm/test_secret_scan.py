@@ -76,7 +76,7 @@ def test_spans_match_brute_force(spark):
     no_retry = "token=secret = abcdefghij"
     crowded = prose(1, 100_000) + " é token=abcdefgh" * 3000
     texts = [*ODD_TEXTS, *noise, no_retry, crowded, *(f"é {secret} x" for secret in FORMATTED)]
-    result = find_secrets(documents(spark, texts).withColumns(dict.fromkeys(["secrets", "names", "key"], F.lit(1))))
+    result = find_secrets(documents(spark, texts).withColumns(dict.fromkeys(["secrets", "names", "row"], F.lit(1))))
     found = [list(map(tuple, row.secrets)) for row in by_id(result)]
     assert found == [scan_by_brute_force(text or "") for text in texts]
     assert {kind for spans in found for kind, _, _ in spans} == {rule.kind for rule in RULES}
