@@ -48,6 +48,8 @@ def with_computed(
                 columns = function(*[array[part] for array in arrays])
                 typed = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
                 yield pa.StructArray.from_arrays(typed, fields=fields)
+        # The worker lives on beside the JVM, which may need the memory for the next stage.
+        pa.default_memory_pool().release_unused()
 
     computed = F.arrow_udf(compute, declared)(F.struct(*inputs))
     return rows.select(*columns_except(rows, declared.names), F.inline(F.array(computed)))

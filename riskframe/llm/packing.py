@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from riskframe.folders import materialize
 from riskframe.llm.batches import text_or_empty, with_computed
 from riskframe.llm.expressions import columns_except
-from riskframe.llm.tables import saved_steps
+from riskframe.llm.tables import STEP_SETTINGS, saved_steps
 from riskframe.llm.text_encoder import TextEncoder
 from riskframe.llm.vocabularies import ID_BYTES, ID_TYPE, per_worker
+from riskframe.session import temporary_settings
 
 SEQUENCE_TOKENS = 2048
 
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 4 << 20
 _PLACEMENTS = "item BIGINT, bin BIGINT, offset BIGINT, partition BIGINT, open_fill BIGINT"
 
 
@@ -81,7 +82,8 @@ def pack(
         raise ValueError("fan_in must be at least 2")
     row = F.struct(*columns_except(pieces, ["sequence_id", "offset"])).alias("row")
     length, item = F.col("length"), F.monotonically_increasing_id().alias("item")
-    stored = materialize(pieces.select(row, length.cast("long"), item), "pieces")
+    with temporary_settings(pieces.sparkSession, STEP_SETTINGS):
+        stored = materialize(pieces.select(row, length.cast("long"), item), "pieces")
     shares_bin = F.coalesce(length.between(0, capacity - 1), F.lit(False))
     plan = _plan(stored.where(shares_bin).drop("row"), capacity, nearly_full, partition_items, fan_in)
 

@@ -19,9 +19,10 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 Save = Callable[[DataFrame], DataFrame]
 
-_STEP_SETTINGS = {
+STEP_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
 }
 
 
@@ -37,7 +38,7 @@ def saved_steps(spark: SparkSession, label: str) -> Iterator[Save]:
     A written step survives the loss of executors, so its shuffle files are released at once. Joins in the
     block always split their hot keys.
     """
-    with temporary_settings(spark, _STEP_SETTINGS), temporary_tables(spark, label) as save:
+    with temporary_settings(spark, STEP_SETTINGS), temporary_tables(spark, label) as save:
         yield save
 
 

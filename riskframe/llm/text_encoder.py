@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from riskframe.llm.batches import ranges, split_words
 from riskframe.llm.vocabularies import ID_TYPE
 
-MAX_KNOWN_WORDS = 1_500_000
+MAX_KNOWN_WORDS = 1_000_000
 
 _WORDS_PER_CALL = 128
 
@@ -24,7 +24,8 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget_words()
+        self._words = pa.array([], pa.large_string())
+        self._ids, self._bounds = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
 
     def whole_texts(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids."""
@@ -39,14 +40,15 @@ class TextEncoder:
         each_text = np.split(codes, np.searchsorted(owners, np.arange(1, len(texts))))
         return [self._ids[ranges(starts[words], ends[words])].tobytes() for words in each_text]
 
-    def _forget_words(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids, self._bounds = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
+    def _keep_first(self, count: int) -> None:
+        """Forget all but the words that were met first, among which are the frequent ones."""
+        self._words, self._bounds = self._words[:count], self._bounds[: count + 1]
+        self._ids = self._ids[: self._bounds[-1]]
 
     def _learn(self, vocabulary: pa.Array) -> np.ndarray:
         """Encode the words that are not known yet, and return the place of each among the known ones."""
         if len(self._words) > MAX_KNOWN_WORDS:
-            self._forget_words()
+            self._keep_first(MAX_KNOWN_WORDS // 2)
         matches = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
         places = np.full(len(vocabulary), -1)
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
