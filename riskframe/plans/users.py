@@ -111,31 +111,24 @@ def run_user_risk_upsert(
     """
     spark = responses.sparkSession
     table = user_risk_table(spark, target)
-    users, posts, unreadable = _stage_pages(responses, target)
+    starting_rows = table.read if seed is None or table.exists() else partial(_without_surplus, seed, target)
+    (users, posts, unreadable), stored = run_together(spark, partial(_stage_pages, responses, target), starting_rows)
     records = user_risk.risk_records(users, posts, policy)
     if last_listing_only:
         records = latest_per_key(records, ["user_id"], user_risk.LISTING_ORDER)
     skipped = users.where(~user_risk.is_ratable()).withColumn("reason", F.lit("no id or no behavioralRisk"))
-    set_aside = {"unreadable": unreadable, "skipped_users": skipped}
-
-    stored = table.read()
-    if seed is not None and not table.exists():
-        marked = mark_repeats(seed, "user_id", "id")
-        seed = stored = marked.where(~F.col("is_repeat")).drop("is_repeat")
-        surplus = marked.where("is_repeat").drop("is_repeat")
-        set_aside["surplus_rows"] = surplus.withColumn("reason", F.lit("unique: user_id"))
-
     ratings, *_ = run_together(
         spark,
         partial(write_table, records, f"{target}/ratings"),
-        *[partial(write_side_table, rows, f"{target}/{name}") for name, rows in set_aside.items()],
+        partial(write_side_table, unreadable, f"{target}/unreadable"),
+        partial(write_side_table, skipped, f"{target}/skipped_users"),
     )
     storable = ratings.dropna(subset=["risk_score"])
     unstorable = ratings.where(F.isnull("risk_score")).withColumn("reason", F.lit("numeric_range: risk_score"))
 
     def merge() -> DataFrame:
         if storable.isEmpty():
-            return table.create_if_absent(seed)
+            return stored if seed is None else table.create_if_absent(stored)
         return table.replace(user_risk.merge_risk_records(stored, storable, now))
 
     merged, _ = run_together(spark, merge, partial(write_side_table, unstorable, f"{target}/unstorable"))
@@ -189,6 +182,13 @@ def run_fetch_and_refresh(
     return user_risk_table(spark, target).read()
 
 
+def _without_surplus(seed: DataFrame, target: str) -> DataFrame:
+    """Each user's row with the lowest id. The others are written to ``surplus_rows``."""
+    repeats = mark_repeats(seed, "user_id", "id").where("is_repeat").drop("is_repeat")
+    surplus = write_side_table(repeats.withColumn("reason", F.lit("unique: user_id")), f"{target}/surplus_rows")
+    return seed.join(surplus, "id", "left_anti")
+
+
 def _stage_pages(responses: DataFrame, target: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Parse every page once and return the users, the posts and the unreadable bodies."""
     users, posts = run_together(
