@@ -7,6 +7,10 @@ within the leaves by their exact cosine. A pair that shares several leaves count
 The planes pass through the origin, so the chance of finding a pair depends only on its angle and the depth.
 With the defaults, a split separates a pair at cosine 0.93 about once in 18 times. That finds 99.9% of such pairs
 at depth 8 and 90% at the greatest depth; closer pairs are found more often.
+
+Neighbouring leaves form a branch, and a label's branches are dealt into parcels of a task's size. A vector travels
+once per parcel, however many of its leaves lie there. Parcels are compared in waves, each of which releases its
+shuffle files before the next begins. Neither parcels nor waves change the result.
 """
 
 import math
@@ -21,12 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.folders import materialize
-from riskframe.llm.batches import scramble
+from riskframe.llm.batches import ranges, run_starts, scramble
 from riskframe.llm.links import TALLIES, Tally, fold_copies, into_tiles, meet_here, with_groups
-from riskframe.llm.tables import Save, saved_steps
+from riskframe.llm.tables import Save, broadcast_if_small, saved_steps
 from riskframe.operators.joins import lookup
 
-_PLACES = "node BIGINT, cell BIGINT, depth BIGINT, parent_size BIGINT"
+_PLACES = "node BIGINT, space BIGINT, dimension INT, branch BIGINT, cell BIGINT, depth BIGINT, parent_size BIGINT"
+_CARRIED = ("node", "copies", "label", "dimension", "embedding")
 _SLICE_VALUES = 1 << 18
 
 
@@ -36,7 +41,8 @@ class Forest:
 
     ``spill`` is the half-width of the overlap, in standard deviations of a projection. Splits aim at leaves of
     ``leaf_size``, and a cell that ends up above ``crowded_size`` is split further. One that stays crowded, as a
-    tight cluster does, is compared exactly, in tiles of twice that size.
+    tight cluster does, is compared exactly, in tiles of twice that size. The leaves of a parcel hold about
+    ``parcel_values`` vector components together.
     """
 
     trees: int = 8
@@ -45,6 +51,7 @@ class Forest:
     crowded_size: int = 1024
     max_depth: int = 24
     seed: int = 0
+    parcel_values: int = 1 << 23
 
 
 def near_duplicates(embeddings: DataFrame, min_cosine: float = 0.93, forest: Forest = Forest()) -> DataFrame:
@@ -62,35 +69,28 @@ def near_duplicates(embeddings: DataFrame, min_cosine: float = 0.93, forest: For
     finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = label.isNotNull() & finite & F.exists(vector, lambda value: value != 0)
     fingerprint = F.when(usable, F.array(F.xxhash64(label, vector), F.xxhash64(vector, label))).alias("fingerprint")
-    numbered = F.col("vec_id").alias("id"), F.monotonically_increasing_id().alias("row")
+    marked = embeddings.select(F.col("vec_id").alias("id"), fingerprint, label, vector)
+    distinct = marked.drop("id").dropna(subset=["fingerprint"]).dropDuplicates(["fingerprint"])
+    spaces = {"dimension": F.size(vector), "space": F.xxhash64(label, F.size(vector))}
 
     with saved_steps(embeddings.sparkSession, "embeddings") as save:
-        rows = save(embeddings.select(*numbered, fingerprint, label, vector, F.size(vector).alias("dimension")))
-        nodes = save(fold_copies(rows, "label", "embedding", "dimension"))
-        places = _grow(nodes, forest, save)
-        leaves = places.groupBy("node").agg(F.collect_list(F.struct("cell", "size")).alias("leaves"))
-        members = (
-            nodes.join(leaves, "node")
-            .select("node", "copies", "label", "embedding", "dimension", "leaves", F.inline("leaves"))
-            .withColumn("earlier", F.filter("leaves.cell", lambda cell: cell < F.col("cell")))
-            .drop("leaves")
-        )
-        tiles = into_tiles(members, F.ceil(F.col("size") / forest.crowded_size))
-        by_tile = tiles.groupBy("label", "dimension", "cell", "tile")
-        tallies = save(by_tile.applyInArrow(lambda tile: _compare(tile, min_cosine), TALLIES))
-        grouped = with_groups(rows.select("row", "id", "fingerprint"), nodes, tallies, save)
+        rows = save(marked.select(F.monotonically_increasing_id().alias("row"), "id", "fingerprint"))
+        nodes = save(fold_copies(rows).join(distinct, "fingerprint").withColumns(spaces))
+        placed = save(nodes.select(*_CARRIED).join(_leaves_in_parcels(_grow(nodes, forest, save), forest), "node"))
+        tallies = _compare_in_waves(placed, min_cosine, forest.trees, save)
+        grouped = with_groups(rows, nodes, tallies, save)
         return materialize(grouped.withColumnRenamed("id", "vec_id").drop("row", "fingerprint"), "embedding-groups")
 
 
 def _grow(nodes: DataFrame, forest: Forest, save: Save) -> DataFrame:
-    """The leaves (``cell``, ``size``) in which each ``node`` has company.
+    """The leaves (``cell``, ``branch``, ``size``) in which each ``node`` has company.
 
     Each pass counts the cells and splits the crowded ones by as many levels as their size calls for. A cell that
     kept over half of the vectors through such a pass is a tight cluster, which further planes would not divide.
     """
     size, depth = F.col("size"), F.col("depth")
     crowded = (size > forest.crowded_size) & (2 * size <= F.col("parent_size")) & (depth < forest.max_depth)
-    vectors = nodes.select("node", "embedding", "dimension")
+    vectors = nodes.select("node", "embedding")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,10 +100,10 @@ def _grow(nodes: DataFrame, forest: Forest, save: Save) -> DataFrame:
                 for start in range(0, len(alike), step):
                     yield _descend(alike[start : start + step], forest)
 
-    spaces = ["label", "dimension"]
-    roots = F.array(*[F.xxhash64(*spaces, F.lit(forest.seed), F.lit(tree)) for tree in range(forest.trees)])
-    pending = lookup(nodes, nodes.groupBy(*spaces).agg(F.count("*").alias("size")), spaces).select(
-        *vectors.columns, size, F.explode(roots).alias("cell"), F.lit(0).alias("depth")
+    roots = F.array(*[F.xxhash64("label", "dimension", F.lit(forest.seed), F.lit(n)) for n in range(forest.trees)])
+    sizes = broadcast_if_small(save(nodes.groupBy("space").agg(F.count("*").alias("size"))))
+    pending = lookup(nodes, sizes, ["space"]).select(
+        *vectors.columns, "space", "dimension", size, F.explode(roots).alias("cell"), F.lit(0).alias("depth")
     )
     leaves = []
     while True:
@@ -115,6 +115,28 @@ def _grow(nodes: DataFrame, forest: Forest, save: Save) -> DataFrame:
         pending = sized.where(crowded).join(vectors, "node")
 
 
+def _leaves_in_parcels(places: DataFrame, forest: Forest) -> DataFrame:
+    """Each node's ``leaves``: the ``cell``, and the ``stop`` at which it is compared. A crowded one has its own."""
+    counts = places.groupBy("space").agg(F.ceil(F.sum("dimension") / forest.parcel_values).alias("parcels"))
+    blocks = F.ceil(F.col("size") / forest.crowded_size)
+    parcel = F.when(blocks > 1, F.col("cell")).otherwise(F.pmod("branch", "parcels"))
+    leaf = F.struct("cell", F.struct(parcel.alias("parcel"), blocks.alias("blocks")).alias("stop"))
+    return lookup(places, counts, ["space"]).groupBy("node").agg(F.collect_list(leaf).alias("leaves"))
+
+
+def _compare_in_waves(placed: DataFrame, min_cosine: float, max_waves: int, save: Save) -> DataFrame:
+    """The tallies of all leaves. A wave shuffles about one copy of the vectors, if ``max_waves`` allows."""
+    stops = into_tiles(placed.select("*", F.inline(F.array_distinct("leaves.stop"))), F.col("blocks"))
+    is_here = F.transform("leaves", lambda leaf: leaf.stop.parcel == F.col("parcel"))
+    members = stops.withColumns({"cells": F.col("leaves.cell"), "is_here": is_here}).drop("leaves", "blocks")
+    waves = min(max(round(stops.count() / max(placed.count(), 1)), 1), max_waves)
+    keys, tallies = ["label", "dimension", "parcel", "tile"], []
+    for wave in range(waves):
+        parcels = members.where(F.pmod(F.xxhash64(*keys), F.lit(waves)) == wave).groupBy(*keys)
+        tallies.append(save(parcels.applyInArrow(lambda parcel: _compare(parcel, min_cosine), TALLIES)))
+    return reduce(DataFrame.union, tallies)
+
+
 def _unit_vectors(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     vectors = pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
     # Scaling by a power of two is exact, and keeps the squares of huge and tiny components in range.
@@ -136,26 +158,58 @@ def _descend(rows: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
     shrink = 2 / (1 + math.erf(forest.spill / math.sqrt(2)))
     wanted = np.ceil(np.log(sizes / forest.leaf_size) / math.log(shrink)).astype(np.int64)
     levels = np.clip(wanted, 1, forest.max_depth - depths)
+    # A branch has so few leaves that it fits a parcel even if all of them are nearly crowded.
+    branch_leaves = max(forest.parcel_values // (forest.crowded_size * vectors.shape[1]), 1)
+    branch_levels = levels - int(math.log2(branch_leaves))
 
-    holders, cells = np.arange(len(rows)), rows["cell"].to_numpy().view(np.uint64)
+    holders = np.arange(len(rows))
+    branches = cells = rows["cell"].to_numpy().view(np.uint64)
     for level in range(levels.max()):
         moving = levels[holders] > level
         projections = np.einsum("ij,ij->i", vectors[holders], _normals(cells, vectors.shape[1]))
         left, right = moving & (projections <= forest.spill), moving & (projections > -forest.spill)
-        holders = np.concatenate([holders[~moving], holders[left], holders[right]])
+        parents = np.concatenate([np.flatnonzero(side) for side in (~moving, left, right)])
         cells = np.concatenate([cells[~moving], scramble(cells[left] ^ np.uint64(1)), scramble(~cells[right])])
-    columns = [rows["node"].take(holders), cells.view(np.int64), (depths + levels)[holders], sizes[holders]]
-    return pa.record_batch(columns, ["node", "cell", "depth", "parent_size"])
+        holders = holders[parents]
+        branches = np.where(level < branch_levels[holders], cells, branches[parents])
+    carried = {name: rows[name].take(holders) for name in ("node", "space", "dimension")}
+    reached = {"branch": branches.view(np.int64), "cell": cells.view(np.int64), "depth": (depths + levels)[holders]}
+    return pa.record_batch({**carried, **reached, "parent_size": sizes[holders]})
 
 
 def _compare(members: pa.Table, min_cosine: float) -> pa.Table:
-    """Tally the links of a tile, except between vectors that also share an earlier leaf."""
-    vectors, tally = _unit_vectors(members), Tally(members)
-    block, other = meet_here(members)
-    close = np.triu((vectors @ vectors.T >= min_cosine) & (block == other[:, None]), 1)
-    earlier = pc.list_flatten(members["earlier"]).to_numpy()
-    holders = pc.list_parent_indices(members["earlier"]).to_numpy()
-    for member in np.flatnonzero(close.any(axis=1)):
-        close[member, holders[np.isin(earlier, earlier[holders == member])]] = False
-        tally.link(member, np.flatnonzero(close[member]))
-    return tally.table()
+    """Tally the links in each leaf of a parcel, except between vectors that also share an earlier leaf."""
+    vectors, (block, other) = _unit_vectors(members), meet_here(members)
+    cells = pc.list_flatten(members["cells"]).to_numpy()
+    holders = pc.list_parent_indices(members["cells"]).to_numpy()
+    bounds = np.searchsorted(holders, np.arange(len(members) + 1))
+    visits = np.flatnonzero(pc.list_flatten(members["is_here"]).to_numpy())
+    visits = visits[np.argsort(cells[visits], kind="stable")]
+    nodes = members.select(["node", "copies"]).combine_chunks()
+
+    tallies = [Tally(nodes[:0])]
+    for leaf in np.split(visits, run_starts(cells[visits])[1:]):
+        inside = holders[leaf]
+        close = np.triu(vectors[inside] @ vectors[inside].T >= min_cosine, 1)
+        if not close.any():
+            continue
+        entries = ranges(bounds[inside], bounds[inside + 1])
+        earlier = entries[cells[entries] < cells[leaf[0]]]
+        close &= block[inside] == other[inside, None]
+        close &= ~_share_a_cell(np.searchsorted(inside, holders[earlier]), cells[earlier], len(inside))
+        if close.any():
+            tallies.append(Tally(nodes.take(inside)))
+            for member in np.flatnonzero(close.any(axis=1)):
+                tallies[-1].link(member, np.flatnonzero(close[member]))
+    return pa.concat_tables(tally.table() for tally in tallies).combine_chunks()
+
+
+def _share_a_cell(holders: np.ndarray, cells: np.ndarray, count: int) -> np.ndarray:
+    """Which pairs of ``count`` members are in one cell, from entries (holder, cell) that are ordered by holder."""
+    distinct, numbers = np.unique(cells, return_inverse=True)
+    member_bits = np.packbits(np.eye(count, dtype=bool), axis=1)
+    cell_bits = np.zeros((len(distinct), member_bits.shape[1]), np.uint8)
+    np.bitwise_or.at(cell_bits, (numbers, holders // 8), member_bits[holders, holders // 8])
+    starts = run_starts(holders)
+    member_bits[holders[starts]] = np.bitwise_or.reduceat(cell_bits[numbers], starts)
+    return np.unpackbits(member_bits, axis=1, count=count).view(bool)

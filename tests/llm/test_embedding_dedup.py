@@ -46,6 +46,16 @@ def test_clusters_larger_than_a_task_match_brute_force(spark):
     assert all(row.kept == (row.vec_id == row.component_id) for row in result.collect())
 
 
+def test_the_size_of_parcels_changes_no_link_even_where_the_trees_miss_some(spark):
+    random = np.random.default_rng(3)
+    vectors = np.repeat(random.normal(size=(400, 16)), 4, axis=0) + random.normal(0, 0.22, (1600, 16))
+    rows = [(number, vector, 1) for number, vector in enumerate(vectors)]
+    forests = [Forest(trees=2, leaf_size=8, crowded_size=32, parcel_values=values) for values in (4096, 1 << 23)]
+    small, large = (rows_of(near_duplicates(frame(spark, VECTORS, rows), forest=own), *RESULT) for own in forests)
+    assert small == large
+    assert 0 < sum(links for _, links, _ in small) < (unit(vectors) @ unit(vectors).T >= 0.93).sum() - len(rows)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
