@@ -15,8 +15,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.folders import materialize
 from riskframe.functions.arrays import once
 from riskframe.llm.expressions import running_sums, substrings
+from riskframe.llm.tables import broadcast_if_small
+from riskframe.operators.joins import lookup
+from riskframe.operators.ordered import SplitWindow
 
 BEGIN, SEPARATOR = "<s>", "[SEP]"
 ROLE_MARKS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[ANS]", "</s>")}
@@ -24,6 +28,7 @@ OTHER_ROLE, OTHER_OPEN, OTHER_CLOSE = "[ROLE]", "[/ROLE]", "[END]"
 TRAINED_ROLE = "assistant"
 
 _TURNS_PER_FOLD = 64
+_TURN_ORDER = ("unnumbered", "turn", "role", "text")
 _OPENERS = [*(opener for opener, _ in ROLE_MARKS.values()), OTHER_OPEN]
 _CLOSERS = [*(closer for _, closer in ROLE_MARKS.values()), OTHER_CLOSE]
 CONTROL_STRINGS = (BEGIN, SEPARATOR, OTHER_ROLE, *_OPENERS, *_CLOSERS)
@@ -39,30 +44,30 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])\\(?={_control_tail()})", "$1")
 
 
-def format_conversations(turns: DataFrame, turns_per_part: int | None = None) -> DataFrame:
-    """Format rows ``(conv_id, turn, role, text)`` as ``conv_id``, ``part``, ``formatted`` and ``loss_spans``.
+def format_conversations(turns: DataFrame, turns_per_part: int = 4096) -> DataFrame:
+    """Format rows ``(conv_id, turn, role, text)`` as ``formatted`` texts with their ``loss_spans``.
 
     The loss spans (``start`` and ``end``, in code points from 0, the end excluded) cover the assistant's texts
-    and nothing else. A conversation is one row, part 0. Where one may be too long for that, ``turns_per_part``
-    cuts it by turn number into parts that are gathered and formatted independently.
+    and nothing else. A conversation is one row: its ``conv_id``, ``part`` 0 and ``n_parts`` 1. One of more than
+    ``turns_per_part`` turns is cut, in order, into parts of that many, which are gathered and formatted apart.
 
     Turns are ordered by ``turn``, nulls last, and ties by role and text. A null role or text is an empty one.
     Repeated rows are repeated turns. A row without a ``conv_id`` is a conversation of its own. Other columns
     are ignored.
     """
-    number = F.col("turn")
-    part = F.floor(number / turns_per_part) if turns_per_part else F.lit(0).cast("long")
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be at least 1")
     fields = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
-    rows = turns.select("conv_id", part.alias("part"), F.struct(number.isNull(), number, *fields).alias("entry"))
-    has_id = F.col("conv_id").isNotNull()
-    gathered = rows.where(has_id).groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("entry")).alias("turns"))
-    conversations = gathered.union(rows.where(~has_id).select("conv_id", "part", F.array("entry")))
+    rows = turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", *fields)
+    keys, entry, has_id = ["conv_id", "part", "n_parts"], F.struct(*_TURN_ORDER), F.isnotnull("conv_id")
+    parts = _in_parts(rows.where(has_id), turns_per_part).groupBy(*keys)
+    gathered = parts.agg(F.sort_array(F.collect_list(entry)).alias("turns"))
+    conversations = gathered.union(_in_one_part(rows.where(~has_id)).select(*keys, F.array(entry)))
 
-    blocks = conversations.select("conv_id", "part", _merge_adjacent(F.col("turns")).alias("blocks"))
+    blocks = conversations.select(*keys, _merge_adjacent(F.col("turns")).alias("blocks"))
     segments = F.array_prepend(F.flatten(F.transform("blocks", _segments)), _segment(F.lit(BEGIN)))
     return blocks.withColumn("segments", segments).select(
-        "conv_id",
-        "part",
+        *keys,
         F.array_join("segments.text", "").alias("formatted"),
         _loss_spans(F.col("segments")).alias("loss_spans"),
     )
@@ -95,6 +100,25 @@ def _control_tail() -> str:
     return rf"\\*+(?:{_any_of(string[1:] for string in CONTROL_STRINGS)})"
 
 
+def _in_one_part(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")})
+
+
+def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's ``part`` and its conversation's ``n_parts``. Only long conversations have their turns ranked."""
+    sizes = rows.groupBy("conv_id").agg(F.ceil(F.count("*") / turns_per_part).alias("n_parts"))
+    long_ones = materialize(sizes.where(F.col("n_parts") > 1), "long-conversations")
+    if long_ones.isEmpty():
+        return _in_one_part(rows)
+    long_ones = broadcast_if_small(long_ones)
+    long_turns = lookup(rows, long_ones, ["conv_id"], "inner")
+    # Any value can bound a range of the ranking, so the sample that chooses the bounds needs no whole texts.
+    window = SplitWindow.fit(long_turns.withColumn("text", F.substring("text", 1, 64)), ["conv_id"], _TURN_ORDER)
+    ranked = window.preceding(long_turns, sums={"before": F.lit(1)})
+    parted = ranked.withColumn("part", F.floor(F.col("before") / turns_per_part)).drop("before")
+    return _in_one_part(lookup(rows, long_ones, ["conv_id"], "left_anti")).unionByName(parted)
+
+
 def _merge_adjacent(turns: Column) -> Column:
     """The runs of turns with one role, as ``(role, texts)``."""
 

@@ -85,19 +85,31 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations and audit the output: digests of the turns and of the trained text, read back from it."""
-    formatted = F.col("formatted")
-    read_back = chat.format_conversations(turns).withColumns(
-        {"turns": chat.parse_turns(formatted), "trained": chat.text_under_loss(formatted, F.col("loss_spans"))}
-    )
+    """Format conversations and audit the output: digests of the turns and of the trained text, read back from it.
+
+    Each part of a long conversation is read back on its own. Only the resulting strings meet, to be hashed as one.
+    """
+    formatted, counts, texts = F.col("formatted"), ["n_turns", "formatted_chars"], ["lines", "trained"]
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    return read_back.select(
+    parsed = chat.format_conversations(turns).withColumn("turns", chat.parse_turns(formatted))
+    parts = parsed.withColumns(
+        {
+            "n_turns": F.size("turns"),
+            "formatted_chars": F.length(formatted),
+            "lines": F.array_join(lines, ""),
+            "trained": chat.text_under_loss(formatted, F.col("loss_spans")),
+        }
+    )
+    in_order = [F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "") for name in texts]
+    rejoined = parts.where(F.col("n_parts") > 1).groupBy("conv_id").agg(*map(F.sum, counts), *in_order)
+    whole = parts.where(F.col("n_parts") == 1).select("conv_id", *counts, *texts)
+    return whole.union(rejoined).select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
         F.length("trained").cast("long").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
+        "formatted_chars",
     )
 
 

@@ -76,3 +76,15 @@ def test_an_endless_conversation_can_be_formatted_in_parts(spark):
         (0, "<s>[INST]0[SEP]1[SEP]2[/INST]"),
         (1, "<s>[INST]3[SEP]4[/INST]"),
     ]
+
+
+def test_parts_are_full_and_in_order_when_turn_numbers_are_tied_sparse_or_null(spark):
+    chance = random.Random(4)
+    numbered = [(chance.choice([None, 7, 7, 10**9 * n]), "same start " * (n % 9) + str(n % 300)) for n in range(1050)]
+    rows = [(1, number, "user", text) for number, text in numbered] + [(2, 0, "user", "a"), (2, 10**9, "user", "b")]
+    texts = [text for _, text in sorted(numbered, key=lambda turn: (turn[0] is None, turn))]
+    expected = [(1, part, 11, texts[100 * part : 100 * (part + 1)]) for part in range(11)] + [(2, 0, 1, ["a", "b"])]
+    result = chat.format_conversations(turns_table(spark, rows), turns_per_part=100)
+    read_back = result.select("conv_id", "part", "n_parts", chat.parse_turns(F.col("formatted")).text)
+    assert sorted(map(tuple, read_back.collect())) == expected
+    assert not runs_python(result)
