@@ -90,9 +90,10 @@ def test_a_database_upsert_compares_keys_exactly_and_updates_only_what_it_is_tol
 def test_a_merge_that_the_database_refuses_changes_nothing(spark):
     database = Database.in_process()
     upsert_people(spark, database, [("a", 1, "old")])
-    jdbc._execute(spark, database, 'ALTER TABLE people ADD CHECK ("kept" < 9)')
-    with pytest.raises(Py4JJavaError):
-        upsert_people(spark, database, [("a", 2, "new"), ("b", 2, "new"), ("z", 9, "")])
+    # Derby's MERGE does not always enforce a CHECK on the rows that it inserts, so a unique index does the refusing.
+    jdbc._execute(spark, database, 'CREATE UNIQUE INDEX kept_once ON people ("kept")')
+    with pytest.raises(Py4JJavaError, match="KEPT_ONCE"):
+        upsert_people(spark, database, [("a", 2, "new"), ("b", 9, "new"), ("z", 9, "")])
     assert rows_of(read_database(spark, database, "people"), "name", "changed") == [("a", "old")]
 
 
