@@ -1,5 +1,6 @@
 """Session settings and a helper for running independent Spark actions side by side."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -19,6 +20,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+ROWS_PER_TASK = "spark.riskframe.rowsPerTask"
+_USUAL_ROWS_PER_TASK = 200_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create or reuse a session. Leave ``master`` unset under ``spark-submit``."""
@@ -49,6 +53,26 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def tasks_sized_for(spark: SparkSession, row_count: int) -> Iterator[None]:
+    """Give the scans and shuffles that run in a block one task for every ``ROWS_PER_TASK`` rows.
+
+    Spark takes a fixed number of tasks or sizes them by compressed bytes, which understates the memory of a
+    grouping that hardly reduces its rows. Nothing changes where the session's tasks are enough.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    needed = math.ceil(row_count / int(spark.conf.get(ROWS_PER_TASK, str(_USUAL_ROWS_PER_TASK))))
+    assured = min(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = str(max(needed, cores))
+    more_tasks = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with temporary_settings(spark, more_tasks if needed > assured else {}):
+        yield
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at the same time and return their results in order.
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskframe.session import temporary_settings
+from riskframe.session import tasks_sized_for, temporary_settings
 from riskframe.sinks.tables import StoredTable
 
 # Unless the session says otherwise, state is kept in RocksDB, where it can outgrow the executors' memory.
@@ -96,7 +96,8 @@ def store_unseen(table: StoredTable, messages: DataFrame, number: int) -> DataFr
     without keeping any state.
     """
     seen = earlier_rows(table, number, messages, sorted({"message_id", table.sorted_by}))
-    return table.append(messages.distinct().join(seen, "message_id", "left_anti"), number)
+    with tasks_sized_for(messages.sparkSession, messages.count()):
+        return table.append(messages.distinct().join(seen, "message_id", "left_anti"), number)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], spread_by: str, lanes: int = 64) -> DataFrame:

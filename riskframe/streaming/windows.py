@@ -14,16 +14,19 @@ from riskframe.operators.feed import LATE_AFTER_SECONDS, timing_problem, with_pa
 from riskframe.operators.quality import fails_check
 from riskframe.operators.screening import DEFAULT_POLICY, VERIFY_FROM
 from riskframe.schemas import TABLES
+from riskframe.session import tasks_sized_for
 from riskframe.sinks.tables import StoredTable
 from riskframe.streaming.runtime import each_batch, overlaps, run_streams, store_unseen, touched_ranges
 
+Publish = Callable[[DataFrame, int], object]
+
 
 @dataclass(frozen=True)
 class WindowTotals:
     """The distinct messages and their amounts per ``key`` and window of the ``clock`` column.
 
     No message is ever too late, so no watermark could ever close a window. The messages are stored in order of
-    time instead, and each micro-batch recounts the windows that it touches.
+    time instead, and each micro-batch recounts the windows that it touches, in as many tasks as their rows need.
     """
 
     key: str
@@ -31,21 +34,26 @@ class WindowTotals:
     length_seconds: int
     slide_seconds: int
 
-    def writer(self, feed: DataFrame, target: str, publish: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+    def writer(self, feed: DataFrame, target: str, publish: Publish) -> DataStreamWriter:
         """Pass the new totals of each micro-batch's windows, and its number, to ``publish``."""
         at = F.col(self.clock)
         messages = feed.select("message_id", self.key, "amount", at.alias("at"), epoch_seconds(at).alias("second"))
         log = StoredTable(feed.sparkSession, f"{target}/messages", messages.schema, sorted_by="second")
-        return each_batch(messages, lambda arrived, number: publish(self._recount(log, arrived, number), number))
+        return each_batch(messages, partial(self._recount, log, publish))
 
-    def _recount(self, log: StoredTable, arrived: DataFrame, number: int) -> DataFrame:
+    def _recount(self, log: StoredTable, publish: Publish, arrived: DataFrame, number: int) -> None:
         new = store_unseen(log, arrived, number)
         if number == 0:
-            return self._totals(new)
-        is_near = overlaps(touched_ranges(new, "second"), "second", reach=self.length_seconds)
-        earlier = log.read(is_near, before=number, matching=new.select(self.key))
-        both = earlier.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-        return self._totals(both, F.max("is_new").alias("touched")).where("touched").drop("touched")
+            totals, row_count = self._totals(new), new.count()
+        else:
+            is_near = overlaps(touched_ranges(new, "second"), "second", reach=self.length_seconds)
+            earlier = log.read(is_near, before=number, matching=new.select(self.key))
+            # A union runs in the session of its left side, which must be the micro-batch's own.
+            both = new.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+            totals = self._totals(both, F.max("is_new").alias("touched")).where("touched").drop("touched")
+            row_count = new.count() + log.read(is_near, before=number).count()
+        with tasks_sized_for(totals.sparkSession, row_count):
+            publish(totals, number)
 
     def _totals(self, messages: DataFrame, *more: Column) -> DataFrame:
         window = F.window("at", f"{self.length_seconds} seconds", f"{self.slide_seconds} seconds")

@@ -51,8 +51,8 @@ def failing(rows):
     return rows.repartition(1).where(F.assert_true(F.rand() < 0, "made-up failure").isNull())
 
 
-def rows_read(spark, action):
-    """How many rows the tasks of an action scan, by an event log of its own. Nothing else may run meanwhile."""
+def task_metrics(spark, action):
+    """The metrics of each task of an action, by an event log of its own. Nothing else may run meanwhile."""
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with TemporaryDirectory() as folder:
@@ -68,7 +68,17 @@ def rows_read(spark, action):
             context.removeSparkListener(log)
             log.stop()
         events = map(json.loads, Path(folder, "events").read_text().splitlines())
-    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
+def rows_read(spark, action):
+    """How many rows the tasks of an action scan."""
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, action))
+
+
+def largest_task(spark, action):
+    """The most shuffled rows that one task of an action receives."""
+    return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in task_metrics(spark, action))
 
 
 def duckdb_over(data_dir):

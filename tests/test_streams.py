@@ -16,7 +16,7 @@ from riskframe.session import temporary_settings
 from riskframe.streaming import screening, windows
 from riskframe.streaming.runtime import MAX_RANGES, overlaps, touched_ranges
 from tests.exact_queries import EXACT_QUERIES
-from tests.support import add_file, assert_matches_sql, frame, rows_of, rows_read, stored_rows
+from tests.support import add_file, assert_matches_sql, frame, largest_task, rows_of, rows_read, stored_rows
 
 STREAMS = [query for query in EXACT_QUERIES if query.__module__ == streams.__name__]
 NOON = datetime(2025, 3, 3, 12)
@@ -160,6 +160,23 @@ def test_a_small_batch_with_a_very_old_row_reads_little_of_a_long_history(spark,
     assert all(101 <= rows < history / 5 for rows in costs.values()), costs
 
 
+@pytest.mark.parametrize(
+    ("query", "windows_per_message"), [(streams.stream_user_sliding_spend, 4), (streams.stream_merchant_velocity, 1)]
+)
+def test_a_backlog_is_counted_in_more_tasks_not_in_larger_ones(spark, tmp_path, target, query, windows_per_message):
+    def payment(message_id, place):
+        return message(message_id, 10 * place, amount=6000, user_id=f"U{place % 999}", merchant=f"M{place % 999}")
+
+    backlog = [payment(place, place) for place in range(16_000)]
+    stragglers = [payment(16_000 + place, place) for place in range(0, 16_000, 16)]
+    run = partial(query, spark, str(tmp_path), target)
+    with temporary_settings(spark, {"spark.riskframe.rowsPerTask": "500"}):
+        for arrivals in (backlog, stragglers):
+            add_file(tmp_path, "card_transactions", arrivals)
+            assert largest_task(spark, run) < 2 * 500 * windows_per_message + 100
+    assert_matches_sql(run(), str(tmp_path), EXACT_QUERIES[query])
+
+
 def test_a_polling_job_keeps_its_table_current_until_stopped(spark, tmp_path, target):
     add_file(tmp_path, "ledger_entries", [])
     job = threading.Thread(
