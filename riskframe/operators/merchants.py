@@ -14,6 +14,7 @@ from riskframe.operators.joins import lookup
 from riskframe.operators.keyed import first_per_key, nulls_last
 from riskframe.operators.ordered import SplitWindow, exact_median
 from riskframe.operators.screening import DEFAULT_POLICY, ScreeningPolicy
+from riskframe.session import tasks_sized_for
 
 # The share of a merchant's payments that is taken to be fraud where nothing better is known.
 ASSUMED_FRAUD_RATE = Decimal("0.05")
@@ -82,6 +83,7 @@ def tier_cube(feed: DataFrame, merchants: DataFrame, policy: ScreeningPolicy = D
     """Transactions, amounts and exact users by day, merchant category and tier, with every subtotal.
 
     ``rolled_up`` adds 4, 2 and 1 for a summed-over day, category and tier, which keeps true nulls apart.
+    The cube is computed at once, in as many tasks as the feed's rows need, and kept in scratch space.
     """
     dimensions = {"received_day": 4, "category": 2, "risk_tier": 1}
     totals = [F.sum("transactions").alias("transactions"), sum_or_zero("total_amount").alias("total_amount")]
@@ -95,7 +97,7 @@ def tier_cube(feed: DataFrame, merchants: DataFrame, policy: ScreeningPolicy = D
     # ``cube`` with a distinct count would shuffle every user's cells once for each of the eight groupings.
     # With a user's cells in one task, each grouping is folded per user there and only counts are shuffled.
     subtotals = {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in dimensions.items()}
-    return (
+    cube = (
         per_user.repartition("user_id")
         .withColumn("rolled_up", F.explode(F.lit(list(range(8)))))
         .withColumns(subtotals)
@@ -104,6 +106,8 @@ def tier_cube(feed: DataFrame, merchants: DataFrame, policy: ScreeningPolicy = D
         .groupBy("rolled_up", *dimensions)
         .agg(*totals, F.count("user_id").alias("users"))
     )
+    with tasks_sized_for(feed.sparkSession, feed.count()):
+        return materialize(cube, "tier-cube")
 
 
 def volume_spikes(feed: DataFrame, factor: int = 3, more_than: int = 3) -> DataFrame:

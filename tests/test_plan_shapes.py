@@ -1,17 +1,18 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators.behaviour import split_payments
 from riskframe.operators.screening import with_velocity_flag
-from riskframe.queries import checks, merchants, monitoring, payments, quality, users
+from riskframe.queries import checks, merchants, merchants_sql, monitoring, payments, quality, users
 from riskframe.session import temporary_settings
 from riskframe.sources import csv_files
 from riskframe.sources.tables import read_table
-from tests.support import rows_of
+from tests.support import add_file, assert_matches_sql, largest_task, rows_of
 
 
 @pytest.fixture
@@ -94,3 +95,20 @@ def test_a_hot_merchant_is_split_over_tasks_when_counts_are_joined_back(spark, p
         flagged = with_velocity_flag(rows, batch=())
         assert len(flagged.collect()) == 60_000
     assert "skew=true" in plan(flagged)
+
+
+def test_a_large_feed_is_cubed_in_more_tasks_not_in_larger_ones(spark, tmp_path):
+    def payment(number):
+        ids = {"transaction_id": f"T{number if number % 5 else 0}", "user_id": f"U{number if number % 3 else 0}"}
+        day = datetime(2025, 3, 3 + number % 2)
+        return {"message_id": number, **ids, "amount": number, "merchant": "M", "received_at": day}
+
+    def compare():
+        assert_matches_sql(merchants.tier_dashboard_cube(spark, str(tmp_path)), str(tmp_path), merchants_sql.TIER_CUBE)
+
+    add_file(tmp_path, "card_transactions", map(payment, range(24_000)))
+    add_file(tmp_path, "merchants", [("1", "M", "food", None)])
+    with temporary_settings(spark, {"spark.riskframe.rowsPerTask": "500"}):
+        settings = spark.conf.getAll
+        assert largest_task(spark, compare) <= 500
+        assert spark.conf.getAll == settings
