@@ -48,7 +48,10 @@ def run_fetch(
     pending = wanted.join(table.read().where("succeeded"), "url", "left_anti")
     instalments, count = [pending], math.ceil(pending.count() / urls_per_instalment)
     if count > 1:
-        dealt = pending.withColumn("_turn", F.pmod(F.xxhash64("url"), F.lit(count))).repartition("_turn")
+        # Each instalment is cut into one share per core, and each share is one task's only file.
+        shares = count * spark.sparkContext.defaultParallelism
+        share = F.pmod(F.xxhash64("url"), F.lit(shares)).cast("int")
+        dealt = pending.repartitionById(shares, share).withColumn("_turn", share % count)
         stored = write_table(dealt, scratch_folder(spark, "requests"), ["_turn"])
         instalments = (stored.where(F.col("_turn") == turn).drop("_turn") for turn in range(count))
     for instalment in instalments:

@@ -19,10 +19,11 @@ from riskframe.queries.checks import check_outcome_job
 from riskframe.queries.files import employee_merge_job
 from riskframe.queries.users import user_risk_audit_upsert
 from riskframe.queries.users_sql import UPSERTED_USERS
+from riskframe.session import temporary_settings
 from riskframe.sources import http
 from riskframe.sources.http import Response
 from riskframe.sources.responses import read_posts, read_user_details, read_users
-from tests.support import assert_matches_sql, failing, frame, rows_of, sql_rows, stored_rows
+from tests.support import assert_matches_sql, failing, frame, rows_of, sql_rows, stored_rows, task_metrics
 
 MONDAY, TUESDAY = datetime(2025, 4, 28), datetime(2025, 4, 29)
 
@@ -164,6 +165,19 @@ def test_a_stopped_fetch_keeps_its_finished_instalments_and_their_exact_bytes(sp
     assert rows_of(table.read().groupBy(http.landed_bytes()).count()) == [(b"caf\xe9", landed), (b"later", 30 - landed)]
 
 
+def test_no_task_receives_a_whole_instalment(spark, target):
+    def run():
+        jobs.run_fetch(requests, target, lambda request, _: Response(200, request["form"]), urls_per_instalment=2000)
+
+    form = F.concat(*[F.sha2(F.hex(F.col("id") * 8 + part), 512) for part in range(8)])
+    requests = spark.range(4000).select(F.hex("id").alias("url"), form.alias("form"))
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        received = [task["Shuffle Read Metrics"]["Local Bytes Read"] for task in task_metrics(spark, run)]
+    instalment_bytes = 2000 * 1024
+    assert max(received) < 0.7 * instalment_bytes
+    assert rows_of(jobs.fetch_table(spark, target).read(), "url", "body") == rows_of(requests)
+
+
 def test_a_restarted_refresh_asks_only_for_missing_pages_and_a_later_one_for_all(spark, target):
     def refresh(now, risk, posts_status):
         def service(request, attempt):
