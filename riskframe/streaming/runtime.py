@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from riskframe.operators.joins import lookup
 from riskframe.session import tasks_sized_for, temporary_settings
 from riskframe.sinks.tables import StoredTable
 
@@ -89,13 +90,16 @@ def earlier_rows(table: StoredTable, number: int, touched: DataFrame, keys: Sequ
     return table.read(in_range, before=number, matching=touched.select(*keys))
 
 
-def store_unseen(table: StoredTable, messages: DataFrame, number: int) -> DataFrame:
+def store_unseen(table: StoredTable, messages: DataFrame, number: int, keep_copies: bool = False) -> DataFrame:
     """Store and return the messages that the table does not hold yet, each once.
 
     Only the pages that a redelivery could stem from are searched. This remembers every message for ever
-    without keeping any state.
+    without keeping any state. With ``keep_copies``, the copies within one micro-batch are left for the caller to
+    fold, which spares counting the micro-batch, and so computing it once more, before it is stored.
     """
     seen = earlier_rows(table, number, messages, sorted({"message_id", table.sorted_by}))
+    if keep_copies:
+        return table.append(lookup(messages, seen.select("message_id").distinct(), ["message_id"], "left_anti"), number)
     with tasks_sized_for(messages.sparkSession, messages.count()):
         return table.append(messages.distinct().join(seen, "message_id", "left_anti"), number)
 

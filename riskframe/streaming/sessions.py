@@ -5,14 +5,18 @@ stored as one part per merchant. A micro-batch treats each message as a part of
 the parts of the sessions that they can reach, so a long session's messages are never read again.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.folders import temporary_tables
 from riskframe.functions.numbers import sum_or_zero
 from riskframe.functions.times import epoch_seconds, seconds
 from riskframe.operators.feed import LATE_AFTER_SECONDS, with_paid_at
 from riskframe.operators.joins import lookup
 from riskframe.operators.ordered import SplitWindow
+from riskframe.session import tasks_sized_for, temporary_settings
 from riskframe.sinks.tables import StoredTable
 from riskframe.streaming.runtime import each_batch, overlaps, run_streams, store_unseen, touched_ranges
 
@@ -22,6 +26,8 @@ _SPAN = """
     user_id STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, messages BIGINT, total_amount BIGINT,
     start_second BIGINT, end_second BIGINT"""
 _PART = f"{_SPAN}, merchant STRING, message_id BIGINT"
+# Spark answers a count from Parquet's footers only in its newer reader, and only when asked to.
+_COUNT_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 
 def read_sessions(spark: SparkSession, target: str) -> DataFrame:
@@ -44,19 +50,19 @@ def run_user_sessions(
     sessions = _session_table(spark, target)
 
     def handle(arrived: DataFrame, number: int) -> None:
-        new = store_unseen(messages, arrived, number)
-        reopened = _reopened_parts(sessions, parts, new, number, gap_seconds)
-        merged = _merge_parts(reopened.unionByName(new), gap_seconds)
-        stored = parts.append(_with_seconds(merged).withColumn("written_by", F.lit(number)), number)
-        # A reopened session that now has an earlier start gets a row without messages, which retires it.
-        restated = stored.unionByName(reopened.select(*_KEY, "session_end"), allowMissingColumns=True)
-        totals = restated.groupBy(*_KEY).agg(
-            F.max("session_end").alias("session_end"),
-            sum_or_zero("messages").alias("messages"),
-            sum_or_zero("total_amount").alias("total_amount"),
-            F.count("merchant").alias("merchant_count"),
-        )
-        sessions.append(_with_seconds(totals).withColumn("written_by", F.lit(number)), number)
+        batch_session = arrived.sparkSession
+        with temporary_settings(batch_session, _COUNT_FROM_FOOTERS), temporary_tables(spark, "sessions") as save:
+            new = store_unseen(messages, arrived, number, keep_copies=True)
+            reopened = _reopened_parts(sessions, parts, new, number, gap_seconds, save)
+            # A union runs in the session of its left side, which must be the micro-batch's own.
+            at_hand = new.unionByName(reopened) if number else new
+            by_user = SplitWindow.fit(at_hand, ["user_id"], ["session_start", "message_id"])
+            # A task holds each part twice: sorted for the window, and in the grouping.
+            with tasks_sized_for(batch_session, 2 * at_hand.count()):
+                merged = _merge_parts(by_user, new, reopened, gap_seconds)
+                stored = parts.append(_with_seconds(merged).withColumn("written_by", F.lit(number)), number)
+            totals = _session_totals(stored, reopened)
+            sessions.append(_with_seconds(totals).withColumn("written_by", F.lit(number)), number)
 
     is_timely = F.col("received_at") - F.col("paid_at") <= seconds(late_after)
     timely = with_paid_at(feed).where(F.isnotnull("user_id") & is_timely)
@@ -82,23 +88,37 @@ def _with_seconds(spans: DataFrame) -> DataFrame:
     return spans.withColumns({f"{end}_second": epoch_seconds(F.col(f"session_{end}")) for end in ("start", "end")})
 
 
-def _reopened_parts(sessions: StoredTable, parts: StoredTable, new: DataFrame, number: int, gap: int) -> DataFrame:
-    """The parts of the stored sessions that new messages may extend, each spanning its whole session."""
+def _reopened_parts(
+    sessions: StoredTable,
+    parts: StoredTable,
+    new: DataFrame,
+    number: int,
+    gap: int,
+    save: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The parts of the stored sessions that new messages may extend, each spanning its whole session.
+
+    Both the sessions and their parts are used several times, so each is looked up once and kept by ``save``.
+    """
     if number == 0:
         return new.limit(0)
+    version = [*_KEY, "written_by"]
     is_near = overlaps(touched_ranges(new, "start_second"), "start_second", "end_second", reach=gap)
-    reached = sessions.read(is_near, before=number, matching=new.select("user_id")).where(F.col("messages") > 0)
+    near = sessions.read(is_near, before=number, matching=new.select("user_id"))
+    reached = save(near.where(F.col("messages") > 0).select(*version, "session_end", "start_second"))
     starts, writes = (overlaps(touched_ranges(reached, name), name) for name in ("start_second", "written_by"))
     candidates = parts.read(starts & writes, before=number).drop("session_end")
-    version = [*_KEY, "written_by"]
-    return lookup(candidates, reached.select(*version, "session_end"), version, "inner").drop("written_by")
+    return save(lookup(candidates, reached.select(*version, "session_end"), version, "inner").drop("written_by"))
+
 
+def _merge_parts(by_user: SplitWindow, new: DataFrame, reopened: DataFrame, gap: int) -> DataFrame:
+    """Join a user's parts that lie within the gap of each other, into one part per session and merchant.
 
-def _merge_parts(parts: DataFrame, gap: int) -> DataFrame:
-    """Join a user's parts that lie within the gap of each other, into one part per session and merchant."""
+    Copies among the ``new`` ones count once.
+    """
     start = F.col("session_start")
-    by_user = SplitWindow.fit(parts, ["user_id"], ["session_start", "message_id"])
-    reached = by_user.preceding(parts, maxima={"reached": F.col("session_end")})
+    new, reopened = (rows.drop("start_second", "end_second") for rows in (new, reopened))
+    reached = by_user.preceding(new.distinct().unionByName(reopened), maxima={"reached": F.col("session_end")})
     opens = F.when(F.isnull("reached") | (start - F.col("reached") > seconds(gap)), start)
     marked = by_user.settled(reached.withColumn("opens", opens).drop("reached"))
     return (
@@ -111,3 +131,14 @@ def _merge_parts(parts: DataFrame, gap: int) -> DataFrame:
             F.min("message_id").alias("message_id"),
         )
     )
+
+
+def _session_totals(parts: DataFrame, reopened: DataFrame) -> DataFrame:
+    # A reopened session that now has an earlier start gets a row without messages, which retires it.
+    restated = parts.unionByName(reopened.select(*_KEY, "session_end"), allowMissingColumns=True)
+    return restated.groupBy(*_KEY).agg(
+        F.max("session_end").alias("session_end"),
+        sum_or_zero("messages").alias("messages"),
+        sum_or_zero("total_amount").alias("total_amount"),
+        F.count("merchant").alias("merchant_count"),
+    )

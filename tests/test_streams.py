@@ -72,6 +72,24 @@ def test_a_late_message_joins_two_sessions(spark, tmp_path, target):
     ]
 
 
+def test_sessions_fold_copies_and_leave_out_rows_without_user_or_time(spark, tmp_path, target):
+    unusable = [message(3, user_id=None), message(4, txn_time=None), message(5, txn_time=""), message(6, delay=3601)]
+    usable = [*[message(1)] * 500, message(2, 5, amount=None, merchant=None), message(7, user_id="")]
+    expected = [("", NOON, NOON, 1, 1, 1), ("U", NOON, NOON + timedelta(seconds=5), 2, 1, 1)]
+    for arrivals, sessions in ((unusable, []), (usable, expected), (usable + unusable, expected)):
+        add_file(tmp_path, "card_transactions", arrivals)
+        assert rows_of(streams.stream_user_sessions(spark, str(tmp_path), target)) == sessions
+
+
+def test_sessions_pass_over_a_backlog_four_times(spark, tmp_path, target):
+    """One pass reads the feed, two sample and merge the stored messages, and one totals the parts."""
+    backlog = [message(number, 10 * number, user_id=f"U{number % 999}") for number in range(5000)]
+    add_file(tmp_path, "card_transactions", backlog)
+    run = partial(streams.stream_user_sessions, spark, str(tmp_path), target)
+    assert rows_read(spark, run) < 4.1 * len(backlog)
+    assert_matches_sql(run(), str(tmp_path), EXACT_QUERIES[streams.stream_user_sessions])
+
+
 def test_the_lowest_copy_of_a_file_counts_even_if_it_comes_last(spark, tmp_path, target):
     for file_id in (5, 2):
         add_file(tmp_path, "landing_files", [(file_id + n, "a.csv", NOON, "amount\n7\n7\n") for n in (0, 10)])
