@@ -14,11 +14,13 @@ from riskframe.operators.joins import lookup
 from riskframe.operators.keyed import first_per_key, nulls_last
 from riskframe.operators.ordered import SplitWindow, exact_median
 from riskframe.operators.screening import DEFAULT_POLICY, ScreeningPolicy
-from riskframe.session import tasks_sized_for
+from riskframe.session import rows_per_task, tasks_sized_for
 
 # The share of a merchant's payments that is taken to be fraud where nothing better is known.
 ASSUMED_FRAUD_RATE = Decimal("0.05")
 
+_MAX_BUSY_USERS = 1000
+
 
 def by_name(merchants: DataFrame) -> DataFrame:
     """One register row per name, which is all that the feed knows. Of namesakes, the first banned counts."""
@@ -85,31 +87,52 @@ def tier_cube(feed: DataFrame, merchants: DataFrame, policy: ScreeningPolicy = D
     ``rolled_up`` adds 4, 2 and 1 for a summed-over day, category and tier, which keeps true nulls apart.
     The cube is computed at once, in as many tasks as the feed's rows need, and kept in scratch space.
     """
+    spark, user = feed.sparkSession, F.col("user_id")
     dimensions = {"received_day": 4, "category": 2, "risk_tier": 1}
     totals = [F.sum("transactions").alias("transactions"), sum_or_zero("total_amount").alias("total_amount")]
     payments = latest_transactions(with_received_day(feed), "received_day", "merchant", "user_id", "amount")
-    per_user = (
-        lookup(payments, by_name(merchants), ["merchant"])
-        .withColumn("risk_tier", policy.tier())
-        .groupBy(*dimensions, "user_id")
-        .agg(F.count("*").alias("transactions"), F.sum("amount").alias("total_amount"))
-    )
+    placed = lookup(payments, by_name(merchants), ["merchant"]).withColumn("risk_tier", policy.tier())
+
+    # A payment makes up to eight groups below, so those tasks take half the usual rows, and a lane half of that.
+    task_rows = rows_per_task(spark) / 2
+    row_count, busy_users = _count_with_busy_users(feed, lane_rows=task_rows / 2)
+    tasks = max(math.ceil(row_count / task_rows), spark.sparkContext.defaultParallelism)
+    is_busy = user.isin(list(busy_users))
+    lanes_by_user = F.create_map(*[F.lit(value) for entry in busy_users.items() for value in entry])
+    lanes = F.when(user.isNull(), tasks).when(is_busy, lanes_by_user.cast("MAP<STRING, INT>")[user]).otherwise(1)
+    task = F.pmod(F.hash(user) + F.pmod(F.xxhash64("transaction_id"), lanes), F.lit(tasks)).cast("int")
+
     # ``cube`` with a distinct count would shuffle every user's cells once for each of the eight groupings.
-    # With a user's cells in one task, each grouping is folded per user there and only counts are shuffled.
+    # With a user's payments in one task, each grouping is folded per user there and only counts are shuffled.
+    # A busy user's lanes lie in several tasks, so that user stays in the key until they have met.
     subtotals = {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in dimensions.items()}
     cube = (
-        per_user.repartition("user_id")
+        placed.select(*dimensions, "user_id", "amount", task.alias("task"))
+        .repartitionById(tasks, "task")
         .withColumn("rolled_up", F.explode(F.lit(list(range(8)))))
         .withColumns(subtotals)
-        .groupBy("user_id", "rolled_up", *dimensions)
-        .agg(*totals)
+        .groupBy("task", "user_id", "rolled_up", *dimensions)
+        .agg(F.count("*").alias("transactions"), F.sum("amount").alias("total_amount"))
+        .groupBy("rolled_up", *dimensions, F.when(is_busy, user).alias("busy_user"))
+        .agg(*totals, F.count(F.when(~is_busy, user)).alias("other_users"))
         .groupBy("rolled_up", *dimensions)
-        .agg(*totals, F.count("user_id").alias("users"))
+        .agg(*totals, (F.count("busy_user") + F.sum("other_users")).alias("users"))
     )
-    with tasks_sized_for(feed.sparkSession, feed.count()):
+    with tasks_sized_for(spark, row_count):
         return materialize(cube, "tier-cube")
 
 
+def _count_with_busy_users(feed: DataFrame, lane_rows: float) -> tuple[int, dict[str, int]]:
+    """The feed's rows, and how many lanes of ``lane_rows`` the busiest users fill, from one scan.
+
+    The lanes are estimated by a sketch of fixed size. They affect only the balance of the work, never the result.
+    """
+    sketch = F.expr(f"approx_top_k(user_id, {_MAX_BUSY_USERS}, {3 * _MAX_BUSY_USERS})")
+    row_count, busiest = feed.agg(F.count("*"), sketch).first()
+    lanes = {user: math.ceil(rows / lane_rows) for user, rows in busiest if user is not None and rows > lane_rows}
+    return row_count, lanes
+
+
 def volume_spikes(feed: DataFrame, factor: int = 3, more_than: int = 3) -> DataFrame:
     """The days on which a merchant has over ``factor`` times its daily mean of the week before.
 

@@ -53,6 +53,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The number of rows that a task of this session is meant to group."""
+    return int(spark.conf.get(ROWS_PER_TASK, str(_USUAL_ROWS_PER_TASK)))
+
+
 @contextmanager
 def tasks_sized_for(spark: SparkSession, row_count: int) -> Iterator[None]:
     """Give the scans and shuffles that run in a block one task for every ``ROWS_PER_TASK`` rows.
@@ -61,7 +66,7 @@ def tasks_sized_for(spark: SparkSession, row_count: int) -> Iterator[None]:
     grouping that hardly reduces its rows. Nothing changes where the session's tasks are enough.
     """
     cores = spark.sparkContext.defaultParallelism
-    needed = math.ceil(row_count / int(spark.conf.get(ROWS_PER_TASK, str(_USUAL_ROWS_PER_TASK))))
+    needed = math.ceil(row_count / rows_per_task(spark))
     assured = min(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
     tasks = str(max(needed, cores))
     more_tasks = {

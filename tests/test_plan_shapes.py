@@ -12,7 +12,7 @@ from riskframe.queries import checks, merchants, merchants_sql, monitoring, paym
 from riskframe.session import temporary_settings
 from riskframe.sources import csv_files
 from riskframe.sources.tables import read_table
-from tests.support import add_file, assert_matches_sql, largest_task, rows_of
+from tests.support import add_file, assert_matches_sql, largest_task, rows_of, task_metrics
 
 
 @pytest.fixture
@@ -112,3 +112,22 @@ def test_a_large_feed_is_cubed_in_more_tasks_not_in_larger_ones(spark, tmp_path)
         settings = spark.conf.getAll
         assert largest_task(spark, compare) <= 500
         assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("frequent_users", [[], ["U0", "", None]])
+def test_the_cube_shuffles_each_payment_twice_and_counts_spread_users_once(spark, tmp_path, frequent_users):
+    def payment(number):
+        user = frequent_users[number % 3] if frequent_users and number % 5 < 2 else f"U{number}"
+        values = {"amount": number if number % 7 else None, "merchant": ["M", "", None][number % 11 % 3]}
+        ids = {"transaction_id": f"T{number}" if number % 100 else None, "user_id": user}
+        return {"message_id": number, **ids, **values, "received_at": datetime(2025, 3, 3 + number % 2)}
+
+    def compare():
+        assert_matches_sql(merchants.tier_dashboard_cube(spark, str(tmp_path)), str(tmp_path), merchants_sql.TIER_CUBE)
+
+    count = 60_000
+    add_file(tmp_path, "card_transactions", map(payment, [*range(count), *range(50)]))
+    add_file(tmp_path, "merchants", [("1", "M", "food", None), ("2", "", None, None), ("3", None, "fuel", None)])
+    with temporary_settings(spark, {"spark.riskframe.rowsPerTask": "10000"}):
+        tasks = task_metrics(spark, compare)
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 2.1 * count
