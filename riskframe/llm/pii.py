personal_data_spans: skip windows that cannot hold a confirmed span

Symptom: Finding personal data took 744 CPU seconds a GB, 709 of them in Python.
Evidence: In a profile of 4 MB of text, the tagger's network took 809 ns a byte and the patterns 41. It scored every window, although a tagged span is dropped afterwards unless it is built like an address or a number of its kind.
Fix: Search each text first for the pieces that every such span must contain, and decode only the windows around them, with their whole runs, so the spans stay the same. A tagger with other kinds, such as names, still reads every window.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 655 -> 326 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 50 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5280 -> 1568 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 119 -> 35 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 324 -> 188 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 
 from riskframe.llm.batches import text_or_empty, with_computed
 from riskframe.llm.expressions import SPANS
-from riskframe.llm.pii_patterns import PATTERNS, confirmed, pattern_spans
+from riskframe.llm.pii_patterns import PATTERNS, confirmable_ranges, confirmed, pattern_spans
 from riskframe.llm.span_tagger import Span, Tagger, alphabet, tag
 
 
@@ -14,7 +14,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     A tagged span is added if it has the make-up of its kind and no pattern's span contains it. Spans have a
     ``kind``, a ``start`` and an ``end``, in code points from 0, the end excluded. They are ordered by start, then
-    by kind as in ``PATTERNS``. Nothing is shuffled, and the tagger's weights are a few kilobytes.
+    by kind as in ``PATTERNS``. Nothing is shuffled, and the tagger's weights are a few kilobytes. The network
+    skips the windows in which no span could have such a make-up, which changes no result.
 
     Null and empty texts have no spans. Every row is searched on its own, repeated ones too. Other columns are
     kept, unless they have one of the new names.
@@ -30,7 +31,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
         def search(batch: pa.Array) -> tuple[list, list]:
             texts = batch.to_pylist()
             plain = [in_order(pattern_spans(text)) for text in texts]
-            added = map(_additions, texts, plain, tag(tagger, texts, symbol_of))
+            wanted = [confirmable_ranges(text, tagger.kinds) for text in texts]
+            added = map(_additions, texts, plain, tag(tagger, texts, symbol_of, wanted))
             return plain, [in_order(known + more) for known, more in zip(plain, added)]
 
         return search

@@ -2,7 +2,7 @@
 
 import ipaddress
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import regex
 
@@ -63,6 +63,16 @@ _MAKE_UP: dict[str, tuple[str, Callable[[str], bool]]] = {
     "ssn": (r"\d{3}-\d{2}-\d{4}", bool),
 }
 
+# Whatever has a make-up and passes its check contains one of these clues; a new make-up may need a new one.
+# Each begins with a fixed set of characters, so that the search can skip ahead.
+_DOMAIN = rf"(?i:\s?[\w-]++{_DOT}[\w-])"
+_CLUES = [
+    re.compile(rf"@[\])}}>]?{_DOMAIN}"),  # email
+    re.compile(rf"[aA][tT][\])}}>\s]{_DOMAIN}"),  # email with a spelled-out at
+    re.compile(rf"\d(?:(?:[ ()./-]*+\d){{8}}|(?i:{_DOT}\d{{1,3}}){{3}})"),  # card, phone and ssn, or ip version 4
+    re.compile(r":(?i:[0-9a-f]{1,4}::?[0-9a-f])"),  # ip version 6
+]
+
 
 def pattern_spans(text: str) -> list[Span]:
     """For each kind, the leftmost non-overlapping matches that pass its check. A failed match is not retried."""
@@ -76,6 +86,13 @@ def pattern_spans(text: str) -> list[Span]:
     ]
 
 
+def confirmable_ranges(text: str, kinds: Sequence[str]) -> list[tuple[int, int]]:
+    """Ranges of a text such that ``confirmed`` keeps nothing of a span of these kinds that overlaps none."""
+    if not _MAKE_UP.keys() >= set(kinds):
+        return [(0, len(text))] if text else []
+    return [match.span() for clue in _CLUES for match in clue.finditer(text)]
+
+
 def confirmed(text: str, span: Span) -> list[Span]:
     """The parts of a tagged span that have the make-up of its kind and do not begin or end inside a word.
 

@@ -1,10 +1,11 @@
 """Learning to mark spans of characters from labelled examples, and marking them in texts of any length.
 
-A text is cut into overlapping windows, and the network decodes all of them. Wherever windows in a row find
+A text is cut into overlapping windows, and the network decodes each on its own. Wherever windows in a row find
 something, they are reconciled: each character takes its scores from the window in which it has the most
 context, and one Viterbi path is laid through the whole run. A span may thus cross any number of windows.
 """
 
+import math
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -23,6 +24,7 @@ CORE, MARGIN = 336, 24
 MAX_KINDS = 100
 
 Span = tuple[str, int, int]
+Ranges = Sequence[tuple[int, int]]
 
 _OTHER_LETTER, _OTHER_CAPITAL, _OTHER, _SYMBOLS = range(128, 132)
 _WINDOWS_AT_ONCE = 1200
@@ -80,9 +82,16 @@ def train(labelled: DataFrame, max_windows: int = 20_000, steps: int = 700, hidd
     return Tagger(kinds, weights)
 
 
-def tag(tagger: Tagger, texts: Sequence[str], symbol_of: np.ndarray) -> list[list[Span]]:
-    """The spans that the tagger marks in each whole text. ``symbol_of`` is the ``alphabet()``."""
+def tag(
+    tagger: Tagger, texts: Sequence[str], symbol_of: np.ndarray, wanted: Sequence[Ranges] | None = None
+) -> list[list[Span]]:
+    """The spans that the tagger marks in each whole text. ``symbol_of`` is the ``alphabet()``.
+
+    Given each text's ``wanted`` ranges, spans that overlap none of them may be left out, and their windows unread.
+    """
     found = [[] for _ in texts]
+    wanted = [[(0, len(text))] for text in texts] if wanted is None else wanted
+    texts = [text if own else "" for text, own in zip(texts, wanted, strict=True)]
     counts = np.array([-(-len(text) // CORE) for text in texts], np.int64)
     if not tagger.kinds or not counts.any():
         return found
@@ -90,7 +99,7 @@ def tag(tagger: Tagger, texts: Sequence[str], symbol_of: np.ndarray) -> list[lis
     padded = (" " * MARGIN + text.ljust(count * CORE + MARGIN) for text, count in zip(texts, counts))
     symbols = symbol_of.take(code_points("".join(padded)))
     owners, numbers = np.repeat(np.arange(len(texts)), counts), ranges(np.zeros_like(counts), counts)
-    active, scores = _decode_windows(tagger.weights, symbols, np.arange(len(owners)) * CORE + owners * 2 * MARGIN)
+    active, scores = _decode_runs(tagger.weights, symbols, owners, _windows_over(wanted, counts))
 
     firsts = run_starts(active + owners[active] - np.arange(len(active)))
     lengths = np.diff(firsts, append=len(active))
@@ -103,10 +112,44 @@ def tag(tagger: Tagger, texts: Sequence[str], symbol_of: np.ndarray) -> list[lis
     return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
 
-def _decode_windows(weights: bilstm_crf.Weights, symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The windows whose best path has a span, and the scores of their cores."""
+def _windows_over(wanted: Sequence[Ranges], counts: np.ndarray) -> np.ndarray:
+    """The windows whose cores overlap the ranges, numbered through all texts. ``counts`` has each text's windows."""
+    is_wanted = np.zeros(counts.sum(), bool)
+    for first, own in zip(np.cumsum(counts) - counts, wanted):
+        for start, end in own:
+            is_wanted[first + start // CORE : first + math.ceil(end / CORE)] = True
+    return np.flatnonzero(is_wanted)
+
+
+def _decode_runs(
+    weights: bilstm_crf.Weights, symbols: np.ndarray, owners: np.ndarray, wanted: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Whole runs of windows that have a span, among them all that hold a ``wanted`` window, with their scores.
+
+    The wanted windows and their neighbours come first. A text in which a run may go on beyond those is read in full.
+    """
+    numbers = np.arange(len(owners))
+    starts, spaced = numbers * CORE + owners * 2 * MARGIN, numbers + owners
+
+    def with_neighbours(windows: np.ndarray) -> np.ndarray:
+        return np.isin(spaced, spaced[windows, None] + [-1, 0, 1])
+
+    is_read = with_neighbours(wanted)
+    active, scores = _decode_windows(weights, symbols, starts, numbers[is_read])
+    unfinished = owners[with_neighbours(active) & ~is_read]
+    if not len(unfinished):
+        return active, scores
+    more, more_scores = _decode_windows(weights, symbols, starts, numbers[np.isin(owners, unfinished) & ~is_read])
+    active, scores = np.concatenate([active, more]), np.concatenate([scores, more_scores], axis=2)
+    return np.sort(active), scores[:, :, np.argsort(active)]
+
+
+def _decode_windows(
+    weights: bilstm_crf.Weights, symbols: np.ndarray, starts: np.ndarray, chosen: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Those of the ``chosen`` windows whose best path has a span, and the scores of their cores."""
     active, kept = [], []
-    for windows in np.array_split(np.arange(len(starts)), -(-len(starts) // _WINDOWS_AT_ONCE)):
+    for windows in np.array_split(chosen, -(-len(chosen) // _WINDOWS_AT_ONCE)):
         places = np.arange(CORE + 2 * MARGIN)[:, None] + starts[windows]
         scores = bilstm_crf.emissions(weights, symbols[places])
         marked = np.flatnonzero(bilstm_crf.has_span(scores, weights["transitions"]))

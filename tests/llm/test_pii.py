@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from riskframe.llm import bilstm_crf, span_tagger
 from riskframe.llm.expressions import SPANS
 from riskframe.llm.pii import find_personal_data
-from riskframe.llm.pii_examples import labelled_passages, plant
-from riskframe.llm.pii_patterns import confirmed, pattern_spans
+from riskframe.llm.pii_examples import LAYOUTS, labelled_passages, plant
+from riskframe.llm.pii_patterns import confirmable_ranges, confirmed, pattern_spans
 from riskframe.llm.queries import personal_data_spans, read_documents
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import frame
@@ -121,6 +121,52 @@ def test_a_span_is_whole_wherever_the_windows_cut_it(tagger):
     assert found == [[("email", start, start + len(value))] for start in starts]
 
 
+def test_whatever_can_be_confirmed_overlaps_a_confirmable_range():
+    chance = random.Random(5)
+    signs = ["@", " At ", "\x1cat\u00a0", "{AT} ", " <@>", " @ ", ".", " DOT ", "(.)", " [dot] ", ":", "::", *" -/()+"]
+    values = ["x", "é²", "Org", "a-b", "Fe80", "1", "25", "٣٤٥", "555", "0143", "123-45-6789", "4111 1111", "1111.1111"]
+    mixed = ["".join(chance.choice(values) + chance.choice(signs) for _ in range(8)) for _ in range(20_000)]
+    kinds = set()
+    for text in [*mixed, *(plant("some plain words", seed)[0] for seed in range(3000))]:
+        wanted = confirmable_ranges(text, list(LAYOUTS))
+        for kind, start, end in (part for kind in LAYOUTS for part in confirmed(text, (kind, 0, len(text)))):
+            assert any(low < end and start < high for low, high in wanted), (kind, text)
+            kinds.add(kind)
+    assert kinds == set(LAYOUTS)
+
+
+def test_only_windows_near_a_confirmable_range_are_decoded(tagger, monkeypatch):
+    filler, emissions, decoded = "the and of to " * 5000, bilstm_crf.emissions, []
+
+    def counting(weights, symbols):
+        decoded.append(symbols.shape[1])
+        return emissions(weights, symbols)
+
+    monkeypatch.setattr(bilstm_crf, "emissions", counting)
+    texts = [filler, "", f"{filler}bob(at)example(dot)com {filler}"]
+    wanted = [confirmable_ranges(text, tagger.kinds) for text in texts]
+    found = span_tagger.tag(tagger, texts, span_tagger.alphabet(), wanted)
+    assert sum(decoded) <= 4
+    assert found == span_tagger.tag(tagger, texts, span_tagger.alphabet())
+    assert [confirmed(texts[2], span) for span in found[2]] == [[("email", len(filler), len(filler) + 22)]]
+
+
+def test_skipping_windows_changes_no_confirmed_span(tagger, unseen_texts):
+    def confirmed_spans(found):
+        return [[part for span in spans for part in confirmed(text, span)] for text, spans in zip(texts, found)]
+
+    filler, symbol_of = "the and of to " * 100, span_tagger.alphabet()
+    shifted = [f"{filler[-start:]}jane [at] example [dot] org {filler}" for start in range(300, 345)]
+    long_run = f"{filler}(202) 555-0143 {'ann [at] example and ' * 200}{filler}"
+    planted = [plant(text, seed)[0] for seed, text in enumerate(unseen_texts[:300])]
+    texts = [*shifted, long_run, *planted, *unseen_texts[:300], *[text or "" for text in ODD_TEXTS] * 2]
+    wanted = [confirmable_ranges(text, tagger.kinds) for text in texts]
+    whole, near = span_tagger.tag(tagger, texts, symbol_of), span_tagger.tag(tagger, texts, symbol_of, wanted)
+    assert confirmed_spans(near) == confirmed_spans(whole)
+    assert all(set(some) <= set(every) for some, every in zip(near, whole))
+    assert near[len(shifted)] == whole[len(shifted)] and near[len(shifted)][-1][1] > len(filler) + 3 * span_tagger.CORE
+
+
 def test_the_tagger_adds_to_the_patterns_and_leaves_clean_texts_alone(spark, tagger, unseen_texts):
     mixed = "😀 write to ann@example.com or bob(at)example(dot)com, or call (202) 555-0143 on 2024-01-31"
     texts = [mixed, prose(1, 200_000) + " " + mixed, *ODD_TEXTS, *unseen_texts]
