@@ -99,7 +99,9 @@ def store_unseen(table: StoredTable, messages: DataFrame, number: int, keep_copi
     """
     seen = earlier_rows(table, number, messages, sorted({"message_id", table.sorted_by}))
     if keep_copies:
-        return table.append(lookup(messages, seen.select("message_id").distinct(), ["message_id"], "left_anti"), number)
+        # Stored copies are folded in tasks of their own, as those that find them may hold all the arriving ids.
+        seen_ids = seen.select("message_id").hint("rebalance").distinct()
+        return table.append(lookup(messages, seen_ids, ["message_id"], "left_anti"), number)
     with tasks_sized_for(messages.sparkSession, messages.count()):
         return table.append(messages.distinct().join(seen, "message_id", "left_anti"), number)
 
